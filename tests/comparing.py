@@ -1,10 +1,13 @@
 """Running DuckDB over a data folder, and comparing tables regardless of row order."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from clickloom.schemas import TABLE_SCHEMAS
 
@@ -22,6 +25,13 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Both tables have the same columns, types and rows. Doubles may differ by rounding noise."""
     assert [(field.name, field.type) for field in actual.schema] == [
