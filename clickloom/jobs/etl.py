@@ -3,13 +3,12 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.functions.sql import named
 from clickloom.operators.cleaning import rejected_impressions
 from clickloom.operators.features import build_features
 from clickloom.operators.profiles import build_profiles, rank_by_engagement
-from clickloom.sources.csv_files import read_impression_csv
+from clickloom.sources.csv_files import bind_impressions, read_csv_content
 from clickloom.sources.tables import write_parquet
 
 logger = logging.getLogger(__name__)
@@ -48,9 +47,9 @@ def run_etl(spark: SparkSession, input_path: str, output_folder: str) -> EtlRepo
     The files are parsed once: profiles are built from the written feature table.
     """
     feature_path, profile_path = f"{output_folder}/impressions", f"{output_folder}/user_profile"
-    records = Observation()
-    raw = read_impression_csv(spark, input_path).drop("source").observe(records, *named(raw_rows="count(*)"))
+    content, raw_rows = read_csv_content(spark, input_path)
+    raw = bind_impressions(content).drop("source")
     profiles = publish_profiles(publish_features(raw, feature_path), profile_path)
     feature_rows, user_count = profiles.selectExpr("coalesce(sum(impression_count), 0)", "count(*)").first()
     logger.info("Wrote %d feature rows and %d user profiles to %s", feature_rows, user_count, output_folder)
-    return EtlReport(feature_path, profile_path, records.get["raw_rows"], feature_rows, user_count)
+    return EtlReport(feature_path, profile_path, raw_rows, feature_rows, user_count)

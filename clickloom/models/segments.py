@@ -29,8 +29,8 @@ def finite_profiles(profiles: DataFrame) -> DataFrame:
 
 def squared_distance(point: Sequence[float]) -> str:
     """SQL for the squared distance from a user's scaled profile to ``point``."""
-    gaps = (f"({column} - {double(value)})" for column, value in zip(SegmentModel.SCALED_COLUMNS, point))
-    return " + ".join(f"{gap} * {gap}" for gap in gaps)
+    coordinates = zip(SegmentModel.SCALED_COLUMNS, point)
+    return " + ".join(f"pow({column} - {double(value)}, 2)" for column, value in coordinates)
 
 
 @dataclass(frozen=True)

@@ -4,13 +4,11 @@ The ordered column is cut at its quantiles. A window runs within each range, and
 it, a few numbers per range, supply the rest. The cuts only balance the work; results never depend on them.
 """
 
-import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 
 from clickloom.functions.sql import array, double, named, with_expressions
@@ -37,8 +35,7 @@ class ValueRanges:
         """Estimate the cuts in one pass over the column."""
         count = quantiles or min(RANGES_PER_TASK * task_count(rows.sparkSession), MAX_QUANTILES)
         found = rows.approxQuantile(column, [(step + 0.5) / count for step in range(count)], 0.25 / count)
-        # Adding 0.0 turns -0.0 into 0.0, which SQL holds equal to it but a binary search does not.
-        tally = Counter(value + 0.0 for value in found if math.isfinite(value)) or {0.0: 1}
+        tally = Counter(found) or {0.0: 1}
         return cls(column, *zip(*sorted(tally.items())))
 
     @property
@@ -51,13 +48,15 @@ class ValueRanges:
 
         Rows on a cut are all tied and need no sorting, so they are dealt over lanes by the column ``spread_by``.
         """
-        search = Bucketizer(splits=[-math.inf, *self.cuts, math.inf], inputCol="_value", outputCol="_cuts_reached")
-        searched = search.transform(with_expressions(rows, _value=f"{self.column} + 0D"))
-        on_cut = f"_value <=> get({array(map(double, self.cuts))}, int(_cuts_reached) - 1)"
-        lane = f"pmod(xxhash64({spread_by}), get({array(self.weights)}, int(_cuts_reached) - 1))"
+        cuts = array(map(double, self.cuts))
+        halving_steps = array(2**power for power in reversed(range(len(self.cuts).bit_length())))
+        advance = f"IF({self.column} >= get({cuts}, _found + _step - 1), _found + _step, _found)"
+        searched = rows.selectExpr("*", f"aggregate({halving_steps}, 0, (_found, _step) -> {advance}) AS _reached")
+        on_cut = f"{self.column} <=> get({cuts}, _reached - 1)"
+        lane = f"pmod(xxhash64({spread_by}), get({array(self.weights)}, _reached - 1))"
         return searched.selectExpr(
-            "* EXCEPT (_value, _cuts_reached)",
-            f"coalesce(2 * int(_cuts_reached) - int({on_cut}), 0) AS _range",
+            "* EXCEPT (_reached)",
+            f"coalesce(2 * _reached - int({on_cut}), 0) AS _range",
             f"coalesce(IF({on_cut}, int({lane}), 0), 0) AS _lane" if spread_by else "0 AS _lane",
         )
 

@@ -6,7 +6,7 @@ from clickloom.jobs.etl import quarantine
 from clickloom.operators import quality
 from clickloom.plans import inputs
 from clickloom.runtime import scratch_folder
-from clickloom.sources.archive import archived_records
+from clickloom.sources.archive import archived_content
 
 
 def rejected_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and inferred types of each delivered file, which show the senders that changed their format."""
-    headers, records = archived_records(inputs.table(spark, data_dir, "impression_lines", costly=True))
+    headers, records = archived_content(inputs.table(spark, data_dir, "impression_lines"))
     return quality.infer_column_types(headers, records).withColumnRenamed("source", "file_id")
 
 

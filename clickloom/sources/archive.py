@@ -5,19 +5,20 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from clickloom.runtime import spread
 from clickloom.sources import folders
-from clickloom.sources.csv_files import split_headers, split_lines, widest
+from clickloom.sources.csv_files import WIDEST_HEADER, CsvContent, split_headers, split_lines
 
 LINES_PER_PIECE = 100_000
 
 
-def archived_records(archive: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Headers and records, as ``read_csv_records`` gives them, of a ``(file_id, line_no, line_text)`` archive."""
+def archived_content(archive: DataFrame) -> CsvContent:
+    """The content of the files in a ``(file_id, line_no, line_text)`` archive, without restoring them."""
     lines = archive.selectExpr("file_id AS source", "line_no", "line_text AS line")
     header_lines = lines.where("line_no = 0")
-    width = widest(header_lines)
-    records = split_lines(lines.where("line_no > 0 AND trim(line) != ''"), width)
-    return split_headers(header_lines, width), records.select("source", "fields")
+    (width,) = header_lines.selectExpr(WIDEST_HEADER).first()
+    records = split_lines(spread(lines.where("line_no > 0 AND trim(line) != ''")), width)
+    return CsvContent(split_headers(header_lines, width), records.select("source", "fields"))
 
 
 def restore_csv_files(archive: DataFrame, path: str, lines_per_piece: int = LINES_PER_PIECE) -> None:

@@ -4,36 +4,54 @@ Spark's CSV source applies one column order to a whole folder. Deliveries are th
 record is bound to its own file's header afterwards. Files stay splittable, so a huge one is read by many tasks.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.numbers import parse_as
-from clickloom.functions.sql import array, named, with_costly_expressions
+from clickloom.functions.sql import array, named, with_costly_expressions, with_expressions
 from clickloom.operators.lookups import join_lookup
 from clickloom.runtime import materialize
 from clickloom.schemas import IMPRESSION_FIELDS, IMPRESSION_SCHEMA
 
 # RFC 4180 fields: quotes are doubled, backslashes are ordinary and outer spaces belong to the value.
 DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# An aggregate over header lines: an upper bound on the number of columns in any of them.
+WIDEST_HEADER = "coalesce(max(regexp_count(line, ',')), 0) + 1"
+# A line of nothing but tabs or other control characters is a record, yet Spark's CSV source skips it.
+_IS_INVISIBLE = r"(line < '!' AND line RLIKE '^[\\x00-\\x20]*\\z')"
+
+
+class CsvContent(NamedTuple):
+    """The untyped content of some CSV files. Both tables have the columns ``source`` and ``fields``."""
+
+    headers: DataFrame
+    records: DataFrame
 
 
 def read_impression_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read every CSV file under ``path`` into typed impressions, with the file's URI in ``source``.
 
     Columns bind by exact header name. Unknown columns and surplus fields are ignored; absent columns, empty fields
-    and unreadable numbers are null. Blank lines are skipped. A record must not span lines.
+    and unreadable numbers are null. Lines that are empty or all spaces are skipped. A record must not span lines.
     """
-    return bind_impressions(*read_csv_records(spark, path))
+    content, _ = read_csv_content(spark, path)
+    return bind_impressions(content)
 
 
-def read_csv_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """The untyped content of the files under ``path``: headers ``(source, fields)`` and records alike."""
+def read_csv_content(spark: SparkSession, path: str) -> tuple[CsvContent, int]:
+    """The content of the files under ``path`` and its number of records. A first, unparsed pass finds the headers."""
     lines = file_lines(spark.read.text(path, recursiveFileLookup=True))
-    header_lines = materialize(first_lines(lines), "csv-headers")
-    width = widest(header_lines)
-    fields = spark.read.options(**DIALECT).csv(path, _positional_schema(width), header=True, recursiveFileLookup=True)
-    records = fields.selectExpr("_metadata.file_path AS source", f"{array(_positions(width))} AS fields")
-    return split_headers(header_lines, width), records
+    files = materialize(describe_files(lines), "csv-files")
+    totals = files.selectExpr(WIDEST_HEADER, "coalesce(sum(record_count), 0)", "bool_or(has_invisible_line)")
+    width, record_count, has_invisible_lines = totals.first()
+
+    parsed = spark.read.options(**DIALECT).csv(path, _positional_schema(width), header=True, recursiveFileLookup=True)
+    records = parsed.selectExpr("_metadata.file_path AS source", f"{array(_positions(width))} AS fields")
+    if has_invisible_lines:
+        records = records.union(split_lines(lines.where(_IS_INVISIBLE), width).select("source", "fields"))
+    return CsvContent(split_headers(files, width), records), record_count
 
 
 def file_lines(text: DataFrame) -> DataFrame:
@@ -43,15 +61,14 @@ def file_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def first_lines(lines: DataFrame) -> DataFrame:
-    """The first of each file's ``file_lines``, which must not have been shuffled yet."""
-    numbered = lines.where("in_first_split").selectExpr("source", "line", "monotonically_increasing_id() AS place")
-    return numbered.groupBy("source").agg(*named(line="min_by(line, place)"))
-
-
-def widest(header_lines: DataFrame) -> int:
-    """An upper bound on the number of columns in any header."""
-    return header_lines.selectExpr("coalesce(max(regexp_count(line, ',')), 0) + 1").first()[0]
+def describe_files(lines: DataFrame) -> DataFrame:
+    """Each file's header ``line`` and ``record_count``, from ``file_lines`` that have not been shuffled yet."""
+    place = f"IF(in_first_split AND NOT {_IS_INVISIBLE}, monotonically_increasing_id(), NULL)"
+    return (
+        with_expressions(lines, place=place)
+        .groupBy("source")
+        .agg(*named(line="min_by(line, place)", record_count="count(*) - 1", has_invisible_line=f"any({_IS_INVISIBLE})"))
+    )
 
 
 def split_lines(lines: DataFrame, width: int) -> DataFrame:
@@ -69,12 +86,12 @@ def split_headers(header_lines: DataFrame, width: int) -> DataFrame:
     )
 
 
-def bind_impressions(headers: DataFrame, records: DataFrame) -> DataFrame:
+def bind_impressions(content: CsvContent) -> DataFrame:
     """Pick the twelve impression columns out of each record by its file's header, and type them."""
-    places = headers.selectExpr(
+    places = content.headers.selectExpr(
         "source", *(f"int(array_position(fields, '{name}')) - 1 AS {name}_at" for name in IMPRESSION_FIELDS)
     )
-    texts = join_lookup(records, places, ["source"]).selectExpr(
+    texts = join_lookup(content.records, places, ["source"]).selectExpr(
         "source", *(f"get(fields, {name}_at) AS {name}_text" for name in IMPRESSION_FIELDS)
     )
     typed = {name: parse_as(f"{name}_text", kind) for name, kind in IMPRESSION_FIELDS.items()}

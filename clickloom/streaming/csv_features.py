@@ -13,11 +13,11 @@ def start_csv_features(spark: SparkSession, setup: StreamSetup) -> StreamingQuer
     """Append the clean records of each landing file, bound by its own header, to the feature table."""
 
     def append(lines: DataFrame, batch_id: int) -> None:
-        with cached(csv_files.first_lines(lines)) as header_lines:
-            width = csv_files.widest(header_lines)
+        with cached(csv_files.describe_files(lines)) as files:
+            (width,) = files.selectExpr(csv_files.WIDEST_HEADER).first()
             # Header lines are parsed along with the records. Having no numbers, they never pass cleaning.
-            records = csv_files.split_lines(lines, width)
-            impressions = csv_files.bind_impressions(csv_files.split_headers(header_lines, width), records)
+            content = csv_files.CsvContent(csv_files.split_headers(files, width), csv_files.split_lines(lines, width))
+            impressions = csv_files.bind_impressions(content)
             # A batch owns one folder, so a replayed batch replaces what its first attempt left.
             feature_rows = build_features(impressions.drop("source"))
             feature_rows.write.parquet(f"{setup.output}/batch={batch_id}", mode="overwrite")

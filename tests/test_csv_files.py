@@ -55,8 +55,9 @@ def test_a_long_archived_file_is_restored_in_pieces_without_gaining_or_losing_re
 
 def test_types_can_be_inferred_from_files(spark, tmp_path):
     (tmp_path / "a.csv").write_text('small,large,"real, too",word,\n1,3000000000,9.0,x,\n 2 ,4,NaN\n')
-    found = infer_column_types(*csv_files.read_csv_records(spark, str(tmp_path))).drop("source")
-    assert sorted(found.collect()) == [
+    content, record_count = csv_files.read_csv_content(spark, str(tmp_path))
+    assert record_count == 2
+    assert sorted(infer_column_types(*content).drop("source").collect()) == [
         (0, "small", "int", 2, 0),
         (1, "large", "bigint", 2, 0),
         (2, "real, too", "double", 2, 0),
