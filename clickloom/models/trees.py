@@ -19,8 +19,14 @@ NODE = np.dtype(
         ("click_rate", np.float64),
     ]
 )
-# Row and tree pairs that are walked together. The working arrays of so many stay in the processor's cache.
-WALKS_PER_STEP = 2**14
+# So many rows and trees are walked together. Their vectors and nodes stay in the processor's cache.
+ROWS_PER_WALK = 512
+TREES_PER_WALK = 16
+
+
+def gather(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """``values.ravel()[positions]``, in the form that NumPy runs fastest."""
+    return values.take(positions, mode="wrap")
 
 
 @dataclass(frozen=True)
@@ -59,11 +65,11 @@ class TreeModel:
     def predict(self, rows: np.ndarray) -> np.ndarray:
         """The click probability of each encoded row."""
         rates = self.nodes["click_rate"].copy()
-        return np.concatenate([rates.take(leaves).mean(axis=1) for leaves in self.walk(rows)])
+        return np.concatenate([sum(gather(rates, leaves)) for leaves in self.walk(rows)]) / len(self.roots)
 
     def leaves(self, rows: np.ndarray) -> np.ndarray:
-        """The node that each row reaches in each tree."""
-        return np.concatenate(list(self.walk(rows)))
+        """For each tree, the node that each row reaches."""
+        return np.hstack(list(self.walk(rows)))
 
     def contributions(self, rows: np.ndarray) -> np.ndarray:
         """What each of the twelve inputs adds to each row's score: the rate changes along its paths, averaged."""
@@ -74,22 +80,27 @@ class TreeModel:
             for side in children[parents].T:
                 credits[side] = credits[parents]
                 credits[side, inputs[self.nodes["slot"][parents]]] += rates[side] - rates[parents]
-        return np.concatenate([credits.take(leaves.T, axis=0).mean(axis=0) for leaves in self.walk(rows)])
+        totals = [sum(credits.take(reached, axis=0) for reached in leaves) for leaves in self.walk(rows)]
+        return np.concatenate(totals) / len(self.roots)
 
     def walk(self, rows: np.ndarray) -> Iterator[np.ndarray]:
-        """Take a few rows at a time down all trees in step, yielding the leaves that they reach."""
+        """Take a few rows at a time down the trees, level by level, and yield the leaves they reach in each tree."""
         children = self._children()
         depth = sum(1 for _ in self._splits_by_depth(children))
         # Node n has two entries, 2n for the way down low and 2n + 1 for the way down high.
         next_entry = 2 * children.ravel()
         slots, thresholds = self.nodes["slot"].astype(np.intp).repeat(2), self.nodes["threshold"].repeat(2)
-        for vectors in in_blocks(self.encoding.vectors(rows), max(WALKS_PER_STEP // len(self.roots), 1)):
-            row_starts = np.arange(0, vectors.size, self.encoding.width).repeat(len(self.roots))
-            entries = np.tile(2 * self.roots, len(vectors))
+
+        def descend(vectors: np.ndarray, roots: np.ndarray) -> np.ndarray:
+            row_starts = np.tile(np.arange(0, vectors.size, self.encoding.width), len(roots))
+            entries = np.repeat(2 * roots, len(vectors))
             for _ in range(depth):
-                entries += vectors.take(slots.take(entries) + row_starts) > thresholds.take(entries)
-                entries = next_entry.take(entries)
-            yield (entries >> 1).reshape(len(vectors), -1)
+                entries += gather(vectors, gather(slots, entries) + row_starts) > gather(thresholds, entries)
+                entries = gather(next_entry, entries)
+            return (entries >> 1).reshape(len(roots), -1)
+
+        for vectors in in_blocks(self.encoding.vectors(rows), ROWS_PER_WALK):
+            yield np.concatenate([descend(vectors, roots) for roots in in_blocks(self.roots, TREES_PER_WALK)])
 
     def _children(self) -> np.ndarray:
         """Each node's low and high child as positions in ``nodes``. A leaf leads to itself."""
