@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from clickloom.schemas import NUMBER_INPUTS, TEXT_INPUTS
+from clickloom.schemas import MODEL_INPUTS, NUMBER_INPUTS, TEXT_INPUTS
 
 # A row in compact form: the slot that each text input sets (-1 for none) and the number inputs.
 # Only rows for training fill in the label and the row key.
@@ -59,6 +59,10 @@ class Encoding:
         """The slots that belong to one input."""
         return [position for position, slot in enumerate(self.slots) if slot.input_name == input_name]
 
+    def input_of_slots(self) -> np.ndarray:
+        """For each slot, the place of its input among the twelve."""
+        return np.array([MODEL_INPUTS.index(slot.input_name) for slot in self.slots])
+
     def encode(self, batch: pa.RecordBatch) -> np.ndarray:
         """Turn a batch that has the twelve input columns into ``ENCODED_ROW`` records. Null numbers become NaN."""
         rows = np.zeros(batch.num_rows, ENCODED_ROW)

@@ -42,7 +42,7 @@ def score(model: ClickModel) -> Column:
 
 def reached_leaf(tree: TreeModel) -> Column:
     """The position of the leaf that a row reaches in a single tree."""
-    return over_inputs(tree.encoding, lambda rows: tree.leaves(rows)[:, 0].astype(np.int32), "int")
+    return over_inputs(tree.encoding, lambda rows: tree.leaves(rows)[0].astype(np.int32), "int")
 
 
 def with_predictions(rows: DataFrame, model: ClickModel, where: str = "true") -> DataFrame:
@@ -59,7 +59,8 @@ def with_predictions(rows: DataFrame, model: ClickModel, where: str = "true") ->
 def explain_scores(rows: DataFrame, model: TreeModel, key: str) -> DataFrame:
     """One row per ``key`` and input with its ``contribution``. ``base_rate`` plus a row's twelve is its score."""
     explained = rows.select(key, over_inputs(model.encoding, model.contributions, "array<double>").alias("parts"))
-    return explained.selectExpr(key, "posexplode(parts) AS (place, contribution)").selectExpr(
+    # Before an inner explode, Catalyst would add a filter that runs the model a second time.
+    return explained.selectExpr(key, "posexplode_outer(parts) AS (place, contribution)").selectExpr(
         key,
         f"get({array(map(repr, MODEL_INPUTS))}, place) AS input_name",
         "contribution",
@@ -109,7 +110,7 @@ def shadow_comparison(requests: DataFrame, served: ClickModel, challengers: Sequ
     challenger_scores = F.create_map(*(column for model in challengers for column in (F.lit(model.name), score(model))))
     scored = requests.withColumns({"served": score(served), "challengers": challenger_scores})
     pairs = scored.selectExpr(
-        "to_date(received_at) AS received_date", "served", "explode(challengers) AS (challenger, proposed)"
+        "to_date(received_at) AS received_date", "served", "explode_outer(challengers) AS (challenger, proposed)"
     )
     return (
         with_expressions(pairs, gap="abs(proposed - served)")

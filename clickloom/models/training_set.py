@@ -1,7 +1,7 @@
 """Model rows, encoded once and cached across the cluster for the many passes that training makes over them."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from clickloom.models.encoding import ENCODED_ROW, Encoding, Slot, in_blocks
-from clickloom.operators.array_sums import sum_over_partitions
+from clickloom.operators.array_sums import Finish, keep_sum, sum_over_partitions
 from clickloom.operators.scaling import Scaling, fit_standardization
 from clickloom.operators.vocabulary import MAX_LOCAL_CATEGORIES, count_categories, slot_order
 from clickloom.runtime import cached, collect_bounded
@@ -21,6 +21,8 @@ from clickloom.schemas import MODEL_INPUTS
 MIN_SHARD_ROWS = 16_384
 MAX_SHARD_ROWS = 2**21
 
+Blocks = Iterator[np.ndarray]
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -30,13 +32,19 @@ class TrainingSet:
     blocks: DataFrame
     shard_count: int
 
-    def total(self, measure: Callable[[Iterator[np.ndarray]], np.ndarray], length: int) -> np.ndarray:
-        """One pass: ``measure`` reduces each shard's blocks to ``length`` numbers, and these are added up."""
+    def totals(
+        self, measure: Callable[[Blocks], Sequence[np.ndarray]], lengths: Sequence[int], finish: Finish = keep_sum
+    ) -> list[np.ndarray]:
+        """One pass: ``measure`` reduces each shard to arrays of ``lengths``, which are added up and finished."""
 
-        def measure_shard(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        def measure_shard(batches: Iterator[pa.RecordBatch]) -> Sequence[np.ndarray]:
             return measure(np.frombuffer(block.as_py(), ENCODED_ROW) for batch in batches for block in batch["block"])
 
-        return sum_over_partitions(self.blocks, measure_shard, length, self.shard_count)
+        return sum_over_partitions(self.blocks, self.shard_count, measure_shard, lengths, finish)
+
+    def total(self, measure: Callable[[Blocks], np.ndarray], length: int) -> np.ndarray:
+        """One pass that adds up a single array."""
+        return self.totals(lambda blocks: [measure(blocks)], [length])[0]
 
 
 def fit_encoding(rows: DataFrame, scaling: Scaling | None = None) -> Encoding:

@@ -1,20 +1,21 @@
 """Gini trees and forests, grown level by level from distributed histograms (Panda et al., 2009).
 
-Each level is one pass over the cached training set, shared by every tree of every ensemble being grown. Tasks count
-labels per node, slot and bin, Spark adds the counts up, and only those sums, whose size the settings fix, come back.
+Each level is one pass over the cached training set, shared by all trees being grown. Map tasks count labels per
+node, slot and bin. The counts are shuffled by tree and added up, and only each node's best split comes back.
 
-MLlib's classifiers do not suit click data: they merge sibling leaves that predict the same class, and when clicks
-are the minority everywhere that leaves a single leaf.
+MLlib's tree classifiers do not suit click data: they merge sibling leaves that predict the same class, and when
+clicks are the minority everywhere that leaves a single leaf. Its forest regressor avoids this, but is several
+times slower at these sizes and gives another forest whenever the rows are partitioned differently.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 
 from clickloom.models.binning import Bins, fit_bins
+from clickloom.models.encoding import Encoding
 from clickloom.models.training_set import TrainingSet
 from clickloom.models.tree_levels import Level, Splits
 from clickloom.models.trees import LEAF, NODE, TreeModel
@@ -25,8 +26,11 @@ MAX_NODES = 2**23
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """A single tree sees all rows and slots. Each tree of a forest sees a bootstrap sample, and each of its splits
-    a random subset of the slots, as many as the square root of their number."""
+    """The shape of a tree model.
+
+    A single tree sees all rows and slots. Each tree of a forest sees a bootstrap sample, and each of its splits a
+    random subset of the slots, as many as the square root of their number.
+    """
 
     name: str
     max_depth: int
@@ -44,91 +48,107 @@ DECISION_TREE = TreeSettings("decision_tree", max_depth=8, min_leaf_rows=50)
 RANDOM_FOREST = TreeSettings("random_forest", max_depth=10, min_leaf_rows=20, tree_count=150)
 
 
-class GrownTrees:
-    """An ensemble with the training rows and clicks behind each node. Arrays are indexed by tree and node number."""
+class GrownTree:
+    """A tree with the training rows and clicks behind each node. Arrays are indexed by node number."""
 
-    def __init__(self, settings: TreeSettings, bins: Bins, seed: int):
-        shape = (settings.tree_count, 2 ** (settings.max_depth + 1))
+    def __init__(self, settings: TreeSettings, bins: Bins, random: np.random.Generator):
+        size = 2 ** (settings.max_depth + 1)
         self._settings = settings
         self._bins = bins
-        self._random = np.random.default_rng(seed)
-        self._bootstrap_seeds = self._random.integers(2**64, size=settings.tree_count, dtype=np.uint64)
-        self._split_slots = np.full(shape, LEAF, np.int32)
-        self._split_bins = np.zeros(shape, np.uint8)
-        self._rows, self._clicks, self._gains = np.zeros(shape), np.zeros(shape), np.zeros(shape)
+        self._random = random
+        self._bootstrap_seed = int(random.integers(2**64, dtype=np.uint64)) if settings.tree_count > 1 else None
+        self._split_slots, self._split_bins = np.full(size, LEAF, np.int32), np.zeros(size, np.uint8)
+        self._rows, self._clicks, self._gains = np.zeros(size), np.zeros(size), np.zeros(size)
 
     def open_level(self, depth: int) -> Level | None:
         """The nodes at ``depth`` that are large and mixed enough to split, if there are any."""
         if depth >= self._settings.max_depth:
             return None
-        rows, clicks = self._rows[:, : 2 ** (depth + 1)], self._clicks[:, : 2 ** (depth + 1)]
+        rows, clicks = self._rows[: 2 ** (depth + 1)], self._clicks[: 2 ** (depth + 1)]
         can_split = (rows >= 2 * self._settings.min_leaf_rows) & (clicks > 0) & (clicks < rows)
-        is_open = (can_split | (depth == 0)) & (np.arange(rows.shape[1]) >= 2**depth)
+        is_open = (can_split | (depth == 0)) & (np.arange(len(rows)) >= 2**depth)
         if not is_open.any():
             return None
         return Level(
             depth=depth,
-            split_slots=self._split_slots[:, : 2**depth],
-            split_bins=self._split_bins[:, : 2**depth],
+            split_slots=self._split_slots[: 2**depth],
+            split_bins=self._split_bins[: 2**depth],
             is_open=is_open,
             candidates=self._draw_candidates(int(is_open.sum())),
-            bins_per_slot=self._bins.sizes(),
-            bootstrap_seeds=self._bootstrap_seeds if self._settings.tree_count > 1 else None,
+            bins_per_slot=self._bins.sizes,
+            min_leaf_rows=self._settings.min_leaf_rows,
+            bootstrap_seed=self._bootstrap_seed,
         )
 
-    def split_level(self, level: Level, histograms: np.ndarray) -> None:
+    def split_level(self, level: Level, best: Splits) -> None:
         """Split every open node of ``level`` that gains by it."""
-        best = level.best_splits(histograms, self._settings.min_leaf_rows)
-        trees, nodes = np.nonzero(level.is_open)
-        self._rows[trees, nodes], self._clicks[trees, nodes] = best.rows, best.clicks
+        nodes = np.flatnonzero(level.is_open)
+        self._rows[nodes], self._clicks[nodes], self._gains[nodes] = best.rows, best.clicks, best.gain
         gains = best.gain > 0
-        trees, nodes, best = trees[gains], nodes[gains], Splits(*(column[gains] for column in best))
-        self._split_slots[trees, nodes], self._split_bins[trees, nodes] = best.slot, best.bin
-        self._gains[trees, nodes] = best.gain
-        for counts, low in ((self._rows, best.low_rows), (self._clicks, best.low_clicks)):
-            counts[trees, 2 * nodes] = low
-            counts[trees, 2 * nodes + 1] = counts[trees, nodes] - low
-
-    def model(self, max_depth: int | None = None) -> TreeModel:
-        """The click model. Cut off at ``max_depth``, it is the one that growing only so deep would have given."""
-        first_at_bottom = 2 ** (self._settings.max_depth if max_depth is None else max_depth)
-        exists = self._rows[:, : 2 * first_at_bottom] > 0
-        positions = exists.cumsum(axis=1) - 1
-        trees, numbers = np.nonzero(exists)
-        nodes = np.full(len(trees), np.array((LEAF, 0, LEAF, LEAF, 0), NODE))
-        nodes["click_rate"] = self._clicks[trees, numbers] / self._rows[trees, numbers]
-        roots = np.flatnonzero(numbers == 1)
-
-        is_split = (self._split_slots[trees, numbers] != LEAF) & (numbers < first_at_bottom)
-        trees, numbers = trees[is_split], numbers[is_split]
-        slots = self._split_slots[trees, numbers]
-        nodes["slot"][is_split] = slots
-        nodes["threshold"][is_split] = self._bins.threshold_at(slots, self._split_bins[trees, numbers])
-        nodes["low_child"][is_split] = positions[trees, 2 * numbers]
-        nodes["high_child"][is_split] = positions[trees, 2 * numbers + 1]
-        return TreeModel(self._settings.name, self._bins.encoding, np.arange(len(roots)), roots, nodes)
-
-    def rules(self, tree: int = 0) -> Iterator[dict]:
+        nodes = nodes[gains]
+        self._split_slots[nodes], self._split_bins[nodes] = best.slot[gains], best.bin[gains]
+        for counts, low in ((self._rows, best.low_rows[gains]), (self._clicks, best.low_clicks[gains])):
+            counts[2 * nodes], counts[2 * nodes + 1] = low, counts[nodes] - low
+
+    def nodes(self, max_depth: int) -> np.ndarray:
+        """The ``NODE`` records down to ``max_depth``, root first."""
+        exists = self._rows[: 2 ** (max_depth + 1)] > 0
+        numbers, positions = np.flatnonzero(exists), exists.cumsum() - 1
+        nodes = np.full(len(numbers), np.array((LEAF, 0, LEAF, LEAF, 0), NODE))
+        nodes["click_rate"] = self._clicks[numbers] / self._rows[numbers]
+        is_split = (self._split_slots[numbers] != LEAF) & (numbers < 2**max_depth)
+        splits = numbers[is_split]
+        nodes["slot"][is_split] = self._split_slots[splits]
+        nodes["threshold"][is_split] = self._bins.threshold_at(self._split_slots[splits], self._split_bins[splits])
+        nodes["low_child"][is_split], nodes["high_child"][is_split] = positions[2 * splits], positions[2 * splits + 1]
+        return nodes
+
+    def rules(self) -> Iterator[dict]:
         """One record per node. Rows at or below ``threshold`` go to child 2n, rows of ``category`` to 2n + 1."""
-        for node in np.flatnonzero(self._rows[tree]).tolist():
-            rule = {"node_no": node, "row_count": int(self._rows[tree, node])}
-            rule["click_count"] = int(self._clicks[tree, node])
-            if (position := self._split_slots[tree, node]) != LEAF:
+        for node in np.flatnonzero(self._rows).tolist():
+            rule = {"node_no": node, "row_count": int(self._rows[node]), "click_count": int(self._clicks[node])}
+            if (position := self._split_slots[node]) != LEAF:
                 slot = self._bins.encoding.slots[position]
                 rule["input_name"] = slot.input_name
                 if slot.input_name in TEXT_INPUTS:
                     rule["category"] = slot.category
                 else:
-                    rule["threshold"] = float(self._bins.thresholds[position][self._split_bins[tree, node]])
+                    rule["threshold"] = float(self._bins.thresholds[position][self._split_bins[node]])
             yield rule
 
+    def split_shares(self) -> tuple[np.ndarray, np.ndarray]:
+        """The slot of every split, and its share of the tree's whole decrease in impurity."""
+        is_split = self._split_slots != LEAF
+        return self._split_slots[is_split], self._gains[is_split] / self._gains.sum()
+
+    def _draw_candidates(self, node_count: int) -> np.ndarray:
+        """A column of slots per node: all of them, or for a forest a random subset."""
+        width = self._bins.encoding.width
+        if self._settings.tree_count == 1:
+            return np.tile(np.arange(width, dtype=np.int32)[:, None], node_count)
+        count = math.isqrt(width)
+        return self._random.random((node_count, width)).argpartition(count)[:, :count].T.astype(np.int32, order="C")
+
+
+@dataclass(frozen=True)
+class Ensemble:
+    """The grown trees of one model."""
+
+    settings: TreeSettings
+    encoding: Encoding
+    trees: list[GrownTree]
+
+    def model(self, max_depth: int | None = None) -> TreeModel:
+        """The click model. Cut off at ``max_depth``, it is the one that growing only so deep would have given."""
+        trees = [tree.nodes(self.settings.max_depth if max_depth is None else max_depth) for tree in self.trees]
+        roots = np.cumsum([0, *map(len, trees[:-1])])
+        return TreeModel(self.settings.name, self.encoding, np.arange(len(trees)), roots, np.concatenate(trees))
+
     def importances(self) -> list[dict]:
         """The inputs by falling ``importance``: their share of a tree's impurity decrease, averaged over trees."""
-        trees, nodes = np.nonzero(self._split_slots != LEAF)
-        input_of_slot = np.array([MODEL_INPUTS.index(slot.input_name) for slot in self._bins.encoding.slots])
-        inputs = input_of_slot[self._split_slots[trees, nodes]]
-        shares = self._gains[trees, nodes] / self._gains.sum(axis=1)[trees] / len(np.unique(trees))
-        importance = np.bincount(inputs, shares, minlength=len(MODEL_INPUTS))
+        slots, shares = map(np.concatenate, zip(*(tree.split_shares() for tree in self.trees)))
+        inputs = self.encoding.input_of_slots()[slots]
+        importance = np.bincount(inputs, shares / shares.sum(), minlength=len(MODEL_INPUTS))
         split_counts = np.bincount(inputs, minlength=len(MODEL_INPUTS))
         return [
             {
@@ -140,30 +160,21 @@ class GrownTrees:
             for rank, index in enumerate(np.argsort(-importance, kind="stable"), start=1)
         ]
 
-    def _draw_candidates(self, node_count: int) -> np.ndarray:
-        """A column of slots per node: all of them, or for a forest a subset drawn by Floyd's algorithm."""
-        width = self._bins.encoding.width
-        if self._settings.tree_count == 1:
-            return np.tile(np.arange(width, dtype=np.int32)[:, None], node_count)
-        drawn = np.empty((math.isqrt(width), node_count), np.int32)
-        for place, last in enumerate(range(width - len(drawn), width)):
-            slots = self._random.integers(last + 1, size=node_count)
-            drawn[place] = np.where((drawn[:place] == slots).any(axis=0), last, slots)
-        return drawn
-
 
-def grow_trees(training: TrainingSet, settings: Sequence[TreeSettings], seed: int = SEED) -> list[GrownTrees]:
+def grow_trees(training: TrainingSet, settings: Sequence[TreeSettings], seed: int = SEED) -> list[Ensemble]:
     """Grow one ensemble for each of ``settings``, all in the same passes."""
     bins = fit_bins(training)
-    ensembles = [GrownTrees(each, bins, seed) for each in settings]
-    for depth in range(max(each.max_depth for each in settings)):
-        levels = {ensemble: level for ensemble in ensembles if (level := ensemble.open_level(depth))}
-        if not levels:
-            break
-        ends = np.cumsum([level.length for level in levels.values()])
-        histograms = training.total(partial(_count_levels, bins, list(levels.values())), int(ends[-1]))
-        for (ensemble, level), own in zip(levels.items(), np.split(histograms, ends[:-1])):
-            ensemble.split_level(level, own)
+
+    def plant(shape: TreeSettings) -> Ensemble:
+        randoms = np.random.default_rng(seed).spawn(shape.tree_count)
+        return Ensemble(shape, bins.encoding, [GrownTree(shape, bins, random) for random in randoms])
+
+    ensembles = [plant(shape) for shape in settings]
+    trees, depth = [tree for ensemble in ensembles for tree in ensemble.trees], 0
+    while levels := {tree: level for tree in trees if (level := tree.open_level(depth))}:
+        for (tree, level), best in zip(levels.items(), _find_splits(training, bins, list(levels.values()))):
+            tree.split_level(level, best)
+        depth += 1
     return ensembles
 
 
@@ -172,10 +183,17 @@ def fit_tree_models(training: TrainingSet, settings: Sequence[TreeSettings], see
     return [ensemble.model() for ensemble in grow_trees(training, settings, seed)]
 
 
-def _count_levels(bins: Bins, levels: Sequence[Level], blocks: Iterator[np.ndarray]) -> np.ndarray:
-    histograms = [np.zeros(level.length) for level in levels]
-    for rows in blocks:
-        codes, keys = bins.codes(rows), rows["key"].copy()
-        for level, counts in zip(levels, histograms):
-            level.count(codes, keys, counts)
-    return np.concatenate(histograms, dtype=np.int64, casting="unsafe")
+def _find_splits(training: TrainingSet, bins: Bins, levels: Sequence[Level]) -> list[Splits]:
+    def count_shard(blocks: Iterator[np.ndarray]) -> list[np.ndarray]:
+        histograms = [np.zeros(level.length, np.int64) for level in levels]
+        for rows in blocks:
+            codes, keys = bins.codes(rows), rows["key"].copy()
+            for level, counts in zip(levels, histograms):
+                counts += level.count(codes, keys)
+        return histograms
+
+    def choose(index: int, histograms: np.ndarray) -> np.ndarray:
+        return np.concatenate(levels[index].best_splits(histograms))
+
+    chosen = training.totals(count_shard, [level.length for level in levels], choose)
+    return [Splits(*columns.reshape(len(Splits._fields), -1)) for columns in chosen]

@@ -73,8 +73,7 @@ class TreeModel:
 
     def contributions(self, rows: np.ndarray) -> np.ndarray:
         """What each of the twelve inputs adds to each row's score: the rate changes along its paths, averaged."""
-        inputs = np.array([MODEL_INPUTS.index(slot.input_name) for slot in self.encoding.slots])
-        children, rates = self._children(), self.nodes["click_rate"]
+        inputs, children, rates = self.encoding.input_of_slots(), self._children(), self.nodes["click_rate"]
         credits = np.zeros((len(self.nodes), len(MODEL_INPUTS)))
         for parents in self._splits_by_depth(children):
             for side in children[parents].T:

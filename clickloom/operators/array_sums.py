@@ -1,8 +1,7 @@
-"""Summing one NumPy array per partition: the reduce step of every training pass."""
+"""Adding up NumPy arrays across partitions: the reduce step of every training pass."""
 
-import io
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,60 +9,71 @@ from pyspark.sql import DataFrame
 
 from clickloom.functions.sql import with_expressions
 
-CHUNK_LENGTH = 2**18
-FAN_IN = 64
-MAX_COLLECTED_NUMBERS = 2**26
-_CHUNK_SCHEMA = "start bigint, numbers binary"
+FAN_IN = 256
+MAX_COLLECTED_NUMBERS = 2**19
+
+Measure = Callable[[Iterator[pa.RecordBatch]], Sequence[np.ndarray]]
+Finish = Callable[[int, np.ndarray], np.ndarray]
+
+
+def keep_sum(_index: int, total: np.ndarray) -> np.ndarray:
+    """The ``finish`` that returns a sum as it is."""
+    return total
 
 
 def sum_over_partitions(
-    rows: DataFrame,
-    measure: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
-    length: int,
-    partitions: int,
-    max_collected: int = MAX_COLLECTED_NUMBERS,
-) -> np.ndarray:
-    """Apply ``measure`` to each of the ``partitions`` of ``rows`` and add up the arrays of ``length`` it returns.
-
-    The arrays travel in chunks. For as long as they are too many to collect, a shuffle adds up the same chunk of
-    ``FAN_IN`` arrays at a time, so the memory any one process needs does not grow with the table.
+    rows: DataFrame, partitions: int, measure: Measure, lengths: Sequence[int], finish: Finish = keep_sum
+) -> list[np.ndarray]:
+    """Have ``measure`` turn each partition into flat arrays of ``lengths``, and return ``finish(index, sum)`` of each.
+
+    A few small arrays are simply collected. Otherwise a shuffle brings those of one index together, ``FAN_IN``
+    partitions at a time, and the task that ends up with a sum also finishes it. No process then handles more as
+    the table grows.
     """
-    if length > max_collected:
-        raise ValueError(f"A sum of {length:,} numbers is too large to collect; the limit is {max_collected:,}.")
 
-    def measure_in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = measure(batches)
-        for start in range(0, length, CHUNK_LENGTH):
-            yield pa.record_batch({"start": [start], "numbers": [_pack(numbers[start : start + CHUNK_LENGTH])]})
+    def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"index": range(len(lengths)), "numbers": [_pack(array) for array in measure(batches)]})
 
-    chunks = rows.mapInArrow(measure_in_chunks, _CHUNK_SCHEMA)
-    origin = "spark_partition_id()"
-    while partitions * length > max_collected:
+    arrays = rows.mapInArrow(measure_partition, "index bigint, numbers binary")
+    if partitions * sum(lengths) <= MAX_COLLECTED_NUMBERS:
+        sums = [np.zeros(length, np.int64) for length in lengths]
+        for index, numbers in _collect(arrays):
+            sums[index] = sums[index] + numbers
+        return [finish(index, total) for index, total in enumerate(sums)]
+
+    arrays = with_expressions(arrays, lane="spark_partition_id()")
+    while partitions > FAN_IN:
         partitions = math.ceil(partitions / FAN_IN)
-        lanes = with_expressions(chunks, lane=f"{origin} % {partitions}").groupBy("start", "lane")
-        chunks, origin = lanes.applyInArrow(_add_chunks, f"{_CHUNK_SCHEMA}, lane int"), "lane"
+        arrays = _merge_lanes(arrays, partitions, keep_sum)
+    finished = dict(_collect(_merge_lanes(arrays, 1, finish)))
+    return [finished[index] for index in range(len(lengths))]
+
+
+def _merge_lanes(arrays: DataFrame, lanes: int, finish: Finish) -> DataFrame:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            total = sum(map(_unpack, batch["numbers"]), total)
+            index, lane = batch["index"][:1], batch["lane"][:1]
+        yield pa.record_batch({"index": index, "numbers": [_pack(finish(index[0].as_py(), total))], "lane": lane})
 
-    collected = chunks.toArrow()
-    sums: dict[int, np.ndarray] = {}
-    for start, packed in zip(collected["start"].to_pylist(), collected["numbers"]):
-        sums[start] = sums.get(start, 0) + _unpack(packed)
-    return np.concatenate([sums[start] for start in sorted(sums)]) if sums else np.zeros(length, np.int64)
+    groups = with_expressions(arrays, lane=f"lane % {lanes}").groupBy("index", "lane")
+    return groups.applyInArrow(add_up, "index bigint, numbers binary, lane int")
 
 
-def _add_chunks(chunks: pa.Table) -> pa.Table:
-    total = sum(_unpack(packed) for packed in chunks["numbers"])
-    return pa.table({"start": chunks["start"][:1], "numbers": [_pack(total)], "lane": chunks["lane"][:1]})
+def _collect(arrays: DataFrame) -> Iterator[tuple[int, np.ndarray]]:
+    table = arrays.toArrow()
+    return zip(table["index"].to_pylist(), map(_unpack, table["numbers"]))
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """Counts are mostly small, so they travel in the narrowest type that holds them."""
+    """The numbers, then a letter for their type. Counts travel in the narrowest type that holds them."""
     if numbers.dtype.kind == "i":
         numbers = numbers.astype(np.min_scalar_type(-1 - np.abs(numbers).max()))
-    buffer = io.BytesIO()
-    np.save(buffer, numbers)
-    return buffer.getvalue()
+    return numbers.tobytes() + numbers.dtype.char.encode()
 
 
 def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
-    numbers = np.load(io.BytesIO(packed.as_py()))
+    content = packed.as_py()
+    numbers = np.frombuffer(content[:-1], chr(content[-1]))
     return numbers.astype(np.int64 if numbers.dtype.kind == "i" else np.float64)

@@ -15,19 +15,30 @@ REACH_SKETCH_BITS = 13
 def ctr_by_context(clean: DataFrame, columns: Sequence[str] = CONTEXT_COLUMNS) -> DataFrame:
     """Rows, exact distinct users, clicks and click rate for every subset of ``columns``.
 
-    ``grouped_by`` names the subset, which tells a logged null from a subtotal.
+    ``grouped_by`` names the subset, which tells a logged null from a subtotal. ``cube`` with a distinct count would
+    shuffle a copy of the rows per subset. Here each user's distinct contexts are brought together first, so the
+    copies are made and merged within the task and only the cells' totals cross the last shuffle.
     """
-    visits = clean.groupBy(*columns, "user_id").agg(*named(row_count="count(*)", click_count="sum(clicked)"))
-    subset = ", ".join(f"IF(grouping({column}) = 0, '{column}', NULL)" for column in columns)
-    cells = visits.cube(*columns).agg(
-        *named(
-            grouped_by=f"concat_ws(',', {subset})",
-            row_count="sum(row_count)",
-            user_count="count(DISTINCT user_id)",
-            click_count="sum(click_count)",
-        )
+    totals = named(row_count="sum(row_count)", click_count="sum(click_count)")
+    visits = clean.groupBy("user_id", *columns).agg(*named(row_count="count(*)", click_count="sum(clicked)"))
+    copies = visits.repartition("user_id").selectExpr("*", f"explode(sequence(0, {2 ** len(columns) - 1})) AS subset")
+    is_kept = {column: f"getbit(subset, {bit}) = 1" for bit, column in enumerate(columns)}
+    cells = (
+        with_expressions(copies, **{column: f"IF({is_kept[column]}, {column}, NULL)" for column in columns})
+        .groupBy("user_id", "subset", *columns)
+        .agg(*totals)
+        .groupBy("subset", *columns)
+        .agg(*totals, *named(user_count="count(*)"))
+    )
+    names = ", ".join(f"IF({is_kept[column]}, '{column}', NULL)" for column in columns)
+    return cells.selectExpr(
+        f"concat_ws(',', {names}) AS grouped_by",
+        *columns,
+        "row_count",
+        "user_count",
+        "click_count",
+        "click_count / row_count AS ctr",
     )
-    return cells.selectExpr("grouped_by", "* EXCEPT (grouped_by)", "click_count / row_count AS ctr")
 
 
 def ctr_by_hour_of_week(clean: DataFrame) -> DataFrame:

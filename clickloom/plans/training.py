@@ -15,7 +15,7 @@ from clickloom.models.training_set import shuffled_training_set
 from clickloom.models.tree_training import (
     DECISION_TREE,
     RANDOM_FOREST,
-    GrownTrees,
+    Ensemble,
     TreeSettings,
     fit_tree_models,
     grow_trees,
@@ -95,7 +95,7 @@ def compare_three_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def decision_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decision tree of all model rows as readable rules, with the rows and clicks behind each node."""
     schema = "node_no int, input_name string, category string, threshold double, row_count bigint, click_count bigint"
-    return small_frame(spark, _grow_on_all_rows(spark, data_dir, DECISION_TREE).rules(), schema)
+    return small_frame(spark, _grow_on_all_rows(spark, data_dir, DECISION_TREE).trees[0].rules(), schema)
 
 
 def forest_input_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +140,7 @@ def _feature_path(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
-def _grow_on_all_rows(spark: SparkSession, data_dir: str, settings: TreeSettings) -> GrownTrees:
+def _grow_on_all_rows(spark: SparkSession, data_dir: str, settings: TreeSettings) -> Ensemble:
     keyed = materialize(with_row_keys(inputs.model_rows(spark, data_dir)), "keyed-rows")
     with shuffled_training_set(keyed) as all_rows:
         return grow_trees(all_rows, [settings])[0]

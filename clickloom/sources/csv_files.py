@@ -7,7 +7,6 @@ record is bound to its own file's header afterwards. Files stay splittable, so a
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickloom.functions.numbers import parse_as
 from clickloom.functions.sql import array, named, with_costly_expressions, with_expressions
@@ -73,7 +72,8 @@ def describe_files(lines: DataFrame) -> DataFrame:
 
 def split_lines(lines: DataFrame, width: int) -> DataFrame:
     """Add ``fields``: the first ``width`` fields of ``line``, padded with nulls."""
-    parsed = lines.withColumn("_record", F.from_csv("line", _positional_schema(width), DIALECT))
+    options = ", ".join(f"{name!r}, {value!r}" for name, value in DIALECT.items())
+    parsed = with_costly_expressions(lines, _record=f"from_csv(line, '{_positional_schema(width)}', map({options}))")
     fields = array(f"_record.{position}" for position in _positions(width))
     return parsed.selectExpr("* EXCEPT (_record)", f"{fields} AS fields")
 

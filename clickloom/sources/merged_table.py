@@ -11,6 +11,8 @@ from clickloom.sources.folders import Journal
 
 MAX_PARTS = 4096
 IDS_PER_PART = 2**24
+# Any task may hold rows of every touched part. Beyond so many parts, rows are regrouped to avoid small files.
+MAX_FILES_PER_TASK = 4
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -74,7 +76,9 @@ class MergedTable:
     def _write(self, rows: DataFrame, sides: Mapping[int, int]) -> None:
         second = [part for part, side in sides.items() if side == 1]
         side = f"int({one_of(self._part, second)})" if second else "0"
-        placed = rows.selectExpr("*", f"{self._part} AS part", f"{side} AS side").hint("rebalance", "part")
+        placed = rows.selectExpr("*", f"{self._part} AS part", f"{side} AS side")
+        if len(sides) > MAX_FILES_PER_TASK:
+            placed = placed.hint("rebalance", "part")
         placed.write.option("partitionOverwriteMode", "dynamic").parquet(
             self._path, mode="overwrite", partitionBy=["part", "side"]
         )

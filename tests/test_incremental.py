@@ -33,7 +33,7 @@ def test_only_touched_parts_are_rewritten_and_old_copies_do_not_pile_up(spark, l
         ledger.upsert(amounts(spark, {2: -batch_id, 3: 3}), batch_id)
     assert dict(ledger.read().collect()) == {1: 1, 2: -2, 3: 3, 11: 11}
     assert set(tmp_path.glob("part=1/*/*.parquet")) == untouched
-    assert len(list(tmp_path.glob("part=0/*/*.parquet"))) == 2
+    assert spark.read.parquet(str(tmp_path)).where("key = 2").count() == 2
 
 
 def test_a_merge_that_stops_changes_nothing_and_its_rerun_counts_once(spark, ledger, monkeypatch):

@@ -85,6 +85,7 @@ EXPECTED = {
 UNSCALABLE_STEPS = re.compile(
     r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|windowspecdefinition\((\S+ (ASC|DESC)|specified)"
 )
+COSTLY_FILTER = re.compile(r"Condition : .*(pythonUDF|from_csv|parseJson)")
 
 
 @pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
@@ -92,5 +93,6 @@ UNSCALABLE_STEPS = re.compile(
 def test_query_matches_sql(spark, request, query, folder):
     data_dir = request.getfixturevalue(folder)
     result = query(spark, data_dir)
+    plan = plan_of(result)
+    assert not UNSCALABLE_STEPS.search(plan) and not COSTLY_FILTER.search(plan)
     assert_same_rows(result.toArrow(), connect(data_dir).sql(EXPECTED[query]).to_arrow_table())
-    assert not UNSCALABLE_STEPS.search(plan_of(result))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clickloom.operators.array_sums import CHUNK_LENGTH, sum_over_partitions
+from clickloom.operators import array_sums
 from clickloom.operators.lookups import join_lookup
 from clickloom.operators.ordering import ValueRanges, with_descending_percent_rank, with_row_numbers, with_running_totals
 from clickloom.operators.vocabulary import fit_vocabulary
@@ -74,14 +74,17 @@ def test_a_lookup_too_large_to_broadcast_is_joined_with_salt(spark):
     assert "Broadcast" not in plan_of(salted)
 
 
-@pytest.mark.parametrize(("length", "partitions", "collected_arrays"), [(CHUNK_LENGTH + 5, 3, 3), (5, 70, 1)])
-def test_array_sums_are_exact_with_and_without_shuffles(spark, length, partitions, collected_arrays):
+@pytest.mark.parametrize("limits", [{}, {"MAX_COLLECTED_NUMBERS": 0}, {"MAX_COLLECTED_NUMBERS": 0, "FAN_IN": 2}])
+def test_array_sums_are_exact_with_no_shuffle_one_and_several(spark, monkeypatch, limits):
     def measure(batches):
-        return np.arange(length) * sum(sum(batch["id"].to_pylist()) for batch in batches)
-
-    rows = spark.range(1000, numPartitions=partitions)
-    total = sum_over_partitions(rows, measure, length, partitions, max_collected=length * collected_arrays)
-    assert np.array_equal(total, np.arange(length) * sum(range(1000)))
+        total = sum(sum(batch["id"].to_pylist()) for batch in batches)
+        return [total * np.array([0, 1, -(2**40)]), np.array([total / 4])]
+
+    for name, limit in limits.items():
+        monkeypatch.setattr(array_sums, name, limit)
+    rows = spark.range(5, numPartitions=7)
+    counts, quarters = array_sums.sum_over_partitions(rows, 7, measure, [3, 1], lambda index, total: total + index)
+    assert (counts.tolist(), quarters.tolist()) == ([0, 10, -10 * 2**40], [3.5])
 
 
 def test_a_table_that_should_be_small_is_refused_when_it_is_not(spark):
