@@ -43,7 +43,7 @@ class SegmentModel:
     centers: dict[int, tuple[float, ...]]
 
     def with_nearest_center(self, profiles: DataFrame) -> DataFrame:
-        """Add ``SCALED_COLUMNS``, ``segment`` and ``squared_distance`` to finite profiles. The lower segment wins ties."""
+        """Add ``SCALED_COLUMNS``, ``segment`` and ``squared_distance`` to finite profiles. Lower segments win ties."""
         measures = zip(self.SCALED_COLUMNS, PROFILE_MEASURES, self.divisors)
         scaled = {column: f"coalesce({name} / {double(divisor)}, double('nan'))" for column, name, divisor in measures}
         options = array(
@@ -62,7 +62,8 @@ class SegmentModel:
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The model as a ``saved_centers`` table."""
         records = (
-            {"segment": segment, "center": center, "divisors": self.divisors} for segment, center in self.centers.items()
+            {"segment": segment, "center": center, "divisors": self.divisors}
+            for segment, center in self.centers.items()
         )
         return small_frame(spark, records, TABLE_SCHEMAS["saved_centers"])
 

@@ -136,7 +136,7 @@ def heavy_users(impressions: DataFrame, share: float = 0.002) -> DataFrame:
     suspects = users.freqItems(["user_id"], share / 2).first()[0]
     suspect = f"IF({one_of('user_id', suspects) if suspects else 'false'}, user_id, NULL)"
     counts = users.groupBy(*named(user_id=suspect)).agg(*named(estimated_rows="count(*)"))
-    tally = counts.selectExpr("collect_list(struct(user_id, estimated_rows)) AS ids", "sum(estimated_rows) AS total_rows")
+    tally = counts.selectExpr("collect_list(struct(*)) AS ids", "sum(estimated_rows) AS total_rows")
     return tally.selectExpr("inline(ids)", "total_rows").where(
         f"user_id IS NOT NULL AND estimated_rows / total_rows >= {double(share)}"
     )

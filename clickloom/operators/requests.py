@@ -58,8 +58,8 @@ def error_report(validated: DataFrame) -> DataFrame:
     # Every request also counts under a null error, which yields the totals in the same pass.
     errors = "IF(is_valid, array(string(NULL)), array_append(split(errors, ','), NULL))"
     counts = (
-        validated.selectExpr("to_date(received_at) AS received_date", "caller", "request_id", f"explode({errors}) error")
-        .groupBy("received_date", "caller", "error")
+        validated.selectExpr("*", f"explode({errors}) AS error")
+        .groupBy(*named(received_date="to_date(received_at)"), "caller", "error")
         .agg(*named(request_count="count(*)", first_request_id="min(request_id)"))
     )
     all_requests = "max(request_count) OVER (PARTITION BY received_date, caller)"

@@ -57,26 +57,23 @@ def summarize_segments(ranked_profiles: DataFrame, model: SegmentModel) -> DataF
     averaged = [*(measure for measure in PROFILE_MEASURES if measure != "impression_count"), "engagement_percentile"]
     users = finite_profiles(ranked_profiles)
     # The exact median keeps a tally per distinct count, and n impressions allow at most sqrt(2n) of those.
-    described = (
-        model.assign(users)
-        .groupBy("segment")
-        .agg(
-            *named(users="count(*)", impressions="sum(impression_count)", median_impressions="median(impression_count)"),
-            *named(**{column: f"avg({column})" for column in averaged}),
-        )
-    )
+    traffic = named(users="count(*)", impressions="sum(impression_count)", median="median(impression_count)")
+    means = named(**{column: f"avg({column})" for column in averaged})
+    described = model.assign(users).groupBy("segment").agg(*traffic, *means)
     segments = model.to_frame(users.sparkSession).join(described, "segment", "left")
     return segments.withColumn("all_users", users.selectExpr("count(*)").scalar()).selectExpr(
         "segment",
         "coalesce(users, 0) AS user_count",
         "coalesce(try_divide(users, all_users), 0) AS user_share",
         "coalesce(impressions, 0) AS total_impressions",
-        "median_impressions",
+        "median AS median_impressions",
         *averaged,
     )
 
 
-def top_users(ranked_profiles: DataFrame, model: SegmentModel, limit: int = 100, min_impressions: int = 10) -> DataFrame:
+def top_users(
+    ranked_profiles: DataFrame, model: SegmentModel, limit: int = 100, min_impressions: int = 10
+) -> DataFrame:
     """The most engaged users of each segment. Each task passes on only its own top ``limit`` per segment."""
     users = model.assign(finite_profiles(ranked_profiles).where(f"impression_count >= {min_impressions}"))
     position = "row_number() OVER (PARTITION BY segment ORDER BY observed_ctr DESC, impression_count DESC, user_id)"

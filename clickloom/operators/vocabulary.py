@@ -55,5 +55,5 @@ def encode_sparse(rows: DataFrame, vocabulary: DataFrame, key: str) -> DataFrame
     entries = rows.selectExpr(key, stack(values, "input_name", "category", "value")).where("value != 0")
     # A null category leaves out the separator, so it matches itself and no text.
     slot_name = "concat_ws('=', input_name, category) AS slot_name"
-    joined = join_lookup(entries.selectExpr(key, slot_name, "value"), slots.selectExpr(slot_name, "slot"), ["slot_name"])
-    return joined.select(key, "slot", "value")
+    lookup = slots.selectExpr(slot_name, "slot")
+    return join_lookup(entries.selectExpr(key, slot_name, "value"), lookup, ["slot_name"]).select(key, "slot", "value")

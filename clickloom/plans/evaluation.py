@@ -16,7 +16,7 @@ def evaluate_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record as JSON whether tree or forest has the better ROC-AUC on their shared impressions, and return the record."""
+    """Record as JSON whether tree or forest has the better ROC-AUC on shared impressions, and return that."""
     choice = comparison.select_best_model(inputs.scores(spark, data_dir))
     return write_json(choice, scratch_folder(spark, "model-choice")).drop("best_model")
 

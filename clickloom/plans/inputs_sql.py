@@ -78,7 +78,8 @@ CHECKED_REQUESTS = f"""
     WITH rules(place, field, kind, high) AS (
         VALUES (1, 'device_type', 'text', NULL), (2, 'os_version', 'text', NULL), (3, 'region', 'text', NULL),
             (4, 'ad_category', 'text', NULL), (5, 'content_type', 'text', NULL), (6, 'hour_of_day', 'whole', 23),
-            (7, 'day_of_week', 'whole', 6), (8, 'historical_ctr', 'number', 1), (9, 'session_length_sec', 'number', NULL)
+            (7, 'day_of_week', 'whole', 6), (8, 'historical_ctr', 'number', 1),
+            (9, 'session_length_sec', 'number', NULL)
     ), objects AS (
         SELECT request_id, CASE WHEN json_valid(body) THEN IF(json_type(body) = 'OBJECT', body, NULL) END AS object
         FROM score_requests
@@ -125,7 +126,8 @@ def with_saved_models(rows: str) -> str:
     walks = f"SELECT *, (SELECT list(links ORDER BY node_id) FROM links) AS links FROM ({walks})"
     for depth in range(1, MAX_TREE_DEPTH + 1):
         step = "IF(vector[link.slot + 1] <= link.threshold, link.low_id, link.high_id)"
-        walks = f"SELECT * EXCLUDE (link, node_id), {step} AS node_id FROM (SELECT *, links[node_id] AS link FROM ({walks}))"
+        walks = f"SELECT *, links[node_id] AS link FROM ({walks})"
+        walks = f"SELECT * EXCLUDE (link, node_id), {step} AS node_id FROM ({walks})"
         walks = f"SELECT *, node_id AS node_{depth} FROM ({walks})"
     path = ", ".join(f"node_{depth}" for depth in range(MAX_TREE_DEPTH + 1))
     return f"""
@@ -148,8 +150,9 @@ def with_saved_models(rows: str) -> str:
             SELECT row_no, slot, center, spread, value
             FROM (SELECT row_no, {EACH_NUMBER_INPUT} FROM numbered) JOIN model_inputs USING (input_name)
         ), vectors AS MATERIALIZED (
-            SELECT row_no, list(value ORDER BY slot) AS vector, list((value - center) / spread ORDER BY slot) AS outputs,
-                1 AS layer_no, (SELECT list(node_id) FROM nodes WHERE position = 0) AS roots
+            SELECT row_no, list(value ORDER BY slot) AS vector, 1 AS layer_no,
+                list((value - center) / spread ORDER BY slot) AS outputs,
+                (SELECT list(node_id) FROM nodes WHERE position = 0) AS roots
             FROM entries GROUP BY row_no
         ), walks AS (
             SELECT row_no, node_id, [{path}] AS path FROM ({walks})
@@ -164,7 +167,8 @@ def with_saved_models(rows: str) -> str:
                 3 AS layer_no
             FROM first_layer JOIN saved_network USING (layer_no) GROUP BY row_no
         ), network_scores AS (
-            SELECT row_no, 'neural_net' AS model_name, 1 / (1 + exp(-bias - list_dot_product(outputs, weights))) AS score
+            SELECT row_no, 'neural_net' AS model_name,
+                1 / (1 + exp(-bias - list_dot_product(outputs, weights))) AS score
             FROM second_layer JOIN saved_network USING (layer_no)
         )
     """

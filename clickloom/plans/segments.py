@@ -59,7 +59,8 @@ def assign_saved_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each saved segment still separates the current users."""
     results = segments.segment_silhouettes(_stored_profiles(spark, data_dir), load_segment_model(spark, data_dir))
-    return small_frame(spark, results, "segment bigint, user_count bigint, silhouette double, overall_silhouette double")
+    schema = "segment bigint, user_count bigint, silhouette double, overall_silhouette double"
+    return small_frame(spark, results, schema)
 
 
 def refine_segment_centers(spark: SparkSession, data_dir: str) -> DataFrame:

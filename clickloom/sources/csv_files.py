@@ -63,11 +63,8 @@ def file_lines(text: DataFrame) -> DataFrame:
 def describe_files(lines: DataFrame) -> DataFrame:
     """Each file's header ``line`` and ``record_count``, from ``file_lines`` that have not been shuffled yet."""
     place = f"IF(in_first_split AND NOT {_IS_INVISIBLE}, monotonically_increasing_id(), NULL)"
-    return (
-        with_expressions(lines, place=place)
-        .groupBy("source")
-        .agg(*named(line="min_by(line, place)", record_count="count(*) - 1", has_invisible_line=f"any({_IS_INVISIBLE})"))
-    )
+    facts = named(line="min_by(line, place)", record_count="count(*) - 1", has_invisible_line=f"any({_IS_INVISIBLE})")
+    return with_expressions(lines, place=place).groupBy("source").agg(*facts)
 
 
 def split_lines(lines: DataFrame, width: int) -> DataFrame:

@@ -8,7 +8,9 @@ from clickloom.sources.model_store import load_model
 from clickloom.streaming.stream_setup import StreamSetup
 
 
-def start_scoring(spark: SparkSession, setup: StreamSetup, model_folder: str, name: str | None = None) -> StreamingQuery:
+def start_scoring(
+    spark: SparkSession, setup: StreamSetup, model_folder: str, name: str | None = None
+) -> StreamingQuery:
     """Append one answer per request to the Parquet table ``setup.output``. Invalid requests get their errors.
 
     The model is loaded once, now. To deploy another, stop the stream, save the new model to ``model_folder`` and

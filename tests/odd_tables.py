@@ -31,7 +31,7 @@ VALUES = {
     "hour_of_day": [*range(24), 24, -1, None],
     "day_of_week": [*range(7)] * 3 + [7, -1, 2**31 - 1, None],
     "historical_ctr": [step / 50 for step in range(30)] + [-0.0, 1.0, 1.000001, -1e-9, math.nan, math.inf, None],
-    "session_length_sec": [2.0**power for power in range(-3, 15)] + [-0.5, -1.0, -9.0, 5000.0, math.inf, math.nan, None],
+    "session_length_sec": [2.0**power for power in range(-3, 15)] + [-0.5, -1, -9, 5000, math.inf, math.nan, None],
     "clicked": [0, 0, 0, 1] * 6 + [2, -1, None],
 }
 

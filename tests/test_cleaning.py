@@ -32,7 +32,8 @@ def test_long_and_unknown_sessions_become_the_cap_and_negative_ones_stay(spark):
     rows = build_features(table(spark, "impressions", (impression(session_length_sec=value) for value in lengths)))
     found = rows.toPandas()
     assert list(found.session_length_sec) == [5000, 5000, 5000, 5000, -0.5, -1]
-    assert list(found.session_length_log) == pytest.approx([math.log(5001)] * 4 + [math.log(0.5), math.nan], nan_ok=True)
+    logs = [math.log(5001)] * 4 + [math.log(0.5), math.nan]
+    assert list(found.session_length_log) == pytest.approx(logs, nan_ok=True)
     assert model_rows(rows).count() == 5
 
 

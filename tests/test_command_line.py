@@ -32,7 +32,8 @@ def test_stand_in_traffic_follows_its_distributions(spark):
     assert (rows.session_length_sec.min(), rows.session_length_sec.mean()) == pytest.approx((1, 180), rel=0.02)
     assert rows.clicked.mean() == pytest.approx(0.166, abs=0.005)
     assert abs(rows.hour_of_day.corr(rows.day_of_week)) < 0.02
-    assert generate_impressions(spark, 100_000).first() == traffic.first() != generate_impressions(spark, 100_000, 7).first()
+    same_seed, other_seed = (generate_impressions(spark, 100_000, seed).first() for seed in (42, 7))
+    assert same_seed == traffic.first() != other_seed
 
 
 def test_the_stand_in_log_has_one_row_per_logged_id(spark, odd_dir):
@@ -52,7 +53,7 @@ def test_a_full_run_stops_at_a_failing_stage_and_its_rerun_serves_requests(spark
     assert summary == json.loads((output / "summary.json").read_text())
     assert (summary["feature_rows"], summary["train_rows"], summary["test_rows"]) == (2000, 1600, 400)
     assert spark.read.parquet(f"{output}/user_segments").count() == summary["user_count"]
-    assert {row.best_model for row in spark.read.json(f"{output}/click_model/metrics").collect()} == {summary["best_model"]}
+    assert spark.read.json(f"{output}/click_model/metrics").first().best_model == summary["best_model"]
     assert len(spark.read.json(f"{output}/network_model/metrics").first().train_losses) == 2
 
     requests = [request(1, body(device_type="foldable")), request(2, body(hour_of_day=30))]

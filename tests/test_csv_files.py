@@ -46,10 +46,11 @@ def test_a_file_split_over_tasks_and_a_compressed_one_keep_their_own_headers(spa
 
 def test_a_long_archived_file_is_restored_in_pieces_without_gaining_or_losing_records(spark, tmp_path):
     lines = [HEADER, *map(record, range(25)), HEADER]
-    archive = ({"file_id": 8, "line_no": number, "line_text": line} for number, line in reversed(list(enumerate(lines))))
+    archive = [{"file_id": 8, "line_no": number, "line_text": line} for number, line in enumerate(lines)][::-1]
     restore_csv_files(table(spark, "impression_lines", archive), str(tmp_path), lines_per_piece=10)
     assert [path.read_text().splitlines()[0] for path in tmp_path.rglob("part-*")] == [HEADER] * 3
-    found = csv_files.read_impression_csv(spark, str(tmp_path)).selectExpr(restored_file_id(), "impression_id").collect()
+    restored = csv_files.read_impression_csv(spark, str(tmp_path))
+    found = restored.selectExpr(restored_file_id(), "impression_id").collect()
     assert len(found) == 26 and set(found) == {(8, number) for number in [*range(25), None]}
 
 

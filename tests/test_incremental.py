@@ -14,7 +14,8 @@ LATER = NOON + timedelta(days=3)
 
 
 def amounts(spark, by_key):
-    return small_frame(spark, ({"key": key, "amount": amount} for key, amount in by_key.items()), "key int, amount long")
+    records = ({"key": key, "amount": amount} for key, amount in by_key.items())
+    return small_frame(spark, records, "key int, amount bigint")
 
 
 def add_up(rows):

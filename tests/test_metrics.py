@@ -67,7 +67,10 @@ def test_the_paired_test_matches_all_pairs_of_rows(spark):
 @pytest.mark.parametrize("many_levels", [False, True])
 def test_isotonic_blocks_match_the_min_max_formula(spark, odd_dir, many_levels):
     scores = inputs.scores(spark, odd_dir)
-    fit = isotonic_calibration(scores, ranges_per_merge=3) if many_levels else evaluation.isotonic_calibration(spark, odd_dir)
+    if many_levels:
+        fit = isotonic_calibration(scores, ranges_per_merge=3)
+    else:
+        fit = evaluation.isotonic_calibration(spark, odd_dir)
     all_blocks = fit.toPandas().sort_values("block_no")
     for name, rows in scores.toPandas().groupby("model_name"):
         points = rows.groupby("score").label.agg(["size", "sum"]).reset_index()

@@ -21,7 +21,9 @@ ERRORS = {
     body(hour_of_day=10**40): "hour_of_day:range",
     body(hour_of_day=99.5): "hour_of_day:type",
     body(day_of_week="true", historical_ctr="0,07"): "day_of_week:type,historical_ctr:type",
-    body(session_length_sec=-1, region=None, device_type=13): "device_type:type,region:missing,session_length_sec:range",
+    body(session_length_sec=-1, region=None, device_type=13): (
+        "device_type:type,region:missing,session_length_sec:range"
+    ),
     body().replace("region", "Region"): "region:missing",
     None: "body:malformed",
     f"[{body()}]": "body:malformed",

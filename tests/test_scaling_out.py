@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from clickloom.operators import array_sums
 from clickloom.operators.lookups import join_lookup
-from clickloom.operators.ordering import ValueRanges, with_descending_percent_rank, with_row_numbers, with_running_totals
+from clickloom.operators.ordering import (
+    ValueRanges,
+    with_descending_percent_rank,
+    with_row_numbers,
+    with_running_totals,
+)
 from clickloom.operators.vocabulary import fit_vocabulary
 from clickloom.plans import inputs
 from clickloom.runtime import collect_bounded, scratch_folder
@@ -23,7 +28,8 @@ DISTRIBUTIONS = {
 
 
 def values(spark, distribution):
-    return spark.range(6000, numPartitions=3).selectExpr("id", "id % 2 AS side", f"{DISTRIBUTIONS[distribution]} AS value")
+    ids = spark.range(6000, numPartitions=3)
+    return ids.selectExpr("id", "id % 2 AS side", f"{DISTRIBUTIONS[distribution]} AS value")
 
 
 @pytest.mark.parametrize("distribution", DISTRIBUTIONS)

@@ -104,7 +104,7 @@ def test_a_running_scoring_stream_outlives_a_malformed_body(spark, small_dir, se
     Path(setup.landing).mkdir()
     stream = scoring.start_scoring(spark, replace(setup, interval="100 milliseconds"), small_dir, "neural_net")
     try:
-        deliveries = [table(spark, "score_requests", [request(number, text)]) for number, text in enumerate(["{", body()])]
+        deliveries = [table(spark, "score_requests", [each]) for each in (request(0, "{"), request(1, body()))]
         for _ in land_parquet(deliveries, setup.landing):
             stream.processAllAvailable()
         assert stream.isActive
