@@ -4,11 +4,11 @@ The ordered column is cut at its quantiles. A window runs within each range, and
 it, a few numbers per range, supply the rest. The cuts only balance the work; results never depend on them.
 """
 
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 
 from clickloom.functions.sql import array, double, named, with_expressions
@@ -16,6 +16,7 @@ from clickloom.runtime import materialize, task_count
 
 RANGES_PER_TASK = 4
 MAX_QUANTILES = 16_384
+SKETCH_GROUPS = 128
 
 
 @dataclass(frozen=True)
@@ -27,16 +28,28 @@ class ValueRanges:
     """
 
     column: str
+    row_count: int
     cuts: tuple[float, ...]
     weights: tuple[int, ...]
 
     @classmethod
     def fit(cls, rows: DataFrame, column: str, quantiles: int | None = None) -> "ValueRanges":
-        """Estimate the cuts in one pass over the column."""
+        """Estimate the cuts in one pass over the column.
+
+        ``approxQuantile`` would merge the sketches of all partitions in one task. Here groups of partitions are
+        summarized side by side, and only their quantiles are pooled.
+        """
         count = quantiles or min(RANGES_PER_TASK * task_count(rows.sparkSession), MAX_QUANTILES)
-        found = rows.approxQuantile(column, [(step + 0.5) / count for step in range(count)], 0.25 / count)
-        tally = Counter(found) or {0.0: 1}
-        return cls(column, *zip(*sorted(tally.items())))
+        fractions = (np.arange(count) + 0.5) / count
+        sketch = f"percentile_approx(double({column}), {array(map(double, fractions))}, {4 * count})"
+        grouped = rows.selectExpr(column, f"spark_partition_id() % {SKETCH_GROUPS} AS _group").groupBy("_group")
+        groups = grouped.agg(*named(row_count="count(*)", points=sketch)).toArrow()
+        if groups.num_rows == 0:
+            return cls(column, 0, (0.0,), (count,))
+        sizes, points = groups["row_count"].to_numpy(), groups["points"].combine_chunks().flatten().to_numpy()
+        pooled = np.quantile(points, fractions, weights=sizes.repeat(count), method="inverted_cdf")
+        cuts, weights = np.unique(pooled, return_counts=True)
+        return cls(column, int(sizes.sum()), tuple(cuts.tolist()), tuple(weights.tolist()))
 
     @property
     def count(self) -> int:

@@ -68,8 +68,7 @@ def estimate_engagement(clean: DataFrame) -> DataFrame:
     """
     rates = materialize(clean.groupBy("user_id").agg(*named(observed_ctr="avg(clicked)")), "click-rates")
     ranges = ValueRanges.fit(rates, "observed_ctr", RANKING_QUANTILES)
-    users = rates.count()
-    scale = users / max(users - 1, 1) / RANKING_QUANTILES
+    scale = ranges.row_count / max(ranges.row_count - 1, 1) / RANKING_QUANTILES
     shares = [min((RANKING_QUANTILES - reached) * scale, 1) for reached in accumulate(ranges.weights, initial=0)]
     percentile = f"get({array(map(double, shares))}, int((_range + 1) DIV 2))"
     return ranges.place(rates).selectExpr("user_id", "observed_ctr", f"{percentile} AS engagement_percentile")

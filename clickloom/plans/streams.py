@@ -58,7 +58,7 @@ def stream_user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly click rates per ad category current through replays and late clicks."""
-    setup = StreamSetup.under(scratch_folder(spark, "hourly-stream"))
+    setup = StreamSetup.under(scratch_folder(spark, "hourly-stream"), _scan_width(spark, data_dir, "impressions"))
     for _ in land_parquet(inputs.deliveries(spark, data_dir, "impressions"), setup.landing):
         dashboards.start_hourly_ctr(spark, setup).awaitTermination()
     return dashboards.hourly_ctr_table(spark, setup).read()
@@ -66,7 +66,7 @@ def stream_hourly_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_model_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each model's accuracy, log loss and bias per sliding day current as labels arrive."""
-    setup = StreamSetup.under(scratch_folder(spark, "monitor-stream"))
+    setup = StreamSetup.under(scratch_folder(spark, "monitor-stream"), _scan_width(spark, data_dir, "scored_labels"))
     for _ in land_parquet(inputs.deliveries(spark, data_dir, "scored_labels", "scored_at"), setup.landing):
         dashboards.start_model_monitor(spark, setup).awaitTermination()
     return dashboards.model_monitor_table(spark, setup).read()
@@ -78,3 +78,8 @@ def stream_network_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in land_parquet(inputs.deliveries(spark, data_dir, "impressions"), setup.landing):
         network_updates.start_network_updates(spark, setup, data_dir).awaitTermination()
     return network_updates.read_updates(spark, setup)
+
+
+def _scan_width(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The number of tasks that read a log, which also suits the state derived from it."""
+    return max(inputs.table(spark, data_dir, name).rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)

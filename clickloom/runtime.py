@@ -1,6 +1,7 @@
 """Session plumbing: shared scratch space, reuse of intermediate results and size-checked collects."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -21,38 +22,61 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_FITS = 8
+_SETTINGS_LOCK = threading.RLock()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a fresh folder under ``spark.checkpoint.dir``, which every executor can reach.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach: ``spark.checkpoint.dir``.
 
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not shared:
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="clickloom-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+        folder = context.getCheckpointDir()
+    return folder.rstrip("/")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Name a fresh place in the shared folder."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into a shared scratch table that survives the loss of any executor.
+    """Compute ``rows`` once into a table in the shared folder, which survives the loss of any executor.
 
     The table is private to this application and goes away when the application ends.
     """
-    path = scratch_folder(rows.sparkSession, purpose)
-    stored = write_parquet(rows, path)
-    folders.discard_at_exit(rows.sparkSession, path)
-    return stored
+    spark = rows.sparkSession
+    return write_parquet(rows, folders.create_temporary(spark, shared_folder(spark), purpose))
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block. Keep it short: other threads' blocks wait for it."""
+    with _SETTINGS_LOCK:
+        previous = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in previous.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lineage is kept, so lost partitions are recomputed."""
-    rows.persist()
+    # Without this, a small aggregate would be cached in as many partitions as the largest shuffle needs.
+    with session_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -31,6 +31,15 @@ def create(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def create_temporary(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Make a new, uniquely named folder in ``parent`` that is removed when the application ends."""
+    path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The last path, in name order, that matches a glob pattern."""
     file_system, location = _locate(spark, pattern)
@@ -45,12 +54,6 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
         raise OSError(f"Could not publish {draft} as {path}.")
 
 
-def discard_at_exit(spark: SparkSession, scratch_path: str) -> None:
-    """Have a scratch folder that this application made removed when the application ends."""
-    file_system, location = _locate(spark, scratch_path)
-    file_system.deleteOnExit(location)
-
-
 def write_document(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
     """Write one JSON document, replacing any earlier one."""
     file_system, location = _locate(spark, path)

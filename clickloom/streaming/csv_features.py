@@ -5,7 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.operators.features import build_features
 from clickloom.runtime import cached
-from clickloom.sources import csv_files
+from clickloom.schemas import IMPRESSION_SCHEMA, ROW_FEATURES_SCHEMA
+from clickloom.sources import csv_files, folders
 from clickloom.streaming.stream_setup import StreamSetup
 
 
@@ -22,10 +23,11 @@ def start_csv_features(spark: SparkSession, setup: StreamSetup) -> StreamingQuer
             feature_rows = build_features(impressions.drop("source"))
             feature_rows.write.parquet(f"{setup.output}/batch={batch_id}", mode="overwrite")
 
+    folders.create(spark, setup.output)
     lines = csv_files.file_lines(setup.reader(spark).text(setup.landing))
     return setup.start(lines.writeStream.foreachBatch(append))
 
 
 def read_streamed_features(spark: SparkSession, setup: StreamSetup) -> DataFrame:
     """The feature table that the stream has written so far."""
-    return spark.read.parquet(setup.output).drop("batch")
+    return spark.read.schema(f"{IMPRESSION_SCHEMA}, {ROW_FEATURES_SCHEMA}").parquet(setup.output).drop("batch")

@@ -14,7 +14,7 @@ from clickloom.operators.cleaning import clean_impressions
 from clickloom.operators.metrics import usable_scores
 from clickloom.operators.monitoring import sliding_quality
 from clickloom.sources.merged_table import MergedTable
-from clickloom.streaming.stream_setup import StreamSetup, state_on_disk
+from clickloom.streaming.stream_setup import StreamSetup
 
 
 def hourly_ctr_table(spark: SparkSession, setup: StreamSetup) -> MergedTable:
@@ -35,15 +35,15 @@ def start_hourly_ctr(spark: SparkSession, setup: StreamSetup) -> StreamingQuery:
         "impression_id",
         "explode(IF(clicked = 1, array(false, true), array(false))) AS is_click",
     )
-    hours = _first_arrivals(facts).groupBy("hour_start", "ad_category").agg(
+    new_facts = _first_arrivals(facts)
+    hours = new_facts.groupBy("hour_start", "ad_category").agg(
         *named(
             impression_count="count_if(NOT is_click)",
             click_count="count_if(is_click)",
             ctr="count_if(is_click) / count_if(NOT is_click)",
         )
     )
-    with state_on_disk(spark):
-        return setup.start(hours.writeStream.outputMode("update").foreachBatch(hourly_ctr_table(spark, setup).upsert))
+    return setup.start_upserts(hours, hourly_ctr_table(spark, setup), large_state=True)
 
 
 def model_monitor_table(spark: SparkSession, setup: StreamSetup) -> MergedTable:
@@ -54,7 +54,7 @@ def model_monitor_table(spark: SparkSession, setup: StreamSetup) -> MergedTable:
 def start_model_monitor(spark: SparkSession, setup: StreamSetup) -> StreamingQuery:
     """Aggregate scored labels over 24-hour periods that start every six hours, and upsert those that changed."""
     periods = sliding_quality(usable_scores(setup.read_table(spark, "scored_labels")))
-    return setup.start(periods.writeStream.outputMode("update").foreachBatch(model_monitor_table(spark, setup).upsert))
+    return setup.start_upserts(periods, model_monitor_table(spark, setup))
 
 
 def _first_arrivals(rows: DataFrame) -> DataFrame:

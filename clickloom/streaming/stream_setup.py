@@ -1,15 +1,15 @@
 """What all streams have in common: their folders, their pace and where they keep state."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from clickloom.runtime import session_settings
 from clickloom.schemas import TABLE_SCHEMAS
+from clickloom.sources.merged_table import MergedTable
 
-_DISK_STATE = {
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -22,7 +22,8 @@ class StreamSetup:
     """Where files land, where results go and where progress is kept. The last two belong together for life.
 
     With an ``interval`` such as ``"1 minute"`` a stream runs until it is stopped. Without one it takes what has
-    landed and ends, which suits a scheduler.
+    landed and ends, which suits a scheduler. A stream with state splits it into ``state_partitions``, by default
+    the session's shuffle partitions; that number is fixed at its first start.
     """
 
     landing: str
@@ -30,11 +31,12 @@ class StreamSetup:
     checkpoint: str
     interval: str | None = None
     max_files_per_batch: int = 10_000
+    state_partitions: int | None = None
 
     @classmethod
-    def under(cls, folder: str) -> "StreamSetup":
+    def under(cls, folder: str, state_partitions: int | None = None) -> "StreamSetup":
         """A setup with all three folders under one."""
-        return cls(f"{folder}/landing", f"{folder}/output", f"{folder}/checkpoint")
+        return cls(f"{folder}/landing", f"{folder}/output", f"{folder}/checkpoint", state_partitions=state_partitions)
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         """A stream reader that also finds files in subfolders of the landing folder."""
@@ -49,15 +51,14 @@ class StreamSetup:
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**pace).start()
 
+    def start_upserts(self, aggregates: DataFrame, table: MergedTable, large_state: bool = False) -> StreamingQuery:
+        """Start or resume a streaming aggregation whose changed rows are upserted into ``table``.
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started in this block keep their state in RocksDB, off the heap, unless the session says otherwise."""
-    defaults = {key: value for key, value in _DISK_STATE.items() if spark.conf.get(key, None) is None}
-    for key, value in defaults.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in defaults:
-            spark.conf.unset(key)
+        With ``large_state`` the state is kept in RocksDB, off the heap, unless the session names a store itself.
+        """
+        spark = aggregates.sparkSession
+        settings = {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items() if large_state}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with session_settings(spark, settings):
+            return self.start(aggregates.writeStream.outputMode("update").foreachBatch(table.upsert))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from clickloom.operators import array_sums
 from clickloom.operators.lookups import join_lookup
 from clickloom.operators.ordering import (
+    MAX_QUANTILES,
     ValueRanges,
     with_descending_percent_rank,
     with_row_numbers,
@@ -60,6 +61,13 @@ def test_no_window_holds_a_large_share_of_the_rows(spark, distribution):
     assert max(cell["count"] for cell in cells.collect()) < 6000 / 12
 
 
+def test_the_ranges_of_a_large_cluster_keep_the_order(spark):
+    rows = values(spark, "one hot value")
+    ranges = ValueRanges.fit(rows, "value", quantiles=MAX_QUANTILES)
+    placed = ranges.place(rows, "id").toPandas().sort_values("value")
+    assert placed["_range"].is_monotonic_increasing and placed["_range"].nunique() > 3000
+
+
 def test_rows_are_numbered_across_partitions(spark):
     uncoalesced = spark.newSession()
     uncoalesced.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
