@@ -1,4 +1,4 @@
-"""Judging how the decision tree would do on unseen rows: across folds, and week after week."""
+"""Estimating how the decision tree would do on unseen rows: across folds, and week after week."""
 
 from collections.abc import Sequence
 from dataclasses import replace

@@ -90,7 +90,7 @@ class NetworkModel:
             for layer_no, (weights, biases) in enumerate(self.network.layers(), start=1)
             for unit_no, (unit_weights, bias) in enumerate(zip(weights.tolist(), biases.tolist()))
         ]
-        return pa.Table.from_pylist([{"unit_id": unit_id, **unit} for unit_id, unit in enumerate(units)])
+        return pa.Table.from_pylist([{"unit_id": unit_id, **unit} for unit_id, unit in enumerate(units, start=1)])
 
     def predict(self, rows: np.ndarray) -> np.ndarray:
         """The click probability of each encoded row, without dropout."""

@@ -142,7 +142,7 @@ class Ensemble:
         """The click model. Cut off at ``max_depth``, it is the one that growing only so deep would have given."""
         trees = [tree.nodes(self.settings.max_depth if max_depth is None else max_depth) for tree in self.trees]
         roots = np.cumsum([0, *map(len, trees[:-1])])
-        return TreeModel(self.settings.name, self.encoding, np.arange(len(trees)), roots, np.concatenate(trees))
+        return TreeModel(self.settings.name, self.encoding, np.arange(len(trees)) + 1, roots, np.concatenate(trees))
 
     def importances(self) -> list[dict]:
         """The inputs by falling ``importance``: their share of a tree's impurity decrease, averaged over trees."""

@@ -9,7 +9,9 @@ from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from clickloom.functions.sql import array, double, named, with_expressions
 from clickloom.runtime import materialize, task_count
@@ -17,6 +19,7 @@ from clickloom.runtime import materialize, task_count
 RANGES_PER_TASK = 4
 MAX_QUANTILES = 16_384
 SKETCH_GROUPS = 128
+MAX_BROADCAST_VALUES = 500_000
 
 
 @dataclass(frozen=True)
@@ -117,12 +120,28 @@ def with_running_totals(
     return joined.select(*rows.columns, *named(**combined))
 
 
-def with_descending_percent_rank(rows: DataFrame, column: str, name: str, spread_by: str) -> DataFrame:
-    """Add ``percent_rank() OVER (ORDER BY column DESC)`` to a stored table."""
+def with_descending_percent_rank(
+    rows: DataFrame, column: str, name: str, spread_by: str, max_broadcast_values: int = MAX_BROADCAST_VALUES
+) -> DataFrame:
+    """Add ``percent_rank() OVER (ORDER BY column DESC)`` to a stored table.
+
+    If the column has few distinct values, as a ratio of small counts has, their ranks are broadcast and the rows
+    stay where they are. Otherwise the rows are sorted within value ranges.
+    """
+    tally = rows.groupBy(column).count().limit(max_broadcast_values + 1).toArrow()
+    if tally.num_rows > max_broadcast_values:
+        return _rank_within_ranges(rows, column, name, spread_by)
+    values, counts = tally.sort_by([(column, "descending")]).columns
+    counts = counts.to_numpy()
+    ranks = pa.table({column: values, name: (counts.cumsum() - counts) / max(counts.sum() - 1, 1)})
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(ranks)), column, "left").select(*rows.columns, name)
+
+
+def _rank_within_ranges(rows: DataFrame, column: str, name: str, spread_by: str) -> DataFrame:
     ranges = ValueRanges.fit(rows, column)
     placed = ranges.place(rows, spread_by)
     sizes = dict(placed.groupBy("_range").count().collect())
-    total = sum(sizes.values())
+    total = ranges.row_count
     above = [total - through for through in accumulate(sizes.get(index, 0) for index in range(ranges.count))]
     higher = f"get({array(above)}, _range) + bigint(rank() {over(['_range', '_lane'], f'{column} DESC')}) - 1"
     return placed.selectExpr("* EXCEPT (_range, _lane)", f"({higher}) / {max(total - 1, 1)} AS {name}")

@@ -1,4 +1,4 @@
-"""Judging models by their logged scores and labels."""
+"""Evaluating models by their logged scores and labels."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -36,8 +36,8 @@ def stream_model_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
     periods = cut_by_time(requests, "received_at", [requests.selectExpr(cut).first()[0] or datetime.min])
     for _, name in zip(land_parquet(periods, setup.landing), (DECISION_TREE.name, RANDOM_FOREST.name)):
         save_model(spark, models[name], deployed)
-        scoring.start_scoring(spark, setup, deployed).awaitTermination()
-    return spark.read.parquet(setup.output).where("errors = ''").select("request_id", "click_probability", "model_used")
+        scoring.start_scoring(spark, setup, deployed, valid_only=True).awaitTermination()
+    return spark.read.parquet(setup.output).select("request_id", "click_probability", "model_used")
 
 
 def stream_csv_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-MAX_CONCURRENT_FITS = 8
+MAX_CONCURRENT_JOBS = 8
 _SETTINGS_LOCK = threading.RLock()
 
 
@@ -108,8 +108,8 @@ def small_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], schem
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(struct)), struct).coalesce(1)
 
 
-def concurrently(spark: SparkSession, fit: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Submit independent iterative fits side by side, so one's stages fill the gaps between another's."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_FITS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(fit), item) for item in items]
+def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run an independent job per item side by side, so that one's stages fill the gaps between another's."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]

@@ -1,11 +1,11 @@
 """Reprocessing stored logs: archived CSV lines back into files, and tables back into a sequence of deliveries."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from clickloom.runtime import spread
+from clickloom.runtime import concurrently, spread
 from clickloom.sources import folders
 from clickloom.sources.csv_files import WIDEST_HEADER, CsvContent, split_headers, split_lines
 
@@ -57,15 +57,19 @@ def cut_by_time(log: DataFrame, column: str, cuts: Sequence[datetime]) -> list[D
 
 def land_parquet(deliveries: Sequence[DataFrame], landing: str) -> Iterator[int]:
     """Add the deliveries to a stream's landing folder one at a time, yielding the number of each once it is there."""
-    for number, delivery in enumerate(deliveries):
-        delivery.write.parquet(f"{landing}/delivery-{number}")
-        yield number
+    return _land(deliveries, landing, lambda rows, path: rows.write.parquet(path))
 
 
 def land_csv_files(archive: DataFrame, landing: str, deliveries: int) -> Iterator[int]:
-    """Restore all archived files into a stream's landing folder, a share of them at a time."""
-    folders.create(archive.sparkSession, landing)
-    for number in range(deliveries):
-        files = archive.where(f"pmod(hash(file_id), {deliveries}) = {number}")
-        restore_csv_files(files, f"{landing}/delivery-{number}")
+    """Restore all archived files into a stream's landing folder, dealt into a number of deliveries."""
+    shares = [archive.where(f"pmod(hash(file_id), {deliveries}) = {number}") for number in range(deliveries)]
+    return _land(shares, landing, restore_csv_files)
+
+
+def _land(deliveries: Sequence[DataFrame], landing: str, write: Callable[[DataFrame, str], None]) -> Iterator[int]:
+    """Deliveries are written under names that streams ignore, so each then appears all at once."""
+    spark, numbers = deliveries[0].sparkSession, range(len(deliveries))
+    concurrently(spark, lambda number: write(deliveries[number], f"{landing}/_delivery-{number}"), numbers)
+    for number in numbers:
+        folders.publish(spark, f"{landing}/_delivery-{number}", f"{landing}/delivery-{number}")
         yield number

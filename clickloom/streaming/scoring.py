@@ -9,13 +9,17 @@ from clickloom.streaming.stream_setup import StreamSetup
 
 
 def start_scoring(
-    spark: SparkSession, setup: StreamSetup, model_folder: str, name: str | None = None
+    spark: SparkSession, setup: StreamSetup, model_folder: str, name: str | None = None, valid_only: bool = False
 ) -> StreamingQuery:
-    """Append one answer per request to the Parquet table ``setup.output``. Invalid requests get their errors.
+    """Append one answer per request to the Parquet table ``setup.output``.
+
+    An invalid request is answered with its errors, or with ``valid_only`` not at all.
 
     The model is loaded once, now. To deploy another, stop the stream, save the new model to ``model_folder`` and
     start again: earlier answers stay as they are.
     """
     model = load_model(spark, model_folder, name)
     answers = answer_requests(setup.read_table(spark, "score_requests"), model)
+    if valid_only:
+        answers = answers.where("errors = ''")
     return setup.start(answers.writeStream.format("parquet").option("path", setup.output))

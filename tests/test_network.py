@@ -8,17 +8,19 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import LinearRegression
 
 from clickloom.jobs import refresh
-from clickloom.models.estimators import fit_estimator, fit_logistic, with_estimator_scores
+from clickloom.jobs.training import holdout_of
+from clickloom.models.estimators import fit_logistic
 from clickloom.models.inference import score
 from clickloom.models.network import Network, sigmoid
 from clickloom.models.network_training import NetworkSettings, fit_network
-from clickloom.models.training_set import fit_encoding, shuffled_training_set
+from clickloom.models.training_set import shuffled_training_set
+from clickloom.operators.features import build_features
 from clickloom.operators.splitting import with_row_keys
 from clickloom.plans import inputs, training
 from clickloom.schemas import TEXT_INPUTS
 from clickloom.sources.folders import Journal
-from clickloom.sources.model_store import load_encoding, load_model
-from tests.builders import Stopped, as_model_rows, impression, learnable_impressions, pairwise_auc
+from clickloom.sources.model_store import load_encoding, load_model, save_model
+from tests.builders import Stopped, as_model_rows, impression, learnable_impressions, pairwise_auc, table
 
 
 def vectors_and_labels(spark, data_dir):
@@ -44,6 +46,13 @@ def test_gradients_match_finite_differences(dropout):
     np.testing.assert_allclose(network.loss_and_gradient(*batch)[1], slopes, atol=1e-6)
 
 
+def test_a_loaded_network_is_saved_in_the_layout_it_came_in(spark, small_dir, tmp_path):
+    save_model(spark, load_model(spark, small_dir, "neural_net"), str(tmp_path))
+    for name in ("saved_network", "model_inputs"):
+        original, copy = (sorted(inputs.table(spark, folder, name).collect()) for folder in (small_dir, str(tmp_path)))
+        assert copy == original
+
+
 def test_equal_inputs_get_the_very_same_score_in_any_batch(spark, small_dir):
     rows = as_model_rows(spark, [impression()] * 1003).repartition(3).union(as_model_rows(spark, [impression()]))
     assert rows.select(score(load_model(spark, small_dir, "neural_net"))).distinct().count() == 1
@@ -116,8 +125,6 @@ def test_one_label_has_no_logistic_fit(spark, small_dir):
 
 @pytest.mark.parametrize("estimator", [LogisticRegression, LinearRegression])
 def test_any_mllib_estimator_can_be_fitted_and_scored(spark, estimator):
-    seen, unseen = (as_model_rows(spark, learnable_impressions(2000, seed)) for seed in (0, 1))
-    encoding = fit_encoding(seen)
-    model = fit_estimator(estimator(regParam=0.01, maxIter=10), seen, encoding)
-    found = with_estimator_scores(unseen, model, encoding).toPandas()
-    assert pairwise_auc(found.clicked, found.score) > 0.62
+    with holdout_of(build_features(table(spark, "impressions", learnable_impressions(10_000)))) as holdout:
+        _, results = holdout.try_estimator("linear", estimator(regParam=0.01, maxIter=10))
+    assert (results["model_name"], results["test_rows"]) == ("linear", 2000) and results["roc_auc"] > 0.62

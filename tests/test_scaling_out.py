@@ -34,10 +34,12 @@ def values(spark, distribution):
 
 
 @pytest.mark.parametrize("distribution", DISTRIBUTIONS)
-def test_percent_rank_equals_the_single_task_window(spark, distribution):
+@pytest.mark.parametrize("max_broadcast_values", [0, 6000])
+def test_percent_rank_equals_the_single_task_window(spark, distribution, max_broadcast_values):
     rows = values(spark, distribution)
+    found = with_descending_percent_rank(rows, "value", "rank", "id", max_broadcast_values)
     expected = rows.selectExpr("*", "percent_rank() OVER (ORDER BY value DESC) AS rank")
-    assert_same_rows(with_descending_percent_rank(rows, "value", "rank", "id").toArrow(), expected.toArrow())
+    assert_same_rows(found.toArrow(), expected.toArrow())
 
 
 @pytest.mark.parametrize(("distribution", "direction"), list(zip(DISTRIBUTIONS, ["ASC", "DESC", "ASC", "DESC"])))
