@@ -20,6 +20,7 @@ RANGES_PER_TASK = 4
 MAX_QUANTILES = 16_384
 SKETCH_GROUPS = 128
 MAX_BROADCAST_VALUES = 500_000
+_IS_CUT = "_range % 2 = 1"
 
 
 @dataclass(frozen=True)
@@ -91,33 +92,39 @@ def with_running_totals(
     descending: bool = False,
     spread_by: str | None = None,
 ) -> DataFrame:
-    """Sum ``amounts`` along ``ranges.column`` within each group of the non-null columns ``by``.
+    """Sum ``amounts`` along ``ranges.column`` within each group ``by``.
 
     Each name in ``amounts`` adds ``NAME_through`` (earlier and tied rows, this one included), ``NAME_tied`` (the tied
     rows alone) and ``NAME_total`` (the whole group). Pass ``spread_by`` unless values are distinct within a group.
     """
     direction = "DESC" if descending else "ASC"
-    peers = "RANGE BETWEEN CURRENT ROW AND CURRENT ROW"
-    cell = [*by, "_range", "_lane"]
     range_order, value_order = f"_range {direction}", f"{ranges.column} {direction}"
+    peers = "RANGE BETWEEN CURRENT ROW AND CURRENT ROW"
+    group, cell = ["_group"], ["_range", "_lane", "_group"]
 
-    across, within, combined = {}, {}, {}
+    across_cells, within_cell, results = {}, {}, {}
     for name, amount in amounts.items():
-        across[f"_{name}_through_range"] = f"sum({name}) {over(by, range_order)}"
-        across[f"_{name}_in_range"] = f"sum({name}) {over(by, range_order, peers)}"
-        across[f"_{name}_in_group"] = f"sum({name}) {over(by)}"
-        within[f"_{name}_through_value"] = f"sum({amount}) {over(cell, value_order)}"
-        within[f"_{name}_at_value"] = f"sum({amount}) {over(cell, value_order, peers)}"
-        combined[f"{name}_through"] = (
-            f"_{name}_through_range - IF(_range % 2 = 1, 0, _{name}_in_range - _{name}_through_value)"
-        )
-        combined[f"{name}_tied"] = f"IF(_range % 2 = 1, _{name}_in_range, _{name}_at_value)"
-        combined[f"{name}_total"] = f"_{name}_in_group"
-
-    placed = ranges.place(rows, spread_by)
+        across_cells |= {
+            f"_{name}_through_range": f"sum({name}) {over(group, range_order)}",
+            f"_{name}_in_range": f"sum({name}) {over(group, range_order, peers)}",
+            f"_{name}_in_group": f"sum({name}) {over(group)}",
+        }
+        within_cell |= {
+            f"_{name}_through_value": f"sum({amount}) {over(cell, value_order)}",
+            f"_{name}_at_value": f"sum({amount}) {over(cell, value_order, peers)}",
+        }
+        # On a cut, the rows of all lanes are tied, so only the sums across cells count.
+        results |= {
+            f"{name}_through": f"_{name}_through_range - IF({_IS_CUT}, 0, _{name}_in_range - _{name}_through_value)",
+            f"{name}_tied": f"IF({_IS_CUT}, _{name}_in_range, _{name}_at_value)",
+            f"{name}_total": f"_{name}_in_group",
+        }
+
+    # As a struct, a group with a null in it still equals itself in the join.
+    placed = with_expressions(ranges.place(rows, spread_by), _group=f"struct({', '.join(by)})")
     cell_sums = placed.groupBy(*cell).agg(*named(**{name: f"sum({amount})" for name, amount in amounts.items()}))
-    joined = with_expressions(placed, **within).join(cell_sums.select(*cell, *named(**across)), cell, "left")
-    return joined.select(*rows.columns, *named(**combined))
+    joined = with_expressions(placed, **within_cell).join(cell_sums.select(*cell, *named(**across_cells)), cell, "left")
+    return joined.select(*rows.columns, *named(**results))
 
 
 def with_descending_percent_rank(
@@ -130,23 +137,15 @@ def with_descending_percent_rank(
     """
     tally = rows.groupBy(column).count().limit(max_broadcast_values + 1).toArrow()
     if tally.num_rows > max_broadcast_values:
-        return _rank_within_ranges(rows, column, name, spread_by)
+        ranges = ValueRanges.fit(rows, column)
+        counted = with_running_totals(rows, ranges, {"rows": "1"}, by=(), descending=True, spread_by=spread_by)
+        return counted.selectExpr(*rows.columns, f"(rows_through - rows_tied) / greatest(rows_total - 1, 1) AS {name}")
     values, counts = tally.sort_by([(column, "descending")]).columns
     counts = counts.to_numpy()
     ranks = pa.table({column: values, name: (counts.cumsum() - counts) / max(counts.sum() - 1, 1)})
     return rows.join(F.broadcast(rows.sparkSession.createDataFrame(ranks)), column, "left").select(*rows.columns, name)
 
 
-def _rank_within_ranges(rows: DataFrame, column: str, name: str, spread_by: str) -> DataFrame:
-    ranges = ValueRanges.fit(rows, column)
-    placed = ranges.place(rows, spread_by)
-    sizes = dict(placed.groupBy("_range").count().collect())
-    total = ranges.row_count
-    above = [total - through for through in accumulate(sizes.get(index, 0) for index in range(ranges.count))]
-    higher = f"get({array(above)}, _range) + bigint(rank() {over(['_range', '_lane'], f'{column} DESC')}) - 1"
-    return placed.selectExpr("* EXCEPT (_range, _lane)", f"({higher}) / {max(total - 1, 1)} AS {name}")
-
-
 def with_row_numbers(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Number rows from 0 in an order of any type, by a range sort and the sizes of its partitions."""
     ordered = rows.orderBy(*order).selectExpr(

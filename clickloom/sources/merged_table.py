@@ -21,7 +21,7 @@ class MergedTable:
     """Applies each batch exactly once and rewrites only the parts of the table that the batch touches.
 
     ``locality`` is an integer expression of the key that is equal for keys that tend to change together, such as
-    a span of ids or a week. It decides the part in which a row lives.
+    a span of ids or a week. It decides the part in which a row lives. Keys are never null and never removed.
 
     Each part has two folders. A merge reads the live one and overwrites the spare one; a journal entry then swaps
     them for all touched parts at once. A stop at any point therefore leaves the previous table intact, and the

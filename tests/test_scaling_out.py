@@ -30,7 +30,7 @@ DISTRIBUTIONS = {
 
 def values(spark, distribution):
     ids = spark.range(6000, numPartitions=3)
-    return ids.selectExpr("id", "id % 2 AS side", f"{DISTRIBUTIONS[distribution]} AS value")
+    return ids.selectExpr("id", "nullif(id % 2, 0) AS side", f"{DISTRIBUTIONS[distribution]} AS value")
 
 
 @pytest.mark.parametrize("distribution", DISTRIBUTIONS)
