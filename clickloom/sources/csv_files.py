@@ -2,6 +2,7 @@
 
 Spark's CSV source applies one column order to a whole folder. Deliveries are therefore read by position, and each
 record is bound to its own file's header afterwards. Files stay splittable, so a huge one is read by many tasks.
+Spark's warning that such a header "does not conform to the schema" is expected and harmless.
 """
 
 from typing import NamedTuple
@@ -14,8 +15,15 @@ from clickloom.operators.lookups import join_lookup
 from clickloom.runtime import materialize
 from clickloom.schemas import IMPRESSION_FIELDS, IMPRESSION_SCHEMA
 
-# RFC 4180 fields: quotes are doubled, backslashes are ordinary and outer spaces belong to the value.
-DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# RFC 4180 fields: quotes are doubled, outer spaces belong to the value, and no other character escapes anything.
+# Left to its defaults, the parser takes both the backslash and the NUL character for escapes.
+DIALECT = {
+    "quote": '"',
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 # An aggregate over header lines: an upper bound on the number of columns in any of them.
 WIDEST_HEADER = "coalesce(max(regexp_count(line, ',')), 0) + 1"
 # A line of nothing but tabs or other control characters is a record, yet Spark's CSV source skips it.

@@ -21,7 +21,7 @@ MOMENTS = [
     datetime(2026, 1, 1),
     datetime(2026, 3, 16, 6),
 ]
-ODD_TEXTS = [None, "", " ", "null", "a,b", 'say "hi"', "back\\slash", "two\r\nlines\n", "é", "é", "～", "🧳"]
+ODD_TEXTS = [None, "", " ", "null", "a,b", 'say "hi"', "back\\slash", "two\r\nlines\n", "é", "e\u0301", "～", "🧳"]
 VALUES = {
     "device_type": ["ios", "mid_android", "flagship_android", "low_end_android"] * 3 + ["IOS", "", None],
     "os_version": ["v10", "v13"] * 6 + ["x" * 3000, "${env:HOME}'", None],

@@ -36,7 +36,7 @@ def test_numbers_are_read_exactly_or_not_at_all(spark):
 
 def test_a_file_split_over_tasks_and_a_compressed_one_keep_their_own_headers(spark, tmp_path):
     (tmp_path / "big file.csv").write_text("region,user_id\n" + "".join(f"west,{user}\n" for user in range(2000)))
-    (tmp_path / "small.csv.gz").write_bytes(gzip.compress("﻿user_id,region\r\n-1,east\r\n".encode()))
+    (tmp_path / "small.csv.gz").write_bytes(gzip.compress("\ufeffuser_id,region\r\n-1,east\r\n".encode()))
     splitting = spark.newSession()
     splitting.conf.set("spark.sql.files.maxPartitionBytes", 4096)
     rows = csv_files.read_impression_csv(splitting, str(tmp_path)).select("user_id", "region")
@@ -68,7 +68,7 @@ def test_types_can_be_inferred_from_files(spark, tmp_path):
 
 
 def test_awkward_text_survives_an_export(spark, tmp_path):
-    texts = ['"', '""', "\\", '\\"', "a\rb", "\r", "a\r\nb", "\n", " a ", "\t", "#", "null", "\\N", "a\x00b", "﻿"]
+    texts = ['"', '""', "\\", '\\"', "a\rb", "\r", "a\r\nb", "\n", " a ", "\t", "#", "null", "\\N", "a\x00b", "\ufeff"]
     rows = table(spark, "impressions", (impression(number, region=text) for number, text in enumerate(texts)))
     csv_files.export_impression_csv(rows, str(tmp_path))
     assert [row.region for row in sorted(csv_files.read_exported_csv(spark, str(tmp_path)).collect())] == texts
