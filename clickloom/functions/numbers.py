@@ -27,14 +27,12 @@ def parse_whole(text: str, kind: str) -> str:
     integer, fraction, exponent = (f"regexp_extract({text}, '{_DECIMAL}', {group})" for group in (1, 2, 3))
     significant_digits = f"length(trim(TRAILING '0' FROM concat({integer}, {fraction})))"
     digits_before_point = f"length({integer}) + coalesce(double(nullif({exponent}, '')), 0)"
-    # The lambda also keeps this long, rarely taken branch out of the generated code, which must stay small to be fast.
     return f"""CASE
         WHEN {is_digits(text)} THEN try_cast({text} AS {kind})
-        WHEN {is_decimal(text)} THEN transform(array({significant_digits}), digits -> CASE
-            WHEN digits = 0 THEN 0
-            WHEN digits <= {digits_before_point} AND abs(try_cast({text} AS double)) < 1e19
-                THEN try_cast(try_cast({text} AS decimal(38, 0)) AS {kind})
-        END)[0]
+        WHEN NOT coalesce({is_decimal(text)}, false) THEN NULL
+        WHEN {significant_digits} = 0 THEN 0
+        WHEN {significant_digits} <= {digits_before_point} AND abs(try_cast({text} AS double)) < 1e19
+            THEN try_cast(try_cast({text} AS decimal(38, 0)) AS {kind})
     END"""
 
 

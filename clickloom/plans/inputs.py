@@ -58,7 +58,9 @@ def csv_folder(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def deliveries(spark: SparkSession, data_dir: str, name: str, time_column: str = "received_at") -> list[DataFrame]:
+def deliveries(
+    spark: SparkSession, data_dir: str, name: str, time_column: str = "received_at", costly: bool = False
+) -> list[DataFrame]:
     """A whole log as consecutive deliveries that each cover the same length of time."""
-    log = table(spark, data_dir, name)
-    return cut_by_time(log, time_column, even_time_cuts(log, time_column, DELIVERIES))
+    cuts = even_time_cuts(table(spark, data_dir, name), time_column, DELIVERIES)
+    return cut_by_time(table(spark, data_dir, name, costly), time_column, cuts)

@@ -22,7 +22,7 @@ ROLLOVER_DAYS_BEFORE_END = 6
 def score_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each request exactly once as it arrives, with the saved forest's probability or its errors."""
     setup = StreamSetup.under(scratch_folder(spark, "scoring-stream"))
-    for _ in land_parquet(inputs.deliveries(spark, data_dir, "score_requests"), setup.landing):
+    for _ in land_parquet(inputs.deliveries(spark, data_dir, "score_requests", costly=True), setup.landing):
         scoring.start_scoring(spark, setup, data_dir, RANDOM_FOREST.name).awaitTermination()
     return spark.read.parquet(setup.output)
 
@@ -31,7 +31,7 @@ def stream_model_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the decision tree, then deploy the forest for the log's last seven days. Returns the predictions."""
     folder = scratch_folder(spark, "rollover-stream")
     setup, deployed = StreamSetup.under(folder), f"{folder}/deployed_model"
-    models, requests = load_tree_models(spark, data_dir), inputs.table(spark, data_dir, "score_requests")
+    models, requests = load_tree_models(spark, data_dir), inputs.raw_requests(spark, data_dir)
     cut = f"CAST(date_sub(to_date(max(received_at)), {ROLLOVER_DAYS_BEFORE_END}) AS timestamp_ntz)"
     periods = cut_by_time(requests, "received_at", [requests.selectExpr(cut).first()[0] or datetime.min])
     for _, name in zip(land_parquet(periods, setup.landing), (DECISION_TREE.name, RANDOM_FOREST.name)):

@@ -96,11 +96,15 @@ def bind_impressions(content: CsvContent) -> DataFrame:
     places = content.headers.selectExpr(
         "source", *(f"int(array_position(fields, '{name}')) - 1 AS {name}_at" for name in IMPRESSION_FIELDS)
     )
-    texts = join_lookup(content.records, places, ["source"]).selectExpr(
-        "source", *(f"get(fields, {name}_at) AS {name}_text" for name in IMPRESSION_FIELDS)
-    )
-    typed = {name: parse_as(f"{name}_text", kind) for name, kind in IMPRESSION_FIELDS.items()}
-    return with_costly_expressions(texts, **typed).selectExpr("source", *IMPRESSION_FIELDS)
+    # One parser per type rather than per column: the code generated for twelve is too long for the JVM to compile.
+    parsers, columns = {}, {}
+    for kind in dict.fromkeys(IMPRESSION_FIELDS.values()):
+        names = [name for name in IMPRESSION_FIELDS if IMPRESSION_FIELDS[name] == kind]
+        texts = array(f"get(fields, {name}_at)" for name in names)
+        parsers[f"{kind}_values"] = f"transform({texts}, text -> {parse_as('text', kind)})"
+        columns |= {name: f"{kind}_values[{place}] AS {name}" for place, name in enumerate(names)}
+    parsed = with_costly_expressions(join_lookup(content.records, places, ["source"]), **parsers)
+    return parsed.selectExpr("source", *(columns[name] for name in IMPRESSION_FIELDS))
 
 
 def export_impression_csv(impressions: DataFrame, path: str) -> None:

@@ -50,7 +50,10 @@ class MergedTable:
         """Insert the rows of ``changes``, one per key, in place of any stored rows with the same keys."""
 
         def replace(stored: DataFrame) -> DataFrame:
-            return stored.join(changes, self._key, "left_anti").unionByName(changes)
+            # An anti join would name the changes twice, and the second mention of a micro-batch can miss the cache.
+            versions = stored.selectExpr("*", "false AS _is_new").union(changes.selectExpr("*", "true"))
+            recency = f"row_number() OVER (PARTITION BY {', '.join(self._key)} ORDER BY _is_new DESC) AS _recency"
+            return versions.selectExpr("*", recency).where("_recency = 1").drop("_is_new", "_recency")
 
         with cached(changes):
             self._rewrite(changes, batch_id, replace)

@@ -57,6 +57,13 @@ def test_hourly_rates_take_a_very_late_click_but_no_copy(spark, setup, run_with_
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
+def test_an_upsert_runs_the_stateful_operators_only_once(spark, setup):
+    for _ in land_parquet([table(spark, "impressions", map(impression, range(5)))], setup.landing):
+        stream = dashboards.start_hourly_ctr(spark, setup)
+        stream.awaitTermination()
+    assert sorted(state["numRowsUpdated"] for state in stream.recentProgress[0]["stateOperators"]) == [1, 5]
+
+
 def test_the_monitor_counts_a_replayed_batch_once(spark, setup, run_with_replay):
     for _ in land_parquet([scored(spark, [1], [0.75]), scored(spark, [0], [0.5])], setup.landing):
         run_with_replay(dashboards.start_model_monitor, spark, setup)
