@@ -1,4 +1,4 @@
-"""Run the batch jobs from the command line."""
+"""Run jobs, the scoring stream and ready-made queries from the command line."""
 
 import argparse
 import json
@@ -12,9 +12,13 @@ from pyspark.sql import SparkSession
 from clickloom.jobs import end_to_end, etl, scoring, segmentation, training
 from clickloom.models.network_training import NetworkSettings
 from clickloom.models.segments import SEGMENT_COUNT
+from clickloom.plans.catalog import all_queries
 from clickloom.schemas import SEED, TABLE_SCHEMAS
 from clickloom.sources.csv_files import export_impression_csv
 from clickloom.sources.synthetic import generate_impressions
+from clickloom.sources.tables import write_parquet
+from clickloom.streaming.scoring import start_scoring
+from clickloom.streaming.stream_setup import StreamSetup
 
 OPTIONS = {
     "input": {"required": True, "help": "CSV file, or folder of CSV files, with raw impressions"},
@@ -24,6 +28,11 @@ OPTIONS = {
     "model": {"required": True, "help": "model folder"},
     "output": {"required": True, "help": "folder to write to"},
     "name": {"help": "which model to use if the folder holds several"},
+    "landing": {"required": True, "help": "folder in which Parquet files of requests arrive"},
+    "checkpoint": {"required": True, "help": "folder in which the stream keeps its progress"},
+    "interval": {"help": "keep running and look for files this often, such as '10 seconds'"},
+    "query": {"required": True, "choices": all_queries(), "metavar": "NAME", "help": "one of %(choices)s"},
+    "data": {"required": True, "help": "folder with the tables as NAME.parquet"},
     "rows": {"type": int, "default": 200_000, "help": "number of impressions"},
     "seed": {"type": int, "default": SEED, "help": "seed of all random draws"},
     "k": {"type": int, "default": SEGMENT_COUNT, "help": "number of segments"},
@@ -67,6 +76,20 @@ def _score(spark: SparkSession, requests: str, model: str, output: str, name: st
     return answers.selectExpr("count_if(errors = '') AS scored", "count_if(errors != '') AS rejected").first().asDict()
 
 
+def _score_stream(
+    spark: SparkSession, landing: str, model: str, output: str, checkpoint: str, interval: str | None, name: str | None
+) -> dict[str, Any]:
+    """Answer the requests that have landed since the last start, or keep answering them at an interval."""
+    start_scoring(spark, StreamSetup(landing, output, checkpoint, interval), model, name).awaitTermination()
+    return {"output": output}
+
+
+def _report(spark: SparkSession, query: str, data: str, output: str) -> dict[str, Any]:
+    """Run a ready-made query over a data folder and write its result as Parquet."""
+    result = write_parquet(all_queries()[query](spark, data), output)
+    return {"row_count": result.count(), "columns": result.columns}
+
+
 def _run(spark: SparkSession, input_path: str, output: str, k: int, epochs: int) -> dict[str, Any]:
     """Run every stage, from CSV files to segments and all three click models."""
     return asdict(end_to_end.run_all(spark, input_path, output, k, epochs))
@@ -79,6 +102,8 @@ COMMANDS = {
     "train-trees": (_train_trees, ["features", "model"]),
     "train-network": (_train_network, ["features", "model", "epochs"]),
     "score": (_score, ["requests", "model", "output", "name"]),
+    "score-stream": (_score_stream, ["landing", "model", "output", "checkpoint", "interval", "name"]),
+    "report": (_report, ["query", "data", "output"]),
     "run": (_run, ["input", "output", "k", "epochs"]),
 }
 

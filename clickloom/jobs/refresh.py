@@ -12,7 +12,7 @@ from clickloom.models.network_training import AdamState, NetworkSettings, full_g
 from clickloom.models.training_set import unshuffled_training_set
 from clickloom.models.trees import LEAF, TreeModel
 from clickloom.runtime import small_frame
-from clickloom.sources.folders import Journal
+from clickloom.sources.journal import Journal
 from clickloom.sources.model_store import load_model, load_tree_models, save_encoding, save_model, save_parameters
 
 TUNING_STEPS = 8

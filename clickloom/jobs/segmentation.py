@@ -7,11 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.models.segments import SEGMENT_COUNT, SegmentModel, finite_profiles, fit_segments
-from clickloom.operators.scaling import fit_unit_variance
 from clickloom.operators.segments import overall_silhouette
 from clickloom.runtime import concurrently
 from clickloom.schemas import SEED
-from clickloom.sources.model_store import save_segment_model
+from clickloom.sources.model_store import load_segment_model, save_segment_model
 from clickloom.sources.tables import write_parquet
 
 logger = logging.getLogger(__name__)
@@ -37,11 +36,14 @@ def publish_segments(profiles: DataFrame, model: SegmentModel, output_folder: st
 def segment_users(
     spark: SparkSession, profile_path: str, output_folder: str, k: int = SEGMENT_COUNT, seed: int = SEED
 ) -> Segmentation:
-    """Cluster the profile table, and write ``user_segments`` and ``segment_model`` under ``output_folder``."""
+    """Cluster the profile table, and write ``user_segments`` and ``segment_model`` under ``output_folder``.
+
+    The lookup is made with the model as reloaded, so later assignments by the saved model agree with it.
+    """
     profiles = finite_profiles(spark.read.parquet(profile_path))
-    model = fit_segments(profiles, k, seed)
+    (model,) = fit_segments(profiles, [k], seed)
     save_segment_model(spark, model, f"{output_folder}/{MODEL_FOLDER}")
-    publish_segments(profiles, model, output_folder)
+    publish_segments(profiles, load_segment_model(spark, f"{output_folder}/{MODEL_FOLDER}"), output_folder)
     silhouette = overall_silhouette(profiles, model)
     logger.info("Fitted %d segments with silhouette %s", len(model.centers), silhouette)
     return Segmentation(model, silhouette)
@@ -54,13 +56,9 @@ def choose_segment_count(
 
     The smallest k wins a tie.
     """
-    spark, scaling = profiles.sparkSession, fit_unit_variance(profiles)
-
-    def attempt(k: int) -> Segmentation:
-        model = fit_segments(profiles, k, seed, scaling)
-        return Segmentation(model, overall_silhouette(profiles, model))
-
-    attempts = dict(zip(counts, concurrently(spark, attempt, counts)))
+    spark, models = profiles.sparkSession, fit_segments(profiles, counts, seed)
+    silhouettes = concurrently(spark, lambda model: overall_silhouette(profiles, model), models)
+    attempts = dict(zip(counts, map(Segmentation, models, silhouettes)))
     measured = sorted(k for k in counts if attempts[k].silhouette is not None)
     best = max(measured, key=lambda k: attempts[k].silhouette, default=min(counts))
     save_segment_model(spark, attempts[best].model, f"{output_folder}/{MODEL_FOLDER}")

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.sql import array, double, is_finite, named, with_expressions
-from clickloom.operators.scaling import Scaling, fit_unit_variance
-from clickloom.runtime import small_frame
+from clickloom.operators.scaling import fit_unit_variance
+from clickloom.runtime import concurrently, shard_count, small_frame
 from clickloom.schemas import PROFILE_MEASURES, SEED, TABLE_SCHEMAS
 
 SEGMENT_COUNT = 4
@@ -68,16 +68,20 @@ class SegmentModel:
         return small_frame(spark, records, TABLE_SCHEMAS["saved_centers"])
 
 
-def fit_segments(
-    profiles: DataFrame, k: int = SEGMENT_COUNT, seed: int = SEED, scaling: Scaling | None = None
-) -> SegmentModel:
-    """Cluster finite profiles with MLlib's k-means. Pass ``scaling`` to share one among several fits."""
-    scaling = scaling or fit_unit_variance(profiles)
+def fit_segments(profiles: DataFrame, counts: Sequence[int], seed: int = SEED) -> list[SegmentModel]:
+    """Cluster finite profiles with MLlib's k-means, once for each number of segments in ``counts``."""
+    spark, scaling = profiles.sparkSession, fit_unit_variance(profiles)
     if scaling.row_count == 0:
         raise ValueError("There are no user profiles to cluster.")
-    points = scaling.apply(profiles).select(array_to_vector(F.expr(array(PROFILE_MEASURES)))).toDF("features")
-    fitted = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(points)
-    return SegmentModel(scaling.spreads, dict(enumerate(tuple(center.tolist()) for center in fitted.clusterCenters())))
+    # The seeded start draws users by position, so they are first put into a layout that depends only on their ids.
+    shards = profiles.repartition(shard_count(spark, scaling.row_count), "user_id").sortWithinPartitions("user_id")
+    points = scaling.apply(shards).select(array_to_vector(F.expr(array(PROFILE_MEASURES)))).toDF("features")
+
+    def fit(k: int) -> SegmentModel:
+        centers = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(points).clusterCenters()
+        return SegmentModel(scaling.spreads, dict(enumerate(tuple(center.tolist()) for center in centers)))
+
+    return concurrently(spark, fit, counts)
 
 
 class Refinement(NamedTuple):

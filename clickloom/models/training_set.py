@@ -1,6 +1,5 @@
 """Model rows, encoded once and cached across the cluster for the many passes that training makes over them."""
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,13 +13,9 @@ from clickloom.models.encoding import ENCODED_ROW, Encoding, Slot, in_blocks
 from clickloom.operators.array_sums import Finish, keep_sum, sum_over_partitions
 from clickloom.operators.scaling import Scaling, fit_standardization
 from clickloom.operators.vocabulary import MAX_LOCAL_CATEGORIES, count_categories, slot_order
-from clickloom.runtime import cached, collect_bounded
+from clickloom.runtime import cached, collect_bounded, shard_count
 from clickloom.schemas import MODEL_INPUTS
 
-# A shard is large enough for a few dozen minibatches per epoch, and small enough to redo quickly if it is lost.
-MIN_SHARD_ROWS = 16_384
-MAX_SHARD_ROWS = 2**21
-
 Blocks = Iterator[np.ndarray]
 
 
@@ -47,9 +42,8 @@ class TrainingSet:
         return self.totals(lambda blocks: [measure(blocks)], [length])[0]
 
 
-def fit_encoding(rows: DataFrame, scaling: Scaling | None = None) -> Encoding:
-    """A slot for every category in ``rows``, followed by the number inputs with their mean and deviation."""
-    scaling = scaling or fit_standardization(rows)
+def fit_encoding(rows: DataFrame, scaling: Scaling) -> Encoding:
+    """A slot for every category in ``rows``, followed by the number inputs with their ``scaling``."""
     vocabulary = count_categories(rows).orderBy(*slot_order())
     categories = collect_bounded(vocabulary, MAX_LOCAL_CATEGORIES, "categories in a model's inputs").to_pylist()
     indicators = [Slot(entry["input_name"], entry["category"]) for entry in categories]
@@ -63,15 +57,12 @@ def shuffled_training_set(keyed_rows: DataFrame, encoding: Encoding | None = Non
     scaling = fit_standardization(keyed_rows)
     if scaling.row_count == 0:
         raise ValueError("There are no rows to train on.")
-    cores = keyed_rows.sparkSession.sparkContext.defaultParallelism
-    shard_count = max(
-        min(math.ceil(scaling.row_count / MIN_SHARD_ROWS), cores), math.ceil(scaling.row_count / MAX_SHARD_ROWS)
-    )
-    inputs = keyed_rows.selectExpr(*MODEL_INPUTS, "clicked", "row_key")
-    shards = inputs.repartition(shard_count, "row_key").sortWithinPartitions("row_key")
     encoding = encoding or fit_encoding(keyed_rows, scaling)
+    partitions = shard_count(keyed_rows.sparkSession, scaling.row_count)
+    inputs = keyed_rows.selectExpr(*MODEL_INPUTS, "clicked", "row_key")
+    shards = inputs.repartition(partitions, "row_key").sortWithinPartitions("row_key")
     with cached(_encoded_blocks(shards, encoding)) as blocks:
-        yield TrainingSet(encoding, blocks, shard_count)
+        yield TrainingSet(encoding, blocks, partitions)
 
 
 @contextmanager

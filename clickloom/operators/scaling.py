@@ -6,11 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.functions.sql import array, double, with_expressions
-from clickloom.runtime import small_frame
+from clickloom.runtime import collect_bounded, small_frame
 from clickloom.schemas import NUMBER_INPUTS, PROFILE_MEASURES
 
 # A deviation this small next to the mean is rounding noise in a constant column.
 _NOISE = 1e-13
+_MAX_COLUMNS = 10_000
+_SCHEMA = "input_name string, center double, spread double, row_count bigint"
 
 
 @dataclass(frozen=True)
@@ -30,11 +32,20 @@ class Scaling:
         }
         return with_expressions(rows, **scaled)
 
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        """One ``(input_name, center, spread)`` row per column, for saving."""
-        entries = zip(self.columns, self.centers, self.spreads)
-        records = ({"input_name": column, "center": center, "spread": spread} for column, center, spread in entries)
-        return small_frame(spark, records, "input_name string, center double, spread double")
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Replace the Parquet table at ``path`` with one row per column."""
+        records = (
+            {"input_name": column, "center": center, "spread": spread, "row_count": self.row_count}
+            for column, center, spread in zip(self.columns, self.centers, self.spreads)
+        )
+        small_frame(spark, records, _SCHEMA).write.parquet(path, mode="overwrite")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Scaling":
+        """Read a saved scaling."""
+        saved = collect_bounded(spark.read.schema(_SCHEMA).parquet(path), _MAX_COLUMNS, "scaled columns")
+        columns, centers, spreads, row_counts = (tuple(values) for values in saved.to_pydict().values())
+        return cls(columns, centers, spreads, row_counts[0])
 
 
 def fit_standardization(rows: DataFrame, columns: Sequence[str] = NUMBER_INPUTS) -> Scaling:

@@ -36,6 +36,6 @@ def encode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number inputs of valid requests, standardized by the saved means and deviations of the model rows."""
     scaling = fit_standardization(inputs.model_rows(spark, data_dir))
-    write_parquet(scaling.to_frame(spark), scratch_folder(spark, "standardization"))
+    scaling.save(spark, scratch_folder(spark, "standardization"))
     standardized = scaling.apply(inputs.valid_requests(spark, data_dir).selectExpr("request_id", *NUMBER_INPUTS))
     return standardized if scaling.row_count else standardized.where("false")

@@ -72,36 +72,3 @@ def read_document(spark: SparkSession, path: str) -> dict[str, Any]:
         return json.loads(getattr(spark._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8"))
     finally:
         stream.close()
-
-
-class Journal:
-    """Numbered JSON entries that record a job's finished steps, so that it can resume after a stop.
-
-    An entry appears whole or not at all. One job writes to a journal at a time.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._folder = folder
-
-    def latest(self) -> dict[str, Any] | None:
-        """The newest entry, if there is one."""
-        path = last_match(self._spark, f"{self._folder}/*.json")
-        return read_document(self._spark, path) if path else None
-
-    def has(self, step: int | str) -> bool:
-        """Whether ``step`` was recorded."""
-        return last_match(self._spark, f"{self._folder}/*-{self._tag(step)}.json") is not None
-
-    def record(self, step: int | str, entry: dict[str, Any]) -> None:
-        """Append the entry that finishes ``step``."""
-        last = last_match(self._spark, f"{self._folder}/*.json")
-        number = int(last.rsplit("/", 1)[1].split("-")[0]) + 1 if last else 0
-        draft = f"{self._folder}/{uuid.uuid4().hex}.draft"
-        write_document(self._spark, draft, {"step": step, **entry})
-        publish(self._spark, draft, f"{self._folder}/{number:012d}-{self._tag(step)}.json")
-
-    @staticmethod
-    def _tag(step: int | str) -> str:
-        """A stand-in for ``step`` that is safe in file names and glob patterns."""
-        return uuid.uuid5(uuid.NAMESPACE_OID, str(step)).hex

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from clickloom.functions.sql import one_of
 from clickloom.runtime import cached
-from clickloom.sources.folders import Journal
+from clickloom.sources.journal import Journal
 
 MAX_PARTS = 4096
 IDS_PER_PART = 2**24

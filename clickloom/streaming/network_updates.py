@@ -13,6 +13,7 @@ from clickloom.operators.features import build_features, model_rows
 from clickloom.operators.splitting import with_row_keys
 from clickloom.runtime import cached
 from clickloom.sources import folders
+from clickloom.sources.journal import Journal
 from clickloom.sources.model_store import ModelNotFoundError, load_model, save_model
 from clickloom.streaming.stream_setup import StreamSetup
 
@@ -29,7 +30,7 @@ def start_network_updates(
     """
     model = load_model(spark, model_folder, NETWORK_NAME)
     folders.create(spark, _journal_folder(setup))
-    journal = folders.Journal(spark, _journal_folder(setup))
+    journal = Journal(spark, _journal_folder(setup))
 
     def learn(rows: DataFrame, batch_id: int) -> None:
         if journal.has(batch_id) or rows.isEmpty():
@@ -62,7 +63,7 @@ def read_updates(spark: SparkSession, setup: StreamSetup) -> DataFrame:
 
 def load_latest_network(spark: SparkSession, setup: StreamSetup) -> NetworkModel:
     """The newest version that the stream has finished publishing."""
-    latest = folders.Journal(spark, _journal_folder(setup)).latest()
+    latest = Journal(spark, _journal_folder(setup)).latest()
     if latest is None:
         raise ModelNotFoundError(f"No network has been published to {setup.output} yet.")
     return load_model(spark, _version_folder(setup, latest["batch_id"]))

@@ -70,3 +70,15 @@ def test_the_stages_run_one_by_one(run, tmp_path):
     trees = run("train-trees", features=tables["feature_path"], model=tmp_path / "trees")
     network = run("train-network", features=tables["feature_path"], model=tmp_path / "network", epochs=1)
     assert trees["results"][trees["best_model"]]["test_clicks"] == network["results"]["test_clicks"]
+
+
+def test_the_scoring_stream_takes_only_what_is_new(spark, run, small_dir, tmp_path):
+    places = {name: tmp_path / name for name in ("landing", "output", "checkpoint")}
+    for number in range(2):
+        table(spark, "score_requests", [request(number, body())]).write.parquet(f"{places['landing']}/{number}")
+        run("score-stream", model=small_dir, name="decision_tree", **places)
+    assert sorted(row.request_id for row in spark.read.parquet(str(places["output"])).collect()) == [0, 1]
+
+
+def test_a_ready_made_query_is_written_out(run, small_dir, tmp_path):
+    assert run("report", query="dataset_summary", data=small_dir, output=tmp_path)["row_count"] == 2

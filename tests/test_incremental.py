@@ -6,7 +6,7 @@ import pytest
 
 from clickloom.jobs.incremental import merge_profiles, read_upserted_features, upsert_features
 from clickloom.runtime import small_frame
-from clickloom.sources.folders import Journal
+from clickloom.sources.journal import Journal
 from clickloom.sources.merged_table import MergedTable
 from tests.builders import NOON, Stopped, impression, stop, table
 

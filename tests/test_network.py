@@ -18,7 +18,7 @@ from clickloom.operators.features import build_features
 from clickloom.operators.splitting import with_row_keys
 from clickloom.plans import inputs, training
 from clickloom.schemas import TEXT_INPUTS
-from clickloom.sources.folders import Journal
+from clickloom.sources.journal import Journal
 from clickloom.sources.model_store import load_encoding, load_model, save_model
 from tests.builders import Stopped, as_model_rows, impression, learnable_impressions, pairwise_auc, table
 
@@ -59,7 +59,7 @@ def test_equal_inputs_get_the_very_same_score_in_any_batch(spark, small_dir):
 
 
 def test_averaged_shards_learn_and_do_so_repeatably(spark, monkeypatch):
-    monkeypatch.setattr("clickloom.models.training_set.MAX_SHARD_ROWS", 1500)
+    monkeypatch.setattr("clickloom.runtime.MAX_SHARD_ROWS", 1500)
     settings = NetworkSettings(epochs=4, batch_size=32)
     with shuffled_training_set(with_row_keys(as_model_rows(spark, learnable_impressions(6000)))) as shards:
         (model, losses), (_, repeated) = (fit_network(shards, 0.18, settings) for _ in range(2))

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from clickloom.jobs.segmentation import segment_users
-from clickloom.models.segments import SegmentModel, finite_profiles, refine_segments
+from clickloom.models.segments import SegmentModel, finite_profiles, fit_segments, refine_segments
 from clickloom.operators.segments import segment_silhouettes
 from clickloom.plans import inputs, segments
 from clickloom.runtime import small_frame
@@ -63,6 +63,12 @@ def test_the_segment_count_with_the_best_silhouette_is_chosen(spark, medium_dir,
     assert found.is_best.equals(found.k == found.groupby("k").silhouette.first().idxmax())
 
 
+def test_segments_do_not_depend_on_the_order_or_layout_of_the_profiles(spark):
+    profiles = profile_table(spark, np.random.default_rng(0).random((300, 6)))
+    (first,), (second,) = (fit_segments(layout, [4]) for layout in (profiles, profiles.repartition(5, "observed_ctr")))
+    np.testing.assert_allclose(list(first.centers.values()), list(second.centers.values()))
+
+
 def test_planted_clusters_are_recovered_and_the_reloaded_model_agrees(spark, tmp_path):
     planted = np.arange(90) % 3
     points = np.random.default_rng(0).normal(10 * planted[:, None], 0.1, (90, 6)) * [1, 1, 500, 1, 0, 1]

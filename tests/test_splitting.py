@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from clickloom.operators.scaling import fit_standardization, fit_unit_variance
+from clickloom.operators.scaling import Scaling, fit_standardization, fit_unit_variance
 from clickloom.operators.splitting import holdout_sizes, stratified_folds, stratified_split, with_row_keys
 from clickloom.plans import inputs, preparation
 from tests.comparing import assert_same_rows
@@ -64,9 +64,11 @@ def test_the_first_folds_take_the_rows_left_over(spark):
     assert Counter(folds.select("clicked", "fold").collect()) == {(0, 0): 1001, (0, 1): 1001, (0, 2): 1000, (1, 0): 1}
 
 
-def test_the_two_scalings_differ_in_centering_deviation_and_constant_columns(spark):
+def test_the_two_scalings_differ_in_centering_deviation_and_constant_columns(spark, tmp_path):
     rows = spark.range(1, 4).selectExpr("id AS rising", "0.1D AS constant")
     standardization, unit_variance = fit_standardization(rows, rows.columns), fit_unit_variance(rows, rows.columns)
     assert standardization.apply(rows).first() == pytest.approx((-math.sqrt(1.5), 0))
     assert standardization.spreads[1] == 1
     assert unit_variance.apply(rows).collect() == [(1, 0), (2, 0), (3, 0)]
+    unit_variance.save(spark, str(tmp_path))
+    assert Scaling.load(spark, str(tmp_path)) == unit_variance
