@@ -1,12 +1,12 @@
 """A keyed Parquet table that takes changes batch by batch."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from clickloom.functions.sql import one_of
-from clickloom.runtime import cached
+from clickloom.functions.sql import one_of, with_expressions
+from clickloom.runtime import cached, task_count
 from clickloom.sources.journal import Journal
 
 MAX_PARTS = 4096
@@ -21,7 +21,8 @@ class MergedTable:
     """Applies each batch exactly once and rewrites only the parts of the table that the batch touches.
 
     ``locality`` is an integer expression of the key that is equal for keys that tend to change together, such as
-    a span of ids or a week. It decides the part in which a row lives. Keys are never null and never removed.
+    a span of ids or a month. It decides the part in which a row lives. The number of parts follows the shuffle
+    partitions of the session that merges the first batch. Keys are never null and never removed.
 
     Each part has two folders. A merge reads the live one and overwrites the spare one; a journal entry then swaps
     them for all touched parts at once. A stop at any point therefore leaves the previous table intact, and the
@@ -31,8 +32,8 @@ class MergedTable:
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], locality: str):
         self._spark = spark
         self._path = path
-        self._key = list(key)
-        self._part = f"int(pmod({locality}, {MAX_PARTS}))"
+        self._key = key
+        self._locality = locality
         self._journal = Journal(spark, f"{path}/_batches")
 
     def read(self) -> DataFrame:
@@ -40,11 +41,12 @@ class MergedTable:
         state = self._journal.latest()
         if state is None:
             raise FileNotFoundError(f"No batch has been merged into {self._path} yet.")
-        return self._scan(dict(state["live_sides"]), StructType.fromJson(state["schema"]))
+        live = dict(state["live_sides"])
+        return self._scan(live, live, StructType.fromJson(state["schema"]))
 
     def merge(self, changes: DataFrame, batch_id: int | str, combine: Transform) -> DataFrame:
         """Fold ``changes`` in and return the parts they touch. ``combine`` reduces rows to one per key."""
-        return self._rewrite(changes, batch_id, lambda stored: combine(stored.unionByName(changes)))
+        return self._rewrite(changes, batch_id, lambda stored: combine(stored.union(changes)))
 
     def upsert(self, changes: DataFrame, batch_id: int | str) -> None:
         """Insert the rows of ``changes``, one per key, in place of any stored rows with the same keys."""
@@ -59,27 +61,27 @@ class MergedTable:
             self._rewrite(changes, batch_id, replace)
 
     def _rewrite(self, changes: DataFrame, batch_id: int | str, apply: Transform) -> DataFrame:
+        state = self._journal.latest() or {"part_count": min(task_count(self._spark), MAX_PARTS), "live_sides": []}
+        live, part_of_row = dict(state["live_sides"]), f"int(pmod({self._locality}, {state['part_count']}))"
         # A replayed batch is read too: a stateful stream commits its state only when its output is consumed.
-        touched = [row.part for row in changes.selectExpr(f"{self._part} AS part").distinct().collect()]
-        state = self._journal.latest()
-        live = dict(state["live_sides"]) if state else {}
+        touched = [part for (part,) in changes.selectExpr(part_of_row).distinct().collect()]
         if not self._journal.has(batch_id):
-            stored = self._scan({part: live[part] for part in touched if part in live}, changes.schema)
             spare = {part: 1 - live.get(part, 1) for part in touched}
             if spare:
-                self._write(apply(stored), spare)
+                merged = apply(self._scan(touched, live, changes.schema))
+                self._write(with_expressions(merged, part=part_of_row), spare)
             live |= spare
-            self._journal.record(batch_id, {"live_sides": sorted(live.items()), "schema": changes.schema.jsonValue()})
-        return self._scan({part: live[part] for part in touched if part in live}, changes.schema)
+            layout = {"part_count": state["part_count"], "live_sides": sorted(live.items())}
+            self._journal.record(batch_id, layout | {"schema": changes.schema.jsonValue()})
+        return self._scan(touched, live, changes.schema)
 
-    def _scan(self, sides: Mapping[int, int], schema: StructType) -> DataFrame:
-        paths = [f"{self._path}/part={part}/side={side}" for part, side in sides.items()]
+    def _scan(self, parts: Iterable[int], sides: Mapping[int, int], schema: StructType) -> DataFrame:
+        paths = [f"{self._path}/part={part}/side={sides[part]}" for part in parts if part in sides]
         return self._spark.read.schema(schema).parquet(*paths)
 
     def _write(self, rows: DataFrame, sides: Mapping[int, int]) -> None:
         second = [part for part, side in sides.items() if side == 1]
-        side = f"int({one_of(self._part, second)})" if second else "0"
-        placed = rows.selectExpr("*", f"{self._part} AS part", f"{side} AS side")
+        placed = with_expressions(rows, side=f"int({one_of('part', second)})" if second else "0")
         if len(sides) > MAX_FILES_PER_TASK:
             placed = placed.hint("rebalance", "part")
         placed.write.option("partitionOverwriteMode", "dynamic").parquet(

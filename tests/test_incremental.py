@@ -48,6 +48,16 @@ def test_a_merge_that_stops_changes_nothing_and_its_rerun_counts_once(spark, led
     assert sorted(ledger.read().collect()) == [(1, 11), (20, 20)]
 
 
+def test_scattered_keys_keep_their_parts_when_a_larger_session_takes_over(spark, ledger, tmp_path):
+    keys = range(-2000, 2000, 70)
+    ledger.merge(amounts(spark, dict.fromkeys(keys, 1)), 0, add_up)
+    parts, larger = set(tmp_path.glob("part=*")), spark.newSession()
+    larger.conf.set("spark.sql.shuffle.partitions", 300)
+    reopened = MergedTable(larger, str(tmp_path), ["key"], locality="key DIV 10")
+    reopened.merge(amounts(larger, dict.fromkeys(keys, 2)), 1, add_up)
+    assert sorted(ledger.read().collect()) == [(key, 3) for key in keys] and set(tmp_path.glob("part=*")) == parts
+
+
 def test_an_empty_first_batch_makes_an_empty_table(spark, ledger):
     with pytest.raises(FileNotFoundError):
         ledger.read()
