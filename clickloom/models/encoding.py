@@ -1,7 +1,8 @@
 """How the twelve inputs of a row become a click model's input vector."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -21,8 +22,6 @@ ENCODED_ROW = np.dtype(
     ],
     align=True,
 )
-CELLS_PER_BLOCK = 2**21
-MIN_BLOCK_ROWS = 512
 
 
 class Slot(NamedTuple):
@@ -45,15 +44,14 @@ class Encoding:
         """The length of an input vector."""
         return len(self.slots)
 
-    @property
+    @cached_property
     def number_slots(self) -> list[int]:
         """The slot of each number input."""
         return [self.slots_of(name)[0] for name in NUMBER_INPUTS]
 
-    @property
-    def block_rows(self) -> int:
-        """How many rows to expand into vectors at a time, so that wide vectors take no more memory."""
-        return max(CELLS_PER_BLOCK // self.width // MIN_BLOCK_ROWS, 1) * MIN_BLOCK_ROWS
+    @cached_property
+    def _centers_and_spreads(self) -> np.ndarray:
+        return np.array([[slot.center for slot in self.slots], [slot.spread for slot in self.slots]])
 
     def slots_of(self, input_name: str) -> list[int]:
         """The slots that belong to one input."""
@@ -75,23 +73,20 @@ class Encoding:
             rows["numbers"][:, column] = batch[name].to_numpy(zero_copy_only=False)
         return rows
 
-    def vectors(self, rows: np.ndarray, numbers: np.ndarray | None = None) -> np.ndarray:
-        """One unscaled input vector per encoded row, optionally with other values for its number inputs."""
-        numbers = rows["numbers"] if numbers is None else numbers
-        vectors = np.zeros((len(rows), self.width), numbers.dtype)
+    def vectors(self, rows: np.ndarray) -> np.ndarray:
+        """One unscaled input vector per encoded row. Vectors can be wide, so expand few rows at a time."""
+        vectors = np.zeros((len(rows), self.width))
         cells = rows["slots"] + np.arange(len(rows))[:, None] * self.width
         vectors.ravel()[cells[rows["slots"] >= 0]] = 1
-        vectors[:, self.number_slots] = numbers
+        vectors[:, self.number_slots] = rows["numbers"]
         return vectors
 
     def standardized(self, rows: np.ndarray) -> np.ndarray:
         """Input vectors with every slot centered and divided by its spread."""
-        vectors = self.vectors(rows)
-        vectors -= [slot.center for slot in self.slots]
-        vectors /= [slot.spread for slot in self.slots]
-        return vectors
+        centers, spreads = self._centers_and_spreads
+        return (self.vectors(rows) - centers) / spreads
 
 
-def in_blocks(rows: Sequence | np.ndarray, size: int) -> Iterator:
+def in_blocks(rows: np.ndarray, size: int) -> Iterator[np.ndarray]:
     """Consecutive slices of at most ``size`` rows."""
     return (rows[start : start + size] for start in range(0, len(rows), size))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.scores import predicts_click, served_probability
 from clickloom.functions.sql import array, double, named, with_expressions
-from clickloom.models.encoding import Encoding, in_blocks
+from clickloom.models.encoding import Encoding
 from clickloom.models.network import NetworkModel
 from clickloom.models.training_set import TrainingSet
 from clickloom.models.trees import TreeModel
@@ -26,7 +26,7 @@ def over_inputs(encoding: Encoding, compute: Callable[[np.ndarray], np.ndarray],
         rows = encoding.encode(pa.RecordBatch.from_struct_array(inputs))
         is_missing = np.isnan(rows["numbers"]).any(axis=1)
         rows["numbers"][is_missing] = 0
-        results = np.concatenate([compute(block) for block in in_blocks(rows, encoding.block_rows)])
+        results = compute(rows)
         if results.ndim == 1:
             return pa.array(results, mask=is_missing)
         offsets = np.arange(len(rows) + 1, dtype=np.int32) * results.shape[1]

@@ -95,7 +95,7 @@ class NetworkModel:
     def predict(self, rows: np.ndarray) -> np.ndarray:
         """The click probability of each encoded row, without dropout."""
         padded = np.resize(rows, len(rows) + -len(rows) % SCORING_ROWS)
-        blocks = in_blocks(self.encoding.standardized(padded), SCORING_ROWS)
+        blocks = map(self.encoding.standardized, in_blocks(padded, SCORING_ROWS))
         return sigmoid(np.concatenate([self.network.outputs(vectors)[-1] for vectors in blocks]))[: len(rows), 0]
 
 

@@ -16,6 +16,8 @@ from clickloom.operators.vocabulary import MAX_LOCAL_CATEGORIES, count_categorie
 from clickloom.runtime import cached, collect_bounded, shard_count
 from clickloom.schemas import MODEL_INPUTS
 
+BLOCK_ROWS = 32_768
+
 Blocks = Iterator[np.ndarray]
 
 
@@ -78,15 +80,15 @@ def _encoded_blocks(rows: DataFrame, encoding: Encoding) -> DataFrame:
 
 
 def _pack_blocks(encoding: Encoding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Encode a partition and cut it into blocks of ``encoding.block_rows``, whatever the size of its batches."""
+    """Encode a partition and cut it into blocks of ``BLOCK_ROWS``, whatever the size of its batches."""
     pending = np.empty(0, ENCODED_ROW)
     for batch in batches:
         rows = encoding.encode(batch)
         rows["label"] = batch["clicked"].to_numpy()
         rows["key"] = batch["row_key"].to_numpy().view(np.uint64)
         pending = np.concatenate([pending, rows], dtype=ENCODED_ROW)
-        full = len(pending) - len(pending) % encoding.block_rows
-        for block in in_blocks(pending[:full], encoding.block_rows):
+        full = len(pending) - len(pending) % BLOCK_ROWS
+        for block in in_blocks(pending[:full], BLOCK_ROWS):
             yield pa.record_batch({"block": [block.tobytes()]})
         pending = pending[full:]
     if len(pending):

@@ -19,7 +19,7 @@ from clickloom.models.encoding import Encoding
 from clickloom.models.training_set import TrainingSet
 from clickloom.models.tree_levels import Level, Splits
 from clickloom.models.trees import LEAF, NODE, TreeModel
-from clickloom.schemas import MODEL_INPUTS, SEED, TEXT_INPUTS
+from clickloom.schemas import MODEL_INPUTS, SEED
 
 MAX_NODES = 2**23
 
@@ -57,7 +57,7 @@ class GrownTree:
         self._bins = bins
         self._random = random
         self._bootstrap_seed = int(random.integers(2**64, dtype=np.uint64)) if settings.tree_count > 1 else None
-        self._split_slots, self._split_bins = np.full(size, LEAF, np.int32), np.zeros(size, np.uint8)
+        self._splits = np.full(size, LEAF, np.int32)
         self._rows, self._clicks, self._gains = np.zeros(size), np.zeros(size), np.zeros(size)
 
     def open_level(self, depth: int) -> Level | None:
@@ -70,12 +70,11 @@ class GrownTree:
         if not is_open.any():
             return None
         return Level(
+            bins=self._bins,
             depth=depth,
-            split_slots=self._split_slots[: 2**depth],
-            split_bins=self._split_bins[: 2**depth],
+            splits=self._splits[: 2**depth],
             is_open=is_open,
             candidates=self._draw_candidates(int(is_open.sum())),
-            bins_per_slot=self._bins.sizes,
             min_leaf_rows=self._settings.min_leaf_rows,
             bootstrap_seed=self._bootstrap_seed,
         )
@@ -86,7 +85,7 @@ class GrownTree:
         self._rows[nodes], self._clicks[nodes], self._gains[nodes] = best.rows, best.clicks, best.gain
         gains = best.gain > 0
         nodes = nodes[gains]
-        self._split_slots[nodes], self._split_bins[nodes] = best.slot[gains], best.bin[gains]
+        self._splits[nodes] = best.bin[gains]
         for counts, low in ((self._rows, best.low_rows[gains]), (self._clicks, best.low_clicks[gains])):
             counts[2 * nodes], counts[2 * nodes + 1] = low, counts[nodes] - low
 
@@ -96,38 +95,39 @@ class GrownTree:
         numbers, positions = np.flatnonzero(exists), exists.cumsum() - 1
         nodes = np.full(len(numbers), np.array((LEAF, 0, LEAF, LEAF, 0), NODE))
         nodes["click_rate"] = self._clicks[numbers] / self._rows[numbers]
-        is_split = (self._split_slots[numbers] != LEAF) & (numbers < 2**max_depth)
-        splits = numbers[is_split]
-        nodes["slot"][is_split] = self._split_slots[splits]
-        nodes["threshold"][is_split] = self._bins.threshold_at(self._split_slots[splits], self._split_bins[splits])
-        nodes["low_child"][is_split], nodes["high_child"][is_split] = positions[2 * splits], positions[2 * splits + 1]
+        is_split = (self._splits[numbers] != LEAF) & (numbers < 2**max_depth)
+        parents = numbers[is_split]
+        nodes["slot"][is_split] = self._bins.slots[self._splits[parents]]
+        nodes["threshold"][is_split] = self._bins.thresholds[self._splits[parents]]
+        nodes["low_child"][is_split] = positions[2 * parents]
+        nodes["high_child"][is_split] = positions[2 * parents + 1]
         return nodes
 
     def rules(self) -> Iterator[dict]:
         """One record per node. Rows at or below ``threshold`` go to child 2n, rows of ``category`` to 2n + 1."""
         for node in np.flatnonzero(self._rows).tolist():
             rule = {"node_no": node, "row_count": int(self._rows[node]), "click_count": int(self._clicks[node])}
-            if (position := self._split_slots[node]) != LEAF:
-                slot = self._bins.encoding.slots[position]
+            if (split := self._splits[node]) != LEAF:
+                slot = self._bins.encoding.slots[self._bins.slots[split]]
                 rule["input_name"] = slot.input_name
-                if slot.input_name in TEXT_INPUTS:
+                if self._bins.is_indicator[split]:
                     rule["category"] = slot.category
                 else:
-                    rule["threshold"] = float(self._bins.thresholds[position][self._split_bins[node]])
+                    rule["threshold"] = float(self._bins.thresholds[split])
             yield rule
 
     def split_shares(self) -> tuple[np.ndarray, np.ndarray]:
-        """The slot of every split, and its share of the tree's whole decrease in impurity."""
-        is_split = self._split_slots != LEAF
-        return self._split_slots[is_split], self._gains[is_split] / self._gains.sum()
+        """The input of every split, and its share of the tree's whole decrease in impurity."""
+        is_split = self._splits != LEAF
+        return self._bins.inputs[self._splits[is_split]], self._gains[is_split] / self._gains.sum()
 
     def _draw_candidates(self, node_count: int) -> np.ndarray:
-        """A column of slots per node: all of them, or for a forest a random subset."""
+        """A row of slots per node: all of them, or for a forest a random subset."""
         width = self._bins.encoding.width
         if self._settings.tree_count == 1:
-            return np.tile(np.arange(width, dtype=np.int32)[:, None], node_count)
+            return np.tile(np.arange(width, dtype=np.int32), (node_count, 1))
         count = math.isqrt(width)
-        return self._random.random((node_count, width)).argpartition(count)[:, :count].T.astype(np.int32, order="C")
+        return self._random.random((node_count, width)).argpartition(count)[:, :count].astype(np.int32)
 
 
 @dataclass(frozen=True)
@@ -140,14 +140,15 @@ class Ensemble:
 
     def model(self, max_depth: int | None = None) -> TreeModel:
         """The click model. Cut off at ``max_depth``, it is the one that growing only so deep would have given."""
-        trees = [tree.nodes(self.settings.max_depth if max_depth is None else max_depth) for tree in self.trees]
+        depth = self.settings.max_depth if max_depth is None else max_depth
+        # A bootstrap sample of a handful of rows can be empty, which leaves its tree without even a root.
+        trees = [nodes for tree in self.trees if len(nodes := tree.nodes(depth))]
         roots = np.cumsum([0, *map(len, trees[:-1])])
         return TreeModel(self.settings.name, self.encoding, np.arange(len(trees)) + 1, roots, np.concatenate(trees))
 
     def importances(self) -> list[dict]:
         """The inputs by falling ``importance``: their share of a tree's impurity decrease, averaged over trees."""
-        slots, shares = map(np.concatenate, zip(*(tree.split_shares() for tree in self.trees)))
-        inputs = self.encoding.input_of_slots()[slots]
+        inputs, shares = map(np.concatenate, zip(*(tree.split_shares() for tree in self.trees)))
         importance = np.bincount(inputs, shares / shares.sum(), minlength=len(MODEL_INPUTS))
         split_counts = np.bincount(inputs, minlength=len(MODEL_INPUTS))
         return [

@@ -98,7 +98,7 @@ class TreeModel:
                 entries = gather(next_entry, entries)
             return (entries >> 1).reshape(len(roots), -1)
 
-        for vectors in in_blocks(self.encoding.vectors(rows), ROWS_PER_WALK):
+        for vectors in map(self.encoding.vectors, in_blocks(rows, ROWS_PER_WALK)):
             yield np.concatenate([descend(vectors, roots) for roots in in_blocks(self.roots, TREES_PER_WALK)])
 
     def _children(self) -> np.ndarray:
