@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from clickloom.functions.features import peak_hour_flag, weekend_flag
-from clickloom.functions.sql import named, with_expressions
+from clickloom.functions.sql import array, named, with_expressions
 
 CONTEXT_COLUMNS = ("device_type", "region", "ad_category", "content_type")
+MAX_CONTEXT_COLUMNS = 6
 # Theta sketches of 2**13 hashes: exact for small audiences, about 1% standard error for large ones.
 REACH_SKETCH_BITS = 13
 
@@ -16,31 +17,52 @@ def ctr_by_context(clean: DataFrame, columns: Sequence[str] = CONTEXT_COLUMNS) -
     """Rows, exact distinct users, clicks and click rate for every subset of ``columns``.
 
     ``grouped_by`` names the subset, which tells a logged null from a subtotal. ``cube`` with a distinct count would
-    shuffle a copy of the rows per subset. Here each user's distinct contexts are brought together first, so the
-    copies are made and merged within the task and only the cells' totals cross the last shuffle.
+    shuffle a copy of the rows per subset. Here one row per user and cell is marked instead. Marks simply add up, so
+    only the totals of the finest cells are copied.
     """
-    totals = named(row_count="sum(row_count)", click_count="sum(click_count)")
     visits = clean.groupBy("user_id", *columns).agg(*named(row_count="count(*)", click_count="sum(clicked)"))
-    copies = visits.repartition("user_id").selectExpr("*", f"explode(sequence(0, {2 ** len(columns) - 1})) AS subset")
+    totals = named(row_count="sum(row_count)", click_count="sum(click_count)")
+    marks = array(f"sum(getbit(marks, {subset}))" for subset in range(2 ** len(columns)))
+    finest = _mark_first_visits(visits, columns).groupBy(*columns).agg(*totals, *named(marks=marks))
+
+    copies = finest.selectExpr("*", "posexplode_outer(marks) AS (subset, user_count)")
     is_kept = {column: f"getbit(subset, {bit}) = 1" for bit, column in enumerate(columns)}
-    cells = (
-        with_expressions(copies, **{column: f"IF({is_kept[column]}, {column}, NULL)" for column in columns})
-        .groupBy("user_id", "subset", *columns)
-        .agg(*totals)
-        .groupBy("subset", *columns)
-        .agg(*totals, *named(user_count="count(*)"))
-    )
     names = ", ".join(f"IF({is_kept[column]}, '{column}', NULL)" for column in columns)
-    return cells.selectExpr(
-        f"concat_ws(',', {names}) AS grouped_by",
-        *columns,
-        "row_count",
-        "user_count",
-        "click_count",
-        "click_count / row_count AS ctr",
+    values = {column: f"IF({is_kept[column]}, {column}, NULL)" for column in columns}
+    return copies.groupBy(*named(grouped_by=f"concat_ws(',', {names})", **values)).agg(
+        *named(**{count: f"sum({count})" for count in ("row_count", "user_count", "click_count")}),
+        *named(ctr="sum(click_count) / sum(row_count)"),
     )
 
 
+def _mark_first_visits(visits: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``marks``, with a bit per subset of ``columns`` that is set in one of a user's rows in each of its cells.
+
+    Once a user's distinct contexts are sorted, a cell of any prefix of the sort order starts where that prefix changes.
+    """
+    if len(columns) > MAX_CONTEXT_COLUMNS:
+        raise ValueError(f"Subtotals are limited to {MAX_CONTEXT_COLUMNS} columns.")
+    marked = with_expressions(visits, marks="0L")
+    for chain in _prefix_chains(columns):
+        order, marks = ", ".join(chain[-1]), ["marks"]
+        for prefix in chain:
+            continues = " AND ".join(["previous IS NOT NULL", *(f"previous.{name} <=> {name}" for name in prefix)])
+            subset = sum(2 ** columns.index(name) for name in prefix)
+            marks.append(f"IF({continues}, 0, shiftleft(1L, {subset}))")
+        previous = f"lag(struct({order})) OVER (PARTITION BY user_id ORDER BY {order})"
+        marked = with_expressions(with_expressions(marked, previous=previous), marks=" | ".join(marks))
+    return marked
+
+
+def _prefix_chains(columns: Sequence[str]) -> list[list[tuple[str, ...]]]:
+    """Arrange all subsets of ``columns`` as prefixes of as few orders as possible: six orders for four columns."""
+    chains = [[()]]
+    for column in columns:
+        extended = [[*chain, (*chain[-1], column)] for chain in chains]
+        chains = extended + [[(column, *prefix) for prefix in chain[:-1]] for chain in chains if len(chain) > 1]
+    return chains
+
+
 def ctr_by_hour_of_week(clean: DataFrame) -> DataFrame:
     """The click rate of each logged day and hour, and its lift over all rows, beside the peak and weekend flags."""
     hours = clean.groupBy("day_of_week", "hour_of_day").agg(
