@@ -21,8 +21,8 @@ def upsert_features(delivery: DataFrame, batch_id: int | str, path: str) -> None
     An id whose last version is invalid leaves the table. That version stays behind as a hidden marker, so an older
     one that arrives later cannot bring the id back. Deliveries may therefore come in any order.
     """
-    judged = with_expressions(delivery, is_live=is_clean(delivery))
-    versions = add_row_features(cap_session_length(judged))
+    checked = with_expressions(delivery, is_live=is_clean(delivery))
+    versions = add_row_features(cap_session_length(checked))
     _feature_versions(delivery.sparkSession, path).merge(versions, batch_id, latest_versions)
 
 

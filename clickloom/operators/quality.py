@@ -37,10 +37,10 @@ def daily_quality(impressions: DataFrame) -> DataFrame:
         "untrainable_rows": "outcome = 'kept' AND (known_length <= -1 OR clicked NOT IN (0, 1))",
         "late_rows": f"received_at - {LATE_AFTER} > shown_at",
     }
-    judged = with_expressions(impressions, outcome=outcome, known_length="nanvl(session_length_sec, NULL)")
+    checked = with_expressions(impressions, outcome=outcome, known_length="nanvl(session_length_sec, NULL)")
     # Copies agree on every condition, so the conditions cross the shuffle as the bits of one number.
     findings = " + ".join(f"IF({condition}, {2**bit}, 0)" for bit, condition in enumerate(conditions.values()))
-    deliveries = judged.groupBy("impression_id", "received_at", *named(findings=findings)).count()
+    deliveries = checked.groupBy("impression_id", "received_at", *named(findings=findings)).count()
     counts = {name: f"sum(count * getbit(findings, {bit}))" for bit, name in enumerate(conditions)}
     return deliveries.groupBy(*named(received_date="to_date(received_at)")).agg(
         *named(**counts, copied_rows="sum(count - 1)")

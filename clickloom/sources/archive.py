@@ -3,13 +3,16 @@
 from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.functions.sql import with_expressions
 from clickloom.runtime import concurrently, spread
 from clickloom.sources import folders
 from clickloom.sources.csv_files import WIDEST_HEADER, CsvContent, split_headers, split_lines
 
 LINES_PER_PIECE = 100_000
+# Streams ignore a folder with a leading underscore, so a delivery prepared in it appears all at once.
+_DRAFTS = "_drafts"
 
 
 def archived_content(archive: DataFrame) -> CsvContent:
@@ -21,17 +24,20 @@ def archived_content(archive: DataFrame) -> CsvContent:
     return CsvContent(split_headers(header_lines, width), records.select("source", "fields"))
 
 
-def restore_csv_files(archive: DataFrame, path: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
-    """Write archived lines out as CSV files under ``path/file_id=N/``.
+def restore_csv_files(
+    archive: DataFrame, path: str, deliveries: int = 1, lines_per_piece: int = LINES_PER_PIECE
+) -> None:
+    """Write all archived lines out as CSV files under ``path/delivery=D/file_id=N/``.
 
     A long file comes back as several pieces that each repeat its header, so no task has to write all of it.
     """
     lines = archive.selectExpr("file_id", f"line_no DIV {lines_per_piece} AS piece", "line_no", "line_text")
     later_pieces = lines.where(f"line_no >= {lines_per_piece}").select("file_id", "piece").distinct()
     repeated_headers = later_pieces.join(archive.where("line_no = 0"), "file_id")
-    pieces = lines.unionByName(repeated_headers).repartition("file_id", "piece")
-    ordered = pieces.sortWithinPartitions("file_id", "piece", "line_no").drop("line_no")
-    ordered.write.mode("overwrite").option("maxRecordsPerFile", 0).partitionBy("file_id", "piece").text(path)
+    pieces = with_expressions(lines.unionByName(repeated_headers), delivery=f"pmod(hash(file_id), {deliveries})")
+    place = ["delivery", "file_id", "piece"]
+    ordered = pieces.repartition(*place).sortWithinPartitions(*place, "line_no").drop("line_no")
+    ordered.write.mode("overwrite").option("maxRecordsPerFile", 0).partitionBy(*place).text(path)
 
 
 def restored_file_id(source: str = "source") -> str:
@@ -57,19 +63,24 @@ def cut_by_time(log: DataFrame, column: str, cuts: Sequence[datetime]) -> list[D
 
 def land_parquet(deliveries: Sequence[DataFrame], landing: str) -> Iterator[int]:
     """Add the deliveries to a stream's landing folder one at a time, yielding the number of each once it is there."""
-    return _land(deliveries, landing, lambda rows, path: rows.write.parquet(path))
+    spark = deliveries[0].sparkSession
+
+    def write_draft(number: int) -> None:
+        deliveries[number].write.parquet(f"{landing}/{_DRAFTS}/delivery={number}")
+
+    concurrently(spark, write_draft, range(len(deliveries)))
+    return _publish_drafts(spark, landing, len(deliveries))
 
 
 def land_csv_files(archive: DataFrame, landing: str, deliveries: int) -> Iterator[int]:
-    """Restore all archived files into a stream's landing folder, dealt into a number of deliveries."""
-    shares = [archive.where(f"pmod(hash(file_id), {deliveries}) = {number}") for number in range(deliveries)]
-    return _land(shares, landing, restore_csv_files)
+    """Like ``land_parquet``, for all archived files dealt into a number of deliveries."""
+    restore_csv_files(archive, f"{landing}/{_DRAFTS}", deliveries)
+    return _publish_drafts(archive.sparkSession, landing, deliveries)
 
 
-def _land(deliveries: Sequence[DataFrame], landing: str, write: Callable[[DataFrame, str], None]) -> Iterator[int]:
-    """Deliveries are written under names that streams ignore, so each then appears all at once."""
-    spark, numbers = deliveries[0].sparkSession, range(len(deliveries))
-    concurrently(spark, lambda number: write(deliveries[number], f"{landing}/_delivery-{number}"), numbers)
-    for number in numbers:
-        folders.publish(spark, f"{landing}/_delivery-{number}", f"{landing}/delivery-{number}")
+def _publish_drafts(spark: SparkSession, landing: str, deliveries: int) -> Iterator[int]:
+    for number in range(deliveries):
+        draft = f"{landing}/{_DRAFTS}/delivery={number}"
+        if folders.exists(spark, draft):
+            folders.publish(spark, draft, f"{landing}/delivery-{number}")
         yield number

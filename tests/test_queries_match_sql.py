@@ -96,3 +96,10 @@ def test_query_matches_sql(spark, request, query, folder):
     plan = plan_of(result)
     assert not UNSCALABLE_STEPS.search(plan) and not COSTLY_FILTER.search(plan)
     assert_same_rows(result.toArrow(), connect(data_dir).sql(EXPECTED[query]).to_arrow_table())
+
+
+def test_the_plan_checks_notice_what_they_look_for(spark):
+    rows = spark.range(3)
+    for window in ("rank() OVER (ORDER BY id)", "sum(id) OVER ()"):
+        assert UNSCALABLE_STEPS.search(plan_of(rows.selectExpr(window)))
+    assert COSTLY_FILTER.search(plan_of(rows.selectExpr("from_csv(string(id), 'n int') AS line").where("line.n > 0")))
