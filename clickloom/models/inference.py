@@ -1,4 +1,4 @@
-"""Applying click models to tables and streams that have the twelve input columns. Nothing here shuffles rows."""
+"""Applying click models to tables and streams that have the twelve input columns. Rows are scored where they lie."""
 
 from collections.abc import Callable, Iterator, Sequence
 
@@ -46,8 +46,10 @@ def reached_leaf(tree: TreeModel) -> Column:
 
 
 def with_predictions(rows: DataFrame, model: ClickModel, where: str = "true") -> DataFrame:
-    """Add ``click_probability``, to six places, and ``model_used``. Both are null for rows that fail ``where``
-    or lack a number input."""
+    """Add ``click_probability``, to six places, and ``model_used``.
+
+    Both are null for rows that fail ``where`` or lack a number input.
+    """
     scored = rows.withColumns({"_score": score(model), "_model": F.lit(model.name)})
     return scored.selectExpr(
         "* EXCEPT (_score, _model)",

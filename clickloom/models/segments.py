@@ -45,6 +45,7 @@ class SegmentModel:
     def with_nearest_center(self, profiles: DataFrame) -> DataFrame:
         """Add ``SCALED_COLUMNS``, ``segment`` and ``squared_distance`` to finite profiles. Lower segments win ties."""
         measures = zip(self.SCALED_COLUMNS, PROFILE_MEASURES, self.divisors)
+        # Columns that cannot be null spare every distance term a null check, which keeps the generated code small.
         scaled = {column: f"coalesce({name} / {double(divisor)}, double('nan'))" for column, name, divisor in measures}
         options = array(
             f"struct({squared_distance(center)} AS squared_distance, {segment}L AS segment)"

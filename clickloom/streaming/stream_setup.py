@@ -9,6 +9,8 @@ from clickloom.runtime import session_settings
 from clickloom.schemas import TABLE_SCHEMAS
 from clickloom.sources.merged_table import MergedTable
 
+# By default Spark silently skips a file that was last modified a week before the newest one.
+_ANY_AGE = "36500d"
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -39,8 +41,10 @@ class StreamSetup:
         return cls(f"{folder}/landing", f"{folder}/output", f"{folder}/checkpoint", state_partitions=state_partitions)
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
-        """A stream reader that also finds files in subfolders of the landing folder."""
-        return spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=self.max_files_per_batch)
+        """A stream reader that takes every file in and below the landing folder."""
+        return spark.readStream.options(
+            recursiveFileLookup=True, maxFileAge=_ANY_AGE, maxFilesPerTrigger=self.max_files_per_batch
+        )
 
     def read_table(self, spark: SparkSession, name: str) -> DataFrame:
         """The Parquet files that land, as a stream with the declared schema of the table ``name``."""

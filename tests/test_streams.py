@@ -1,5 +1,6 @@
 """Streams that stop at the worst moment: after a batch's output is written but before Spark notes it."""
 
+import os
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
@@ -90,6 +91,15 @@ def test_a_replayed_csv_file_is_appended_once(spark, setup, run_with_replay):
     assert first == second and (first.user_id, first.is_peak_hour) == (5, 1)
 
 
+def test_a_file_that_was_written_long_ago_is_still_taken(spark, setup):
+    Path(setup.landing).mkdir()
+    for name, times in [("fresh.csv", None), ("ancient.csv", (1000, 1000))]:
+        Path(setup.landing, name).write_text(f"{HEADER}\n1,5,ios,v12,west,9,1,news,video,0.5,60,1")
+        os.utime(Path(setup.landing, name), times)
+        csv_features.start_csv_features(spark, setup).awaitTermination()
+    assert csv_features.read_streamed_features(spark, setup).count() == 2
+
+
 def test_network_updates_end_in_the_same_weights_with_or_without_stops(spark, small_dir, setup, run_with_replay):
     logs = [learnable_impressions(1500), [impression(clicked=None)], learnable_impressions(1500)]
     steady = replace(setup, output=f"{setup.output}-steady", checkpoint=f"{setup.checkpoint}-steady")
