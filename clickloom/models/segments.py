@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.sql import array, double, is_finite, named, with_expressions
 from clickloom.operators.scaling import fit_unit_variance
-from clickloom.runtime import concurrently, shard_count, small_frame
+from clickloom.runtime import cached, concurrently, shard_count, small_frame
 from clickloom.schemas import PROFILE_MEASURES, SEED, TABLE_SCHEMAS
 
 SEGMENT_COUNT = 4
@@ -82,7 +82,8 @@ def fit_segments(profiles: DataFrame, counts: Sequence[int], seed: int = SEED) -
         centers = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(points).clusterCenters()
         return SegmentModel(scaling.spreads, dict(enumerate(tuple(center.tolist()) for center in centers)))
 
-    return concurrently(spark, fit, counts)
+    with cached(shards):
+        return concurrently(spark, fit, counts)
 
 
 class Refinement(NamedTuple):
