@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.odd_tables import write_odd_tables
+from tests.odd_tables import write_data_folder, write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -46,3 +46,11 @@ def odd_dir(tmp_path_factory, small_dir) -> str:
     folder = tmp_path_factory.mktemp("odd-tables")
     write_odd_tables(folder, small_dir)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory, small_dir) -> str:
+    """Logs without any rows, beside the saved models."""
+    folder = tmp_path_factory.mktemp("empty-tables")
+    write_data_folder(folder, small_dir, {})
+    return str(folder)

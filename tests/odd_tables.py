@@ -37,7 +37,7 @@ VALUES = {
 
 
 def write_odd_tables(folder: Path, model_dir: str) -> None:
-    """Write the four logs to ``folder`` and copy the saved models beside them."""
+    """Fill ``folder`` with the edge cases, in no particular order."""
     draw = random.Random(5)
     logs = {
         "impressions": _impressions(draw),
@@ -45,10 +45,16 @@ def write_odd_tables(folder: Path, model_dir: str) -> None:
         "score_requests": _requests(draw),
         "scored_labels": _scored_labels(draw),
     }
-    for name, records in logs.items():
+    for records in logs.values():
         draw.shuffle(records)
+    write_data_folder(folder, model_dir, logs)
+
+
+def write_data_folder(folder: Path, model_dir: str, logs: dict[str, list[dict]]) -> None:
+    """Write the four logs to ``folder``, empty unless given, and copy the saved models beside them."""
+    for name in ("impressions", "impression_lines", "score_requests", "scored_labels"):
         schema = pq.read_schema(f"{model_dir}/{name}.parquet")
-        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+        pq.write_table(pa.Table.from_pylist(logs.get(name, []), schema), folder / f"{name}.parquet")
     for name in ("model_inputs", "saved_trees", "saved_network", "saved_centers"):
         shutil.copyfile(f"{model_dir}/{name}.parquet", folder / f"{name}.parquet")
 

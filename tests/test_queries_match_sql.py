@@ -88,7 +88,7 @@ UNSCALABLE_STEPS = re.compile(
 COSTLY_FILTER = re.compile(r"Condition : .*(pythonUDF|from_csv|parseJson)")
 
 
-@pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
+@pytest.mark.parametrize("folder", ["medium_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
 def test_query_matches_sql(spark, request, query, folder):
     data_dir = request.getfixturevalue(folder)
