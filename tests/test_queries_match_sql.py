@@ -98,7 +98,7 @@ def test_query_matches_sql(spark, request, query, folder):
     assert_same_rows(result.toArrow(), connect(data_dir).sql(EXPECTED[query]).to_arrow_table())
 
 
-def test_the_plan_checks_notice_what_they_look_for(spark):
+def test_the_plan_patterns_notice_what_they_look_for(spark):
     rows = spark.range(3)
     for window in ("rank() OVER (ORDER BY id)", "sum(id) OVER ()"):
         assert UNSCALABLE_STEPS.search(plan_of(rows.selectExpr(window)))
