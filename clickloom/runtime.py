@@ -20,6 +20,7 @@ from clickloom.sources.tables import write_parquet
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
+Store = Callable[[DataFrame], DataFrame]
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
@@ -58,6 +59,13 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return write_parquet(rows, folders.create_temporary(spark, shared_folder(spark), purpose))
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """Give a block a ``materialize`` of its own, whose tables are removed as soon as the block ends."""
+    with folders.temporary(spark, shared_folder(spark), purpose) as folder:
+        yield lambda rows: write_parquet(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block. Keep it short: other threads' blocks wait for it."""
