@@ -4,11 +4,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.llm.chat import ChatTemplate, assemble_conversations, format_turns
+from clickloom.llm.decontamination import find_contamination
 from clickloom.llm.license_templates import LICENSE_NAMES
 from clickloom.llm.licenses import scan_licenses
 from clickloom.llm.mixing import plan_mix, schedule, word_count
+from clickloom.llm.repeats import remove_repeats
+from clickloom.llm.resampling import classify_quality
+from clickloom.llm.secret_examples import starter_findings
+from clickloom.llm.secret_scan import SecretModel, scan_secrets
 from clickloom.llm.simhash import near_duplicate_groups
 from clickloom.llm.top_k import quantize, top_k_search
+from clickloom.llm.toxicity import fit_toxicity, score_toxicity
 from clickloom.operators.ordering import with_row_numbers
 from clickloom.runtime import materialize
 from clickloom.sources.tables import table_path
@@ -32,6 +38,17 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_search(vectors.where("vec_id % 100 = 0"), vectors, k=10)
 
 
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether benchmark items have leaked into it, which ones, and the highest share of one it holds."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark).selectExpr(
+        "doc_id",
+        "size(leaks) > 0 AS contaminated",
+        "coalesce(array_max(leaks.coverage), 0D) AS coverage",
+        "array_join(CAST(leaks.item_id AS array<string>), ',') AS items",
+    )
+
+
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, where it names the MIT, Apache or General Public License (the base), and all its licence labels."""
     scanned = scan_licenses(read_corpus_table(spark, data_dir, "documents"))
@@ -48,6 +65,18 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, counts and a digest of what the firm rules find (the base), and all spans, the network's too."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scanned = scan_secrets(docs, SecretModel.fit(starter_findings(docs)))
+    counts = [
+        F.expr(f"bigint(size(filter(secrets, secret -> secret.kind = '{kind}'))) AS n_{kind}")
+        for kind in ("assign", "access", "hex")
+    ]
+    base = F.sha2(_span_list(F.filter("secrets", lambda secret: secret.is_firm)), 256)
+    return scanned.select("doc_id", *counts, base.alias("base_sha256"), _span_list(F.col("secrets")).alias("spans"))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its SimHash over three-word shingles and the least id linked to it in steps of up to two bits."""
     groups = near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), shingle_words=3, max_distance=2)
@@ -74,6 +103,31 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     )
 
 
+def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much it resembles those labelled good, and whether importance resampling keeps it."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return classify_quality(docs, labels).select("doc_id", "log_weight", "keep")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its chance of being toxic. The labels of a third of the ids, marked ``held_out``, are not used."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = F.expr("crc32(binary(string(doc_id))) % 3 <=> 1")
+    scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out)), threshold=0.7)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", F.col("is_toxic").cast("int").alias("predicted"))
+
+
+def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many of its bytes lie in 400-byte strings that occur twice, and a digest of the others."""
+    return remove_repeats(read_corpus_table(spark, data_dir, "documents"), min_bytes=400).selectExpr(
+        "doc_id",
+        "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
+        "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def rotating_schedules(docs: DataFrame) -> DataFrame:
     """Give the sources, by code point with null last, the schedules of ``CURRICULUM`` in turn."""
     sources = with_row_numbers(docs.select("source").distinct(), [F.asc_nulls_last("source")], "place")
@@ -94,3 +148,7 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _label_list(labels: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+
+def _span_list(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")

@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 CHUNK_BYTES = 2**19
 MULTIPLIER = 0x9E3779B97F4A7C15
@@ -41,6 +43,11 @@ def text_function(measure: Callable[[pa.Array], pa.Array], returns: str) -> Call
     return F.arrow_udf(measure_batch, returns)
 
 
+def arrow_type(spark_type: str) -> pa.DataType:
+    """The Arrow type in which a task returns values of a Spark type."""
+    return to_arrow_type(DataType.fromDDL(spark_type))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Mix unsigned 64-bit values one to one, so that any of their bits can serve as a bucket number."""
     values = (values ^ (values >> np.uint64(31))) * np.uint64(MULTIPLIER)
