@@ -1,5 +1,6 @@
 """Adding results to a caller's table, whatever its other columns are called."""
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,11 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def constant(value: object, data_type: str) -> Column:
+    """Nested lists and dictionaries as one literal of ``data_type``."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def text_of(name: str) -> Column:
     """A text column with null read as empty and broken UTF-8 repaired."""
     return F.coalesce(F.make_valid_utf8(column(name)), F.lit(""))

@@ -5,7 +5,6 @@ words, where in the template they stand. It is as small as the templates and tra
 itself needs no shuffle.
 """
 
-import json
 import math
 import re
 from collections import defaultdict
@@ -14,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.llm.frames import text_of, unused_name, with_fields
+from clickloom.llm.frames import constant, text_of, unused_name, with_fields
 from clickloom.llm.license_templates import LICENSE_NAMES, LICENSE_NOTICES, LicenseTemplate
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -50,8 +49,8 @@ def scan_licenses(
     words, rare = unused_name(docs, "words"), unused_name(docs, "rare_words")
     split = with_fields(docs, F.struct(_words(text_col).alias(words)))
     looked_up = with_fields(split, F.struct(F.array_intersect(words, F.lit(list(postings))).alias(rare)))
-    placements = _placements(F.col(words), F.col(rare), _constant(postings, _POSTINGS), len(entries))
-    matches = _verified(F.col(words), placements, _constant(entries, _TEMPLATES), len(entries), min_score)
+    placements = _placements(F.col(words), F.col(rare), constant(postings, _POSTINGS), len(entries))
+    matches = _verified(F.col(words), placements, constant(entries, _TEMPLATES), len(entries), min_score)
     found = F.struct(F.size(words).cast("long").alias("n_words"), matches.alias("licenses"))
     return with_fields(looked_up, found).drop(words, rare)
 
@@ -66,10 +65,6 @@ def _split(text: str) -> list[str]:
     return re.findall(WORD, text.lower())
 
 
-def _constant(value: object, data_type: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
 def _inverse_document_frequencies(docs: DataFrame, text_col: str, vocabulary: list[str]) -> dict[str, float]:
     # The empty word stands for the document itself, so that the same pass counts the documents.
     held = F.array_append(F.array_intersect(_words(text_col), F.lit(vocabulary)), "")

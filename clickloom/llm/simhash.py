@@ -17,13 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.components import connected_components
-from clickloom.llm.frames import column, row_key, text_of
+from clickloom.llm.frames import column, constant, row_key, text_of
 from clickloom.llm.words import text_function
-from clickloom.runtime import Store, materialize, scratch_tables, small_frame
+from clickloom.runtime import Store, materialize, scratch_tables
 
 HASH_SEED = 42
 MAX_DISTANCE = 7
 SHINGLES_AT_ONCE = 2**15
+_BALLS = "map<string, array<array<struct<flips: bigint, free: bigint, budget: int>>>>"
 
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:
@@ -103,22 +104,16 @@ def hamming_links(nodes: DataFrame, max_distance: int, store: Store, max_bucket:
     # ``free`` masks the bits that a table is not keyed by, and ``budget`` is how many of them may still differ.
     entries = nodes.selectExpr("fingerprint AS b", "-1L AS free")
     probes = nodes.selectExpr("fingerprint AS a", "fingerprint AS sought", "-1L AS free", f"{max_distance} AS budget")
-    bucket, masks, links = ["free", "value"], {-1}, []
+    bucket, masks, links = ["free", "value"], [-1], []
     while True:
-        steps = [step for free in masks for step in _probe_steps(free, max_distance)]
-        plan = small_frame(nodes.sparkSession, steps, "free bigint, budget int, next_free bigint, flips bigint")
-        tables = small_frame(
-            nodes.sparkSession, {step["next_free"]: step for step in steps}.values(), "free bigint, next_free bigint"
-        )
-        entries = entries.join(F.broadcast(tables), "free").selectExpr(
-            "b", "next_free AS free", "b & ~next_free AS value"
-        )
-        probes = probes.join(F.broadcast(plan), ["free", "budget"]).selectExpr(
-            "a",
-            "sought ^ flips AS sought",
-            "next_free AS free",
-            "budget - bit_count(flips) AS budget",
-            "(sought ^ flips) & ~next_free AS value",
+        halves = {free: [sum(half) for half in _halves(free)] for free in masks}
+        balls = {free: [list(_balls(free, budget)) for budget in range(max_distance + 1)] for free in masks}
+        mask = F.col("free").cast("string")
+        entries = entries.select("b", F.explode(constant(halves, "map<string, array<bigint>>")[mask]).alias("free"))
+        entries = entries.selectExpr("*", "b & ~free AS value")
+        steps = F.inline(constant(balls, _BALLS)[mask][F.col("budget")])
+        probes = probes.select("a", "sought", steps).selectExpr(
+            "a", "sought ^ flips AS sought", "free", "budget", "(sought ^ flips) & ~free AS value"
         )
         if not links:
             # A link needs finding from one end only.
@@ -129,15 +124,19 @@ def hamming_links(nodes: DataFrame, max_distance: int, store: Store, max_bucket:
         if crowded.isEmpty():
             return reduce(DataFrame.union, links)
         entries, probes = entries.join(crowded, bucket, "left_semi"), probes.join(crowded, bucket, "left_semi")
-        masks = {step["next_free"] for step in steps}
+        masks = [half for pair in halves.values() for half in pair]
 
 
-def _probe_steps(free: int, max_distance: int) -> Iterator[dict[str, int]]:
-    """Halve the free bits into two segments and list, for every budget, the Hamming ball to probe in each."""
+def _halves(free: int) -> tuple[list[int], list[int]]:
+    """The bits of a mask, as signed 64-bit values, in two segments."""
     bits = [bit for bit in [*(1 << place for place in range(63)), -(1 << 63)] if free & bit]
-    first, second = bits[: len(bits) // 2], bits[len(bits) // 2 :]
-    for budget in range(max_distance + 1):
-        for segment, rest, radius in ((first, second, budget // 2), (second, first, (budget - 1) // 2)):
-            for distance in range(radius + 1):
-                for flipped in combinations(segment, distance):
-                    yield {"free": free, "budget": budget, "next_free": sum(rest), "flips": sum(flipped)}
+    return bits[: len(bits) // 2], bits[len(bits) // 2 :]
+
+
+def _balls(free: int, budget: int) -> Iterator[dict[str, int]]:
+    """The Hamming ball to probe in either segment of the free bits, and what each probe leaves open."""
+    first, second = _halves(free)
+    for segment, rest, radius in ((first, second, budget // 2), (second, first, (budget - 1) // 2)):
+        for distance in range(radius + 1):
+            for flipped in combinations(segment, distance):
+                yield {"flips": sum(flipped), "free": sum(rest), "budget": budget - distance}
