@@ -1,20 +1,27 @@
 """A generative model of noisy, correlated voters, fitted without the true labels (data programming; Ratner et al.).
 
 Given the hidden class, each voter depends on at most one other. Those dependencies are the spanning tree of greatest
-conditional mutual information (Chow and Liu, 1968), so voters that echo each other are not counted twice.
+conditional mutual information (Chow and Liu, 1968), so voters that echo each other are not counted twice. Weak links
+are cut, because a full tree could explain away the very agreement that reveals the class.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
-ROUNDS = 30
+MAX_ITERATIONS = 300
+TOLERANCE = 1e-4
 SMOOTHING = 0.5
+# A link stays if it accounts for this share of what the class leaves uncertain about one of its two voters.
+MIN_DEPENDENCE = 0.1
 
 
 @dataclass(frozen=True)
 class LabelModel:
-    """``joint[c, i, a, j, b]`` is the probability of class ``c`` with voter ``i`` saying ``a`` and ``j`` saying ``b``."""
+    """``joint[c, i, a, j, b]`` is the chance of class ``c`` with voter ``i`` saying ``a`` and ``j`` saying ``b``.
+
+    A voter that depends on no other is its own parent.
+    """
 
     joint: np.ndarray
     parents: np.ndarray
@@ -28,13 +35,15 @@ class LabelModel:
         """
         answers = np.stack([1 - votes, votes], axis=2).reshape(len(votes), 2 * votes.shape[1]).astype(np.float64)
         belief = 1 - 0.5 ** votes.sum(axis=1)
-        for _ in range(ROUNDS):
-            belief = np.where(np.isnan(known), belief, known)
-            tallies = np.stack([(answers.T * counts * share) @ answers for share in (1 - belief, belief)])
+        for _ in range(MAX_ITERATIONS):
+            assumed = np.where(np.isnan(known), belief, known)
+            tallies = np.stack([(answers.T * counts * share) @ answers for share in (1 - assumed, assumed)])
             joint = tallies.reshape(2, votes.shape[1], 2, votes.shape[1], 2) + SMOOTHING
             joint /= joint.sum(axis=(0, 2, 4), keepdims=True)
-            model = cls(joint, _spanning_tree(_mutual_information(joint)))
-            belief = model.posterior(votes)
+            model = cls(joint, _dependencies(_mutual_information(joint)))
+            belief, earlier = model.posterior(votes), belief
+            if np.allclose(belief, earlier, atol=TOLERANCE):
+                break
         return model
 
     @property
@@ -51,9 +60,11 @@ class LabelModel:
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability of class 1 for each row of votes."""
-        log_joint = np.log(self.joint[:, 0, :, 0].sum(axis=2))[:, votes[:, 0]]
-        for voter, parent in enumerate(self.parents[1:], start=1):
+        log_joint = np.log(self.joint[:, 0, :, 0].sum(axis=(1, 2)))[:, None]
+        for voter, parent in enumerate(self.parents):
             pair = self.joint[:, voter, :, parent]
+            if parent == voter:
+                pair = pair.sum(axis=2, keepdims=True).repeat(2, axis=2)
             log_joint = log_joint + np.log(pair / pair.sum(axis=1, keepdims=True))[:, votes[:, voter], votes[:, parent]]
         return np.exp(log_joint[1] - np.logaddexp(*log_joint))
 
@@ -63,10 +74,12 @@ def _mutual_information(joint: np.ndarray) -> np.ndarray:
     return (joint * np.log(joint / apart)).sum(axis=(0, 2, 4))
 
 
-def _spanning_tree(weights: np.ndarray) -> np.ndarray:
-    """Each node's parent in the heaviest spanning tree, rooted at node 0."""
-    parents, reached = np.zeros(len(weights), np.int64), np.arange(len(weights)) == 0
+def _dependencies(information: np.ndarray) -> np.ndarray:
+    """Each voter's parent in the heaviest spanning tree, where that link is strong. The diagonal holds entropies."""
+    parents, reached = np.arange(len(information)), np.arange(len(information)) == 0
     while not reached.all():
-        parent, child = divmod(np.argmax(np.where(reached[:, None] & ~reached, weights, -np.inf)), len(weights))
-        parents[child], reached[child] = parent, True
+        parent, child = divmod(np.argmax(np.where(reached[:, None] & ~reached, information, -np.inf)), len(parents))
+        reached[child] = True
+        if information[parent, child] >= MIN_DEPENDENCE * information.diagonal()[[parent, child]].min():
+            parents[child] = parent
     return parents

@@ -1,15 +1,44 @@
-"""Gradient steps for the small models that are fitted on bounded samples."""
+"""Optimisers for the small models that are fitted on bounded samples."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 
+REMEMBERED_STEPS = 10
+
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
 
 
+def logistic_loss(logits: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray]:
+    """The summed cross-entropy against soft targets, and its slope in each logit."""
+    return float((np.logaddexp(0, logits) - targets * logits).sum()), sigmoid(logits) - targets
+
+
+def minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size: int, max_steps: int = 150) -> np.ndarray:
+    """The minimum of a convex function that returns its value and gradient, by L-BFGS (Nocedal, 1980) from zero."""
+    point, history = np.zeros(size), []
+    value, gradient = objective(point)
+    for _ in range(max_steps):
+        direction, shares = -gradient, []
+        for move, change in reversed(history):
+            shares.append(move @ direction / (move @ change))
+            direction = direction - shares[-1] * change
+        for move, change in history[-1:]:
+            direction = direction * (move @ change) / (change @ change)
+        for (move, change), share in zip(history, reversed(shares)):
+            direction = direction + (share - change @ direction / (move @ change)) * move
+        while (trial := objective(point + direction))[0] > value + 1e-4 * gradient @ direction:
+            direction = direction / 2
+        if direction @ (trial[1] - gradient) < 1e-9:
+            break
+        history = [*history, (direction, trial[1] - gradient)][-REMEMBERED_STEPS:]
+        point, (value, gradient) = point + direction, trial
+    return point
+
+
 class Adam:
     """Adam (Kingma and Ba, 2015), updating the given arrays in place."""
 

@@ -19,6 +19,8 @@ from clickloom.runtime import small_frame
 
 FINDINGS = "before string, candidate string, after string, is_secret boolean"
 PASSAGE_CHARS = 240
+# This share of the strings stands alone, without a passage.
+BARE_SHARE = 0.1
 _BASE62 = string.ascii_letters + string.digits
 
 # Where credentials and harmless identifiers usually stand; {} is the value.
@@ -52,7 +54,7 @@ def starter_findings(docs: DataFrame, count: int = 3000, seed: int = 42, text_co
     for number in range(count):
         is_secret = number % 2 == 0
         place, value = _secret(generator) if is_secret else _look_alike(generator, words)
-        passage = passages[number % len(passages)]
+        passage = passages[number % len(passages)] if generator.random() > BARE_SHARE else []
         cut, (opening, closing) = generator.randint(0, len(passage)), place.split("{}")
         before = " ".join([*passage[:cut], opening])
         texts.append(before + value + " ".join([closing, *passage[cut:]]))
@@ -91,15 +93,16 @@ def _look_alike(generator: random.Random, words: Sequence[str]) -> tuple[str, st
     parts = []
     while sum(map(len, parts)) < 20:
         parts.append(generator.choice(words).lower())
-    identifiers = [_hex(generator), str(uuid.UUID(int=generator.getrandbits(128))), _noise(generator, "0123456789", 20, 30)]
+    unique_id, digits = str(uuid.UUID(int=generator.getrandbits(128))), _noise(generator, string.digits, 20, 30)
+    stutter = (_noise(generator, _BASE62 + "-_" * 5, 1, 2) * 60)[: generator.randint(20, 60)]
     casing = generator.choice([str.lower, str.lower, str.capitalize, str.upper])
     return generator.choice(
         [
-            (generator.choice(HARMLESS_PLACES), generator.choice(identifiers)),
+            (generator.choice(HARMLESS_PLACES), generator.choice([_hex(generator), unique_id, digits])),
             (generator.choice(SECRET_PLACES), generator.choice(PLACEHOLDERS)),
             (generator.choice(["{}", "sort_key = {}"]), casing(generator.choice("_-/").join(parts))),
-            ("{}", generator.choice(["".join(map(str.capitalize, parts)), identifiers[1], "-" * len(parts) * 8])),
-            ("{}", casing("".join(parts))),
-            ("{}" + generator.choice(string.punctuation), casing("".join(parts)[: generator.randint(20, 24)])),
+            ("{}", generator.choice(["".join(map(str.capitalize, parts)), unique_id])),
+            ("{}", stutter),
+            ("{}" + generator.choice(["", generator.choice(string.punctuation)]), casing("".join(parts))),
         ]
     )

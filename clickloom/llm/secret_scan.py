@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.char_network import AFTER, BEFORE, CharNetwork, encode
 from clickloom.llm.frames import column, text_of, with_fields
-from clickloom.llm.optimizer import sigmoid
+from clickloom.llm.optimizer import logistic_loss, minimize, sigmoid
 from clickloom.llm.secret_candidates import RULES, Candidate, find_candidates
 from clickloom.llm.words import arrow_type, text_function
 
@@ -110,11 +110,12 @@ def _logits(network: CharNetwork, findings: Iterable[tuple[str, str, str]]) -> n
 
 
 def _calibrate(logits: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Newton's method for a logistic line, with labels drawn in from 0 and 1 so that separable data has a solution."""
+    """The best logistic line, with labels drawn in from 0 and 1 so that separable findings have one too."""
     targets = np.where(labels, (labels.sum() + 1) / (labels.sum() + 2), 1 / ((~labels).sum() + 2))
-    inputs, line = np.column_stack([logits, np.ones(len(logits))]), np.zeros(2)
-    for _ in range(25):
-        chances = sigmoid(inputs @ line)
-        curvature = (inputs.T * chances * (1 - chances)) @ inputs + 1e-6 * np.eye(2)
-        line -= np.linalg.solve(curvature, inputs.T @ (chances - targets))
-    return float(line[0]), float(line[1])
+    inputs = np.column_stack([logits, np.ones(len(logits))])
+
+    def objective(line: np.ndarray) -> tuple[float, np.ndarray]:
+        loss, errors = logistic_loss(inputs @ line, targets)
+        return loss, errors @ inputs
+
+    return tuple(minimize(objective, 2).tolist())

@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.frames import column, label_sample, text_of, with_fields
 from clickloom.llm.label_model import LabelModel
-from clickloom.llm.optimizer import Adam, sigmoid
+from clickloom.llm.optimizer import logistic_loss, minimize, sigmoid
 from clickloom.llm.voters import Voters, mine_words
 from clickloom.llm.words import Words, text_function
 
 BUCKET_BITS = 20
-TRAINING_STEPS = 200
-WEIGHT_PENALTY = 0.002
+WEIGHT_PENALTY = 0.01
 
 
 @dataclass(frozen=True)
@@ -132,10 +131,13 @@ def _fit_linear(sample: pa.Table, posteriors: np.ndarray) -> tuple[np.ndarray, n
     chosen, columns = np.unique(buckets[used], return_inverse=True)
     owners, values = owners[used], sample["values"].combine_chunks().flatten().to_numpy()[used] * ratios[buckets[used]]
 
-    weights, bias = np.zeros(len(chosen)), np.array([np.log(base_rate / (1 - base_rate))])
-    optimizer = Adam([weights, bias], rate=0.5)
-    for _ in range(TRAINING_STEPS):
-        errors = sigmoid(bias + np.bincount(owners, weights[columns] * values, len(posteriors))) - posteriors
-        slopes = np.bincount(columns, errors[owners] * values, len(chosen)) + WEIGHT_PENALTY * weights
-        optimizer.step([slopes, errors.sum(keepdims=True)])
-    return chosen, weights * ratios[chosen], float(bias[0])
+    prior = np.log(base_rate / (1 - base_rate))
+
+    def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        logits = prior + weights[-1] + np.bincount(owners, weights[columns] * values, len(posteriors))
+        loss, errors = logistic_loss(logits, posteriors)
+        slopes = np.append(np.bincount(columns, errors[owners] * values, len(chosen)), errors.sum())
+        return loss + WEIGHT_PENALTY * (weights @ weights) / 2, slopes + WEIGHT_PENALTY * weights
+
+    fitted = minimize(objective, len(chosen) + 1)
+    return chosen, fitted[:-1] * ratios[chosen], float(prior + fitted[-1])
