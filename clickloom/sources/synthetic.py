@@ -21,12 +21,7 @@ IMPRESSIONS_PER_USER = 4
 
 
 def generate_impressions(spark: SparkSession, row_count: int, seed: int = SEED) -> DataFrame:
-    """Draw impressions 1 to ``row_count``."""
-    return draw_impressions(spark.range(1, row_count + 1).toDF("impression_id"), row_count, seed)
-
-
-def draw_impressions(ids: DataFrame, row_count: int, seed: int = SEED) -> DataFrame:
-    """Draw a raw impression for each ``impression_id``, from a user base sized for ``row_count`` rows.
+    """Draw raw impressions 1 to ``row_count``, for demonstrations and tests.
 
     A row depends only on its id, ``row_count`` and the seed, never on partitioning.
     """
@@ -34,7 +29,7 @@ def draw_impressions(ids: DataFrame, row_count: int, seed: int = SEED) -> DataFr
     normal = partial(draws.normal, "impression_id", seed=seed)
     user_count = max(row_count // IMPRESSIONS_PER_USER, 1)
     context = with_expressions(
-        ids,
+        spark.range(1, row_count + 1).toDF("impression_id"),
         user_id=f"1 + {draws.integer_below(uniform('user'), user_count)}",
         hour_of_day=f"int({draws.integer_below(uniform('hour'), 24)})",
         day_of_week=f"int({draws.integer_below(uniform('day'), 7)})",

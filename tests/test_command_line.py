@@ -36,11 +36,6 @@ def test_stand_in_traffic_follows_its_distributions(spark):
     assert same_seed == traffic.first() != other_seed
 
 
-def test_the_stand_in_log_has_one_row_per_logged_id(spark, odd_dir):
-    logged = {row.impression_id for row in inputs.table(spark, odd_dir, "impressions").collect()}
-    assert sorted(row.impression_id for row in etl.synthetic_impressions(spark, odd_dir).collect()) == sorted(logged)
-
-
 def test_a_full_run_stops_at_a_failing_stage_and_its_rerun_serves_requests(spark, run, tmp_path, monkeypatch):
     raw, output = tmp_path / "raw", tmp_path / "output"
     assert run("generate", rows=2000, output=raw)["row_count"] == 2000
