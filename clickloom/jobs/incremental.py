@@ -8,12 +8,9 @@ from clickloom.functions.sql import with_expressions
 from clickloom.operators.cleaning import cap_session_length, is_clean, latest_versions
 from clickloom.operators.features import add_row_features, build_features
 from clickloom.operators.profiles import add_up_totals, category_totals, profiles_from_totals, rank_by_engagement
-from clickloom.runtime import cached
-from clickloom.sources.merged_table import IDS_PER_PART, MergedTable
+from clickloom.sources.merged_table import MergedTable
 from clickloom.sources.tables import write_parquet
 
-USER_LOCALITY = f"user_id DIV {IDS_PER_PART}"
-
 
 def upsert_features(delivery: DataFrame, batch_id: int | str, path: str) -> None:
     """Merge raw impressions into the feature table at ``path``, where each id's last received version counts.
@@ -23,7 +20,7 @@ def upsert_features(delivery: DataFrame, batch_id: int | str, path: str) -> None
     """
     checked = with_expressions(delivery, is_live=is_clean(delivery))
     versions = add_row_features(cap_session_length(checked))
-    _feature_versions(delivery.sparkSession, path).merge(versions, batch_id, latest_versions)
+    _feature_versions(delivery.sparkSession, path).merge(latest_versions(versions), batch_id)
 
 
 def read_upserted_features(spark: SparkSession, path: str) -> DataFrame:
@@ -33,7 +30,7 @@ def read_upserted_features(spark: SparkSession, path: str) -> DataFrame:
 
 def user_totals(spark: SparkSession, folder: str) -> MergedTable:
     """The stored running totals from which profiles follow without rereading any impression."""
-    return MergedTable(spark, f"{folder}/category_totals", ["user_id", "ad_category"], USER_LOCALITY)
+    return MergedTable(spark, f"{folder}/category_totals", ["user_id", "ad_category"], add_up_totals)
 
 
 def merge_profiles(spark: SparkSession, deliveries: Mapping[int | str, DataFrame], folder: str) -> DataFrame:
@@ -43,10 +40,9 @@ def merge_profiles(spark: SparkSession, deliveries: Mapping[int | str, DataFrame
     """
     totals = user_totals(spark, folder)
     for batch_id, delivery in deliveries.items():
-        with cached(category_totals(build_features(delivery))) as changes:
-            totals.merge(changes, batch_id, add_up_totals)
+        totals.merge(category_totals(build_features(delivery)), batch_id)
     return write_parquet(rank_by_engagement(profiles_from_totals(totals.read())), f"{folder}/user_profile")
 
 
 def _feature_versions(spark: SparkSession, path: str) -> MergedTable:
-    return MergedTable(spark, path, ["impression_id"], f"impression_id DIV {IDS_PER_PART}")
+    return MergedTable(spark, path, ["impression_id"], latest_versions)

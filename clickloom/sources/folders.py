@@ -54,13 +54,6 @@ def temporary(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
         file_system.cancelDeleteOnExit(location)
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The last path, in name order, that matches a glob pattern."""
-    file_system, location = _locate(spark, pattern)
-    matches = file_system.globStatus(location)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
-
-
 def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished file or folder its final name, so that readers see all of it or none."""
     file_system, source = _locate(spark, draft)

@@ -1,6 +1,7 @@
 """A durable record of the steps that a job has finished."""
 
 import uuid
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -11,7 +12,8 @@ from clickloom.sources import folders
 class Journal:
     """Numbered JSON entries that record a job's finished steps, so that it can resume after a stop.
 
-    An entry appears whole or not at all. One job writes to a journal at a time.
+    An entry appears whole or not at all. One job writes to a journal at a time. The folder is never listed: entries
+    are numbered without gaps, so the last is found by bisection, and each earlier step leaves a marker by name.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -20,22 +22,38 @@ class Journal:
 
     def latest(self) -> dict[str, Any] | None:
         """The newest entry, if there is one."""
-        path = folders.last_match(self._spark, f"{self._folder}/*.json")
-        return folders.read_document(self._spark, path) if path else None
+        return self._entry(self._count() - 1)
 
     def has(self, step: int | str) -> bool:
         """Whether ``step`` was recorded."""
-        return folders.last_match(self._spark, f"{self._folder}/*-{self._tag(step)}.json") is not None
+        if folders.exists(self._spark, self._marker(step)):
+            return True
+        latest = self.latest()
+        return latest is not None and str(latest["step"]) == str(step)
 
     def record(self, step: int | str, entry: dict[str, Any]) -> None:
         """Append the entry that finishes ``step``."""
-        last = folders.last_match(self._spark, f"{self._folder}/*.json")
-        number = int(last.rsplit("/", 1)[1].split("-")[0]) + 1 if last else 0
+        number = self._count()
+        if previous := self._entry(number - 1):
+            folders.write_document(self._spark, self._marker(previous["step"]), {"entry": number - 1})
         draft = f"{self._folder}/{uuid.uuid4().hex}.draft"
         folders.write_document(self._spark, draft, {"step": step, **entry})
-        folders.publish(self._spark, draft, f"{self._folder}/{number:012d}-{self._tag(step)}.json")
+        folders.publish(self._spark, draft, self._path(number))
 
-    @staticmethod
-    def _tag(step: int | str) -> str:
-        """A stand-in for ``step`` that is safe in file names and glob patterns."""
-        return uuid.uuid5(uuid.NAMESPACE_OID, str(step)).hex
+    def _count(self) -> int:
+        def is_free(number: int) -> bool:
+            return not folders.exists(self._spark, self._path(number))
+
+        beyond = 0
+        while not is_free(beyond):
+            beyond = 2 * beyond + 1
+        return bisect_left(range(beyond), True, lo=(beyond + 1) // 2, key=is_free)
+
+    def _entry(self, number: int) -> dict[str, Any] | None:
+        return folders.read_document(self._spark, self._path(number)) if number >= 0 else None
+
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/{number:012d}.json"
+
+    def _marker(self, step: int | str) -> str:
+        return f"{self._folder}/{uuid.uuid5(uuid.NAMESPACE_OID, str(step)).hex}.done"

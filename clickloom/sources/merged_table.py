@@ -1,89 +1,88 @@
-"""A keyed Parquet table that takes changes batch by batch."""
+"""A keyed Parquet table that takes changes batch by batch, at a cost that follows the batch and not the table."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Sequence
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from clickloom.functions.sql import one_of, with_expressions
-from clickloom.runtime import cached, task_count
+from clickloom.functions.sql import with_expressions
+from clickloom.sources import folders
 from clickloom.sources.journal import Journal
+from clickloom.sources.tables import write_parquet
 
-MAX_PARTS = 4096
-IDS_PER_PART = 2**24
-# Any task may hold rows of every touched part. Beyond so many parts, rows are regrouped to avoid small files.
-MAX_FILES_PER_TASK = 4
+# The newest runs are combined with an older one once they hold this many times its bytes.
+COMPACTION_RATIO = 3
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
+class Run(NamedTuple):
+    """The number of a folder with the rows of one or more consecutive batches, and its size in bytes."""
+
+    folder: int
+    size: int
+
+
 class MergedTable:
-    """Applies each batch exactly once and rewrites only the parts of the table that the batch touches.
+    """Writes each batch exactly once and on its own. Reading combines the batches into one row per key.
 
-    ``locality`` is an integer expression of the key that is equal for keys that tend to change together, such as
-    a span of ids or a month. It decides the part in which a row lives. The number of parts follows the shuffle
-    partitions of the session that merges the first batch. Keys are never null and never removed.
+    ``combine`` reduces rows to one per key, in any grouping and order. Without it the latest batch's row wins.
 
-    Each part has two folders. A merge reads the live one and overwrites the spare one; a journal entry then swaps
-    them for all touched parts at once. A stop at any point therefore leaves the previous table intact, and the
-    table never takes more than twice its size. A reader's view stays valid until the second merge after it.
+    Runs of batches are combined as they grow, so a row is rewritten, and a read opens, a logarithmic number of them.
+    A merge writes only into folders that are not in use, and a journal entry then lists the new runs, so a stop at any
+    point leaves the previous table intact. A reader's view stays valid until the second merge after it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], locality: str):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], combine: Transform | None = None):
         self._spark = spark
         self._path = path
         self._key = key
-        self._locality = locality
+        self._combine = combine
         self._journal = Journal(spark, f"{path}/_batches")
 
-    def read(self) -> DataFrame:
-        """The table as of the last finished batch."""
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The table as of the last finished batch, or just its rows that share the key columns of ``matching``."""
         state = self._journal.latest()
         if state is None:
             raise FileNotFoundError(f"No batch has been merged into {self._path} yet.")
-        live = dict(state["live_sides"])
-        return self._scan(live, live, StructType.fromJson(state["schema"]))
-
-    def merge(self, changes: DataFrame, batch_id: int | str, combine: Transform) -> DataFrame:
-        """Fold ``changes`` in and return the parts they touch. ``combine`` reduces rows to one per key."""
-        return self._rewrite(changes, batch_id, lambda stored: combine(stored.union(changes)))
-
-    def upsert(self, changes: DataFrame, batch_id: int | str) -> None:
-        """Insert the rows of ``changes``, one per key, in place of any stored rows with the same keys."""
-
-        def replace(stored: DataFrame) -> DataFrame:
-            # An anti join would name the changes twice, and the second mention of a micro-batch can miss the cache.
-            versions = stored.selectExpr("*", "false AS _is_new").union(changes.selectExpr("*", "true"))
-            recency = f"row_number() OVER (PARTITION BY {', '.join(self._key)} ORDER BY _is_new DESC) AS _recency"
-            return versions.selectExpr("*", recency).where("_recency = 1").drop("_is_new", "_recency")
-
-        with cached(changes):
-            self._rewrite(changes, batch_id, replace)
-
-    def _rewrite(self, changes: DataFrame, batch_id: int | str, apply: Transform) -> DataFrame:
-        state = self._journal.latest() or {"part_count": min(task_count(self._spark), MAX_PARTS), "live_sides": []}
-        live, part_of_row = dict(state["live_sides"]), f"int(pmod({self._locality}, {state['part_count']}))"
-        # A replayed batch is read too: a stateful stream commits its state only when its output is consumed.
-        touched = [part for (part,) in changes.selectExpr(part_of_row).distinct().collect()]
+        rows = self._scan([Run(*run) for run in state["runs"]], StructType.fromJson(state["schema"]))
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
+        return self._resolve(rows)
+
+    def merge(self, changes: DataFrame, batch_id: int | str) -> DataFrame:
+        """Add ``changes``, one row per key, unless this batch was merged before. Returns them as stored.
+
+        A replayed batch is stored too, though never listed: a stateful stream moves on only when its output is read.
+        """
+        state = self._journal.latest() or {"runs": [], "batches": 0}
+        runs = [Run(*run) for run in state["runs"]]
+        in_use = {run.folder for run in runs}
+        spare = (folder for folder in count() if folder not in in_use)
+
+        def write(rows: DataFrame) -> tuple[Run, DataFrame]:
+            path = f"{self._path}/run-{(folder := next(spare))}"
+            stored = write_parquet(with_expressions(rows, _batch=f"{state['batches']}L"), path)
+            return Run(folder, folders.size(self._spark, path)), stored
+
+        newest, stored = write(changes)
         if not self._journal.has(batch_id):
-            spare = {part: 1 - live.get(part, 1) for part in touched}
-            if spare:
-                merged = apply(self._scan(touched, live, changes.schema))
-                self._write(with_expressions(merged, part=part_of_row), spare)
-            live |= spare
-            layout = {"part_count": state["part_count"], "live_sides": sorted(live.items())}
-            self._journal.record(batch_id, layout | {"schema": changes.schema.jsonValue()})
-        return self._scan(touched, live, changes.schema)
-
-    def _scan(self, parts: Iterable[int], sides: Mapping[int, int], schema: StructType) -> DataFrame:
-        paths = [f"{self._path}/part={part}/side={sides[part]}" for part in parts if part in sides]
-        return self._spark.read.schema(schema).parquet(*paths)
-
-    def _write(self, rows: DataFrame, sides: Mapping[int, int]) -> None:
-        second = [part for part, side in sides.items() if side == 1]
-        placed = with_expressions(rows, side=f"int({one_of('part', second)})" if second else "0")
-        if len(sides) > MAX_FILES_PER_TASK:
-            placed = placed.hint("rebalance", "part")
-        placed.write.option("partitionOverwriteMode", "dynamic").parquet(
-            self._path, mode="overwrite", partitionBy=["part", "side"]
-        )
+            runs.append(newest)
+            for place, run in enumerate(runs[:-1]):
+                if sum(later.size for later in runs[place + 1 :]) >= COMPACTION_RATIO * run.size:
+                    runs[place:] = [write(self._resolve(self._scan(runs[place:], stored.schema)))[0]]
+                    break
+            entry = {"runs": runs, "batches": state["batches"] + 1, "schema": stored.schema.jsonValue()}
+            self._journal.record(batch_id, entry)
+        return stored.drop("_batch")
+
+    def _scan(self, runs: Sequence[Run], schema: StructType) -> DataFrame:
+        return self._spark.read.schema(schema).parquet(*(f"{self._path}/run-{run.folder}" for run in runs))
+
+    def _resolve(self, rows: DataFrame) -> DataFrame:
+        if self._combine:
+            return self._combine(rows.drop("_batch"))
+        recency = f"row_number() OVER (PARTITION BY {', '.join(self._key)} ORDER BY _batch DESC)"
+        return with_expressions(rows, _batch=recency).where("_batch = 1").drop("_batch")

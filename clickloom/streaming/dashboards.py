@@ -19,7 +19,7 @@ from clickloom.streaming.stream_setup import StreamSetup
 
 def hourly_ctr_table(spark: SparkSession, setup: StreamSetup) -> MergedTable:
     """The stored table of impressions, clicks and click rate per hour and ad category."""
-    return MergedTable(spark, setup.output, ["hour_start", "ad_category"], _month_number("hour_start"))
+    return MergedTable(spark, setup.output, ["hour_start", "ad_category"])
 
 
 def start_hourly_ctr(spark: SparkSession, setup: StreamSetup) -> StreamingQuery:
@@ -48,7 +48,7 @@ def start_hourly_ctr(spark: SparkSession, setup: StreamSetup) -> StreamingQuery:
 
 def model_monitor_table(spark: SparkSession, setup: StreamSetup) -> MergedTable:
     """The stored table of each model's quality per sliding day."""
-    return MergedTable(spark, setup.output, ["model_name", "period_start"], _month_number("period_start"))
+    return MergedTable(spark, setup.output, ["model_name", "period_start"])
 
 
 def start_model_monitor(spark: SparkSession, setup: StreamSetup) -> StreamingQuery:
@@ -65,7 +65,3 @@ def _first_arrivals(rows: DataFrame) -> DataFrame:
             yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
 
     return rows.mapInArrow(distinct_per_batch, rows.schema.toNullable()).dropDuplicates()
-
-
-def _month_number(timestamp: str) -> str:
-    return f"12 * year({timestamp}) + month({timestamp})"

@@ -65,4 +65,4 @@ class StreamSetup:
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         with session_settings(spark, settings):
-            return self.start(aggregates.writeStream.outputMode("update").foreachBatch(table.upsert))
+            return self.start(aggregates.writeStream.outputMode("update").foreachBatch(table.merge))

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from clickloom.jobs.incremental import USER_LOCALITY, user_totals
+from clickloom.jobs.incremental import user_totals
 from clickloom.operators.features import build_features
-from clickloom.operators.profiles import add_up_totals, category_totals, profiles_from_totals
-from clickloom.runtime import cached
+from clickloom.operators.profiles import category_totals, profiles_from_totals
 from clickloom.sources.merged_table import MergedTable
 from clickloom.sources.model_store import load_segment_model
 from clickloom.streaming.stream_setup import StreamSetup
@@ -14,7 +13,7 @@ from clickloom.streaming.stream_setup import StreamSetup
 
 def segment_lookup(spark: SparkSession, setup: StreamSetup) -> MergedTable:
     """The stored table of each user's six profile measures and segment."""
-    return MergedTable(spark, f"{setup.output}/user_segments", ["user_id"], USER_LOCALITY)
+    return MergedTable(spark, f"{setup.output}/user_segments", ["user_id"])
 
 
 def start_user_segments(spark: SparkSession, setup: StreamSetup, model_folder: str) -> StreamingQuery:
@@ -26,8 +25,8 @@ def start_user_segments(spark: SparkSession, setup: StreamSetup, model_folder: s
     totals, lookup = user_totals(spark, setup.output), segment_lookup(spark, setup)
 
     def update(feature_rows: DataFrame, batch_id: int) -> None:
-        with cached(category_totals(feature_rows)) as changes:
-            changed_users = totals.merge(changes, batch_id, add_up_totals).join(changes, "user_id", "left_semi")
-            lookup.upsert(model.assign(profiles_from_totals(changed_users)).drop("squared_distance"), batch_id)
+        changes = totals.merge(category_totals(feature_rows), batch_id)
+        profiles = profiles_from_totals(totals.read(matching=changes.select("user_id")))
+        lookup.merge(model.assign(profiles).drop("squared_distance"), batch_id)
 
     return setup.start(build_features(setup.read_table(spark, "impressions")).writeStream.foreachBatch(update))

@@ -1,10 +1,11 @@
 """Tables that are merged batch by batch, through replays, reordering and stops."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
 from clickloom.jobs.incremental import merge_profiles, read_upserted_features, upsert_features
+from clickloom.plans import inputs
 from clickloom.runtime import small_frame
 from clickloom.sources.journal import Journal
 from clickloom.sources.merged_table import MergedTable
@@ -24,44 +25,61 @@ def add_up(rows):
 
 @pytest.fixture
 def ledger(spark, tmp_path):
-    return MergedTable(spark, str(tmp_path), ["key"], locality="key DIV 10")
+    return MergedTable(spark, str(tmp_path), ["key"], add_up)
 
 
-def test_only_touched_parts_are_rewritten_and_old_copies_do_not_pile_up(spark, ledger, tmp_path):
-    ledger.upsert(amounts(spark, {1: 1, 2: 2, 11: 11}), "first")
-    untouched = set(tmp_path.glob("part=1/*/*.parquet"))
-    for batch_id in range(3):
-        ledger.upsert(amounts(spark, {2: -batch_id, 3: 3}), batch_id)
-    assert dict(ledger.read().collect()) == {1: 1, 2: -2, 3: 3, 11: 11}
-    assert set(tmp_path.glob("part=1/*/*.parquet")) == untouched
-    assert spark.read.parquet(str(tmp_path)).where("key = 2").count() == 2
+def test_the_latest_batch_wins_and_runs_do_not_pile_up(spark, tmp_path):
+    latest = MergedTable(spark, str(tmp_path), ["key"])
+    latest.merge(amounts(spark, {1: 1, 2: 2, 11: 11}), "first")
+    for batch_id in [*range(12), 3]:
+        latest.merge(amounts(spark, {2: -batch_id, 3: 3}), batch_id)
+    assert sorted(latest.read().collect()) == [(1, 1), (2, -11), (3, 3), (11, 11)]
+    assert latest.read(matching=amounts(spark, {2: 0, 9: 0}).select("key")).collect() == [(2, -11)]
+    assert len(list(tmp_path.glob("run-*"))) <= 6
+
+
+def test_a_batch_of_one_row_writes_a_small_share_of_the_table(spark, medium_dir, tmp_path):
+    log = inputs.table(spark, medium_dir, "impressions")
+    upsert_features(log, 0, str(tmp_path))
+    before = {path: path.stat().st_size for path in tmp_path.rglob("*.parquet")}
+    corrected = impression(log.first().impression_id, received_at=datetime(2100, 1, 1), region="corrected")
+    upsert_features(table(spark, "impressions", [corrected]), 1, str(tmp_path))
+    written = sum(path.stat().st_size for path in tmp_path.rglob("*.parquet") if path not in before)
+    assert all(path.exists() for path in before) and written < 0.02 * sum(before.values())
+    stored = read_upserted_features(spark, str(tmp_path)).where(f"impression_id = {corrected['impression_id']}")
+    assert [row.region for row in stored.collect()] == ["corrected"]
+
+
+def test_a_journal_finds_its_steps_at_any_length(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path))
+    assert journal.latest() is None
+    for step in range(20):
+        assert not journal.has(step)
+        journal.record(step, {"square": step**2})
+        assert journal.latest() == {"step": step, "square": step**2} and journal.has(step) and journal.has(step // 2)
 
 
 def test_a_merge_that_stops_changes_nothing_and_its_rerun_counts_once(spark, ledger, monkeypatch):
-    ledger.merge(amounts(spark, {1: 1}), "day/1", add_up)
+    ledger.merge(amounts(spark, {1: 1}), "day/1")
     with monkeypatch.context() as patched, pytest.raises(Stopped):
         patched.setattr(Journal, "record", stop)
-        ledger.merge(amounts(spark, {1: 10, 20: 20}), "day/*", add_up)
+        ledger.merge(amounts(spark, {1: 10, 20: 20}), "day/*")
     assert dict(ledger.read().collect()) == {1: 1}
     for _ in range(2):
-        ledger.merge(amounts(spark, {1: 10, 20: 20}), "day/*", add_up)
+        ledger.merge(amounts(spark, {1: 10, 20: 20}), "day/*")
     assert sorted(ledger.read().collect()) == [(1, 11), (20, 20)]
 
 
-def test_scattered_keys_keep_their_parts_when_a_larger_session_takes_over(spark, ledger, tmp_path):
-    keys = range(-2000, 2000, 70)
-    ledger.merge(amounts(spark, dict.fromkeys(keys, 1)), 0, add_up)
-    parts, larger = set(tmp_path.glob("part=*")), spark.newSession()
-    larger.conf.set("spark.sql.shuffle.partitions", 300)
-    reopened = MergedTable(larger, str(tmp_path), ["key"], locality="key DIV 10")
-    reopened.merge(amounts(larger, dict.fromkeys(keys, 2)), 1, add_up)
-    assert sorted(ledger.read().collect()) == [(key, 3) for key in keys] and set(tmp_path.glob("part=*")) == parts
+def test_amounts_add_up_through_compactions(spark, ledger):
+    for batch_id in range(7):
+        ledger.merge(amounts(spark, dict.fromkeys(range(batch_id + 1), 1)), batch_id)
+    assert sorted(ledger.read().collect()) == [(key, 7 - key) for key in range(7)]
 
 
 def test_an_empty_first_batch_makes_an_empty_table(spark, ledger):
     with pytest.raises(FileNotFoundError):
         ledger.read()
-    ledger.upsert(amounts(spark, {}), 0)
+    ledger.merge(amounts(spark, {}), 0)
     assert (ledger.read().columns, ledger.read().count()) == (["key", "amount"], 0)
 
 
