@@ -1,5 +1,7 @@
 """Strict parsing of numbers that arrive as text. Anything unreadable is null, never an error."""
 
+from clickloom.functions.sql import is_finite
+
 _DECIMAL = "^ *[+-]?(?=[.]?[0-9])([0-9]*+)[.]?([0-9]*+)(?:[eE]([+-]?[0-9]++))? *\\\\z"
 _DIGITS = "^ *[+-]?[0-9]++ *\\\\z"
 
@@ -37,7 +39,9 @@ def parse_whole(text: str, kind: str) -> str:
 
 
 def parse_as(text: str, kind: str) -> str:
-    """Read a CSV field as the SQL type ``kind``. An empty field is null; other text is kept exactly."""
+    """Read a CSV field as the SQL type ``kind``. Empty fields and numbers that overflow it are null."""
     if kind == "string":
         return f"nullif({text}, '')"
-    return parse_double(text) if kind == "double" else parse_whole(text, kind)
+    if kind == "double":
+        return f"IF({is_finite(f'try_cast({text} AS double)')}, {parse_double(text)}, NULL)"
+    return parse_whole(text, kind)

@@ -3,8 +3,11 @@
 import sys
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from clickloom.functions.json_bodies import plain_object
 from clickloom.functions.numbers import parse_double
 from clickloom.functions.sql import double, named, with_costly_expressions, with_expressions
 from clickloom.operators.features import add_row_features
@@ -33,7 +36,8 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 
     ``errors`` is ``body:malformed`` unless the body is one JSON object. Otherwise it lists each failing field as
     ``FIELD:missing``, ``FIELD:type`` or ``FIELD:range``. Text fields take any JSON string. Number fields also take
-    booleans and numbers written as strings. Extra fields are ignored.
+    booleans and numbers written as strings. Extra fields are ignored. As usual in JSON, a number is read as the nearest
+    double before it is judged, so an hour of ``9.00000000000000000001`` is 9.
     """
     findings = ", ".join(map(_finding, REQUEST_FIELDS))
     typed_numbers = (
@@ -73,9 +77,12 @@ def _parse_bodies(requests: DataFrame) -> DataFrame:
     """Add ``_is_object`` and, per field, ``_has_FIELD`` and its value, which is null if its type is wrong."""
     # Spark's JSON parsers ignore whatever follows the first value. Parsing "[body, hash of body]" and finding
     # that hash in second place proves that the body was exactly one value.
-    wrapped = with_expressions(requests, _document="try_parse_json(concat('[', body, ',', xxhash64(body), ']'))")
+    wrapped = with_costly_expressions(requests, _first="try_parse_json(concat('[', body, ',', xxhash64(body), ']'))")
+    refused = F.expr(r"IF(_first IS NULL AND body RLIKE '(?s)^\\s*[{].*[}]\\s*$', body, NULL)")
+    document = "coalesce(_first, try_parse_json(concat('[', _rewritten, ',', xxhash64(body), ']')))"
+    retried = with_expressions(wrapped.withColumn("_rewritten", _rewritten(refused)), _document=document)
     variants = {f"_{name}": f"try_variant_get(_document, '$[0].{name}')" for name in REQUEST_FIELDS}
-    fields = with_expressions(wrapped, **variants)
+    fields = with_expressions(retried, **variants)
 
     parsed = {"_is_object": r"body RLIKE '^\\s*[{]' AND try_variant_get(_document, '$[1]', 'bigint') = xxhash64(body)"}
     for name in REQUEST_FIELDS:
@@ -88,6 +95,16 @@ def _parse_bodies(requests: DataFrame) -> DataFrame:
     return with_costly_expressions(fields, **parsed)
 
 
+def _rewritten(refused: Column) -> Column:
+    """A second reading of the few bodies that Spark refused, which may only have been too long or deep for it."""
+
+    @F.arrow_udf("string")
+    def rewrite(bodies: pa.Array) -> pa.Array:
+        return pa.array([body and plain_object(body, REQUEST_FIELDS) for body in bodies.to_pylist()], pa.string())
+
+    return rewrite(refused)
+
+
 def _is_in_range(name: str) -> str:
     rule = NUMBER_FIELDS[name]
     return f"({name} >= {double(rule.low)} AND {name} <= {double(rule.high)})"

@@ -5,7 +5,8 @@ from clickloom.plans.inputs_sql import CSV_FIELDS, DECIMAL_PATTERN, features_of,
 CSV_IMPRESSIONS = f"""
     WITH fields AS ({CSV_FIELDS}), named AS (
         SELECT file_id, record.line_no, header.value AS name, nullif(record.value, '') AS text,
-            CASE WHEN regexp_full_match(text, '{DECIMAL_PATTERN}') THEN text::DOUBLE END AS number,
+            CASE WHEN regexp_full_match(text, '{DECIMAL_PATTERN}') AND isfinite(TRY_CAST(text AS DOUBLE))
+                THEN text::DOUBLE END AS number,
             CASE WHEN number = floor(number) THEN try_cast(text AS BIGINT) END AS whole
         FROM (FROM fields WHERE line_no > 0) record
         LEFT JOIN (FROM fields WHERE line_no = 0) header USING (file_id, position)

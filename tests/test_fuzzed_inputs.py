@@ -3,6 +3,7 @@
 import csv
 import json
 import math
+import math
 import random
 import re
 from collections import Counter
@@ -29,7 +30,7 @@ def typed(text: str | None, kind: str) -> object:
     if not DECIMAL.fullmatch(text):
         return None
     if kind == "double":
-        return float(text)
+        return float(text) if math.isfinite(float(text)) else None
     value, limit = Fraction(text), 2**31 if kind == "int" else 2**63
     return int(value) if value.denominator == 1 and -limit <= value < limit else None
 

@@ -10,9 +10,12 @@ from clickloom.operators.features import build_features
 from clickloom.operators.requests import request_features, validate_requests
 from clickloom.sources.model_store import ModelNotFoundError, load_model
 from clickloom.sources.tables import read_table
+from clickloom.streaming.scoring import start_scoring
+from clickloom.streaming.stream_setup import StreamSetup
 from tests.builders import CONTEXT, NOON, body, impression, request, table
 from tests.comparing import plan_of
 
+DEEP = "[" * 50_000 + '{"]": "\\"["}' + "]" * 50_000
 ERRORS = {
     body(): "",
     body(hour_of_day=23.0, day_of_week="6", historical_ctr=True, session_length_sec="1e9", region=""): "",
@@ -25,6 +28,19 @@ ERRORS = {
         "device_type:type,region:missing,session_length_sec:range"
     ),
     body().replace("region", "Region"): "region:missing",
+    body(hour_of_day=10**1100): "hour_of_day:range",
+    body(historical_ctr="?").replace('"?"', "-" + "9" * 5000): "historical_ctr:range",
+    body(historical_ctr="?").replace('"?"', "0." + "3" * 1100): "",
+    body(hour_of_day="?").replace('"?"', "9.00000000000000000001"): "",
+    body(hour_of_day="?").replace('"?"', "1e-400"): "",
+    body(extra=10**1100): "",
+    body(**{"n" * 60_000: 1}): "",
+    body(extra="?").replace('"?"', DEEP): "",
+    body(extra="?").replace('"?"', '{"twice": 1, "twice": 2}'): "",
+    body(region="?", hour_of_day=None).replace('"?"', DEEP): "region:type,hour_of_day:missing",
+    body(extra="?").replace('"?"', DEEP[:-1]): "body:malformed",
+    body(extra="?").replace('"?"', DEEP.replace(":", ",")): "body:malformed",
+    body(extra=10**1100) + " {}": "body:malformed",
     None: "body:malformed",
     f"[{body()}]": "body:malformed",
     f"{body()},0]": "body:malformed",
@@ -44,8 +60,18 @@ def test_each_failing_field_gives_one_error(spark):
     }
 
 
-def test_a_body_is_parsed_once_even_when_invalid_requests_are_filtered_out(spark, small_dir):
-    assert plan_of(request_features(read_table(spark, small_dir, "score_requests"))).count("parseJson") == 1
+def test_a_stream_gives_the_same_errors(spark, small_dir, tmp_path):
+    setup = StreamSetup.under(str(tmp_path))
+    requests_of(spark, ERRORS).write.parquet(setup.landing)
+    start_scoring(spark, setup, small_dir, "decision_tree").awaitTermination()
+    answers = sorted(spark.read.parquet(setup.output).collect())
+    assert [row.errors for row in answers] == list(ERRORS.values())
+    assert all((row.click_probability is None) == bool(row.errors) for row in answers)
+
+
+def test_filtering_out_invalid_requests_repeats_neither_the_parse_nor_the_retry(spark, small_dir):
+    plan = plan_of(request_features(read_table(spark, small_dir, "score_requests")))
+    assert (plan.count("parseJson(concat([, body"), plan.count("parseJson"), plan.count("rewrite(")) == (1, 2, 1)
 
 
 def test_valid_and_rejected_requests_are_stored_apart(spark, tmp_path):
