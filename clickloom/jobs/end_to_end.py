@@ -1,15 +1,18 @@
 """Every stage in one call, from raw CSV files to segments and all three click models."""
 
 from dataclasses import asdict, dataclass
+from functools import partial
+from operator import call
 
 from pyspark.sql import SparkSession
 
 from clickloom.jobs.etl import run_etl
 from clickloom.jobs.segmentation import segment_users
-from clickloom.jobs.training import holdout_of, publish_best_trees, publish_network
+from clickloom.jobs.training import holdout_of, publish_best, publish_network
 from clickloom.models.network_training import NetworkSettings
 from clickloom.models.segments import SEGMENT_COUNT
 from clickloom.models.tree_training import DECISION_TREE, RANDOM_FOREST
+from clickloom.runtime import concurrently
 from clickloom.sources import folders
 
 
@@ -45,13 +48,16 @@ def run_all(
     etl = run_etl(spark, input_path, output_folder)
     segmentation = segment_users(spark, etl.profile_path, output_folder, k)
     with holdout_of(spark.read.parquet(etl.feature_path)) as holdout:
-        trees = publish_best_trees(holdout, f"{output_folder}/click_model")
-        network = publish_network(holdout, f"{output_folder}/network_model", NetworkSettings(epochs))
+        fits = [
+            partial(publish_best, holdout, f"{output_folder}/click_model"),
+            partial(publish_network, holdout, f"{output_folder}/network_model", NetworkSettings(epochs)),
+        ]
+        trees, network = concurrently(spark, call, fits)
     summary = RunSummary(
         raw_rows=etl.raw_rows,
         feature_rows=etl.feature_rows,
         user_count=etl.user_count,
-        train_rows=holdout.train_rows,
+        train_rows=holdout.training.row_count,
         test_rows=network.results["test_rows"],
         silhouette=segmentation.silhouette,
         tree_auc=trees.results[DECISION_TREE.name]["roc_auc"],

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from clickloom.functions.sql import week_start, with_expressions
 from clickloom.jobs.training import Results, evaluate_scores
 from clickloom.models.inference import score
-from clickloom.models.training_set import shuffled_training_set
+from clickloom.models.training_set import Examples
 from clickloom.models.tree_training import DECISION_TREE, TreeSettings, fit_tree_models, grow_trees
 from clickloom.operators.comparison import best_by_auc
 from clickloom.operators.splitting import stratified_folds, with_row_keys
@@ -31,8 +31,8 @@ def cross_validate_depth(
     spark, dealt = rows.sparkSession, stratified_folds(rows, folds, seed)
 
     def validate(fold: int) -> dict[int, Results]:
-        with shuffled_training_set(dealt.where(f"fold != {fold}")) as training:
-            (tree,) = grow_trees(training, [replace(DECISION_TREE, max_depth=max(depths))], seed)
+        others = Examples.of(dealt.where(f"fold != {fold}"))
+        (tree,) = grow_trees(others, [replace(DECISION_TREE, max_depth=max(depths))], seed)
         unscored = dict.fromkeys(depths, {"test_rows": 0, "test_clicks": 0, "roc_auc": None})
         scores = {depth: score(tree.model(depth)) for depth in depths}
         return unscored | evaluate_scores(dealt.where(f"fold = {fold}"), scores)
@@ -61,8 +61,7 @@ def backtest_weekly(rows: DataFrame, settings: TreeSettings = DECISION_TREE, see
     row_counts = {entry["week"]: entry["count"] for entry in calendar.to_pylist()}
 
     def replay(week: date) -> Results:
-        with shuffled_training_set(dated.where(f"week < DATE '{week}'")) as training:
-            (model,) = fit_tree_models(training, [settings], seed)
+        (model,) = fit_tree_models(Examples.of(dated.where(f"week < DATE '{week}'")), [settings], seed)
         results = evaluate_scores(dated.where(f"week = DATE '{week}'"), {week: score(model)})[week]
         train_rows = sum(count for earlier, count in row_counts.items() if earlier < week)
         return {"week_start": week, "train_rows": train_rows, **results}

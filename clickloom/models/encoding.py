@@ -11,6 +11,9 @@ import pyarrow.compute as pc
 
 from clickloom.schemas import MODEL_INPUTS, NUMBER_INPUTS, TEXT_INPUTS
 
+# A model travels to every task, so its encoding and its parameters may each take only so much room.
+MAX_MODEL_BYTES = 256 * 2**20
+
 # A row in compact form: the slot that each text input sets (-1 for none) and the number inputs.
 # Only rows for training fill in the label and the row key.
 ENCODED_ROW = np.dtype(
@@ -50,9 +53,18 @@ class Encoding:
         return [self.slots_of(name)[0] for name in NUMBER_INPUTS]
 
     @cached_property
-    def _centers_and_spreads(self) -> np.ndarray:
+    def centers_and_spreads(self) -> np.ndarray:
+        """What standardizing subtracts from each slot, and what it then divides by."""
         return np.array([[slot.center for slot in self.slots], [slot.spread for slot in self.slots]])
 
+    @cached_property
+    def _categories(self) -> list[tuple[pa.Array, np.ndarray]]:
+        """Per text input, its categories and their slots, followed by -1 for all others."""
+        return [
+            (pa.array([self.slots[position].category for position in positions], pa.string()), np.append(positions, -1))
+            for positions in map(self.slots_of, TEXT_INPUTS)
+        ]
+
     def slots_of(self, input_name: str) -> list[int]:
         """The slots that belong to one input."""
         return [position for position, slot in enumerate(self.slots) if slot.input_name == input_name]
@@ -64,27 +76,33 @@ class Encoding:
     def encode(self, batch: pa.RecordBatch) -> np.ndarray:
         """Turn a batch that has the twelve input columns into ``ENCODED_ROW`` records. Null numbers become NaN."""
         rows = np.zeros(batch.num_rows, ENCODED_ROW)
-        for column, name in enumerate(TEXT_INPUTS):
-            positions = self.slots_of(name)
-            categories = pa.array([self.slots[position].category for position in positions], batch[name].type)
-            found = pc.index_in(batch[name], categories, skip_nulls=False).fill_null(len(positions))
-            rows["slots"][:, column] = np.array([*positions, -1])[found.to_numpy()]
+        for column, (name, (categories, slots)) in enumerate(zip(TEXT_INPUTS, self._categories)):
+            found = pc.index_in(batch[name], categories, skip_nulls=False).fill_null(len(categories))
+            rows["slots"][:, column] = slots[found.to_numpy()]
         for column, name in enumerate(NUMBER_INPUTS):
             rows["numbers"][:, column] = batch[name].to_numpy(zero_copy_only=False)
         return rows
 
-    def vectors(self, rows: np.ndarray) -> np.ndarray:
-        """One unscaled input vector per encoded row. Vectors can be wide, so expand few rows at a time."""
-        vectors = np.zeros((len(rows), self.width))
-        cells = rows["slots"] + np.arange(len(rows))[:, None] * self.width
-        vectors.ravel()[cells[rows["slots"] >= 0]] = 1
-        vectors[:, self.number_slots] = rows["numbers"]
+    def slots_in_use(self, rows: np.ndarray) -> np.ndarray:
+        """The slots whose standardized value can differ from 0 in ``rows``: few, however large the vocabulary."""
+        in_use = np.append(self.centers_and_spreads[0] != 0, False)
+        in_use[rows["slots"]] = in_use[self.number_slots] = True
+        return np.flatnonzero(in_use[:-1])
+
+    def vectors(self, rows: np.ndarray, slots: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """One unscaled input vector per encoded row, or just its entries for ``slots``, which include the numbers."""
+        columns = np.full(self.width + 1, -1)
+        width = len(columns[:-1][slots])
+        columns[:-1][slots] = np.arange(width)
+        vectors, ones = np.zeros((len(rows), width)), columns[rows["slots"]]
+        vectors.ravel()[(ones + np.arange(len(rows))[:, None] * width)[ones >= 0]] = 1
+        vectors[:, columns[self.number_slots]] = rows["numbers"]
         return vectors
 
-    def standardized(self, rows: np.ndarray) -> np.ndarray:
-        """Input vectors with every slot centered and divided by its spread."""
-        centers, spreads = self._centers_and_spreads
-        return (self.vectors(rows) - centers) / spreads
+    def standardized(self, rows: np.ndarray, slots: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """``vectors`` with every slot centered and divided by its spread."""
+        centers, spreads = self.centers_and_spreads[:, slots]
+        return (self.vectors(rows, slots) - centers) / spreads
 
 
 def in_blocks(rows: np.ndarray, size: int) -> Iterator[np.ndarray]:

@@ -1,43 +1,81 @@
 """Applying click models to tables and streams that have the twelve input columns. Rows are scored where they lie."""
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.scores import predicts_click, served_probability
-from clickloom.functions.sql import array, double, named, with_expressions
+from clickloom.functions.sql import array, clip, double, named, with_expressions
 from clickloom.models.encoding import Encoding
 from clickloom.models.network import NetworkModel
 from clickloom.models.training_set import TrainingSet
 from clickloom.models.trees import TreeModel
 from clickloom.schemas import MODEL_INPUTS, TEXT_INPUTS
 
-ClickModel = TreeModel | NetworkModel
+ArrayModel = TreeModel | NetworkModel
 
 
-def over_inputs(encoding: Encoding, compute: Callable[[np.ndarray], np.ndarray], return_type: str) -> Column:
-    """A column that ``compute`` derives from blocks of encoded rows. It is null where a number input is missing."""
+@dataclass(frozen=True)
+class EstimatorModel:
+    """A fitted MLlib classifier or regressor over the standardized input vectors of ``encoding``."""
+
+    name: str
+    encoding: Encoding
+    pipeline: PipelineModel
+
+
+ClickModel = ArrayModel | EstimatorModel
+
+
+def over_inputs(
+    encoding: Encoding, compute: Callable[[np.ndarray], np.ndarray], return_type: str, where: str = "true"
+) -> Column:
+    """A column that ``compute`` derives from blocks of encoded rows.
+
+    Rows that fail ``where`` or lack a number input get null, and ``compute`` never sees them.
+    """
 
     @F.arrow_udf(return_type)
-    def apply_model(inputs: pa.Array) -> pa.Array:
+    def apply_model(inputs: pa.Array, is_wanted: pa.Array) -> pa.Array:
         rows = encoding.encode(pa.RecordBatch.from_struct_array(inputs))
-        is_missing = np.isnan(rows["numbers"]).any(axis=1)
-        rows["numbers"][is_missing] = 0
-        results = compute(rows)
-        if results.ndim == 1:
-            return pa.array(results, mask=is_missing)
-        offsets = np.arange(len(rows) + 1, dtype=np.int32) * results.shape[1]
-        return pa.ListArray.from_arrays(offsets, results.ravel(), mask=pa.array(is_missing))
+        is_usable = is_wanted.to_numpy(zero_copy_only=False) & ~np.isnan(rows["numbers"]).any(axis=1)
+        if not is_usable.any():
+            return pa.nulls(len(rows))
+        results = compute(rows.compress(is_usable))
+        if results.ndim == 2:
+            offsets = np.arange(len(results) + 1, dtype=np.int32) * results.shape[1]
+            results = pa.ListArray.from_arrays(offsets, results.ravel())
+        return pa.array(results).take(pa.array(is_usable.cumsum() - 1, mask=~is_usable))
 
-    return apply_model(F.expr(f"struct({', '.join(MODEL_INPUTS)})"))
+    return apply_model(F.expr(f"struct({', '.join(MODEL_INPUTS)})"), F.expr(f"({where}) IS TRUE"))
 
 
-def score(model: ClickModel) -> Column:
+def score(model: ArrayModel, where: str = "true") -> Column:
     """The model's unrounded click probability."""
-    return over_inputs(model.encoding, model.predict, "double")
+    return over_inputs(model.encoding, model.predict, "double", where)
+
+
+def input_vector(encoding: Encoding, where: str = "true") -> Column:
+    """The standardized input vector as an array."""
+    return over_inputs(encoding, encoding.standardized, "array<double>", where)
+
+
+def with_scores(rows: DataFrame, model: ClickModel, name: str = "score", where: str = "true") -> DataFrame:
+    """Add the ``score`` of any kind of model. A regressor's prediction is clipped to a probability."""
+    if not isinstance(model, EstimatorModel):
+        return rows.withColumn(name, score(model, where))
+    packed = rows.select(F.struct("*").alias("_row"), input_vector(model.encoding, where).alias("_inputs"))
+    filled = F.coalesce("_inputs", F.array_repeat(F.lit(0.0), model.encoding.width))
+    predicted = model.pipeline.transform(packed.withColumn("features", array_to_vector(filled)))
+    is_classifier = "probability" in predicted.columns
+    chance = vector_to_array(F.col("probability"))[1] if is_classifier else F.expr(clip("prediction", 0, 1))
+    return predicted.select("_row.*", F.when(F.isnotnull("_inputs"), chance).alias(name))
 
 
 def reached_leaf(tree: TreeModel) -> Column:
@@ -50,11 +88,11 @@ def with_predictions(rows: DataFrame, model: ClickModel, where: str = "true") ->
 
     Both are null for rows that fail ``where`` or lack a number input.
     """
-    scored = rows.withColumns({"_score": score(model), "_model": F.lit(model.name)})
+    scored = with_scores(rows, model, "_score", where).withColumn("_model", F.lit(model.name))
     return scored.selectExpr(
         "* EXCEPT (_score, _model)",
-        f"IF({where}, {served_probability('_score')}, NULL) AS click_probability",
-        f"IF(({where}) AND _score IS NOT NULL, _model, NULL) AS model_used",
+        f"{served_probability('_score')} AS click_probability",
+        "IF(_score IS NOT NULL, _model, NULL) AS model_used",
     )
 
 
@@ -70,7 +108,7 @@ def explain_scores(rows: DataFrame, model: TreeModel, key: str) -> DataFrame:
     )
 
 
-def best_categories(rows: DataFrame, model: ClickModel, key: str) -> DataFrame:
+def best_categories(rows: DataFrame, model: ArrayModel, key: str) -> DataFrame:
     """The ad category known to the model that it would score highest for each row, beside the row's own.
 
     Scores are compared as served, to six places; the first category by code point wins a tie.
@@ -107,7 +145,7 @@ def best_categories(rows: DataFrame, model: ClickModel, key: str) -> DataFrame:
     )
 
 
-def shadow_comparison(requests: DataFrame, served: ClickModel, challengers: Sequence[ClickModel]) -> DataFrame:
+def shadow_comparison(requests: DataFrame, served: ArrayModel, challengers: Sequence[ArrayModel]) -> DataFrame:
     """Per day and challenger, how far its scores lie from the served model's and how many decisions would flip."""
     challenger_scores = F.create_map(*(column for model in challengers for column in (F.lit(model.name), score(model))))
     scored = requests.withColumns({"served": score(served), "challengers": challenger_scores})

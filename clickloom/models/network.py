@@ -29,18 +29,23 @@ class Network:
         layers[-1][-1] = np.log(click_rate / (1 - click_rate))
         return cls(sizes, np.concatenate(layers))
 
-    def layers(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Each layer's weights, one row per unit, and its biases."""
+    def layers(self, slots: np.ndarray | slice = slice(None)) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Each layer's weights, one row per unit, and its biases. The first layer is cut down to ``slots``."""
         layers, start = [], 0
         for inputs, units in pairwise(self.sizes):
             matrix = self.parameters[start : start + units * (inputs + 1)].reshape(units, inputs + 1)
-            layers.append((matrix[:, :-1], matrix[:, -1].copy()))
+            layers.append((matrix[:, :-1] if layers else matrix[:, :-1][:, slots], matrix[:, -1].copy()))
             start += matrix.size
         return layers
 
-    def outputs(self, vectors: np.ndarray, dropout_mask: np.ndarray | None = None) -> list[np.ndarray]:
-        """The inputs and then every layer's output. ``dropout_mask`` multiplies that of the first layer."""
-        *hidden, (last_weights, last_bias) = self.layers()
+    def outputs(
+        self, vectors: np.ndarray, dropout_mask: np.ndarray | None = None, slots: np.ndarray | slice = slice(None)
+    ) -> list[np.ndarray]:
+        """The inputs and then every layer's output. ``dropout_mask`` multiplies that of the first layer.
+
+        ``vectors`` may hold just the inputs ``slots``, if all others are 0.
+        """
+        *hidden, (last_weights, last_bias) = self.layers(slots)
         outputs = [vectors]
         for weights, biases in hidden:
             outputs.append(np.maximum(outputs[-1] @ weights.T + biases, 0))
@@ -49,15 +54,21 @@ class Network:
         return [*outputs, outputs[-1] @ last_weights.T + last_bias]
 
     def loss_and_gradient(
-        self, vectors: np.ndarray, labels: np.ndarray, dropout_mask: np.ndarray | None = None
+        self,
+        vectors: np.ndarray,
+        labels: np.ndarray,
+        dropout_mask: np.ndarray | None = None,
+        slots: np.ndarray | slice = slice(None),
     ) -> tuple[float, np.ndarray]:
         """The logistic loss summed over the rows, and its gradient in the layout of ``parameters``."""
-        *inputs, log_odds = self.outputs(vectors, dropout_mask)
+        *inputs, log_odds = self.outputs(vectors, dropout_mask, slots)
         labels = labels[:, None]
         loss = (np.logaddexp(0, log_odds) - labels * log_odds).sum(dtype=np.float64)
         errors, gradients = sigmoid(log_odds) - labels, []
         for layer, (weights, _) in reversed(list(enumerate(self.layers()))):
-            gradients.insert(0, np.column_stack([errors.T @ inputs[layer], errors.sum(axis=0)]).ravel())
+            slopes = np.zeros((len(weights), weights.shape[1] + 1), errors.dtype)
+            slopes[:, :-1][:, slice(None) if layer else slots], slopes[:, -1] = errors.T @ inputs[layer], errors.sum(0)
+            gradients.insert(0, slopes.ravel())
             if layer > 0:
                 errors = np.dot(errors, weights) * (inputs[layer] > 0)
             if layer == 1 and dropout_mask is not None:
@@ -94,9 +105,19 @@ class NetworkModel:
 
     def predict(self, rows: np.ndarray) -> np.ndarray:
         """The click probability of each encoded row, without dropout."""
+        (weights, biases), *_ = self.network.layers()
+        upper = Network(self.network.sizes[1:], self.network.parameters[weights.size + biases.size :])
+        (centers, spreads), numbers = self.encoding.centers_and_spreads, self.encoding.number_slots
+        # The first layer adds up the weights of a row's slots. The extra row is for categories without one.
+        per_slot = np.vstack([(weights / spreads).T, np.zeros(len(biases))])
+        offsets = biases - centers @ per_slot[:-1]
+
+        def log_odds(block: np.ndarray) -> np.ndarray:
+            sums = sum((per_slot[slots] for slots in block["slots"].T), block["numbers"].copy() @ per_slot[numbers])
+            return upper.outputs(np.maximum(sums + offsets, 0))[-1]
+
         padded = np.resize(rows, len(rows) + -len(rows) % SCORING_ROWS)
-        blocks = map(self.encoding.standardized, in_blocks(padded, SCORING_ROWS))
-        return sigmoid(np.concatenate([self.network.outputs(vectors)[-1] for vectors in blocks]))[: len(rows), 0]
+        return sigmoid(np.concatenate([log_odds(block) for block in in_blocks(padded, SCORING_ROWS)]))[: len(rows), 0]
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:

@@ -1,23 +1,25 @@
 """User segments: k-means on profiles scaled to unit variance."""
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import ClassVar, NamedTuple
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from clickloom.functions.sql import array, double, is_finite, named, with_expressions
+from clickloom.functions.draws import uniform
+from clickloom.functions.sql import array, double, is_finite, with_expressions
+from clickloom.operators.array_sums import sum_over_partitions
 from clickloom.operators.scaling import fit_unit_variance
-from clickloom.runtime import cached, concurrently, shard_count, small_frame
+from clickloom.runtime import small_frame
 from clickloom.schemas import PROFILE_MEASURES, SEED, TABLE_SCHEMAS
 
 SEGMENT_COUNT = 4
 MAX_ITERATIONS = 20
 TOLERANCE = 1e-4
+START_SAMPLE_USERS = 2**14
+START_ATTEMPTS = 4
 
 _IS_FINITE = " AND ".join(is_finite(measure) for measure in PROFILE_MEASURES)
 
@@ -69,21 +71,27 @@ class SegmentModel:
         return small_frame(spark, records, TABLE_SCHEMAS["saved_centers"])
 
 
-def fit_segments(profiles: DataFrame, counts: Sequence[int], seed: int = SEED) -> list[SegmentModel]:
-    """Cluster finite profiles with MLlib's k-means, once for each number of segments in ``counts``."""
-    spark, scaling = profiles.sparkSession, fit_unit_variance(profiles)
+def fit_segments(
+    profiles: DataFrame, counts: Sequence[int], seed: int = SEED, sample_users: int = START_SAMPLE_USERS
+) -> list[SegmentModel]:
+    """Cluster stored, finite profiles once for each number of segments in ``counts``, all in the same passes.
+
+    Lloyd's algorithm runs on all users. It starts from the best of a few fits to a weighted sample of about
+    ``sample_users``, which favours outlying users (Bachem, Lucic and Krause, 2018). Users are drawn by a hash of their
+    id, so the result does not depend on the layout of the rows or the size of the cluster, as MLlib's would.
+    """
+    scaling = fit_unit_variance(profiles, centered=True)
     if scaling.row_count == 0:
         raise ValueError("There are no user profiles to cluster.")
-    # The seeded start draws users by position, so they are first put into a layout that depends only on their ids.
-    shards = profiles.repartition(shard_count(spark, scaling.row_count), "user_id").sortWithinPartitions("user_id")
-    points = scaling.apply(shards).select(array_to_vector(F.expr(array(PROFILE_MEASURES)))).toDF("features")
-
-    def fit(k: int) -> SegmentModel:
-        centers = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(points).clusterCenters()
-        return SegmentModel(scaling.spreads, dict(enumerate(tuple(center.tolist()) for center in centers)))
-
-    with cached(shards):
-        return concurrently(spark, fit, counts)
+    moments = zip(PROFILE_MEASURES, scaling.centers, scaling.spreads)
+    remoteness = " + ".join(f"pow(({name} - {double(mean)}) / {double(spread)}, 2)" for name, mean, spread in moments)
+    half_share = double(sample_users / scaling.row_count / 2)
+    chance = f"least((1 + ({remoteness}) / {len(PROFILE_MEASURES)}) * {half_share}, 1)"
+    drawn = with_expressions(profiles, chance=chance).where(f"{uniform('user_id', 'start', seed)} < chance")
+    sample = drawn.select("user_id", "chance", *PROFILE_MEASURES).toArrow().sort_by("user_id")
+    points, weights = _points(sample, scaling.spreads), 1 / sample["chance"].to_numpy()
+    starts = [SegmentModel(scaling.spreads, _numbered(range(k), _start(points, weights, k, seed))) for k in counts]
+    return [refined.model for refined in _refine_all(profiles, starts, MAX_ITERATIONS)]
 
 
 class Refinement(NamedTuple):
@@ -97,16 +105,76 @@ class Refinement(NamedTuple):
 def refine_segments(profiles: DataFrame, model: SegmentModel, max_iterations: int = MAX_ITERATIONS) -> Refinement:
     """Run Lloyd's algorithm on finite profiles from the model's centers, so that segment numbers keep their meaning.
 
-    MLlib cannot start from given centers. Each iteration is one aggregation; a center without users stays.
+    Each iteration is one pass over the stored profiles; a center without users stays.
     """
-    mean = named(user_count="count(*)", mean=array(f"avg({column})" for column in model.SCALED_COLUMNS))
-    refined = Refinement(model, 0, {})
-    while refined.iterations < max_iterations:
-        before = refined.model.centers
-        segments = refined.model.with_nearest_center(profiles).groupBy("segment").agg(*mean).collect()
-        after = before | {segment.segment: tuple(segment.mean) for segment in segments}
-        user_counts = dict.fromkeys(before, 0) | {segment.segment: segment.user_count for segment in segments}
-        refined = Refinement(replace(model, centers=after), refined.iterations + 1, user_counts)
-        if all(math.dist(before[segment], after[segment]) <= TOLERANCE for segment in before):
+    return _refine_all(profiles, [model], max_iterations)[0]
+
+
+def _refine_all(profiles: DataFrame, models: Sequence[SegmentModel], max_iterations: int) -> list[Refinement]:
+    """Refine models that share their divisors. Each leaves the passes once none of its centers moves any more."""
+    measures, divisors = profiles.select(*PROFILE_MEASURES), models[0].divisors
+    partitions = measures.rdd.getNumPartitions()
+    refined = [Refinement(model, 0, {}) for model in models]
+    moving = {place: np.array([own for _, own in sorted(model.centers.items())]) for place, model in enumerate(models)}
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
+        sums = [np.zeros(centers.size + len(centers)) for centers in moving.values()]
+        for points in (_points(batch, divisors) for batch in batches):
+            for total, centers in zip(sums, moving.values()):
+                total += _member_sums(points, np.ones(points.shape[1]), centers)
+        return sums
+
+    for iteration in range(1, max_iterations + 1):
+        lengths = [centers.size + len(centers) for centers in moving.values()]
+        for place, sums in zip(list(moving), sum_over_partitions(measures, partitions, add_up, lengths)):
+            moving[place], has_settled = _move(moving[place], sums)
+            segments = sorted(models[place].centers)
+            model = replace(models[place], centers=_numbered(segments, moving[place]))
+            refined[place] = Refinement(model, iteration, dict(zip(segments, map(int, sums))))
+            if has_settled:
+                del moving[place]
+        if not moving:
             break
     return refined
+
+
+def _start(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """The best of a few k-means++ fits to a sample. With fewer than ``k`` distinct points there are fewer centers."""
+    fits = []
+    for random in np.random.default_rng(seed).spawn(START_ATTEMPTS):
+        centers, odds = np.empty((0, len(points))), weights
+        while len(centers) < k and odds.any():
+            centers = np.vstack([centers, points[:, random.choice(len(odds), p=odds / odds.sum())]])
+            odds = weights * _squared_distances(points, centers).min(axis=0)
+        for _ in range(2 * MAX_ITERATIONS):
+            centers, has_settled = _move(centers, _member_sums(points, weights, centers))
+            if has_settled:
+                break
+        fits.append(centers)
+    return min(fits, key=lambda centers: np.float32(weights @ _squared_distances(points, centers).min(axis=0)))
+
+
+def _points(profiles: pa.Table | pa.RecordBatch, divisors: Sequence[float]) -> np.ndarray:
+    """Scaled profiles, with a row per measure."""
+    return np.array([profiles[name].to_numpy() / divisor for name, divisor in zip(PROFILE_MEASURES, divisors)])
+
+
+def _squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    return np.array([sum((values - at) ** 2 for values, at in zip(points, center)) for center in centers])
+
+
+def _member_sums(points: np.ndarray, weights: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """For each center the weight of the points nearest to it, then their weighted sums, measure by measure."""
+    nearest = _squared_distances(points, centers).argmin(axis=0)
+    return np.concatenate([np.bincount(nearest, amounts, len(centers)) for amounts in (weights, *(points * weights))])
+
+
+def _move(centers: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, bool]:
+    """The centers at their members' means, and whether they have all but stopped moving."""
+    weights, totals = np.split(sums.reshape(-1, len(centers)).T, [1], axis=1)
+    means = np.divide(totals, weights, centers.copy(), where=weights > 0)
+    return means, np.linalg.norm(means - centers, axis=1).max() <= TOLERANCE
+
+
+def _numbered(segments: Sequence[int], centers: np.ndarray) -> dict[int, tuple[float, ...]]:
+    return dict(zip(segments, map(tuple, centers.tolist())))

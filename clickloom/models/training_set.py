@@ -4,23 +4,54 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from operator import call
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from clickloom.models.encoding import ENCODED_ROW, Encoding, Slot, in_blocks
+from clickloom.models.encoding import ENCODED_ROW, MAX_MODEL_BYTES, Encoding, Slot, in_blocks
 from clickloom.operators.array_sums import Finish, keep_sum, sum_over_partitions
-from clickloom.operators.scaling import Scaling, fit_standardization
-from clickloom.operators.vocabulary import MAX_LOCAL_CATEGORIES, count_categories, slot_order
-from clickloom.runtime import cached, collect_bounded, shard_count
-from clickloom.schemas import MODEL_INPUTS
+from clickloom.operators.scaling import fit_standardization
+from clickloom.operators.vocabulary import collect_categories
+from clickloom.runtime import cached, concurrently, spread
+from clickloom.schemas import MODEL_INPUTS, NUMBER_INPUTS
 
 BLOCK_ROWS = 32_768
 
 Blocks = Iterator[np.ndarray]
 
 
+class Examples(NamedTuple):
+    """Stored model rows that have a ``row_key``, their encoding, and how many rows and clicks they are."""
+
+    rows: DataFrame
+    encoding: Encoding
+    row_count: int
+    click_count: int
+
+    @classmethod
+    def of(cls, keyed_rows: DataFrame, encoding: Encoding | None = None) -> "Examples":
+        """Count the rows. Without an ``encoding``, fit one: a slot for every category, then the standardized numbers.
+
+        Numbers and categories are different columns, so their two scans run side by side and share no work.
+        """
+        scans = [
+            lambda: fit_standardization(keyed_rows, (*NUMBER_INPUTS, "clicked")),
+            lambda: [] if encoding else collect_categories(keyed_rows, MAX_MODEL_BYTES),
+        ]
+        scaling, categories = concurrently(keyed_rows.sparkSession, call, scans)
+        numbers = [Slot(name, "", *moments) for name, *moments in zip(NUMBER_INPUTS, scaling.centers, scaling.spreads)]
+        encoding = encoding or Encoding((*(Slot(*entry) for entry in categories), *numbers))
+        return cls(keyed_rows, encoding, scaling.row_count, round(scaling.row_count * scaling.centers[-1]))
+
+    @property
+    def has_both_labels(self) -> bool:
+        """Whether there are clicks and other rows to tell apart."""
+        return 0 < self.click_count < self.row_count
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Blocks of encoded, labeled rows in ``shard_count`` partitions."""
@@ -44,33 +75,19 @@ class TrainingSet:
         return self.totals(lambda blocks: [measure(blocks)], [length])[0]
 
 
-def fit_encoding(rows: DataFrame, scaling: Scaling) -> Encoding:
-    """A slot for every category in ``rows``, followed by the number inputs with their ``scaling``."""
-    vocabulary = count_categories(rows).orderBy(*slot_order())
-    categories = collect_bounded(vocabulary, MAX_LOCAL_CATEGORIES, "categories in a model's inputs").to_pylist()
-    indicators = [Slot(entry["input_name"], entry["category"]) for entry in categories]
-    numbers = [Slot(name, "", *moments) for name, *moments in zip(scaling.columns, scaling.centers, scaling.spreads)]
-    return Encoding(tuple(indicators + numbers))
-
-
 @contextmanager
-def shuffled_training_set(keyed_rows: DataFrame, encoding: Encoding | None = None) -> Iterator[TrainingSet]:
-    """Deal model rows into random shards by their ``row_key``. Without an ``encoding``, one is fitted on them."""
-    scaling = fit_standardization(keyed_rows)
-    if scaling.row_count == 0:
-        raise ValueError("There are no rows to train on.")
-    encoding = encoding or fit_encoding(keyed_rows, scaling)
-    partitions = shard_count(keyed_rows.sparkSession, scaling.row_count)
-    inputs = keyed_rows.selectExpr(*MODEL_INPUTS, "clicked", "row_key")
-    shards = inputs.repartition(partitions, "row_key").sortWithinPartitions("row_key")
-    with cached(_encoded_blocks(shards, encoding)) as blocks:
-        yield TrainingSet(encoding, blocks, partitions)
+def shuffled_training_set(examples: Examples, shard_count: int) -> Iterator[TrainingSet]:
+    """Deal rows into random shards. A shard's rows and their order depend only on the row keys and ``shard_count``."""
+    inputs = examples.rows.selectExpr(*MODEL_INPUTS, "clicked", "row_key")
+    shards = inputs.repartition(shard_count, "row_key").sortWithinPartitions("row_key")
+    with cached(_encoded_blocks(shards, examples.encoding)) as blocks:
+        yield TrainingSet(examples.encoding, blocks, shard_count)
 
 
 @contextmanager
 def unshuffled_training_set(rows: DataFrame, encoding: Encoding) -> Iterator[TrainingSet]:
-    """Encode model rows where they lie, for passes that neither resample rows nor depend on their order."""
-    inputs = rows.selectExpr(*MODEL_INPUTS, "clicked", "0L AS row_key")
+    """Encode model rows where they lie, for passes that do not depend on the order or the layout of the rows."""
+    inputs = spread(rows.selectExpr(*MODEL_INPUTS, "clicked", "row_key" if "row_key" in rows.columns else "0L row_key"))
     with cached(_encoded_blocks(inputs, encoding)) as blocks:
         yield TrainingSet(encoding, blocks, blocks.rdd.getNumPartitions())
 

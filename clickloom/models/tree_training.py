@@ -9,19 +9,20 @@ times slower at these sizes and gives another forest whenever the rows are parti
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from clickloom.models.binning import Bins, fit_bins
+from clickloom.models.binning import Bins, choose_thresholds, sample_numbers
 from clickloom.models.encoding import Encoding
-from clickloom.models.training_set import TrainingSet
+from clickloom.models.training_set import Examples, TrainingSet, unshuffled_training_set
 from clickloom.models.tree_levels import Level, Splits
 from clickloom.models.trees import LEAF, NODE, TreeModel
 from clickloom.schemas import MODEL_INPUTS, SEED
 
 MAX_NODES = 2**23
+THRESHOLD_SAMPLE_ROWS = 2**16
 
 
 @dataclass(frozen=True)
@@ -30,31 +31,41 @@ class TreeSettings:
 
     A single tree sees all rows and slots. Each tree of a forest sees a bootstrap sample, and each of its splits a
     random subset of the slots, as many as the square root of their number.
+
+    The root tries up to ``root_bins`` thresholds per number input: every value if there are no more, else quantiles.
+    Each level has twice the nodes and tries half as many, but no fewer than ``min_bins``.
     """
 
     name: str
     max_depth: int
     min_leaf_rows: int
     tree_count: int = 1
+    root_bins: int = 2**14
+    min_bins: int = 128
 
     def __post_init__(self) -> None:
-        if min(self.max_depth, self.min_leaf_rows, self.tree_count) < 1:
-            raise ValueError("Depth, rows per leaf and the number of trees must be positive.")
+        if min(self.max_depth, self.min_leaf_rows, self.tree_count, self.root_bins, self.min_bins) < 1:
+            raise ValueError("Depth, rows per leaf and the numbers of trees and bins must be positive.")
         if self.tree_count * 2 ** (self.max_depth + 1) > MAX_NODES:
             raise ValueError(f"{self.tree_count} trees of depth {self.max_depth} could exceed {MAX_NODES:,} nodes.")
 
+    def bins_at(self, depth: int) -> int:
+        """How many thresholds a node at ``depth`` tries per number input, at most."""
+        return max(self.root_bins >> depth, self.min_bins)
+
 
 DECISION_TREE = TreeSettings("decision_tree", max_depth=8, min_leaf_rows=50)
-RANDOM_FOREST = TreeSettings("random_forest", max_depth=10, min_leaf_rows=20, tree_count=150)
+RANDOM_FOREST = TreeSettings("random_forest", max_depth=10, min_leaf_rows=20, tree_count=150, root_bins=1024)
 
 
 class GrownTree:
     """A tree with the training rows and clicks behind each node. Arrays are indexed by node number."""
 
-    def __init__(self, settings: TreeSettings, bins: Bins, random: np.random.Generator):
+    def __init__(self, settings: TreeSettings, bins: Bins, level_bins: Mapping[int, Bins], random: np.random.Generator):
         size = 2 ** (settings.max_depth + 1)
         self._settings = settings
         self._bins = bins
+        self._level_bins = level_bins
         self._random = random
         self._bootstrap_seed = int(random.integers(2**64, dtype=np.uint64)) if settings.tree_count > 1 else None
         self._splits = np.full(size, LEAF, np.int32)
@@ -70,7 +81,8 @@ class GrownTree:
         if not is_open.any():
             return None
         return Level(
-            bins=self._bins,
+            grid=self._bins,
+            bins=self._level_bins[self._settings.bins_at(depth)],
             depth=depth,
             splits=self._splits[: 2**depth],
             is_open=is_open,
@@ -80,7 +92,7 @@ class GrownTree:
         )
 
     def split_level(self, level: Level, best: Splits) -> None:
-        """Split every open node of ``level`` that gains by it."""
+        """Split every open node of ``level`` that gains by it. ``best`` names bins of the grid."""
         nodes = np.flatnonzero(level.is_open)
         self._rows[nodes], self._clicks[nodes], self._gains[nodes] = best.rows, best.clicks, best.gain
         gains = best.gain > 0
@@ -126,8 +138,11 @@ class GrownTree:
         width = self._bins.encoding.width
         if self._settings.tree_count == 1:
             return np.tile(np.arange(width, dtype=np.int32), (node_count, 1))
-        count = math.isqrt(width)
-        return self._random.random((node_count, width)).argpartition(count)[:, :count].astype(np.int32)
+        slots = np.sort(self._random.integers(width, size=(node_count, math.isqrt(width)), dtype=np.int32))
+        while (is_repeat := np.diff(slots, prepend=-1) == 0).any():
+            slots[is_repeat] = self._random.integers(width, size=is_repeat.sum())
+            slots.sort()
+        return slots
 
 
 @dataclass(frozen=True)
@@ -162,35 +177,50 @@ class Ensemble:
         ]
 
 
-def grow_trees(training: TrainingSet, settings: Sequence[TreeSettings], seed: int = SEED) -> list[Ensemble]:
-    """Grow one ensemble for each of ``settings``, all in the same passes."""
-    bins = fit_bins(training)
+def grow_trees(
+    examples: Examples, settings: Sequence[TreeSettings], seed: int = SEED, sample_rows: int = THRESHOLD_SAMPLE_ROWS
+) -> list[Ensemble]:
+    """Grow one ensemble for each of ``settings``, all in the same passes.
+
+    Thresholds are values that occur in a keyed sample of about ``sample_rows`` rows. Splits are judged on all rows.
+    """
+    if examples.row_count == 0:
+        raise ValueError("There are no rows to train on.")
+    encoding, sample = examples.encoding, sample_numbers(examples, sample_rows)
+    sizes = {shape.bins_at(depth) for shape in settings for depth in range(shape.max_depth)}
+    thresholds = {size: [choose_thresholds(values, size) for values in sample] for size in sizes}
+    level_bins = {size: Bins(encoding, own) for size, own in thresholds.items()}
+    grid = Bins(encoding, [np.unique(np.concatenate(of_input)) for of_input in zip(*thresholds.values())])
+    on_grid = {bins: grid.covering(bins) for bins in level_bins.values()}
 
     def plant(shape: TreeSettings) -> Ensemble:
         randoms = np.random.default_rng(seed).spawn(shape.tree_count)
-        return Ensemble(shape, bins.encoding, [GrownTree(shape, bins, random) for random in randoms])
+        return Ensemble(shape, encoding, [GrownTree(shape, grid, level_bins, random) for random in randoms])
 
     ensembles = [plant(shape) for shape in settings]
     trees, depth = [tree for ensemble in ensembles for tree in ensemble.trees], 0
-    while levels := {tree: level for tree in trees if (level := tree.open_level(depth))}:
-        for (tree, level), best in zip(levels.items(), _find_splits(training, bins, list(levels.values()))):
-            tree.split_level(level, best)
-        depth += 1
+    with unshuffled_training_set(examples.rows, encoding) as training:
+        while levels := {tree: level for tree in trees if (level := tree.open_level(depth))}:
+            for (tree, level), best in zip(levels.items(), _find_splits(training, grid, list(levels.values()))):
+                tree.split_level(level, best._replace(bin=on_grid[level.bins][best.bin.astype(np.intp)]))
+            depth += 1
     return ensembles
 
 
-def fit_tree_models(training: TrainingSet, settings: Sequence[TreeSettings], seed: int = SEED) -> list[TreeModel]:
+def fit_tree_models(examples: Examples, settings: Sequence[TreeSettings], seed: int = SEED) -> list[TreeModel]:
     """The click models of ``grow_trees``."""
-    return [ensemble.model() for ensemble in grow_trees(training, settings, seed)]
+    return [ensemble.model() for ensemble in grow_trees(examples, settings, seed)] if settings else []
 
 
-def _find_splits(training: TrainingSet, bins: Bins, levels: Sequence[Level]) -> list[Splits]:
+def _find_splits(training: TrainingSet, grid: Bins, levels: Sequence[Level]) -> list[Splits]:
     def count_shard(blocks: Iterator[np.ndarray]) -> list[np.ndarray]:
         histograms = [np.zeros(level.length, np.int64) for level in levels]
+        conversions = {bins: bins.codes_from(grid) for bins in {level.bins for level in levels}}
         for rows in blocks:
-            codes, keys = bins.codes(rows), rows["key"].copy()
+            grid_codes, keys = grid.codes(rows), rows["key"].copy()
+            codes = {bins: table.take(grid_codes) for bins, table in conversions.items()}
             for level, counts in zip(levels, histograms):
-                counts += level.count(codes, keys)
+                counts += level.count(grid_codes, codes[level.bins], keys)
         return histograms
 
     def choose(index: int, histograms: np.ndarray) -> np.ndarray:

@@ -88,17 +88,21 @@ class TreeModel:
         depth = sum(1 for _ in self._splits_by_depth(children))
         # Node n has two entries, 2n for the way down low and 2n + 1 for the way down high.
         next_entry = 2 * children.ravel()
-        slots, thresholds = self.nodes["slot"].astype(np.intp).repeat(2), self.nodes["threshold"].repeat(2)
+        # Vectors hold only the slots that some node asks about.
+        is_asked = np.zeros(self.encoding.width, bool)
+        is_asked[self.nodes["slot"]] = is_asked[self.encoding.number_slots] = True
+        slots, thresholds = (is_asked.cumsum() - 1)[self.nodes["slot"]].repeat(2), self.nodes["threshold"].repeat(2)
 
         def descend(vectors: np.ndarray, roots: np.ndarray) -> np.ndarray:
-            row_starts = np.tile(np.arange(0, vectors.size, self.encoding.width), len(roots))
+            row_starts = np.tile(np.arange(0, vectors.size, vectors.shape[1]), len(roots))
             entries = np.repeat(2 * roots, len(vectors))
             for _ in range(depth):
                 entries += gather(vectors, gather(slots, entries) + row_starts) > gather(thresholds, entries)
                 entries = gather(next_entry, entries)
             return (entries >> 1).reshape(len(roots), -1)
 
-        for vectors in map(self.encoding.vectors, in_blocks(rows, ROWS_PER_WALK)):
+        for block in in_blocks(rows, ROWS_PER_WALK):
+            vectors = self.encoding.vectors(block, np.flatnonzero(is_asked))
             yield np.concatenate([descend(vectors, roots) for roots in in_blocks(self.roots, TREES_PER_WALK)])
 
     def _children(self) -> np.ndarray:

@@ -54,11 +54,11 @@ def fit_standardization(rows: DataFrame, columns: Sequence[str] = NUMBER_INPUTS)
     return Scaling(tuple(columns), tuple(means), tuple(deviation or 1.0 for deviation in deviations), row_count)
 
 
-def fit_unit_variance(rows: DataFrame, columns: Sequence[str] = PROFILE_MEASURES) -> Scaling:
-    """Divide by the sample deviation without centering. A constant column has an infinite spread and becomes 0."""
-    row_count, _, deviations = _moments(rows, columns, "stddev_samp")
+def fit_unit_variance(rows: DataFrame, columns: Sequence[str] = PROFILE_MEASURES, centered: bool = False) -> Scaling:
+    """Divide by the sample deviation, by default without centering. A constant column has an infinite spread."""
+    row_count, means, deviations = _moments(rows, columns, "stddev_samp")
     spreads = tuple(deviation or float("inf") for deviation in deviations)
-    return Scaling(tuple(columns), (0.0,) * len(columns), spreads, row_count)
+    return Scaling(tuple(columns), tuple(means) if centered else (0.0,) * len(columns), spreads, row_count)
 
 
 def _moments(rows: DataFrame, columns: Sequence[str], deviation: str) -> tuple[int, list[float], list[float]]:

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from clickloom.functions.sql import named, with_expressions
-from clickloom.runtime import materialize, task_count
+from clickloom.runtime import Store, materialize, task_count
 from clickloom.schemas import SEED
 
 COPIES_PER_RUN = 65_536
@@ -40,14 +40,17 @@ def with_row_keys(rows: DataFrame, seed: int = SEED, copies_per_run: int = COPIE
     return copies.selectExpr(*columns, f"xxhash64({seed}, {values}, _copy) AS row_key")
 
 
-def stratified_split(rows: DataFrame, test_share: float = 0.2, seed: int = SEED, label: str = "clicked") -> DataFrame:
+def stratified_split(
+    rows: DataFrame, test_share: float = 0.2, seed: int = SEED, label: str = "clicked", store: Store | None = None
+) -> DataFrame:
     """Add ``row_key`` and ``is_test``, which is true for exactly ``test_share`` of the rows, rounded up.
 
     Every value of the filled integer column ``label`` keeps its share of the holdout, by largest remainder.
+    The keyed rows are written through ``store``, or else kept until the application ends.
     """
     if not 0 < test_share < 1:
         raise ValueError(f"test_share must lie between 0 and 1, not {test_share}.")
-    dealt = _deal(rows, label, seed, lambda counts: holdout_sizes(counts, test_share))
+    dealt = _deal(rows, label, seed, lambda counts: holdout_sizes(counts, test_share), store)
     return dealt.selectExpr("* EXCEPT (_part)", "_part = 0 AS is_test")
 
 
@@ -111,9 +114,10 @@ class _Boundary(NamedTuple):
         return _Boundary(self.label, self.wanted - int(counts[:last].sum()), int(counts[last]), low, low + 2**shift - 1)
 
 
-def _deal(rows: DataFrame, label: str, seed: int, part_sizes: PartSizes) -> DataFrame:
+def _deal(rows: DataFrame, label: str, seed: int, part_sizes: PartSizes, store: Store | None = None) -> DataFrame:
     """Add ``row_key`` and ``_part``, with as many rows of each label in each part as ``part_sizes`` asks for."""
-    keyed = materialize(with_row_keys(rows, seed), "keyed-rows")
+    keyed = with_row_keys(rows, seed)
+    keyed = store(keyed) if store else materialize(keyed, "keyed-rows")
     tally = _PrefixCounts.of(keyed, label, PREFIX_SHIFTS[0])
     counts = {int(value): int(tally.counts[tally.labels == value].sum()) for value in np.unique(tally.labels)}
     boundaries = [

@@ -11,6 +11,7 @@ from clickloom.schemas import NUMBER_INPUTS, TEXT_INPUTS
 
 VOCABULARY_SCHEMA = "slot bigint, input_name string, category string, row_count bigint"
 MAX_LOCAL_CATEGORIES = 20_000
+BYTES_PER_SLOT = 48
 
 
 def stack_categories(rows: DataFrame, *keep: str) -> DataFrame:
@@ -41,6 +42,18 @@ def fit_vocabulary(rows: DataFrame, max_local_categories: int = MAX_LOCAL_CATEGO
     return small_frame(rows.sparkSession, entries, VOCABULARY_SCHEMA)
 
 
+def collect_categories(rows: DataFrame, max_bytes: int) -> list[tuple[str, str | None]]:
+    """Every ``(input_name, category)`` in slot order. A large vocabulary is measured before it is fetched."""
+    ordered = stack_categories(rows).distinct().orderBy(*slot_order())
+    entries = ordered.limit(MAX_LOCAL_CATEGORIES + 1).toArrow()
+    if entries.num_rows > MAX_LOCAL_CATEGORIES:
+        (size,) = ordered.selectExpr(f"sum(coalesce(octet_length(category), 0) + {BYTES_PER_SLOT})").first()
+        if size > max_bytes:
+            raise ValueError(f"The categories take {size:,} bytes, but a model has room for {max_bytes:,}.")
+        entries = ordered.toArrow()
+    return list(zip(*entries.to_pydict().values()))
+
+
 def encode_sparse(rows: DataFrame, vocabulary: DataFrame, key: str) -> DataFrame:
     """The non-zero entries ``(key, slot, value)`` of each row's input vector.
 

@@ -5,6 +5,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.jobs.etl import publish_features
 from clickloom.operators import features, requests
 from clickloom.operators.metrics import usable_scores
 from clickloom.operators.profiles import build_profiles
@@ -26,6 +27,13 @@ def feature_rows(spark: SparkSession, data_dir: str, costly: bool = False) -> Da
     return features.build_features(table(spark, data_dir, "impressions", costly))
 
 
+def feature_path(spark: SparkSession, data_dir: str) -> str:
+    """A new folder with the published feature table."""
+    path = scratch_folder(spark, "features")
+    publish_features(table(spark, data_dir, "impressions"), path)
+    return path
+
+
 def model_rows(spark: SparkSession, data_dir: str, costly: bool = False) -> DataFrame:
     """The feature rows that a click model can learn from."""
     return features.model_rows(feature_rows(spark, data_dir, costly))

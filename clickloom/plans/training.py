@@ -2,16 +2,18 @@
 
 from dataclasses import asdict
 
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.jobs import refresh, training, validation
 from clickloom.jobs.end_to_end import run_all
-from clickloom.jobs.etl import publish_features
+from clickloom.jobs.promotion import promote_model
 from clickloom.models.estimators import fit_logistic
 from clickloom.models.inference import reached_leaf, score, with_predictions
-from clickloom.models.network_training import fit_network
-from clickloom.models.training_set import shuffled_training_set
+from clickloom.models.network import NETWORK_NAME
+from clickloom.models.network_training import NetworkSettings, fit_network
+from clickloom.models.training_set import Examples
 from clickloom.models.tree_training import (
     DECISION_TREE,
     RANDOM_FOREST,
@@ -22,8 +24,8 @@ from clickloom.models.tree_training import (
 )
 from clickloom.operators.splitting import with_row_keys
 from clickloom.plans import inputs
-from clickloom.runtime import materialize, scratch_folder, small_frame
-from clickloom.schemas import METRICS_SCHEMA
+from clickloom.runtime import scratch_folder, scratch_tables, small_frame
+from clickloom.schemas import METRICS_SCHEMA, SEED
 from clickloom.sources.model_store import load_encoding, load_model, save_model
 
 _SPLIT_COLUMNS = ("impression_id", "received_at", "clicked", "is_test")
@@ -31,13 +33,15 @@ _SPLIT_COLUMNS = ("impression_id", "received_at", "clicked", "is_test")
 
 def train_tree_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a decision tree and a random forest, save the better one, and return both models' holdout metrics."""
-    report = training.train_tree_models(spark, _feature_path(spark, data_dir), scratch_folder(spark, "click-model"))
+    feature_path = inputs.feature_path(spark, data_dir)
+    report = training.train_tree_models(spark, feature_path, scratch_folder(spark, "click-model"))
     return report.metrics.drop("best_model")
 
 
 def train_network_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the neural model, and return its loss per epoch beside its final holdout metrics."""
-    report = training.train_network(spark, _feature_path(spark, data_dir), scratch_folder(spark, "network-model"))
+    feature_path = inputs.feature_path(spark, data_dir)
+    report = training.train_network(spark, feature_path, scratch_folder(spark, "network-model"))
     epochs = ({"epoch": epoch, "train_loss": loss, **report.results} for epoch, loss in enumerate(report.losses, 1))
     return small_frame(spark, epochs, f"epoch int, train_loss double, {training.RESULTS_SCHEMA}")
 
@@ -45,11 +49,36 @@ def train_network_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_and_serve_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the best tree model, then score the valid requests with nothing but what was saved."""
     model_path = scratch_folder(spark, "click-model")
-    training.train_tree_models(spark, _feature_path(spark, data_dir), model_path)
+    training.train_tree_models(spark, inputs.feature_path(spark, data_dir), model_path)
     predictions = with_predictions(inputs.valid_requests(spark, data_dir), load_model(spark, model_path))
     return predictions.select("request_id", "click_probability", "model_used")
 
 
+def serve_any_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let the tree, two MLlib classifiers and the network compete, and score valid requests with the saved winner."""
+    entrants = {
+        "tree_auc": (DECISION_TREE.name, DECISION_TREE),
+        "logistic_auc": ("logistic_regression", LogisticRegression(regParam=0.001, maxIter=25)),
+        "boosted_auc": ("boosted_trees", GBTClassifier(maxIter=15, maxDepth=4, stepSize=0.2, seed=SEED)),
+        "network_auc": (NETWORK_NAME, NetworkSettings()),
+    }
+    feature_path, model_path = inputs.feature_path(spark, data_dir), scratch_folder(spark, "click-model")
+    results = training.train_best_model(spark, feature_path, model_path, dict(entrants.values())).results
+    aucs = [F.lit(results[name]["roc_auc"]).alias(column) for column, (name, _) in entrants.items()]
+    predictions = with_predictions(inputs.valid_requests(spark, data_dir), load_model(spark, model_path))
+    return predictions.select("request_id", "click_probability", "model_used", *aucs)
+
+
+def promote_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deploy the saved forest, retrain, and replace it only if the new forest does better on the latest week."""
+    serving_path = scratch_folder(spark, "served-model")
+    save_model(spark, load_model(spark, data_dir, RANDOM_FOREST.name), serving_path)
+    promotion = promote_model(spark, inputs.feature_path(spark, data_dir), serving_path)
+    metrics = ", ".join(f"{model}_auc double, {model}_log_loss double" for model in ("incumbent", "challenger"))
+    schema = f"train_rows bigint, test_rows bigint, {metrics}, is_promoted boolean, served_auc double"
+    return small_frame(spark, [asdict(promotion)], schema)
+
+
 def end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage on the delivered CSV files, and return one row that describes what was stored."""
     summary = run_all(spark, inputs.csv_folder(spark, data_dir), scratch_folder(spark, "full-run"))
@@ -60,23 +89,23 @@ def end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decision_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the decision tree on the training rows, and give every model row its leaf and that leaf's click rate."""
-    with training.holdout_of(inputs.feature_rows(spark, data_dir)) as holdout:
-        (tree,) = fit_tree_models(holdout.training, [DECISION_TREE])
+    holdout = training.Holdout.of(inputs.feature_rows(spark, data_dir))
+    (tree,) = fit_tree_models(holdout.training, [DECISION_TREE])
     return holdout.rows.select(*_SPLIT_COLUMNS, reached_leaf(tree).alias("leaf_id"), score(tree).alias("score"))
 
 
 def random_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the forest on the training rows, and score every model row."""
-    with training.holdout_of(inputs.feature_rows(spark, data_dir)) as holdout:
-        (forest,) = fit_tree_models(holdout.training, [RANDOM_FOREST])
+    holdout = training.Holdout.of(inputs.feature_rows(spark, data_dir))
+    (forest,) = fit_tree_models(holdout.training, [RANDOM_FOREST])
     return holdout.rows.select(*_SPLIT_COLUMNS, score(forest).alias("score"))
 
 
 def network_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the network on the training rows, save it, and score every model row with the reloaded copy."""
     model_path = scratch_folder(spark, "network-model")
-    with training.holdout_of(inputs.feature_rows(spark, data_dir)) as holdout:
-        network, _ = fit_network(holdout.training, holdout.click_rate)
+    holdout = training.Holdout.of(inputs.feature_rows(spark, data_dir))
+    network, _ = fit_network(holdout.training)
     save_model(spark, network, model_path)
     return holdout.rows.select(*_SPLIT_COLUMNS, score(load_model(spark, model_path)).alias("score"))
 
@@ -84,9 +113,8 @@ def network_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_three_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank tree, forest, network and the constant base rate by ROC-AUC on one holdout."""
     with training.holdout_of(inputs.feature_rows(spark, data_dir)) as holdout:
-        trees = fit_tree_models(holdout.training, training.TREE_CANDIDATES)
-        network, _ = fit_network(holdout.training, holdout.click_rate)
-    results = holdout.evaluate([*trees, network], base_rate=F.lit(holdout.click_rate))
+        models = holdout.fit(training.TREE_CANDIDATES | {NETWORK_NAME: NetworkSettings()})
+        results = holdout.evaluate(models, base_rate=F.lit(holdout.training.click_count / holdout.training.row_count))
     ranked = sorted(results.values(), key=lambda each: -(each["roc_auc"] or 0))
     schema = f"model_name string, test_rows bigint, test_clicks bigint, {METRICS_SCHEMA}, auc_rank int"
     return small_frame(spark, (each | {"auc_rank": rank} for rank, each in enumerate(ranked, 1)), schema)
@@ -134,13 +162,6 @@ def refresh_leaf_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh_leaf_rates(rows, data_dir, scratch_folder(spark, "refreshed-trees"))
 
 
-def _feature_path(spark: SparkSession, data_dir: str) -> str:
-    path = scratch_folder(spark, "features")
-    publish_features(inputs.table(spark, data_dir, "impressions"), path)
-    return path
-
-
 def _grow_on_all_rows(spark: SparkSession, data_dir: str, settings: TreeSettings) -> Ensemble:
-    keyed = materialize(with_row_keys(inputs.model_rows(spark, data_dir)), "keyed-rows")
-    with shuffled_training_set(keyed) as all_rows:
-        return grow_trees(all_rows, [settings])[0]
+    with scratch_tables(spark, "keyed-rows") as store:
+        return grow_trees(Examples.of(store(with_row_keys(inputs.model_rows(spark, data_dir)))), [settings])[0]

@@ -1,6 +1,5 @@
 """Session plumbing: shared scratch space, reuse of intermediate results and size-checked collects."""
 
-import math
 import tempfile
 import threading
 import uuid
@@ -24,9 +23,6 @@ Store = Callable[[DataFrame], DataFrame]
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
-# A shard is large enough for a few dozen minibatches per epoch, and small enough to redo quickly if it is lost.
-MIN_SHARD_ROWS = 16_384
-MAX_SHARD_ROWS = 2**21
 _SETTINGS_LOCK = threading.RLock()
 
 
@@ -106,12 +102,6 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def shard_count(spark: SparkSession, row_count: int) -> int:
-    """Into how many partitions an iterative fit should divide its rows."""
-    for_speed = min(math.ceil(row_count / MIN_SHARD_ROWS), spark.sparkContext.defaultParallelism)
-    return max(for_speed, math.ceil(row_count / MAX_SHARD_ROWS))
-
-
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> pa.Table:
     """Collect a table that has to be small, such as model parameters, and fail if it is not."""
     table = rows.limit(limit + 1).toArrow()

@@ -1,61 +1,79 @@
 """Models on storage, as plain Parquet tables that any engine can read.
 
-A click model's folder holds ``model_inputs`` (its encoding), ``saved_trees`` or ``saved_network`` (its parameters)
-and ``model.json``, which names it. A folder without that manifest may hold several models, to be loaded by name.
-A segment model is the table ``saved_centers``.
+Every save of a click model makes a new version folder, with ``model_inputs`` (its encoding), ``model.json`` (its name
+and input lists) and its parameters: ``saved_trees``, ``saved_network`` or, in MLlib's own format, ``pipeline``. A
+journal entry then makes that version the current one. Earlier versions stay. A folder without versions may hold the
+tables of several models, to be loaded by name. A segment model is the table ``saved_centers``.
 """
 
+import uuid
+from operator import call
+
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from clickloom.models.encoding import Encoding, Slot
-from clickloom.models.inference import ClickModel
+from clickloom.models.encoding import MAX_MODEL_BYTES, Encoding, Slot
+from clickloom.models.inference import ClickModel, EstimatorModel
 from clickloom.models.network import NETWORK_NAME, NetworkModel
 from clickloom.models.segments import SegmentModel
 from clickloom.models.trees import TreeModel
-from clickloom.runtime import small_frame
+from clickloom.runtime import concurrently
 from clickloom.schemas import NUMBER_INPUTS, TABLE_SCHEMAS, TEXT_INPUTS
 from clickloom.sources import folders
+from clickloom.sources.journal import Journal
 from clickloom.sources.tables import read_table, table_path
 
-MANIFEST = "model.json"
-# Parameters are sent to every task, so a larger table is refused rather than loaded.
-MAX_TABLE_BYTES = 128 * 2**20
+PARAMETERS = {TreeModel: "saved_trees", NetworkModel: "saved_network", EstimatorModel: "pipeline"}
 
 
 class ModelNotFoundError(FileNotFoundError):
     """There is no usable model where one was expected."""
 
 
-def save_model(spark: SparkSession, model: ClickModel, folder: str) -> None:
-    """Save a click model in place of any earlier one. A save that stops half-way is never taken for a model."""
+def save_model(spark: SparkSession, model: ClickModel, folder: str) -> str:
+    """Make a click model the current one in ``folder``, and return the folder of its version.
+
+    Until the save is complete, and for good if it stops half-way, the earlier model is the one that loads.
+    """
+    version, parameters = f"version-{uuid.uuid4().hex}", PARAMETERS[type(model)]
+    path = f"{folder}/{version}"
+
+    def write_parameters() -> None:
+        if isinstance(model, EstimatorModel):
+            model.pipeline.save(f"{path}/{parameters}")
+            _check_size(spark, f"{path}/{parameters}")
+        else:
+            save_parameters(spark, model.to_table(), path, parameters)
+
+    concurrently(spark, call, [write_parameters, lambda: save_encoding(spark, model.encoding, path)])
     manifest = {
         "model_name": model.name,
+        "parameters": parameters,
         "text_inputs": TEXT_INPUTS,
         "number_inputs": NUMBER_INPUTS,
         "input_width": model.encoding.width,
     }
-    folders.write_document(spark, f"{folder}/{MANIFEST}", manifest | {"is_complete": False})
-    save_encoding(spark, model.encoding, folder)
-    save_parameters(spark, model.to_table(), folder, "saved_trees" if isinstance(model, TreeModel) else "saved_network")
-    folders.write_document(spark, f"{folder}/{MANIFEST}", manifest | {"is_complete": True})
+    folders.write_document(spark, f"{path}/model.json", manifest)
+    Journal(spark, f"{folder}/_versions").record(version, manifest)
+    return path
 
 
 def load_model(spark: SparkSession, folder: str, name: str | None = None) -> ClickModel:
-    """Load the click model that was saved to ``folder``, or the one called ``name`` among several."""
-    if folders.exists(spark, f"{folder}/{MANIFEST}"):
-        manifest = folders.read_document(spark, f"{folder}/{MANIFEST}")
-        if not manifest["is_complete"]:
-            raise ModelNotFoundError(f"The model in {folder} was not saved completely. Save it again.")
-        if name not in (None, manifest["model_name"]):
-            raise ModelNotFoundError(f"The model in {folder} is {manifest['model_name']}, not {name}.")
-        name = manifest["model_name"]
+    """Load the current click model of ``folder``, or the one called ``name`` among several."""
+    parameters = PARAMETERS[NetworkModel if name == NETWORK_NAME else TreeModel]
+    if current := Journal(spark, f"{folder}/_versions").latest():
+        if name not in (None, current["model_name"]):
+            raise ModelNotFoundError(f"The model in {folder} is {current['model_name']}, not {name}.")
+        name, parameters, folder = current["model_name"], current["parameters"], f"{folder}/{current['step']}"
     if name is None:
         raise ModelNotFoundError(f"No model has been saved to {folder}. Train one first.")
-    if name == NETWORK_NAME:
-        return NetworkModel.from_table(name, load_encoding(spark, folder), _load_table(spark, folder, "saved_network"))
+    if parameters == PARAMETERS[EstimatorModel]:
+        return EstimatorModel(name, load_encoding(spark, folder), PipelineModel.load(f"{folder}/{parameters}"))
+    if parameters == PARAMETERS[NetworkModel]:
+        return NetworkModel.from_table(name, load_encoding(spark, folder), _load_table(spark, folder, parameters))
     models = load_tree_models(spark, folder)
     if name not in models:
         raise ModelNotFoundError(f"There is no model called {name} in {folder}, only {sorted(models)}.")
@@ -73,9 +91,8 @@ def load_tree_models(spark: SparkSession, folder: str) -> dict[str, TreeModel]:
 
 def save_encoding(spark: SparkSession, encoding: Encoding, folder: str) -> None:
     """Write the ``model_inputs`` table."""
-    slots = ({"slot": position, **slot._asdict()} for position, slot in enumerate(encoding.slots))
-    table = small_frame(spark, slots, TABLE_SCHEMAS["model_inputs"])
-    table.write.parquet(table_path(folder, "model_inputs"), mode="overwrite")
+    slots = [{"slot": position, **slot._asdict()} for position, slot in enumerate(encoding.slots)]
+    save_parameters(spark, pa.Table.from_pylist(slots), folder, "model_inputs")
 
 
 def load_encoding(spark: SparkSession, folder: str) -> Encoding:
@@ -96,17 +113,22 @@ def load_segment_model(spark: SparkSession, folder: str) -> SegmentModel:
 
 
 def save_parameters(spark: SparkSession, parameters: pa.Table, folder: str, name: str) -> None:
-    """Write the ``saved_trees`` or ``saved_network`` table."""
+    """Write one of a model's tables. One that is too large to be loaded again is refused now."""
     table = spark.createDataFrame(parameters, StructType.fromDDL(TABLE_SCHEMAS[name]))
     table.coalesce(1).write.parquet(table_path(folder, name), mode="overwrite")
+    _check_size(spark, table_path(folder, name))
+
+
+def _check_size(spark: SparkSession, path: str) -> None:
+    if folders.size(spark, path) > MAX_MODEL_BYTES:
+        raise ValueError(f"{path} holds more than the {MAX_MODEL_BYTES:,} bytes that a model may have.")
 
 
 def _load_table(spark: SparkSession, folder: str, name: str) -> pa.Table:
     path = table_path(folder, name)
     if not folders.exists(spark, path):
         raise ModelNotFoundError(f"No model has been saved to {folder}: {path} is missing. Train one first.")
-    if folders.size(spark, path) > MAX_TABLE_BYTES:
-        raise ValueError(f"{path} holds more than the {MAX_TABLE_BYTES:,} bytes that a model may have.")
+    _check_size(spark, path)
     table = read_table(spark, folder, name).toArrow()
     if table.num_rows == 0:
         raise ModelNotFoundError(f"{path} is empty.")

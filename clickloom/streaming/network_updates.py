@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.models.network import NETWORK_NAME, NetworkModel
-from clickloom.models.network_training import AdamState, NetworkSettings, full_gradient, run_epoch
-from clickloom.models.training_set import shuffled_training_set
+from clickloom.models.network_training import AdamState, NetworkSettings, full_gradient, replica_shards, run_epoch
+from clickloom.models.training_set import Examples
 from clickloom.operators.features import build_features, model_rows
 from clickloom.operators.splitting import with_row_keys
 from clickloom.runtime import cached
@@ -38,7 +38,10 @@ def start_network_updates(
         state = AdamState.start(model.network)
         if previous := journal.latest():
             state = state.with_vector(np.array(previous["state"]))
-        with cached(with_row_keys(rows, settings.seed)) as keyed, shuffled_training_set(keyed, model.encoding) as batch:
+        with (
+            cached(with_row_keys(rows, settings.seed)) as keyed,
+            replica_shards(Examples.of(keyed, model.encoding), settings) as batch,
+        ):
             before = full_gradient(batch, state.network)
             epoch = run_epoch(batch, state, settings, batch_id)
         save_model(spark, replace(model, network=epoch.state.network), _version_folder(setup, batch_id))

@@ -1,14 +1,19 @@
 """Small inputs for tests. Every record is valid unless a test says otherwise."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
+from unittest.mock import patch
 
 import numpy as np
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.models.training_set import Examples
 from clickloom.operators.features import build_features, model_rows
-from clickloom.runtime import small_frame
+from clickloom.operators.splitting import with_row_keys
+from clickloom.runtime import materialize, small_frame
 from clickloom.schemas import IMPRESSION_FIELDS, TABLE_SCHEMAS
 
 NOON = datetime(2026, 2, 2, 12)
@@ -73,6 +78,25 @@ def as_model_rows(spark: SparkSession, impressions: Iterable[dict]) -> DataFrame
     return model_rows(build_features(table(spark, "impressions", impressions)))
 
 
+def examples_of(rows: DataFrame) -> Examples:
+    return Examples.of(materialize(with_row_keys(rows), "examples"))
+
+
+@contextmanager
+def cluster_of(spark: SparkSession, cores: int) -> Iterator[None]:
+    """Make the session divide its work as one with so many cores would."""
+    settings = {"spark.sql.shuffle.partitions": str(cores), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with patch.object(SparkContext, "defaultParallelism", cores):
+        previous = {key: spark.conf.get(key) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in previous.items():
+                spark.conf.set(key, value)
+
+
 def pairwise_auc(labels, scores) -> float | None:
     """ROC-AUC by comparing every click with every non-click."""
     labels, scores = np.asarray(labels), np.asarray(scores)

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import LinearRegression
+from pyspark.sql import functions as F
 
 from clickloom.jobs import refresh
 from clickloom.jobs.training import holdout_of
@@ -13,14 +14,23 @@ from clickloom.models.estimators import fit_logistic
 from clickloom.models.inference import score
 from clickloom.models.network import Network, sigmoid
 from clickloom.models.network_training import NetworkSettings, fit_network
-from clickloom.models.training_set import shuffled_training_set
+from clickloom.models.tree_training import DECISION_TREE, RANDOM_FOREST
 from clickloom.operators.features import build_features
-from clickloom.operators.splitting import with_row_keys
 from clickloom.plans import inputs, training
 from clickloom.schemas import TEXT_INPUTS
 from clickloom.sources.journal import Journal
 from clickloom.sources.model_store import load_encoding, load_model, save_model
-from tests.builders import Stopped, as_model_rows, impression, learnable_impressions, pairwise_auc, table
+from clickloom.sources.synthetic import generate_impressions
+from tests.builders import (
+    Stopped,
+    as_model_rows,
+    cluster_of,
+    examples_of,
+    impression,
+    learnable_impressions,
+    pairwise_auc,
+    table,
+)
 
 
 def vectors_and_labels(spark, data_dir):
@@ -47,9 +57,9 @@ def test_gradients_match_finite_differences(dropout):
 
 
 def test_a_loaded_network_is_saved_in_the_layout_it_came_in(spark, small_dir, tmp_path):
-    save_model(spark, load_model(spark, small_dir, "neural_net"), str(tmp_path))
+    version = save_model(spark, load_model(spark, small_dir, "neural_net"), str(tmp_path))
     for name in ("saved_network", "model_inputs"):
-        original, copy = (sorted(inputs.table(spark, folder, name).collect()) for folder in (small_dir, str(tmp_path)))
+        original, copy = (sorted(inputs.table(spark, folder, name).collect()) for folder in (small_dir, version))
         assert copy == original
 
 
@@ -58,13 +68,16 @@ def test_equal_inputs_get_the_very_same_score_in_any_batch(spark, small_dir):
     assert rows.select(score(load_model(spark, small_dir, "neural_net"))).distinct().count() == 1
 
 
-def test_averaged_shards_learn_and_do_so_repeatably(spark, monkeypatch):
-    monkeypatch.setattr("clickloom.runtime.MAX_SHARD_ROWS", 1500)
-    settings = NetworkSettings(epochs=4, batch_size=32)
-    with shuffled_training_set(with_row_keys(as_model_rows(spark, learnable_impressions(6000)))) as shards:
-        (model, losses), (_, repeated) = (fit_network(shards, 0.18, settings) for _ in range(2))
+def test_averaged_replicas_learn_the_same_on_any_cluster(spark):
+    settings, fits = NetworkSettings(epochs=2, batch_size=128, replica_rows=12_000), []
+    rows = as_model_rows(spark, learnable_impressions(40_000))
+    for cores in (2, 7):
+        with cluster_of(spark, cores):
+            fits.append(fit_network(examples_of(rows.repartition(cores)), settings))
+    (model, losses), (other, repeated) = fits
     unseen = as_model_rows(spark, learnable_impressions(3000, seed=1)).withColumn("score", score(model)).toPandas()
-    assert shards.shard_count == 4 and losses[-1] < losses[0] and repeated == pytest.approx(losses)
+    assert losses[-1] < losses[0] and repeated == pytest.approx(losses, rel=1e-7)
+    np.testing.assert_allclose(other.network.parameters, model.network.parameters, atol=1e-5)
     assert pairwise_auc(unseen.clicked, unseen.score) > pairwise_auc(unseen.clicked, unseen.historical_ctr) + 0.03
 
 
@@ -126,5 +139,23 @@ def test_one_label_has_no_logistic_fit(spark, small_dir):
 @pytest.mark.parametrize("estimator", [LogisticRegression, LinearRegression])
 def test_any_mllib_estimator_can_be_fitted_and_scored(spark, estimator):
     with holdout_of(build_features(table(spark, "impressions", learnable_impressions(10_000)))) as holdout:
-        _, results = holdout.try_estimator("linear", estimator(regParam=0.01, maxIter=10))
+        results = holdout.evaluate(holdout.fit({"linear": estimator(regParam=0.01, maxIter=10)}))["linear"]
     assert (results["model_name"], results["test_rows"]) == ("linear", 2000) and results["roc_auc"] > 0.62
+
+
+def test_tree_forest_and_network_train_on_fifty_thousand_categories(spark, tmp_path):
+    log = generate_impressions(spark, 70_000).withColumns(
+        {
+            "os_version": F.expr("IF(impression_id % 10 = 0, 'telling', concat('build ', impression_id))"),
+            "clicked": F.expr("int(impression_id % 10 = 0)"),
+        }
+    )
+    forest = replace(RANDOM_FOREST, tree_count=20)
+    with holdout_of(build_features(log)) as holdout:
+        models = holdout.fit({"tree": DECISION_TREE, "forest": forest, "network": NetworkSettings(epochs=1)})
+        for model in models:
+            save_model(spark, model, f"{tmp_path}/{model.name}")
+        results = holdout.evaluate([load_model(spark, f"{tmp_path}/{model.name}") for model in models])
+    assert [len(model.encoding.slots_of("os_version")) for model in models] == [50_401] * 3
+    assert results["tree"]["roc_auc"] == 1 and results["network"]["roc_auc"] > 0.99
+    assert results["forest"]["mean_score"] == pytest.approx(0.1, abs=0.01)

@@ -8,9 +8,10 @@ from clickloom.jobs.segmentation import segment_users
 from clickloom.models.segments import SegmentModel, finite_profiles, fit_segments, refine_segments
 from clickloom.operators.segments import segment_silhouettes
 from clickloom.plans import inputs, segments
-from clickloom.runtime import small_frame
+from clickloom.runtime import materialize, small_frame
 from clickloom.schemas import PROFILE_MEASURES
 from clickloom.sources.model_store import load_segment_model
+from tests.builders import cluster_of
 
 
 def profile_table(spark, points):
@@ -63,9 +64,12 @@ def test_the_segment_count_with_the_best_silhouette_is_chosen(spark, medium_dir,
     assert found.is_best.equals(found.k == found.groupby("k").silhouette.first().idxmax())
 
 
-def test_segments_do_not_depend_on_the_order_or_layout_of_the_profiles(spark):
-    profiles = profile_table(spark, np.random.default_rng(0).random((300, 6)))
-    (first,), (second,) = (fit_segments(layout, [4]) for layout in (profiles, profiles.repartition(5, "observed_ctr")))
+def test_segments_do_not_depend_on_the_cluster_or_the_layout_of_the_profiles(spark):
+    profiles, fits = profile_table(spark, np.random.default_rng(0).exponential(size=(40_000, 6))), []
+    for cores in (1, 5):
+        with cluster_of(spark, cores):
+            fits += fit_segments(materialize(profiles.repartition(cores, "observed_ctr"), "profiles"), [4])
+    first, second = fits
     np.testing.assert_allclose(list(first.centers.values()), list(second.centers.values()))
 
 
