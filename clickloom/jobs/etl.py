@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickloom.operators.cleaning import rejected_impressions
 from clickloom.operators.features import build_features
 from clickloom.operators.profiles import build_profiles, rank_by_engagement
+from clickloom.sources.csv_extras import bind_all_columns
 from clickloom.sources.csv_files import bind_impressions, read_csv_content
 from clickloom.sources.tables import write_parquet
 
@@ -31,6 +32,12 @@ def publish_features(impressions: DataFrame, path: str) -> DataFrame:
     return impressions.sparkSession.read.parquet(path)
 
 
+def publish_csv_features(spark: SparkSession, input_path: str, output_folder: str) -> DataFrame:
+    """Replace ``impressions`` under ``output_folder`` with the features of CSV files and all their further columns."""
+    content, _ = read_csv_content(spark, input_path)
+    return publish_features(bind_all_columns(content), f"{output_folder}/impressions")
+
+
 def publish_profiles(clean: DataFrame, path: str) -> DataFrame:
     """Replace the ranked profile table, built from the feature table or from merely cleaned rows, and return it."""
     return write_parquet(rank_by_engagement(build_profiles(clean)), path)
@@ -41,14 +48,15 @@ def quarantine(impressions: DataFrame, path: str) -> DataFrame:
     return write_parquet(rejected_impressions(impressions), path)
 
 
-def run_etl(spark: SparkSession, input_path: str, output_folder: str) -> EtlReport:
+def run_etl(spark: SparkSession, input_path: str, output_folder: str, keep_extras: bool = False) -> EtlReport:
     """Turn the CSV files under ``input_path`` into ``impressions`` and ``user_profile`` under ``output_folder``.
 
-    The files are parsed once: profiles are built from the written feature table.
+    The files are parsed once: profiles are built from the written feature table. With ``keep_extras`` one more pass
+    infers the types of undeclared columns, which the feature table then carries.
     """
     feature_path, profile_path = f"{output_folder}/impressions", f"{output_folder}/user_profile"
     content, raw_rows = read_csv_content(spark, input_path)
-    raw = bind_impressions(content).drop("source")
+    raw = bind_all_columns(content) if keep_extras else bind_impressions(content).drop("source")
     profiles = publish_profiles(publish_features(raw, feature_path), profile_path)
     feature_rows, user_count = profiles.selectExpr("coalesce(sum(impression_count), 0)", "count(*)").first()
     logger.info("Wrote %d feature rows and %d user profiles to %s", feature_rows, user_count, output_folder)

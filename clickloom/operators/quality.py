@@ -1,7 +1,9 @@
 """Reports on the raw data: what cleaning does to it, and how delivered files differ."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from clickloom.functions.features import SESSION_CAP_SEC, capped_session_length
@@ -82,21 +84,25 @@ def dataset_summary(impressions: DataFrame) -> DataFrame:
     return per_id.selectExpr(f"{stages} AS stages").selectExpr("inline(stages)")
 
 
-def infer_column_types(headers: DataFrame, records: DataFrame) -> DataFrame:
-    """For each file and header column, the narrowest type that holds all its values and how many are filled."""
-    type_rank = f"""CASE
-        WHEN value IS NULL OR value = '' THEN NULL
-        WHEN {is_digits("value")} THEN CASE
-            WHEN length(value) < 10 OR double(value) BETWEEN {-(2**31)} AND {2**31 - 1} THEN 0
-            WHEN try_cast(value AS bigint) IS NOT NULL THEN 1
+def csv_type_rank(text: str) -> str:
+    """SQL for the place in ``CSV_TYPES`` of the narrowest type that holds a field; null if it is empty."""
+    return f"""CASE
+        WHEN {text} IS NULL OR {text} = '' THEN NULL
+        WHEN {is_digits(text)} THEN CASE
+            WHEN length({text}) < 10 OR double({text}) BETWEEN {-(2**31)} AND {2**31 - 1} THEN 0
+            WHEN try_cast({text} AS bigint) IS NOT NULL THEN 1
             ELSE 2
         END
-        WHEN {is_decimal("value")} OR trim(value) IN ('NaN', 'Inf', '-Inf') THEN 2
+        WHEN {is_decimal(text)} OR trim({text}) IN ('NaN', 'Inf', '-Inf') THEN 2
         ELSE 3
     END"""
+
+
+def infer_column_types(headers: DataFrame, records: DataFrame) -> DataFrame:
+    """For each file and header column, the narrowest type that holds all its values and how many are filled."""
     values = records.selectExpr("source", "posexplode(fields) AS (position, value)")
     seen = (
-        values.selectExpr("source", "position", f"{type_rank} AS type_rank")
+        values.selectExpr("source", "position", f"{csv_type_rank('value')} AS type_rank")
         .groupBy("source", "position")
         .agg(*named(type_rank="max(type_rank)", filled="count(type_rank)", records="count(*)"))
     )
@@ -129,11 +135,19 @@ def input_quantiles(impressions: DataFrame, percentiles: Sequence[int] = REVIEW_
 def heavy_users(impressions: DataFrame, share: float = 0.002) -> DataFrame:
     """The user ids that hold at least ``share`` of the rows with a user, typically shared or automated ones.
 
-    A frequent-items sketch names at most ``2 / share`` suspects and misses no heavy id. Only the suspects are then
-    counted, so the long tail of users is never shuffled.
+    Each batch of rows reports only the ids that hold half that share of it, so less than half the share goes unreported
+    for any id. That names at most ``2 / share`` suspects and misses no heavy id. Only the suspects are then counted,
+    so the long tail of users is never shuffled.
     """
+
+    def report_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, counts = np.unique(batch["user_id"].to_numpy(), return_counts=True)
+            yield pa.record_batch({"user_id": ids, "rows": counts}).filter(counts >= batch.num_rows * share / 2)
+
     users = impressions.select("user_id").where("user_id IS NOT NULL")
-    suspects = users.freqItems(["user_id"], share / 2).first()[0]
+    reported = users.mapInArrow(report_frequent, "user_id bigint, rows bigint").groupBy("user_id").sum("rows")
+    suspects = [row.user_id for row in reported.where(reported[1] >= users.count() * share / 2).collect()]
     suspect = f"IF({one_of('user_id', suspects) if suspects else 'false'}, user_id, NULL)"
     counts = users.groupBy(*named(user_id=suspect)).agg(*named(estimated_rows="count(*)"))
     tally = counts.selectExpr("collect_list(struct(*)) AS ids", "sum(estimated_rows) AS total_rows")

@@ -41,7 +41,8 @@ IMPRESSION_FIELDS = {
     "clicked": "int",
 }
 IMPRESSION_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in IMPRESSION_FIELDS.items())
-ROW_FEATURES_SCHEMA = "is_peak_hour int, is_weekend int, device_tier int, session_length_log double"
+ROW_FEATURES = {"is_peak_hour": "int", "is_weekend": "int", "device_tier": "int", "session_length_log": "double"}
+ROW_FEATURES_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in ROW_FEATURES.items())
 
 METRICS = ("accuracy", "precision", "recall", "f1", "roc_auc", "log_loss")
 METRICS_SCHEMA = ", ".join(f"{name} double" for name in METRICS)

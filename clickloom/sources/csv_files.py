@@ -5,9 +5,11 @@ record is bound to its own file's header afterwards. Files stay splittable, so a
 Spark's warning that such a header "does not conform to the schema" is expected and harmless.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickloom.functions.numbers import parse_as
 from clickloom.functions.sql import array, named, with_costly_expressions, with_expressions
@@ -91,10 +93,15 @@ def split_headers(header_lines: DataFrame, width: int) -> DataFrame:
     )
 
 
-def bind_impressions(content: CsvContent) -> DataFrame:
-    """Pick the twelve impression columns out of each record by its file's header, and type them."""
-    places = content.headers.selectExpr(
-        "source", *(f"int(array_position(fields, '{name}')) - 1 AS {name}_at" for name in IMPRESSION_FIELDS)
+def bind_impressions(content: CsvContent, extras: Sequence[str] = ()) -> DataFrame:
+    """Pick the twelve impression columns out of each record by its file's header, and type them.
+
+    The fields of any ``extras`` follow untyped, in the array ``extra_texts``.
+    """
+    places = content.headers.select(
+        "source",
+        *named(**{f"{name}_at": f"int(array_position(fields, '{name}')) - 1" for name in IMPRESSION_FIELDS}),
+        F.array(*[F.array_position("fields", name) - 1 for name in extras]).cast("array<int>").alias("extras_at"),
     )
     # One parser per type rather than per column: the code generated for twelve is too long for the JVM to compile.
     parsers, columns = {}, {}
@@ -104,7 +111,8 @@ def bind_impressions(content: CsvContent) -> DataFrame:
         parsers[f"{kind}_values"] = f"transform({texts}, text -> {parse_as('text', kind)})"
         columns |= {name: f"{kind}_values[{place}] AS {name}" for place, name in enumerate(names)}
     parsed = with_costly_expressions(join_lookup(content.records, places, ["source"]), **parsers)
-    return parsed.selectExpr("source", *(columns[name] for name in IMPRESSION_FIELDS))
+    extra_texts = ["transform(extras_at, place -> nullif(get(fields, place), '')) AS extra_texts"] if extras else []
+    return parsed.selectExpr("source", *(columns[name] for name in IMPRESSION_FIELDS), *extra_texts)
 
 
 def export_impression_csv(impressions: DataFrame, path: str) -> None:

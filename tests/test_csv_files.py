@@ -6,12 +6,12 @@ from decimal import Decimal
 import pytest
 
 from clickloom.functions.numbers import parse_double, parse_whole
-from clickloom.jobs.etl import run_etl
+from clickloom.jobs.etl import publish_csv_features, run_etl
 from clickloom.operators.quality import infer_column_types
 from clickloom.runtime import small_frame
 from clickloom.sources import csv_files
 from clickloom.sources.archive import restore_csv_files, restored_file_id
-from tests.builders import HEADER, impression, table
+from tests.builders import HEADER, NOON, impression, table
 
 READABLE = ["9", " +9 ", "9.0", "9.", "-0.9e1", "900E-2", "9.5", ".5", "0e99", "1e-400", "2147483648", "-2147483648"]
 READABLE += ["9007199254740993.0", "9223372036854775807", "9223372036854775808", "1e19", "1." + "0" * 40 + "1"]
@@ -83,3 +83,24 @@ def test_the_etl_reports_its_counts_and_a_rerun_leaves_nothing_stale(spark, tmp_
     report = run_etl(spark, str(delivery), output)
     assert (report.raw_rows, report.feature_rows, report.user_count) == (len(users) + 1, len(users), len(set(users)))
     assert sorted(row.user_id for row in spark.read.parquet(report.feature_path).collect()) == users
+
+
+def test_undeclared_columns_are_kept_with_the_type_that_holds_all_files(spark, tmp_path):
+    record = "1,7,ios,v12,west,12,0,travel,story,0.25,-1e999,0"
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / "a.csv").write_text(
+        f"seen at,{HEADER},bid.price,source,unused,Region,slot\n2026-02-02 12:00:00.000001,{record},3, x ,,z, 5 \n"
+    )
+    (tmp_path / "raw" / "b.csv").write_text("bid.price,serial,odd_time\n-Inf,3000000000,2026-13-02 12:00:00.000000\n")
+    stored = publish_csv_features(spark, f"{tmp_path}/raw", str(tmp_path))
+    (row,) = stored.collect()
+    assert row.session_length_sec == 5000
+    assert [(name, kind, row[name]) for name, kind in stored.dtypes[12:-4]] == [
+        ("bid.price", "double", 3),
+        ("odd_time", "string", None),
+        ("seen at", "timestamp_ntz", NOON.replace(microsecond=1)),
+        ("serial", "bigint", None),
+        ("slot", "int", 5),
+        ("source", "string", " x "),
+        ("unused", "string", None),
+    ]
