@@ -2,21 +2,23 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.functions.sql import with_expressions
 from clickloom.models.inference import ClickModel, with_predictions
 from clickloom.operators.features import add_row_features
 from clickloom.operators.requests import validate_requests
+from clickloom.runtime import scratch_tables
 from clickloom.sources.model_store import load_model
 from clickloom.sources.tables import write_parquet
+from clickloom.sources.text_lines import number_lines, with_origins
+
+LINE_ANSWERS = "file string, line_no bigint, click_probability double, model_used string, errors string, line string"
 
 
 def answer_requests(requests: DataFrame, model: ClickModel) -> DataFrame:
     """One answer per request of a table or stream: a probability and the model's name, or the request's errors."""
-    inputs = add_row_features(validate_requests(requests))
-    answers = with_predictions(inputs, model, where="is_valid")
-    return answers.selectExpr("request_id", "received_at", "click_probability", "model_used", "errors")
+    return _answer(requests, model).select("request_id", "received_at", "click_probability", "model_used", "errors")
 
 
 def sort_requests(requests: DataFrame, output_folder: str) -> DataFrame:
@@ -36,6 +38,39 @@ def score_requests(requests: DataFrame, model_folder: str, output_folder: str, n
     return write_parquet(sorted_answers, output_folder, partition_by=["outcome"]).drop("outcome")
 
 
+def write_line_answers(lines: DataFrame, model: ClickModel, output_folder: str) -> None:
+    """Answer every line of ``with_origins`` that is not blank, as JSON lines that name its file and line number.
+
+    Predictions go to ``outcome=scored``, and rejected lines, with their text, to ``outcome=rejected``.
+    """
+    with scratch_tables(lines.sparkSession, "request-lines") as store:
+        requests = number_lines(lines, store).where("trim(line) != ''").withColumnRenamed("line", "body")
+        answers = _answer(requests, model).selectExpr(
+            "file",
+            "line_no",
+            "click_probability",
+            "model_used",
+            "errors",
+            "IF(is_valid, NULL, body) AS line",
+            "IF(is_valid, 'scored', 'rejected') AS outcome",
+        )
+        answers.write.partitionBy("outcome").json(output_folder, mode="overwrite")
+
+
+def read_line_answers(spark: SparkSession, output_folder: str) -> DataFrame:
+    """The predictions and rejections that a batch run or a stream has written."""
+    return spark.read.json(output_folder, LINE_ANSWERS, recursiveFileLookup=True)
+
+
+def score_json_lines(
+    spark: SparkSession, input_folder: str, model_folder: str, output_folder: str, name: str | None = None
+) -> DataFrame:
+    """Answer the JSON-lines files under ``input_folder`` with the saved model, and return all answers."""
+    model = load_model(spark, model_folder, name)
+    write_line_answers(with_origins(spark.read.text(input_folder, recursiveFileLookup=True)), model, output_folder)
+    return read_line_answers(spark, output_folder)
+
+
 def backfill_scores(feature_rows: DataFrame, model: ClickModel, path: str, day: date | None = None) -> DataFrame:
     """Score the feature table into one folder per ``received_date`` under ``path``, and return all stored scores.
 
@@ -53,3 +88,7 @@ def backfill_scores(feature_rows: DataFrame, model: ClickModel, path: str, day:
         of_day = scores.where(f"received_at >= {midnight} AND received_at < {midnight} + INTERVAL 1 DAY")
         of_day.drop("received_date").write.parquet(f"{path}/received_date={day}", mode="overwrite")
     return scores.sparkSession.read.schema(scores.schema).parquet(path).selectExpr(*scores.columns)
+
+
+def _answer(requests: DataFrame, model: ClickModel) -> DataFrame:
+    return with_predictions(add_row_features(validate_requests(requests)), model, where="is_valid")

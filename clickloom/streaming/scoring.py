@@ -1,10 +1,12 @@
 """Answering requests as they arrive."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from clickloom.jobs.scoring import answer_requests
+from clickloom.jobs.scoring import answer_requests, write_line_answers
+from clickloom.sources import folders
 from clickloom.sources.model_store import load_model
+from clickloom.sources.text_lines import with_origins
 from clickloom.streaming.stream_setup import StreamSetup
 
 
@@ -23,3 +25,17 @@ def start_scoring(
     if valid_only:
         answers = answers.where("errors = ''")
     return setup.start(answers.writeStream.format("parquet").option("path", setup.output))
+
+
+def start_line_scoring(
+    spark: SparkSession, setup: StreamSetup, model_folder: str, name: str | None = None
+) -> StreamingQuery:
+    """Answer JSON-lines files as they land, just as ``score_json_lines`` would."""
+    model = load_model(spark, model_folder, name)
+
+    def answer(lines: DataFrame, batch_id: int) -> None:
+        # A batch owns one folder, so a replayed batch replaces what its first attempt left.
+        write_line_answers(lines, model, f"{setup.output}/batch={batch_id}")
+
+    folders.create(spark, setup.output)
+    return setup.start(with_origins(setup.reader(spark).text(setup.landing)).writeStream.foreachBatch(answer))
