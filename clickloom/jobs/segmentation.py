@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.models.segments import SEGMENT_COUNT, SegmentModel, finite_profiles, fit_segments
+from clickloom.operators.history import profiles_as_of
 from clickloom.operators.segments import overall_silhouette
 from clickloom.runtime import concurrently
 from clickloom.schemas import SEED
@@ -33,6 +34,11 @@ def publish_segments(profiles: DataFrame, model: SegmentModel, output_folder: st
     return write_parquet(lookup, f"{output_folder}/{LOOKUP_TABLE}")
 
 
+def publish_profile_history(feature_rows: DataFrame, model: SegmentModel, path: str) -> DataFrame:
+    """Replace the table of every impression with its user's profile and segment from just before, and return it."""
+    return write_parquet(model.assign(profiles_as_of(feature_rows)).drop("squared_distance"), path)
+
+
 def segment_users(
     spark: SparkSession, profile_path: str, output_folder: str, k: int = SEGMENT_COUNT, seed: int = SEED
 ) -> Segmentation:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.sql import double
-from clickloom.jobs import segmentation
+from clickloom.jobs import audiences, segmentation
 from clickloom.models.segments import finite_profiles, refine_segments
 from clickloom.operators import segments
 from clickloom.operators.profiles import rank_by_engagement
@@ -98,5 +98,18 @@ def weekly_segment_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.weekly_moves(inputs.feature_rows(spark, data_dir), load_segment_model(spark, data_dir))
 
 
+def profile_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every clean impression with its user's profile and saved segment as known just before it was shown."""
+    model, path = load_segment_model(spark, data_dir), scratch_folder(spark, "profile-history")
+    return segmentation.publish_profile_history(inputs.feature_rows(spark, data_dir), model, path)
+
+
+def lookalike_audience_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How near each other user is to those who clicked a gaming ad. The nearest tenth are published as an audience."""
+    folder, feature_path = scratch_folder(spark, "audience"), inputs.feature_path(spark, data_dir)
+    write_parquet(inputs.profiles(spark, data_dir), f"{folder}/user_profile")
+    return audiences.build_audience(spark, feature_path, f"{folder}/user_profile", f"{folder}/audience", "gaming", 0.1)
+
+
 def _stored_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(finite_profiles(inputs.profiles(spark, data_dir)), "finite-profiles")
