@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.jobs import scoring
-from clickloom.models import inference
+from clickloom.models import dependence, inference
 from clickloom.models.network import NETWORK_NAME
 from clickloom.models.tree_training import DECISION_TREE, RANDOM_FOREST
 from clickloom.operators import drift, requests
@@ -57,6 +57,12 @@ def explain_request_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.explain_scores(inputs.valid_requests(spark, data_dir), forest, "request_id")
 
 
+def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the saved forest's mean probability responds to each request field, with the others left as they are."""
+    forest = load_model(spark, data_dir, SERVED_MODEL)
+    return dependence.partial_dependence(inputs.valid_requests(spark, data_dir), forest)
+
+
 def shadow_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the saved tree and network would depart from the served forest on each day's requests."""
     trees = load_tree_models(spark, data_dir)

@@ -5,6 +5,7 @@ so every delivery but the first is taken by a restart from the checkpoint.
 """
 
 from datetime import datetime
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from clickloom.plans import inputs
 from clickloom.runtime import scratch_folder
 from clickloom.sources.archive import cut_by_time, land_csv_files, land_parquet
 from clickloom.sources.model_store import load_tree_models, save_model
-from clickloom.streaming import csv_features, dashboards, network_updates, scoring, user_segments
+from clickloom.streaming import csv_features, dashboards, network_updates, outcomes, scoring, user_segments
 from clickloom.streaming.stream_setup import StreamSetup
 
 ROLLOVER_DAYS_BEFORE_END = 6
@@ -72,6 +73,18 @@ def stream_model_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.model_monitor_table(spark, setup).read()
 
 
+def stream_score_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every logged score the latest record of its impression, as both logs arrive."""
+    setup = StreamSetup.under(scratch_folder(spark, "outcome-stream"))
+    landings = [
+        land_parquet(inputs.deliveries(spark, data_dir, name, time_column), f"{setup.landing}/{name}")
+        for name, time_column in (("scored_labels", "scored_at"), ("impressions", "received_at"))
+    ]
+    for _ in zip_longest(*landings):
+        outcomes.start_score_outcomes(spark, setup).awaitTermination()
+    return outcomes.outcome_table(spark, setup).read()
+
+
 def stream_network_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the saved network further on each delivery. Returns one row per version that was published."""
     setup = StreamSetup.under(scratch_folder(spark, "network-stream"))

@@ -34,3 +34,15 @@ SLIDING_QUALITY = f"""
         avg(((score >= 0.5) = (label = 1))::INT) AS accuracy, {LOG_LOSS} AS log_loss
     FROM (SELECT *, unnest([0, 6, 12, 18]) AS hours_back FROM ({USABLE_SCORES})) GROUP BY ALL
 """
+
+SCORE_OUTCOMES = """
+WITH scores AS (
+    SELECT DISTINCT impression_id, model_name, scored_at, score FROM scored_labels WHERE score BETWEEN 0 AND 1
+), outcomes AS (
+    SELECT impression_id, user_id, clicked, received_at,
+        bool_or(clicked = 0) OVER versions AND bool_or(clicked = 1) OVER versions AS was_revised
+    FROM impressions WINDOW versions AS (PARTITION BY impression_id)
+    QUALIFY row_number() OVER (PARTITION BY impression_id ORDER BY received_at DESC) = 1
+)
+SELECT * REPLACE (was_revised IS TRUE AS was_revised) FROM scores LEFT JOIN outcomes USING (impression_id)
+"""

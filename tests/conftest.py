@@ -9,6 +9,12 @@ from pyspark.sql import SparkSession
 from tests.odd_tables import write_data_folder, write_odd_tables
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", returncode=4)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A session in a time zone with daylight saving time, which zoneless timestamps must not notice."""
@@ -31,13 +37,13 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """2,000 impressions."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """20,000 impressions: enough for models to learn something."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

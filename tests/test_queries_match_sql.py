@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from clickloom.plans import (
     etl,
@@ -81,6 +82,7 @@ EXPECTED = {
     streams.stream_user_segments: streams_sql.PROFILES_WITH_SEGMENTS,
     streams.stream_hourly_ctr: streams_sql.HOURLY_CTR,
     streams.stream_model_monitor: streams_sql.SLIDING_QUALITY,
+    streams.stream_score_outcomes: streams_sql.SCORE_OUTCOMES,
 }
 UNSCALABLE_STEPS = re.compile(
     r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|windowspecdefinition\((\S+ (ASC|DESC)|specified)"
@@ -88,18 +90,33 @@ UNSCALABLE_STEPS = re.compile(
 COSTLY_FILTER = re.compile(r"Condition : .*(pythonUDF|from_csv|parseJson)")
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plan of every table that is written meanwhile. What a job returns is often just a scan of one."""
+    plans, start = [], DataFrameWriter.__init__
+
+    def note_and_start(writer, rows):
+        plans.append(plan_of(rows))
+        start(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_and_start)
+    return plans
+
+
 @pytest.mark.parametrize("folder", ["medium_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_query_matches_sql(spark, request, query, folder):
+def test_query_matches_sql(spark, request, written_plans, query, folder):
     data_dir = request.getfixturevalue(folder)
     result = query(spark, data_dir)
-    plan = plan_of(result)
+    plan = "\n".join([*written_plans, plan_of(result)])
     assert not UNSCALABLE_STEPS.search(plan) and not COSTLY_FILTER.search(plan)
     assert_same_rows(result.toArrow(), connect(data_dir).sql(EXPECTED[query]).to_arrow_table())
 
 
-def test_the_plan_patterns_notice_what_they_look_for(spark):
+def test_the_plan_patterns_notice_what_they_look_for(spark, written_plans, tmp_path):
     rows = spark.range(3)
+    rows.crossJoin(rows.toDF("other")).write.parquet(f"{tmp_path}/pairs")
+    assert UNSCALABLE_STEPS.search(*written_plans)
     for window in ("rank() OVER (ORDER BY id)", "sum(id) OVER ()"):
         assert UNSCALABLE_STEPS.search(plan_of(rows.selectExpr(window)))
     assert COSTLY_FILTER.search(plan_of(rows.selectExpr("from_csv(string(id), 'n int') AS line").where("line.n > 0")))
