@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from dataclasses import asdict
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.jobs import end_to_end, etl, scoring, segmentation, training
+from clickloom.jobs import audiences, end_to_end, etl, promotion, scoring, segmentation, training
 from clickloom.models.network_training import NetworkSettings
 from clickloom.models.segments import SEGMENT_COUNT
 from clickloom.plans.catalog import all_queries
@@ -25,6 +25,10 @@ OPTIONS = {
     "features": {"required": True, "help": "Parquet feature table"},
     "profiles": {"required": True, "help": "Parquet user profile table"},
     "requests": {"required": True, "help": "Parquet table of scoring requests"},
+    "lines": {"required": True, "help": "folder of files with one JSON request per line"},
+    "extras": {"action": "store_true", "help": "keep undeclared CSV columns, with inferred types"},
+    "category": {"required": True, "help": "ad category whose clickers the audience should resemble"},
+    "share": {"type": float, "default": 0.1, "help": "share of the other users to take"},
     "model": {"required": True, "help": "model folder"},
     "output": {"required": True, "help": "folder to write to"},
     "name": {"help": "which model to use if the folder holds several"},
@@ -47,9 +51,9 @@ def _generate(spark: SparkSession, output: str, rows: int, seed: int) -> dict[st
     return impressions.selectExpr("count(*) AS row_count", "avg(clicked) AS click_rate").first().asDict()
 
 
-def _etl(spark: SparkSession, input_path: str, output: str) -> dict[str, Any]:
+def _etl(spark: SparkSession, input_path: str, output: str, extras: bool) -> dict[str, Any]:
     """Turn CSV files into the feature table and ranked user profiles."""
-    return asdict(etl.run_etl(spark, input_path, output))
+    return asdict(etl.run_etl(spark, input_path, output, extras))
 
 
 def _segment(spark: SparkSession, profiles: str, output: str, k: int) -> dict[str, Any]:
@@ -69,10 +73,29 @@ def _train_network(spark: SparkSession, features: str, model: str, epochs: int)
     return {"train_losses": report.losses, "results": report.results}
 
 
+def _promote(spark: SparkSession, features: str, model: str) -> dict[str, Any]:
+    """Retrain the forest, and replace the served model if the new one wins on the latest week."""
+    return asdict(promotion.promote_model(spark, features, model))
+
+
+def _audience(spark: SparkSession, features: str, profiles: str, output: str, category: str, share: float) -> dict:
+    """Write the users who most resemble the clickers of an ad category."""
+    users = audiences.build_audience(spark, features, profiles, output, category, share)
+    return {"audience_size": users.where("in_audience").count()}
+
+
+def _score_lines(spark: SparkSession, lines: str, model: str, output: str, name: str | None) -> dict[str, Any]:
+    """Validate and answer JSON-lines files of requests."""
+    return _tally(scoring.score_json_lines(spark, lines, model, output, name))
+
+
 def _score(spark: SparkSession, requests: str, model: str, output: str, name: str | None) -> dict[str, Any]:
     """Validate and answer a table of requests."""
     table = spark.read.schema(TABLE_SCHEMAS["score_requests"]).parquet(requests)
-    answers = scoring.score_requests(table, model, output, name)
+    return _tally(scoring.score_requests(table, model, output, name))
+
+
+def _tally(answers: DataFrame) -> dict[str, Any]:
     return answers.selectExpr("count_if(errors = '') AS scored", "count_if(errors != '') AS rejected").first().asDict()
 
 
@@ -97,10 +120,13 @@ def _run(spark: SparkSession, input_path: str, output: str, k: int, epochs: int)
 
 COMMANDS = {
     "generate": (_generate, ["output", "rows", "seed"]),
-    "etl": (_etl, ["input", "output"]),
+    "etl": (_etl, ["input", "output", "extras"]),
     "segment": (_segment, ["profiles", "output", "k"]),
     "train-trees": (_train_trees, ["features", "model"]),
     "train-network": (_train_network, ["features", "model", "epochs"]),
+    "promote": (_promote, ["features", "model"]),
+    "audience": (_audience, ["features", "profiles", "output", "category", "share"]),
+    "score-lines": (_score_lines, ["lines", "model", "output", "name"]),
     "score": (_score, ["requests", "model", "output", "name"]),
     "score-stream": (_score_stream, ["landing", "model", "output", "checkpoint", "interval", "name"]),
     "report": (_report, ["query", "data", "output"]),

@@ -6,7 +6,6 @@ import pytest
 
 from clickloom import cli
 from clickloom.jobs import end_to_end
-from clickloom.plans import etl, inputs
 from clickloom.schemas import IMPRESSION_FIELDS
 from clickloom.sources.synthetic import generate_impressions
 from tests.builders import Stopped, body, request, stop, table
