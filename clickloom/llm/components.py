@@ -9,9 +9,9 @@ from clickloom.runtime import Store
 def connected_components(links: DataFrame, store: Store) -> DataFrame:
     """A ``component`` for every ``node`` that stands in the columns ``a`` and ``b`` of a link to another node.
 
-    Each round renames every node after the member of its neighbourhood with the least hash and keeps the links that
-    still join two names. That takes a logarithmic number of rounds, even on long chains, and neighbourhoods are
-    only ever aggregated, never gathered. Rounds are written through ``store``, so none is ever run again.
+    Each step renames every node after the member of its neighbourhood with the least hash and keeps the links that
+    still join two names. That takes a logarithmic number of steps, even on long chains, and neighbourhoods are
+    only ever aggregated, never gathered. Steps are written through ``store``, so none is ever run again.
     """
     renamings = []
     links = store(_distinct_links(links))

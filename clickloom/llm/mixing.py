@@ -41,7 +41,7 @@ def plan_mix(
     id_col: str = "doc_id",
     source_col: str = "source",
 ) -> DataFrame:
-    """Add ``size``, ``source_size``, the source's ``target`` and the ``positions`` (0..1) at which training reads a row.
+    """Add ``size``, ``source_size``, the source's ``target`` and the ``positions`` (0..1) at which a row is read.
 
     ``schedules`` has a ``source`` and its ``schedule``. The sources share ``budget_share`` of all sizes by the areas
     under their schedules. No target exceeds ``max_epochs`` times the source's size: the excess is shared by the
@@ -96,7 +96,7 @@ def _targets(lanes: DataFrame, schedules: DataFrame, budget_share: float, max_ep
     area = F.expr("coalesce(array_max(pieces.area_through), 0D)")
     sources = materialize(sizes.join(integrated, "origin", "left").withColumn("area", area), "mix-sources")
 
-    # Tokens per unit of area. Each round caps the sources that overflow and raises the level of the others.
+    # Tokens per unit of area. Each step caps the sources that overflow and raises the level of the others.
     limit, level = F.col("source_size") * max_epochs, 0.0
     while True:
         is_full = (F.col("area") > 0) & (limit <= F.col("area") * level)

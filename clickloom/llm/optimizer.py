@@ -6,6 +6,8 @@ import numpy as np
 
 REMEMBERED_STEPS = 10
 
+Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
+
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
@@ -17,7 +19,7 @@ def logistic_loss(logits: np.ndarray, targets: np.ndarray) -> tuple[float, np.nd
     return float((np.logaddexp(0, logits) - targets * logits).sum()), sigmoid(logits) - targets
 
 
-def minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size: int, max_steps: int = 150) -> np.ndarray:
+def minimize(objective: Objective, size: int, max_steps: int = 150) -> np.ndarray:
     """The minimum of a convex function that returns its value and gradient, by L-BFGS (Nocedal, 1980) from zero."""
     point, history = np.zeros(size), []
     value, gradient = objective(point)

@@ -114,7 +114,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     held_out = F.expr("crc32(binary(string(doc_id))) % 3 <=> 1")
     scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out)), threshold=0.7)
-    return scored.select("doc_id", held_out.alias("held_out"), "score", F.col("is_toxic").cast("int").alias("predicted"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", F.expr("int(is_toxic) AS predicted"))
 
 
 def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,7 +110,8 @@ def _cut_stretches(pieces: DataFrame, texts: DataFrame, window: int) -> DataFram
     wanted = F.expr(f"collect_list(struct(shard, start, int(end - start) + {window - 1} AS bytes)) AS wanted")
     holders = texts.join(runs.groupBy("key", "base").agg(wanted), ["key", "base"])
     numbered = holders.selectExpr("*", "row_number() OVER (PARTITION BY key, base ORDER BY key) AS copy")
-    stretch = "key, it.start AS base, substr(content, int(it.start - base) + 1, it.bytes) AS content, it.shard, it.bytes"
+    content = "substr(content, int(it.start - base) + 1, it.bytes)"
+    stretch = f"key, it.start AS base, {content} AS content, it.shard, it.bytes"
     return numbered.where("copy = 1").selectExpr(f"inline(transform(wanted, it -> struct({stretch})))")
 
 

@@ -54,7 +54,12 @@ class ImportanceModel:
 
 
 def importance_resample(
-    docs: DataFrame, model: ImportanceModel, share: float, seed: int = 42, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    model: ImportanceModel,
+    share: float,
+    seed: int = 42,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """Add ``log_weight`` and ``keep``, which marks a Gumbel top-k sample of ``share`` of the rows, rounded up.
 

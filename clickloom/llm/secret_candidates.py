@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 
 
 class Rule(NamedTuple):
-    """Matches of ``pattern`` whose one group has ``min_length`` characters or more. Firm rules need no second opinion."""
+    """Matches of ``pattern`` whose one group has ``min_length`` characters or more. Firm ones are always reported."""
 
     kind: str
     pattern: str

@@ -1,4 +1,4 @@
-"""Labelled findings to start from, for teams that have not yet reviewed any of their own.
+"""Labelled findings to start from, for teams that have not yet labelled any of their own.
 
 Random strings in the shapes of credentials, and harmless look-alikes, are set into passages of the corpus. All of
 them are made up and open nothing.

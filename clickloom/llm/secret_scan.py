@@ -85,7 +85,9 @@ def scan_secrets(docs: DataFrame, model: SecretModel, text_col: str = "text") ->
     return with_fields(docs, F.struct(text_function(scan, _SECRETS)(text_of(text_col)).alias("secrets")))
 
 
-def redact_secrets(docs: DataFrame, model: SecretModel, marker: str = "[REDACTED]", text_col: str = "text") -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, model: SecretModel, marker: str = "[REDACTED]", text_col: str = "text"
+) -> DataFrame:
     """Replace what ``scan_secrets`` finds by ``marker``, once per run of overlapping spans. Null texts stay null."""
 
     def redact(texts: pa.Array) -> pa.Array:

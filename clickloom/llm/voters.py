@@ -99,6 +99,7 @@ def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             settings = scramble(scramble(spaced[places - 1]) ^ spaced[places + 1]).astype(np.int32)
             yield pa.record_batch({"word": words.hashes.view(np.int64), "setting": settings, "clean": places * 0})
         clean_texts = text_chunks(batch["text"].filter(pc.invert(batch["label"])))
-        hashes, counts = np.unique(np.concatenate([Words.of(texts).hashes for texts in clean_texts]), return_counts=True)
+        clean_words = np.concatenate([Words.of(texts).hashes for texts in clean_texts])
+        hashes, counts = np.unique(clean_words, return_counts=True)
         no_settings = pa.nulls(len(hashes), pa.int32())
         yield pa.record_batch({"word": hashes.view(np.int64), "setting": no_settings, "clean": counts})

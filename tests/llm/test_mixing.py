@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.mixing import order_mix, plan_mix, schedule, word_count
 from clickloom.llm.queries import curriculum_mix, rotating_schedules
-from tests.llm.corpora import frame, keeps_own_columns, odd_rows, plan_of, runs_python, table_rows, with_clashing_columns
+from tests.llm.corpora import (
+    frame,
+    keeps_own_columns,
+    odd_rows,
+    plan_of,
+    runs_python,
+    table_rows,
+    with_clashing_columns,
+)
 
 SIZED = "doc_id bigint, source string, tokens bigint"
 FLAT = [(0, 1), (1, 1)]

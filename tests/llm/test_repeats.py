@@ -18,7 +18,7 @@ from clickloom.llm.repeats import ShardSettings, remove_repeats
 from clickloom.llm.spilling import MemoryBudget, SpillingQueue
 from tests.llm.corpora import documents, keeps_own_columns, odd_rows, prose, table_rows, with_clashing_columns
 
-TINY = MemoryBudget(resident_bytes=64, chunk=16)
+AMPLE, TINY = MemoryBudget(), MemoryBudget(resident_bytes=64, chunk=16)
 
 
 def symbols(content):
@@ -45,9 +45,7 @@ def results_of(rows):
 
 
 @settings(max_examples=150, deadline=None)
-@given(
-    st.text("abc", max_size=60), st.integers(1, 4), st.sampled_from([1, 7, 400]), st.sampled_from([MemoryBudget(), TINY])
-)
+@given(st.text("abc", max_size=60), st.integers(1, 4), st.sampled_from([1, 7, 400]), st.sampled_from([AMPLE, TINY]))
 def test_suffixes_and_common_prefixes_are_those_of_plain_sorting(text, copies, cap, budget):
     content = text.encode() * copies
     order = sorted(range(len(content) + 1), key=lambda at: content[at:])
@@ -103,7 +101,7 @@ def test_odd_rows_and_empty_tables(spark):
 def test_the_query_matches_counting_every_window(spark, small_dir):
     docs = table_rows(small_dir, "documents")
     expected = [
-        (doc["doc_id"], size := len(doc["text"].encode()), size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (doc["doc_id"], n := len(doc["text"].encode()), n - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc, (spans, kept) in zip(docs, by_brute_force([doc["text"] for doc in docs], 400))
     ]
     assert sorted(map(tuple, repeat_report(spark, small_dir).collect())) == sorted(expected)
