@@ -36,8 +36,8 @@ def cut_pieces(texts: DataFrame, window: int, slack: int) -> DataFrame:
 def _cut_batch(batch: pa.RecordBatch, window: int, slack: int, rolling: RollingHash) -> Iterator[pa.RecordBatch]:
     content, offsets = text_bytes(batch["content"])
     bases = batch["base"].to_numpy()
-    for done in range(0, len(content) - window + 1, WINDOWS_AT_ONCE):
-        part = content[done : done + WINDOWS_AT_ONCE + window - 1]
+    for done, end in _parts(offsets, window):
+        part = content[done:end]
         firsts, counts, anchors, sightings = _anchor_runs(part, offsets - done, window, slack, rolling)
         owners = np.searchsorted(offsets, done + firsts, "right") - 1
         starts, raw = bases[owners] + done + firsts - offsets[owners], part.tobytes()
@@ -55,6 +55,17 @@ def _cut_batch(batch: pa.RecordBatch, window: int, slack: int, rolling: RollingH
         )
 
 
+def _parts(offsets: np.ndarray, window: int) -> Iterator[tuple[int, int]]:
+    """Ranges of bytes that between them hold every window once. Equal texts are cut alike, wherever they lie."""
+    start = 0
+    while start < offsets[-1]:
+        border = int(offsets[np.searchsorted(offsets, start + WINDOWS_AT_ONCE, "right") - 1])
+        following, overlap = (border, 0) if border > start else (start + WINDOWS_AT_ONCE, window - 1)
+        if following + overlap - start >= window:
+            yield start, following + overlap
+        start = following
+
+
 def _anchor_runs(
     content: np.ndarray, offsets: np.ndarray, window: int, slack: int, rolling: RollingHash
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -75,6 +86,6 @@ def _anchor_runs(
     firsts, counts, text_ends = firsts[inside], counts[inside], text_ends[inside]
     anchors = grams[least[firsts] & place_mask]
     # Periodic text meets its anchor again and again; such runs are joined, up to about a window's length.
-    keys = np.stack([anchors.view(np.int64), text_ends, firsts // window])
+    keys = np.stack([anchors.view(np.int64), text_ends, (text_ends - firsts) // window])
     heads = np.flatnonzero((np.diff(keys, prepend=-1) != 0).any(axis=0))
     return firsts[heads], np.add.reduceat(counts, heads), anchors[heads], np.diff(heads, append=len(firsts))

@@ -89,6 +89,11 @@ def test_removal_matches_counting_every_window(spark, width, sharding):
     assert results_of(rows) == by_brute_force(texts, width)
 
 
+def test_repeated_rows_go_whole_wherever_they_lie_in_a_batch(spark):
+    rows = [(number, prose(number, 90)) for number in range(400)] * 2
+    assert {bytes(row.kept) for row in remove_repeats(documents(spark, rows, partitions=1)).collect()} == {b""}
+
+
 def test_odd_rows_and_empty_tables(spark):
     long_text = odd_rows()[4][1]
     docs = documents(spark, odd_rows() + [(None, long_text[65_000:66_000] + long_text[-400:])])
