@@ -6,6 +6,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.runtime import materialize
+
 
 def column(name: str) -> Column:
     """The column of exactly this name, dots and backticks included."""
@@ -55,6 +57,15 @@ def attach(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:
     return joined.select(*columns_except(rows, names), *[F.col(packed)[name].alias(name) for name in names])
 
 
+def bounded_sample(rows: DataFrame, max_rows: int, seed: int) -> DataFrame:
+    """At most ``max_rows`` distinct rows, picked and ordered by hash.
+
+    A filter thins the table first. A limit alone would fetch that many rows from every partition.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(*map(column, rows.columns), F.lit(seed)), 1)
+    return rows.where(draw / 2.0**63 <= 1.5 * max_rows / max(rows.count(), 1)).distinct().orderBy(draw).limit(max_rows)
+
+
 def label_sample(labels: DataFrame, id_col: str, label_col: str, max_rows: int, seed: int) -> DataFrame:
     """At most ``max_rows`` labelled ids, picked by hash, as ``key`` and a boolean ``label``, marked for broadcast.
 
@@ -62,5 +73,5 @@ def label_sample(labels: DataFrame, id_col: str, label_col: str, max_rows: int,
     """
     given = labels.select(column(id_col).alias("key"), column(label_col).try_cast("double").alias("label"))
     agreed = given.where("key IS NOT NULL AND label IN (0, 1)").groupBy("key").agg(F.avg("label").alias("label"))
-    sample = agreed.where("label IN (0, 1)").orderBy(F.xxhash64("key", F.lit(seed)), "key").limit(max_rows)
-    return F.broadcast(sample.selectExpr("key", "label = 1 AS label"))
+    usable = agreed.where("label IN (0, 1)").selectExpr("key", "label = 1 AS label")
+    return F.broadcast(materialize(bounded_sample(usable, max_rows, seed), "label-sample"))

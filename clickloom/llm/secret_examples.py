@@ -11,9 +11,8 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from clickloom.llm.frames import text_of
+from clickloom.llm.frames import bounded_sample, text_of
 from clickloom.llm.secret_candidates import find_candidates
 from clickloom.runtime import small_frame
 
@@ -44,9 +43,9 @@ TOKEN_PREFIXES = ("ghp_", "glpat-", "sk-", "sk_live_", "xoxb-", "AIza", "hf_", "
 
 def starter_findings(docs: DataFrame, count: int = 3000, seed: int = 42, text_col: str = "text") -> DataFrame:
     """About ``count`` labelled findings, each within a passage from a hashed sample of at most as many documents."""
-    drawn = docs.select(text_of(text_col).alias("text")).withColumn("draw", F.xxhash64("text", F.lit(seed)))
-    start = f"1 + int(pmod(draw, greatest(length(text) - {PASSAGE_CHARS}, 1)))"
-    sample = drawn.selectExpr("draw", f"substr(text, {start}, {PASSAGE_CHARS}) AS passage").orderBy("draw").limit(count)
+    texts = bounded_sample(docs.select(text_of(text_col).alias("text")), count, seed)
+    start = f"1 + pmod(hash(text), greatest(length(text) - {PASSAGE_CHARS}, 1))"
+    sample = texts.selectExpr(f"substr(text, {start}, {PASSAGE_CHARS}) AS passage")
     passages = [row.passage.split(" ") for row in sample.collect()] or [[]]
     words = [word for passage in passages for word in passage if word.isascii() and word.isalpha()] or ["example"]
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.char_network import AFTER, BEFORE, CharNetwork, encode
-from clickloom.llm.frames import column, text_of, with_fields
+from clickloom.llm.frames import bounded_sample, column, text_of, with_fields
 from clickloom.llm.optimizer import logistic_loss, minimize, sigmoid
 from clickloom.llm.secret_candidates import RULES, Candidate, find_candidates
 from clickloom.llm.words import arrow_type, text_function
@@ -39,8 +39,8 @@ class SecretModel:
         and null strings are empty. Fewer than two findings of either label raise ``ValueError``.
         """
         strings = [text_of(name).alias(name) for name in ("before", "candidate", "after")]
-        usable = findings.select(*strings, F.col("is_secret").cast("boolean")).dropna().distinct()
-        rows = usable.orderBy(F.xxhash64(*usable.columns, F.lit(seed))).limit(max_findings).collect()
+        usable = findings.select(*strings, F.col("is_secret").cast("boolean")).dropna()
+        rows = bounded_sample(usable, max_findings, seed).collect()
         labels = np.array([row.is_secret for row in rows], bool)
         if min(labels.sum(), (~labels).sum()) < 2 or not 0 < min_recall <= 1:
             raise ValueError("Training needs two findings or more of each label, and a min_recall within 0..1.")

@@ -68,6 +68,7 @@ def fit_toxicity(
         return pa.array(map(bytes, voters.vote(chunk, Words.of(chunk))), pa.binary())
 
     voted = texts.join(known, "key", "left").select(text_function(vote, "binary")("text").alias("votes"), "label")
+    # The number of voters bounds the number of patterns, whatever the size of the corpus.
     patterns = voted.groupBy("votes", F.col("label").cast("double").alias("label")).count().toArrow()
     patterns = patterns.sort_by([("votes", "ascending"), ("label", "ascending")])
     label_model = LabelModel.fit(_votes(patterns, voters), patterns["count"].to_numpy(), patterns["label"].to_numpy())
