@@ -47,6 +47,38 @@ class TilingRule:
         return {"coverage": coverage, "tiles": sorted(tiles)} if coverage >= self.min_coverage else None
 
 
+class SeedIndex:
+    """The items' seeds in hash order, behind a table that rules out most other seeds at one look."""
+
+    def __init__(self, items: pa.Table, rule: TilingRule) -> None:
+        self._rule, self._ids = rule, items["item_id"].to_pylist()
+        self._items = Words.of(items["item"].combine_chunks())
+        seeds, holders = rule.seeds(self._items)
+        order = np.argsort(seeds)
+        self._seeds, self._holders, self._lengths = seeds[order], holders[order], self._items.counts
+        self._may_match = np.zeros(2**FILTER_BITS, bool)
+        self._may_match[seeds >> np.uint64(64 - FILTER_BITS)] = True
+
+    def leaks(self, texts: pa.Array) -> list[list[dict]]:
+        """For each text, the items that have leaked into it."""
+        words, leaks = Words.of(texts), [[] for _ in range(len(texts))]
+        seeds, owners = self._rule.seeds(words)
+        likely = np.flatnonzero(self._may_match[seeds >> np.uint64(64 - FILTER_BITS)])
+        hits = likely[self._seeds.take(self._seeds.searchsorted(seeds[likely]), mode="clip") == seeds[likely]]
+        numbers, cuts = np.unique(owners[hits], return_index=True)
+        for number, shared in zip(numbers, np.split(seeds[hits], cuts[1:])):
+            for item in self._within_reach(np.unique(shared)):
+                if leak := self._rule.leak(self._items.of_text(item), words.of_text(number)):
+                    leaks[number].append({"item_id": self._ids[item], **leak})
+        return leaks
+
+    def _within_reach(self, shared: np.ndarray) -> np.ndarray:
+        """The items of which these seeds could cover enough."""
+        firsts, ends = self._seeds.searchsorted(shared), self._seeds.searchsorted(shared, "right")
+        items, counts = np.unique(self._holders[ranges(firsts, ends - firsts)], return_counts=True)
+        return items[counts * self._rule.min_match / self._lengths[items] >= self._rule.min_coverage]
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -67,8 +99,8 @@ def find_contamination(
     items = items.distinct()
     if items.selectExpr("coalesce(sum(octet_length(item) + 8), 0)").first()[0] <= max_broadcast_bytes:
         returns = f"array<struct<item_id: bigint, {_TILING}>>"
-        index, kind = docs.sparkSession.sparkContext.broadcast(_index(items.toArrow(), rule)), arrow_type(returns)
-        search = text_function(lambda texts: pa.array(_search(texts, rule, **index.value), kind), returns)
+        index, kind = SeedIndex(items.toArrow(), rule), arrow_type(returns)
+        search = text_function(lambda texts: pa.array(index.leaks(texts), kind), returns)
         return with_fields(docs, F.struct(F.sort_array(search(text_of(text_col))).alias("leaks")))
 
     key, found = row_key(id_col, text_col), unused_name(docs, "found")
@@ -77,47 +109,6 @@ def find_contamination(
     return with_fields(attached, F.struct(F.coalesce(found, F.array()).alias("leaks"))).drop(found)
 
 
-def _index(items: pa.Table, rule: TilingRule) -> dict:
-    """The items' words, their seeds in hash order, and a table that rules out most other seeds at one look."""
-    words = Words.of(items["item"].combine_chunks())
-    seeds, holders = rule.seeds(words)
-    may_match = np.zeros(2**FILTER_BITS, bool)
-    may_match[seeds >> np.uint64(64 - FILTER_BITS)] = True
-    order = np.argsort(seeds)
-    return {
-        "ids": items["item_id"].to_pylist(),
-        "item_words": (words.hashes, words.bounds),
-        "seeds": seeds[order],
-        "holders": holders[order],
-        "may_match": may_match,
-    }
-
-
-def _search(
-    texts: pa.Array,
-    rule: TilingRule,
-    ids: list[int | None],
-    item_words: tuple[np.ndarray, np.ndarray],
-    seeds: np.ndarray,
-    holders: np.ndarray,
-    may_match: np.ndarray,
-) -> list[list[dict]]:
-    words, items, leaks = Words.of(texts), Words(*item_words), [[] for _ in range(len(texts))]
-    hashes, owners = rule.seeds(words)
-    likely = np.flatnonzero(may_match[hashes >> np.uint64(64 - FILTER_BITS)])
-    firsts, ends = np.searchsorted(seeds, hashes[likely]), np.searchsorted(seeds, hashes[likely], "right")
-    hits = np.flatnonzero(ends > firsts)
-    numbers, cuts = np.unique(owners[likely[hits]], return_index=True)
-    item_lengths = items.counts
-    for number, own in zip(numbers, np.split(hits, cuts[1:])):
-        own = own[np.unique(firsts[own], return_index=True)[1]]
-        sharers, shared = np.unique(holders[ranges(firsts[own], ends[own] - firsts[own])], return_counts=True)
-        for item in sharers[shared * rule.min_match / item_lengths[sharers] >= rule.min_coverage]:
-            if leak := rule.leak(items.of_text(item), words.of_text(number)):
-                leaks[number].append({"item_id": ids[item], **leak})
-    return leaks
-
-
 def _join_by_shuffle(texts: DataFrame, items: DataFrame, rule: TilingRule) -> DataFrame:
     """Per ``key`` of a text with leaks, the list of them."""
     kind = arrow_type(f"struct<{_TILING}>")
