@@ -12,6 +12,7 @@ import numpy as np
 MAX_ITERATIONS = 300
 TOLERANCE = 1e-4
 SMOOTHING = 0.5
+ENOUGH_LABELS = 30
 # A link stays if it accounts for this share of what the class leaves uncertain about one of its two voters.
 MIN_DEPENDENCE = 0.1
 
@@ -31,8 +32,12 @@ class LabelModel:
         """Expectation-maximisation over distinct 0/1 vote patterns and how often each occurs.
 
         ``known`` is a pattern's class where its rows are labelled and NaN elsewhere. It may be all NaN: the class that
-        voters fire for is then taken to be 1.
+        voters fire for is then taken to be 1. Given enough labels, the other rows together weigh no more than they do,
+        or the classes would drift towards whatever clusters the corpus has (Nigam et al., 2000).
         """
+        labelled, unlabelled = counts[~np.isnan(known)].sum(), counts[np.isnan(known)].sum()
+        if ENOUGH_LABELS <= labelled < unlabelled:
+            counts = np.where(np.isnan(known), counts * (labelled / unlabelled), counts)
         answers = np.stack([1 - votes, votes], axis=2).reshape(len(votes), 2 * votes.shape[1]).astype(np.float64)
         belief = 1 - 0.5 ** votes.sum(axis=1)
         for _ in range(MAX_ITERATIONS):

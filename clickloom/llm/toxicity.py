@@ -2,7 +2,7 @@
 
 Many weak voters look at every document. A label model, fitted to the vote patterns of the whole corpus, estimates how
 accurate and how correlated they are and turns their votes into a probability. A linear classifier over hashed words
-is trained on those probabilities, so it also learns words that no voter knows.
+and stems is trained on those probabilities, so it also learns words that no voter knows.
 """
 
 from dataclasses import dataclass
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clickloom.llm.frames import column, label_sample, text_of, with_fields
 from clickloom.llm.label_model import LabelModel
 from clickloom.llm.optimizer import logistic_loss, minimize, sigmoid
-from clickloom.llm.voters import Voters, mine_words
+from clickloom.llm.voters import Voters
 from clickloom.llm.words import Words, text_function
 
 BUCKET_BITS = 20
@@ -39,7 +39,7 @@ class ToxicityModel:
         def classify(texts: pa.Array) -> pa.Array:
             table = np.zeros(2**BUCKET_BITS, np.float32)
             table[buckets] = weights
-            owners, present, values = _features(Words.of(texts), voters)
+            owners, present, values = _features(Words.with_stems(texts), voters)
             return pa.array(sigmoid(bias + np.bincount(owners, table[present] * values, len(texts))))
 
         return text_function(classify, "double")(text)
@@ -62,10 +62,10 @@ def fit_toxicity(
     """
     texts = docs.select(column(id_col).alias("key"), text_of(text_col).alias("text"))
     known = label_sample(labels, id_col, label_col, max_labelled, seed)
-    voters = Voters.of(mine_words(texts.join(known, "key")))
+    voters = Voters.fit(texts.join(known, "key"))
 
     def vote(chunk: pa.Array) -> pa.Array:
-        return pa.array(map(bytes, voters.vote(chunk, Words.of(chunk))), pa.binary())
+        return pa.array(map(bytes, voters.vote(chunk, Words.with_stems(chunk))), pa.binary())
 
     voted = texts.join(known, "key", "left").select(text_function(vote, "binary")("text").alias("votes"), "label")
     # The number of voters bounds the number of patterns, whatever the size of the corpus.
@@ -104,7 +104,7 @@ def _training_sample(texts: DataFrame, voters: Voters, sample_bytes: int, seed:
     """The votes and features of a sample of the distinct texts, in a fixed order."""
 
     def describe(chunk: pa.Array) -> pa.Array:
-        words = Words.of(chunk)
+        words = Words.with_stems(chunk)
         owners, buckets, values = _features(words, voters)
         bounds = np.searchsorted(owners, np.arange(len(chunk) + 1))
         lists = [pa.ListArray.from_arrays(bounds, numbers) for numbers in (buckets.astype(np.int32), values)]

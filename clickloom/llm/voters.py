@@ -28,6 +28,9 @@ PATTERNS = {
     "shouting": r"(?:[A-Z]{3,}[ !]+){3}[A-Z]{3,}!",
 }
 MINED_LEXICONS = 8
+MIN_LIFT = 20
+# Fewer uses of a word than this are no evidence either way.
+MIN_USES = 3
 # A word list fires from this share of a text's words, so that length alone does not make it fire.
 MIN_SHARE = 0.001
 # All lists together are two more voters, which fire from these shares.
@@ -36,70 +39,84 @@ POOLED_SHARES = (0.004, 0.01)
 
 @dataclass(frozen=True)
 class Voters:
-    """Hashed words in ascending order, the number of the list that each is in, and the patterns."""
+    """Hashed words and stems in ascending order, a row for each that marks the lists it is in, and the patterns."""
 
     words: np.ndarray
     lists: np.ndarray
-    list_count: int
     patterns: tuple[str, ...]
 
     @classmethod
-    def of(
-        cls, mined: np.ndarray, lexicons: Mapping[str, str] = LEXICONS, patterns: Mapping[str, str] = PATTERNS
+    def fit(
+        cls,
+        labelled: DataFrame,
+        lexicons: Mapping[str, str] = LEXICONS,
+        patterns: Mapping[str, str] = PATTERNS,
+        max_mined: int = 2000,
     ) -> "Voters":
-        """The given lexicons and patterns, and ``MINED_LEXICONS`` more lists over which the mined words are dealt."""
+        """The given lexicons and patterns, and ``MINED_LEXICONS`` more lists from texts with a boolean ``label``.
+
+        Up to ``max_mined`` words and stems that are ``MIN_LIFT`` times as frequent in toxic texts are dealt over those
+        lists. Lexicon words that clean texts use freely, perhaps in another language, are struck out.
+        """
         given = Words.of(pa.array(list(lexicons.values()), pa.string()))
-        lists = np.concatenate([given.owners, len(lexicons) + np.arange(len(mined)) % MINED_LEXICONS])
-        words, firsts = np.unique(np.concatenate([given.hashes, mined]), return_index=True)
-        return cls(words, lists[firsts], len(lexicons) + MINED_LEXICONS, tuple(patterns.values()))
+        mined, harmless = _weigh_words(labelled, given.hashes, max_mined)
+        kept = ~np.isin(given.hashes, harmless)
+        words, rows = np.unique(np.concatenate([given.hashes[kept], mined]), return_inverse=True)
+        lists = np.zeros((len(words), len(lexicons) + MINED_LEXICONS), np.int8)
+        lists[rows, np.concatenate([given.owners[kept], len(lexicons) + np.arange(len(mined)) % MINED_LEXICONS])] = 1
+        return cls(words, lists, tuple(patterns.values()))
 
     @property
     def count(self) -> int:
         """How many voters there are."""
-        return self.list_count + len(POOLED_SHARES) + len(self.patterns)
+        return self.lists.shape[1] + len(POOLED_SHARES) + len(self.patterns)
 
     def listed(self, words: Words) -> np.ndarray:
-        """The places of the words that are in any list."""
+        """The places of the listed terms among words with stems. A word that is listed both ways counts once."""
         may_match = np.zeros(2**16, bool)
         may_match[self.words.astype(np.uint16)] = True
         likely = np.flatnonzero(may_match.take(words.hashes.astype(np.uint16)))
-        return likely[np.isin(words.hashes[likely], self.words)]
+        places = likely[np.isin(words.hashes[likely], self.words)]
+        return places[np.diff(places // 2, prepend=-1) > 0]
 
     def vote(self, texts: pa.Array, words: Words) -> np.ndarray:
         """A row per text with 1 for every voter that calls it toxic."""
-        places, hits = self.listed(words), np.zeros((len(texts), self.list_count))
-        lists = self.lists[np.searchsorted(self.words, words.hashes[places])]
-        np.add.at(hits, (np.searchsorted(words.bounds, places, "right") - 1, lists), 1)
-        shares = hits / np.maximum(words.counts, 1)[:, None]
+        places, hits = self.listed(words), np.zeros((len(texts), self.lists.shape[1]))
+        owners, lengths = np.searchsorted(words.bounds, places, "right") - 1, np.maximum(words.counts // 2, 1)[:, None]
+        np.add.at(hits, owners, self.lists[np.searchsorted(self.words, words.hashes[places])])
+        pooled = np.bincount(owners, minlength=len(texts))[:, None]
         matched = [pc.match_substring_regex(texts, pattern).to_numpy(False) for pattern in self.patterns]
-        votes = [shares >= MIN_SHARE, shares.sum(axis=1, keepdims=True) >= POOLED_SHARES, *matched]
+        votes = [hits / lengths >= MIN_SHARE, pooled / lengths >= POOLED_SHARES, *matched]
         return np.column_stack(votes).astype(np.int8)
 
 
-def mine_words(labelled: DataFrame, max_words: int = 2000, min_lift: float = 20.0) -> np.ndarray:
-    """Hashes of the words that are ``min_lift`` times as frequent in texts with a true ``label``, commonest first.
+def _weigh_words(labelled: DataFrame, given: np.ndarray, max_mined: int) -> tuple[np.ndarray, np.ndarray]:
+    """The telling words and stems, commonest first, and those of ``given`` that tell little.
 
-    In those texts a word counts once per pair of neighbours, so copies of one toxic text do not taint all its words.
+    In toxic texts a word counts once per pair of neighbours, so copies of one text do not taint all its words.
     """
     uses = labelled.select("text", "label").mapInArrow(_word_uses, "word bigint, setting int, clean bigint")
     tallies = uses.groupBy("word").agg(F.count_distinct("setting").alias("toxic"), F.sum("clean").alias("clean"))
     with scratch_tables(labelled.sparkSession, "lexicon") as store:
         tallies = store(tallies)
         toxic, clean = tallies.selectExpr("coalesce(sum(toxic), 0)", "coalesce(sum(clean), 0)").first()
-        is_lifted = F.col("toxic") / max(toxic, 1) >= min_lift * (F.col("clean") + 0.5) / max(clean, 1)
-        chosen = tallies.where(is_lifted & (F.col("toxic") > 1)).orderBy(F.desc("toxic"), "word").limit(max_words)
-        return chosen.toArrow()["word"].to_numpy().view(np.uint64)
+        is_telling = F.col("toxic") / max(toxic, 1) >= MIN_LIFT * (F.col("clean") + 0.5) / max(clean, 1)
+        mined = tallies.where(is_telling & (F.col("toxic") >= MIN_USES)).orderBy(F.desc("toxic"), "word")
+        is_given = F.col("word").isin(given.view(np.int64).tolist())
+        harmless = tallies.where(is_given & ~is_telling & (F.col("clean") >= MIN_USES))
+        return tuple(rows.toArrow()["word"].to_numpy().view(np.uint64) for rows in (mined.limit(max_mined), harmless))
 
 
 def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for words in map(Words.of, text_chunks(batch["text"].filter(batch["label"]))):
+        for words in map(Words.with_stems, text_chunks(batch["text"].filter(batch["label"]))):
             # A zero before every text keeps neighbours from reaching into another.
-            spaced, places = np.insert(words.hashes, words.bounds, 0), np.arange(len(words.hashes)) + words.owners + 1
+            spaced = np.insert(words.hashes[::2], words.bounds // 2, 0)
+            places = np.arange(len(words.hashes)) // 2 + words.owners + 1
             settings = scramble(scramble(spaced[places - 1]) ^ spaced[places + 1]).astype(np.int32)
             yield pa.record_batch({"word": words.hashes.view(np.int64), "setting": settings, "clean": places * 0})
         clean_texts = text_chunks(batch["text"].filter(pc.invert(batch["label"])))
-        clean_words = np.concatenate([Words.of(texts).hashes for texts in clean_texts])
+        clean_words = np.concatenate([Words.with_stems(texts).hashes for texts in clean_texts])
         hashes, counts = np.unique(clean_words, return_counts=True)
         no_settings = pa.nulls(len(hashes), pa.int32())
         yield pa.record_batch({"word": hashes.view(np.int64), "setting": no_settings, "clean": counts})

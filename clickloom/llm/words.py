@@ -15,6 +15,7 @@ from pyspark.sql.types import DataType
 CHUNK_BYTES = 2**19
 MULTIPLIER = 0x9E3779B97F4A7C15
 LONG_WORD_BYTES = 64
+STEM_BYTES = 5
 _GAP, _LETTER, _MARK = 0, 1, 2
 
 
@@ -84,15 +85,15 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array, verbatim: bool = False) -> "Words":
         """Split at white space and punctuation, ignoring case; ``verbatim`` keeps case and runs of punctuation."""
-        content, offsets = text_bytes(texts if verbatim else pc.utf8_lower(texts))
-        padded = content.tobytes() + b" " * 8
-        kinds = _byte_kinds(padded, _MARK if verbatim else _GAP)
-        is_edge = np.concatenate([[True], kinds[1:] != kinds[:-1]])
-        is_edge[offsets] = True
-        edges = np.flatnonzero(is_edge)
-        words = np.flatnonzero(kinds[edges])
-        starts = edges[words]
-        return cls(_hash_slices(padded, starts, edges[words + 1] - starts), np.searchsorted(starts, offsets))
+        padded, starts, lengths, bounds = _split(texts, verbatim)
+        return cls(_hash_slices(padded, starts, lengths), bounds)
+
+    @classmethod
+    def with_stems(cls, texts: pa.Array) -> "Words":
+        """Like ``of``, but each word is followed by its stem: its first few bytes, which its inflections share."""
+        padded, starts, lengths, bounds = _split(texts, False)
+        stems = ~_hash_slices(padded, starts, np.minimum(lengths, STEM_BYTES))
+        return cls(np.column_stack([_hash_slices(padded, starts, lengths), stems]).ravel(), 2 * bounds)
 
     @property
     def counts(self) -> np.ndarray:
@@ -113,6 +114,19 @@ class Words:
         return np.diff(np.concatenate([[0], np.cumsum(amounts)])[self.bounds])
 
 
+def _split(texts: pa.Array, verbatim: bool) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' bytes with some padding, the starts and lengths of their words, and each text's first word."""
+    content, offsets = text_bytes(texts if verbatim else pc.utf8_lower(texts))
+    padded = content.tobytes() + b" " * 8
+    kinds = _byte_kinds(padded, _MARK if verbatim else _GAP)
+    is_edge = np.concatenate([[True], kinds[1:] != kinds[:-1]])
+    is_edge[offsets] = True
+    edges = np.flatnonzero(is_edge)
+    words = np.flatnonzero(kinds[edges])
+    starts = edges[words]
+    return padded, starts, edges[words + 1] - starts, np.searchsorted(starts, offsets)
+
+
 def _byte_kinds(padded: bytes, punctuation: int) -> np.ndarray:
     ascii_kinds = bytes(_LETTER if chr(code).isalnum() else _GAP if code <= 32 else punctuation for code in range(128))
     kinds = np.frombuffer(bytearray(padded.translate(ascii_kinds + bytes([_LETTER]) * 128)), np.uint8)

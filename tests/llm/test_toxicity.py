@@ -11,7 +11,7 @@ import pytest
 from clickloom.llm.label_model import LabelModel
 from clickloom.llm.queries import toxicity_scores
 from clickloom.llm.toxicity import fit_toxicity, score_toxicity
-from clickloom.llm.voters import mine_words
+from clickloom.llm.voters import Voters
 from clickloom.llm.words import Words
 from tests.llm.corpora import documents, frame, keeps_own_columns, odd_rows, prose, table_rows, with_clashing_columns
 
@@ -40,12 +40,12 @@ def test_the_label_model_recovers_accuracies_and_an_echo_without_labels():
     assert model.posterior(np.array([[0, 0, 0, 0, 1, 1]]))[0] < 0.05
 
 
-def test_copies_of_one_toxic_text_do_not_taint_its_other_words(spark):
+def test_lists_gain_telling_words_and_lose_harmless_ones_however_often_a_text_is_copied(spark):
     rows = [(laced(number, INVENTED_SLURS), True) for number in range(20)] + [("some harmless words", True)] * 50
-    rows += [(prose(number, 300), False) for number in range(100, 300)]
-    mined = mine_words(frame(spark, rows, "text string, label boolean"))
-    assert set(mined[:4]) == set(Words.of(pa.array(INVENTED_SLURS)).hashes)
-    assert not np.isin(Words.of(pa.array(["some harmless words"])).hashes, mined).any()
+    rows += [(prose(number, 300) + " trash", False) for number in range(100, 300)]
+    listed = Voters.fit(frame(spark, rows, "text string, label boolean")).words
+    assert np.isin(Words.with_stems(pa.array(INVENTED_SLURS)).hashes, listed).all()
+    assert np.isin(Words.of(pa.array(["some harmless words trash idiot"])).hashes, listed).tolist() == [0, 0, 0, 0, 1]
 
 
 def test_words_that_only_labels_reveal_are_caught_in_unlabelled_documents(spark):
@@ -77,7 +77,7 @@ def test_the_query_ranks_held_out_documents_and_never_reads_their_labels(spark,
     held = {row["doc_id"]: row["toxic"] for row in labels if zlib.crc32(str(row["doc_id"]).encode()) % 3 == 1}
     rows = {row.doc_id: row for row in toxicity_scores(spark, medium_dir).collect()}
     assert all(rows[row["doc_id"]].held_out == (row["doc_id"] in held) for row in labels)
-    assert np.mean([rows[doc_id].predicted == label for doc_id, label in held.items()]) > 0.93
+    assert np.mean([rows[doc_id].predicted == label for doc_id, label in held.items()]) > 0.97
 
     flipped = [row | {"toxic": row["toxic"] ^ (row["doc_id"] in held)} for row in labels]
     pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
