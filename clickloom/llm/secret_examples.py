@@ -43,10 +43,9 @@ TOKEN_PREFIXES = ("ghp_", "glpat-", "sk-", "sk_live_", "xoxb-", "AIza", "hf_", "
 
 def starter_findings(docs: DataFrame, count: int = 3000, seed: int = 42, text_col: str = "text") -> DataFrame:
     """About ``count`` labelled findings, each within a passage from a hashed sample of at most as many documents."""
-    texts = bounded_sample(docs.select(text_of(text_col).alias("text")), count, seed)
-    start = f"1 + pmod(hash(text), greatest(length(text) - {PASSAGE_CHARS}, 1))"
-    sample = texts.selectExpr(f"substr(text, {start}, {PASSAGE_CHARS}) AS passage")
-    passages = [row.passage.split(" ") for row in sample.collect()] or [[]]
+    excerpt = f"substr(text, 1 + pmod(hash(text), greatest(length(text) - {PASSAGE_CHARS}, 1)), {PASSAGE_CHARS})"
+    excerpts = docs.select(text_of(text_col).alias("text")).selectExpr(f"{excerpt} AS text")
+    passages = [row.text.split(" ") for row in bounded_sample(excerpts, count, seed).collect()] or [[]]
     words = [word for passage in passages for word in passage if word.isascii() and word.isalpha()] or ["example"]
 
     generator, texts, planted = random.Random(seed), [], []

@@ -17,6 +17,8 @@ from clickloom.llm.words import ranges
 # Bounds are compared after these shares of each list: skewed data stops early, evenly spread data near the end.
 READ_SHARES = (1 / 32, 1 / 4, 3 / 4, 31 / 32, 255 / 256, 1)
 QUERIES_AT_ONCE = 128
+# Beyond so many cells of the grid, a task searches several in turn.
+MAX_TASKS = 2**16
 MAX_SQUARED_NORM = 2.0**62
 
 
@@ -72,14 +74,14 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 
 def _deal(rows: DataFrame, own_axis: str, own_count: int, other_axis: str, other_count: int) -> DataFrame:
-    """Put each row at one place of its own axis of the grid, and at every place of the other. A cell is a task."""
+    """Put each row at one place of its own axis of the grid, and at every place of the other."""
     placed = rows.selectExpr(
         "*",
         "xxhash64(id, vector) AS row_hash",
         f"int(pmod(xxhash64(id, vector), {own_count})) AS {own_axis}",
         f"explode(sequence(0, {other_count - 1})) AS {other_axis}",
     )
-    return placed.repartition(own_count * other_count, "block", "shard")
+    return placed.repartition(min(own_count * other_count, MAX_TASKS), "block", "shard")
 
 
 def _search_shard(block: pa.Table, shard: pa.Table, k: int, exclude_own: bool) -> pa.Table:
