@@ -9,16 +9,17 @@ less, whose symbols name the stretches between valleys.
 A suffix tuple is one integer: ``position << COMMON_BITS | common``. In a queue, a ``common`` of 0 means "not known".
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 from clickloom.llm.spilling import MemoryBudget, SpillingQueue
+from clickloom.llm.words import ranges
 
 COMMON_BITS = 16
 MAX_COMMON = 2**COMMON_BITS - 1
-BANDS_PER_LEVEL = 32
+BANDS_PER_LEVEL = 64
 MIN_BAND_SUFFIXES = 8192
 
 
@@ -154,7 +155,7 @@ class _Level:
 
     def _predecessors(self, positions: np.ndarray, is_seed: np.ndarray, rising: bool) -> tuple[np.ndarray, np.ndarray]:
         """The symbol before each suffix, and whether this scan induces the suffix that starts with it."""
-        before, own = self.text.take(positions - 1), self.text.take(positions)
+        before, own = self.text.take(positions - 1, mode="wrap"), self.text.take(positions, mode="wrap")
         return before, (before > own if rising else (before < own) & (before > 0)) | (before == own) & ~is_seed
 
     def _pop_band(
@@ -166,27 +167,35 @@ class _Level:
                 for tuples in source.drain(band):
                     yield tuples, np.full(len(tuples), source is seeds), np.zeros(len(tuples), bool)
             return
-        waiting = queue.pop_all(band)
-        generations = [np.concatenate([waiting, seeds.pop_all(band)])]
-        popped = len(generations[0])
-        successors, is_seed, offset = [np.arange(popped)], np.arange(popped) >= len(waiting), 0
-        while len(generations[-1]):
-            positions = generations[-1] >> COMMON_BITS
-            symbols, induces = self._predecessors(positions, is_seed, rising)
-            staying = np.flatnonzero(induces & (self.band_of.take(symbols) == band))
-            generations.append(positions[staying] - 1 << COMMON_BITS)
-            successors.append(offset + staying)
-            is_seed, offset = np.False_, offset + len(positions)
-        if popped:
-            tuples, successors = np.concatenate(generations), np.concatenate(successors)
+        waiting, given = queue.pop_all(band), seeds.pop_all(band)
+        if popped := len(waiting) + len(given):
+            tuples = np.concatenate([waiting, given])
+            chained, successors = self._induced_within(band, tuples >> COMMON_BITS, len(waiting), rising)
+            tuples = np.concatenate([tuples, chained << COMMON_BITS])
             is_seed, is_settled = np.zeros((2, len(tuples)), bool)
-            is_seed[len(waiting) : popped] = is_settled[successors[popped:]] = True
+            is_seed[len(waiting) : popped] = is_settled[successors] = True
             # Under one symbol come the suffixes induced by earlier bands, those induced by this one, and the seeds.
             keys = self.text.take(tuples >> COMMON_BITS).astype(np.int64) * (3 if rising else -3)
             keys[popped:] += 1
             keys[len(waiting) : popped] += 2
-            order = _follow_ties(keys - keys.min(), successors, popped)
-            yield tuples[order], is_seed[order], is_settled[order]
+            order = _follow_ties(keys - keys.min(), np.concatenate([np.arange(popped), successors]), popped)
+            yield tuples.take(order), is_seed.take(order), is_settled.take(order)
+
+    def _induced_within(
+        self, band: int, positions: np.ndarray, first_seed: int, rising: bool
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The chains of suffixes that ``positions`` induce in their own band, and each one's successor among all."""
+
+        def stays(at: np.ndarray, is_seed: np.ndarray) -> np.ndarray:
+            symbols, induces = self._predecessors(at, is_seed, rising)
+            return induces & (self.band_of.take(symbols) == band)
+
+        heads = np.flatnonzero(stays(positions, np.arange(len(positions)) >= first_seed))
+        firsts = positions[heads] - 1
+        lengths = 1 + _streaks(lambda rows, steps: stays(firsts[rows] - steps, np.False_), firsts)
+        successors = len(positions) - 1 + np.arange(lengths.sum())
+        successors[np.cumsum(lengths) - lengths] = heads
+        return -ranges(-firsts, lengths), successors
 
 
 def _band_size(length: int, budget: MemoryBudget) -> int:
@@ -220,16 +229,29 @@ def _follow_ties(keys: np.ndarray, successors: np.ndarray, first_chained: int) -
 
 def _compare(text: np.ndarray, left: np.ndarray, right: np.ndarray, limits: np.ndarray) -> np.ndarray:
     """For how many symbols each pair of suffixes agrees, at most its limit."""
-    common, active, done = np.zeros(len(left), np.int64), np.flatnonzero(limits > 0), 0
-    while active.size:
-        width = max(min(1024 // active.size, 64), 1)
-        steps = done + np.arange(width)[:, None]
-        equal = text.take(left[active] + steps, mode="clip") == text.take(right[active] + steps, mode="clip")
-        matched = equal[0] if width == 1 else np.logical_and.accumulate(equal).sum(axis=0)
-        common[active] += matched
+
+    def agree(rows: np.ndarray, steps: np.ndarray | int) -> np.ndarray:
+        return text.take(left.take(rows) + steps, mode="wrap") == text.take(right.take(rows) + steps, mode="wrap")
+
+    return _streaks(agree, limits)
+
+
+def _streaks(holds: Callable[[np.ndarray, np.ndarray | int], np.ndarray], limits: np.ndarray) -> np.ndarray:
+    """For how many steps from 0 a test holds for each row, at most its limit. Long streaks take many steps at once."""
+    lengths, rows, done = limits.copy(), np.flatnonzero(limits > 0), 0
+    while rows.size:
+        if done < 4 and rows.size > 512:
+            width, goes_on = 1, holds(rows, done)
+            lengths[rows] = done + goes_on
+        else:
+            width = min(max(done, 8, 4096 // rows.size), 64)
+            held = holds(rows[:, None], done + np.arange(width))
+            first_failure = held.argmin(axis=1)
+            goes_on = (first_failure == 0) & held[:, 0]
+            lengths[rows] = done + first_failure + width * goes_on
         done += width
-        active = active[np.flatnonzero((matched == width) & (limits[active] > done))]
-    return np.minimum(common, limits)
+        rows = rows.compress(goes_on & (limits.take(rows) > done))
+    return np.minimum(lengths, limits)
 
 
 def _range_minima(values: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:

@@ -95,9 +95,8 @@ def _repeated_windows(texts: DataFrame, window: int, slack: int, settings: Shard
     if True in sizes:
         count = max(math.ceil(sizes[True] / settings.shard_bytes), task_count(texts.sparkSession))
         shards = stretches.where("shard IS NOT NULL").repartition(count, "shard")
-        repeated = repeated.union(
-            shards.mapInArrow(lambda batches: _search_shard(batches, window, settings.memory), repeated.schema)
-        )
+        found = shards.mapInArrow(lambda batches: _search_shard(batches, window, settings.memory), repeated.schema)
+        repeated = repeated.union(store(found))
     if False in sizes:
         crowd = stretches.where("shard IS NULL").select("key", "base", "content")
         repeated = repeated.union(_repeated_windows(crowd, window, slack // SLACK_DIVISOR, settings, store))
