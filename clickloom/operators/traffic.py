@@ -9,27 +9,38 @@ from clickloom.functions.sql import array, named, with_expressions
 
 CONTEXT_COLUMNS = ("device_type", "region", "ad_category", "content_type")
 MAX_CONTEXT_COLUMNS = 6
+MAX_SORTED_CONTEXTS = 100_000
 # Theta sketches of 2**13 hashes: exact for small audiences, about 1% standard error for large ones.
 REACH_SKETCH_BITS = 13
 
 
-def ctr_by_context(clean: DataFrame, columns: Sequence[str] = CONTEXT_COLUMNS) -> DataFrame:
+def ctr_by_context(
+    clean: DataFrame, columns: Sequence[str] = CONTEXT_COLUMNS, max_sorted_contexts: int = MAX_SORTED_CONTEXTS
+) -> DataFrame:
     """Rows, exact distinct users, clicks and click rate for every subset of ``columns``.
 
     ``grouped_by`` names the subset, which tells a logged null from a subtotal. ``cube`` with a distinct count would
     shuffle a copy of the rows per subset. Here one row per user and cell is marked instead. Marks simply add up, so
-    only the totals of the finest cells are copied.
+    only the totals of the finest cells are copied. Marking sorts a user's contexts in one task, so the few ids with
+    more than ``max_sorted_contexts`` are copied per subset after all.
     """
     visits = clean.groupBy("user_id", *columns).agg(*named(row_count="count(*)", click_count="sum(clicked)"))
     totals = named(row_count="sum(row_count)", click_count="sum(click_count)")
     marks = array(f"sum(getbit(marks, {subset}))" for subset in range(2 ** len(columns)))
-    finest = _mark_first_visits(visits, columns).groupBy(*columns).agg(*totals, *named(marks=marks))
+    crowded = visits.groupBy("user_id").count().where(f"count > {max_sorted_contexts}")
+    marked = _mark_first_visits(visits.join(crowded, "user_id", "left_anti"), columns)
+    finest = marked.groupBy(*columns).agg(*totals, *named(marks=marks))
 
-    copies = finest.selectExpr("*", "posexplode_outer(marks) AS (subset, user_count)")
     is_kept = {column: f"getbit(subset, {bit}) = 1" for bit, column in enumerate(columns)}
     names = ", ".join(f"IF({is_kept[column]}, '{column}', NULL)" for column in columns)
     values = {column: f"IF({is_kept[column]}, {column}, NULL)" for column in columns}
-    return copies.groupBy(*named(grouped_by=f"concat_ws(',', {names})", **values)).agg(
+    cell = named(grouped_by=f"concat_ws(',', {names})", **values)
+    copies = finest.selectExpr("*", "posexplode_outer(marks) AS (subset, user_count)")
+    subsets = f"explode({array(range(2 ** len(columns)))}) AS subset"
+    crowded_copies = visits.join(crowded, "user_id", "left_semi").selectExpr("*", subsets)
+    crowded_cells = crowded_copies.groupBy(*cell, "user_id").agg(*totals, *named(user_count="1L")).drop("user_id")
+    parts = copies.select(*cell, "row_count", "click_count", "user_count").union(crowded_cells)
+    return parts.groupBy("grouped_by", *columns).agg(
         *named(**{count: f"sum({count})" for count in ("row_count", "user_count", "click_count")}),
         *named(ctr="sum(click_count) / sum(row_count)"),
     )

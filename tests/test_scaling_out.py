@@ -15,6 +15,7 @@ from clickloom.operators.ordering import (
     with_row_numbers,
     with_running_totals,
 )
+from clickloom.operators.traffic import ctr_by_context
 from clickloom.operators.vocabulary import fit_vocabulary
 from clickloom.plans import inputs
 from clickloom.runtime import collect_bounded, scratch_folder
@@ -113,3 +114,8 @@ def test_scratch_space_is_the_shared_folder_and_never_a_local_one_on_a_cluster(s
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster, "trial")
+
+
+def test_subtotals_are_the_same_when_users_with_many_contexts_are_not_sorted(spark, small_dir):
+    rows = inputs.feature_rows(spark, small_dir)
+    assert_same_rows(ctr_by_context(rows, max_sorted_contexts=5).toArrow(), ctr_by_context(rows).toArrow())

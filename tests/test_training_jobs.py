@@ -11,6 +11,7 @@ from clickloom.jobs.validation import backtest_weekly
 from clickloom.operators.features import build_features
 from clickloom.plans import etl_sql, inputs, preparation, training
 from clickloom.schemas import MODEL_INPUTS
+from clickloom.sources import folders
 from tests.builders import NOON, as_model_rows, impression, learnable_impressions, pairwise_auc, table
 from tests.comparing import assert_same_rows, connect
 
@@ -127,7 +128,13 @@ def test_categories_seen_only_in_test_rows_get_no_slot(spark):
     log = [row | {"os_version": f"build {row['impression_id']}"} for row in learnable_impressions(100)]
     with holdout_of(build_features(table(spark, "impressions", log))) as holdout:
         known = {slot.category for slot in holdout.training.encoding.slots if slot.input_name == "os_version"}
-    assert known == {row.os_version for row in holdout.rows.where("NOT is_test").collect()} and len(known) == 80
+        assert known == {row.os_version for row in holdout.rows.where("NOT is_test").collect()} and len(known) == 80
+
+
+def test_a_holdout_gives_back_its_copy_of_the_rows(spark):
+    with holdout_of(build_features(table(spark, "impressions", learnable_impressions(100)))) as holdout:
+        copy = holdout.rows.inputFiles()
+    assert copy and not any(folders.exists(spark, path) for path in copy)
 
 
 def test_training_on_one_label_fails_clearly(spark):
