@@ -15,6 +15,8 @@ from clickloom.llm.frames import column, columns_except, text_of, unused_name
 from clickloom.runtime import materialize
 
 LANE_BITS = 12
+# Inside a struct, a null source equals itself in joins.
+_LANE = "struct<origin: struct<source: string>, number: bigint>"
 
 
 def word_count(text_col: str = "text") -> Column:
@@ -51,27 +53,25 @@ def plan_mix(
     counts. Documents with a null or zero size are never read. Repeated rows and null ids count each time. Reruns
     agree, an empty table stays empty, and input columns with the added names are replaced.
     """
-    own, lane = unused_name(docs, "placing"), unused_name(docs, "lane")
+    own, lane, middle, supply = (unused_name(docs, stem) for stem in ("placing", "lane", "middle", "supply"))
     size = F.greatest(size.cast("long"), F.lit(0))
     draw = F.xxhash64(column(id_col), size, F.lit(seed))
     # The leading bits of the draw cut a source's order into lanes, so that no window spans a large source.
-    origin = F.struct(column(source_col).alias("source"))
-    cell = F.struct(origin.alias("origin"), F.shiftright(draw, 64 - LANE_BITS).alias("number"))
+    cell = F.struct(F.struct(column(source_col)), F.shiftright(draw, 64 - LANE_BITS)).cast(_LANE)
     placed = docs.withColumns({own: F.struct(size.alias("size"), draw.alias("draw")), lane: cell})
 
     lane_sizes = placed.groupBy(F.col(lane).alias("lane")).agg(F.sum(F.col(own)["size"]).alias("size"))
     lanes = materialize(lane_sizes, "mix-lanes").withColumn("origin", F.col("lane.origin"))
     earlier_lanes = F.sum("size").over(Window.partitionBy("origin").orderBy("lane.number")) - F.col("size")
     targets = _targets(lanes, schedules, budget_share, max_epochs)
-    supply = unused_name(docs, "supply")
     supplies = lanes.withColumn("earlier", earlier_lanes).join(targets, "origin")
-    joined = placed.join(supplies.select(F.col("lane").alias(lane), F.struct("*").alias(supply)), lane)
 
     size, source = F.col(own)["size"], F.col(supply)
     so_far = Window.partitionBy(lane).orderBy(F.col(own)["draw"]).rowsBetween(Window.unboundedPreceding, 0)
-    middle = unused_name(docs, "middle")
-    located = joined.withColumn(middle, source.earlier + F.sum(size).over(so_far) - size / 2)
-    demands = F.transform(F.lit(list(range(max_epochs))), lambda epoch: epoch * source.source_size + F.col(middle))
+    in_lane = placed.withColumn(middle, F.sum(size).over(so_far) - size / 2)
+    located = in_lane.join(supplies.select(F.col("lane").alias(lane), F.struct("*").alias(supply)), lane)
+    first_demand = source.earlier + F.col(middle)
+    demands = F.transform(F.lit(list(range(max_epochs))), lambda epoch: epoch * source.source_size + first_demand)
     met = F.filter(demands, lambda demand: (demand < source.target) & (size > 0))
     added = {
         "size": size,
@@ -90,7 +90,7 @@ def order_mix(plan: DataFrame, id_col: str = "doc_id") -> DataFrame:
 
 def _targets(lanes: DataFrame, schedules: DataFrame, budget_share: float, max_epochs: int) -> DataFrame:
     """Per source, its size, the pieces of its schedule, their area and its target."""
-    chosen = schedules.groupBy(F.struct("source").alias("origin")).agg(F.max("schedule").alias("knots"))
+    chosen = schedules.groupBy(F.expr("struct(string(source) AS source) AS origin")).agg(F.max("schedule").alias("knots"))
     integrated = chosen.select("origin", _pieces(F.col("knots")).alias("pieces"))
     sizes = lanes.groupBy("origin").agg(F.sum("size").alias("source_size"))
     area = F.expr("coalesce(array_max(pieces.area_through), 0D)")
