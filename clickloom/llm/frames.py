@@ -1,6 +1,7 @@
-"""Adding results to a caller's table, whatever its other columns are called."""
+"""Table helpers: adding results whatever the caller's columns are called, and taking bounded samples."""
 
 import json
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 from clickloom.runtime import materialize
 
+NARROW_ROWS_PER_FILE = 2**19
+
 
 def column(name: str) -> Column:
     """The column of exactly this name, dots and backticks included."""
@@ -57,6 +60,12 @@ def attach(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:
     return joined.select(*columns_except(rows, names), *[F.col(packed)[name].alias(name) for name in names])
 
 
+def in_few_files(rows: DataFrame, row_count: int) -> DataFrame:
+    """Prepare about ``row_count`` narrow rows for writing, in a session whose shuffles are sized for whole texts."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(math.ceil(row_count / NARROW_ROWS_PER_FILE), cores))
+
+
 def bounded_sample(rows: DataFrame, max_rows: int, seed: int) -> DataFrame:
     """At most ``max_rows`` distinct rows, picked and ordered by hash.
 

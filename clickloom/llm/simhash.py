@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.components import connected_components
-from clickloom.llm.frames import column, constant, row_key, text_of
+from clickloom.llm.frames import column, constant, in_few_files, row_key, text_of
 from clickloom.llm.words import text_function
 from clickloom.runtime import Store, materialize, scratch_tables
 
@@ -70,14 +70,19 @@ def near_duplicate_groups(
         row_key(id_col, text_col).alias("key"),
     )
     members = materialize(printed, "fingerprints")
-    with scratch_tables(docs.sparkSession, "simhash") as store:
+    count = members.count()
+    with scratch_tables(docs.sparkSession, "simhash") as write:
+
+        def store(rows: DataFrame) -> DataFrame:
+            return write(in_few_files(rows, count))
+
         seniority = F.struct(F.isnull("doc_id").alias("is_unnamed"), "doc_id", "key")
         nodes = store(members.groupBy("fingerprint").agg(F.min(seniority).alias("first")))
         components = connected_components(hamming_links(nodes, max_distance, store), store)
         joined = nodes.join(components.toDF("fingerprint", "component"), "fingerprint", "left")
         grouped = store(joined.withColumn("component", F.coalesce("component", "fingerprint")))
         firsts = store(grouped.groupBy("component").agg(F.min("first").alias("first")))
-        leaders = materialize(grouped.drop("first").join(firsts, "component"), "simhash-groups")
+        leaders = materialize(in_few_files(grouped.drop("first").join(firsts, "component"), count), "simhash-groups")
     return members.join(leaders, "fingerprint").selectExpr(
         "doc_id", "fingerprint", "first.doc_id AS component_id", "key", "key = first.key AS is_first"
     )
