@@ -43,5 +43,6 @@ def parse_as(text: str, kind: str) -> str:
     if kind == "string":
         return f"nullif({text}, '')"
     if kind == "double":
-        return f"IF({is_finite(f'try_cast({text} AS double)')}, {parse_double(text)}, NULL)"
+        number = f"try_cast({text} AS double)"
+        return f"IF({is_decimal(text)} AND {is_finite(number)}, {number}, NULL)"
     return parse_whole(text, kind)
