@@ -5,7 +5,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.jobs.etl import publish_features
 from clickloom.operators import features, requests
 from clickloom.operators.metrics import usable_scores
 from clickloom.operators.profiles import build_profiles
@@ -28,9 +27,9 @@ def feature_rows(spark: SparkSession, data_dir: str, costly: bool = False) -> Da
 
 
 def feature_path(spark: SparkSession, data_dir: str) -> str:
-    """A new folder with the published feature table."""
+    """A new folder with the feature table."""
     path = scratch_folder(spark, "features")
-    publish_features(table(spark, data_dir, "impressions"), path)
+    feature_rows(spark, data_dir).write.parquet(path)
     return path
 
 
