@@ -110,7 +110,7 @@ def test_fine_tuning_resumes_from_the_last_finished_step(spark, odd_dir, tmp_pat
         refresh.fine_tune_network(rows.where("clicked = 1"), odd_dir, f"{tmp_path}/resumed", steps=4)
     resumed = refresh.fine_tune_network(rows.repartition(3), odd_dir, f"{tmp_path}/resumed", steps=4).collect()
     np.testing.assert_allclose(resumed, whole)
-    assert recorded == [1, 2, 3, 4]
+    assert recorded[:-1] == [1, 2, 3, 4] and recorded[-1].startswith("version-")
     saved = load_model(spark, f"{tmp_path}/resumed").network.parameters
     assert np.linalg.norm(saved) == pytest.approx(whole[-1].weight_norm)
 
