@@ -90,7 +90,8 @@ def order_mix(plan: DataFrame, id_col: str = "doc_id") -> DataFrame:
 
 def _targets(lanes: DataFrame, schedules: DataFrame, budget_share: float, max_epochs: int) -> DataFrame:
     """Per source, its size, the pieces of its schedule, their area and its target."""
-    chosen = schedules.groupBy(F.expr("struct(string(source) AS source) AS origin")).agg(F.max("schedule").alias("knots"))
+    origin = F.expr("struct(string(source) AS source) AS origin")
+    chosen = schedules.groupBy(origin).agg(F.max("schedule").alias("knots"))
     integrated = chosen.select("origin", _pieces(F.col("knots")).alias("pieces"))
     sizes = lanes.groupBy("origin").agg(F.sum("size").alias("source_size"))
     area = F.expr("coalesce(array_max(pieces.area_through), 0D)")
