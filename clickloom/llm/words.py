@@ -17,6 +17,9 @@ MULTIPLIER = 0x9E3779B97F4A7C15
 LONG_WORD_BYTES = 64
 STEM_BYTES = 5
 _GAP, _LETTER, _MARK = 0, 1, 2
+# Ranges of code points, end exclusive: typographic, ideographic and full-width punctuation; kana and ideographs.
+_WIDE_PUNCTUATION = ((0x2000, 0x2040), (0x3000, 0x3040), (0xFF01, 0xFF10), (0xFF1A, 0xFF21))
+_UNSPACED_SCRIPTS = ((0x3040, 0x3100), (0x3400, 0xA000))
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -84,7 +87,10 @@ class Words:
 
     @classmethod
     def of(cls, texts: pa.Array, verbatim: bool = False) -> "Words":
-        """Split at white space and punctuation, ignoring case; ``verbatim`` keeps case and runs of punctuation."""
+        """Split at white space and punctuation, ignoring case; ``verbatim`` keeps case and runs of punctuation.
+
+        Chinese and Japanese are written without spaces, so each of their characters is a word.
+        """
         padded, starts, lengths, bounds = _split(texts, verbatim)
         return cls(_hash_slices(padded, starts, lengths), bounds)
 
@@ -118,23 +124,28 @@ def _split(texts: pa.Array, verbatim: bool) -> tuple[bytes, np.ndarray, np.ndarr
     """The texts' bytes with some padding, the starts and lengths of their words, and each text's first word."""
     content, offsets = text_bytes(texts if verbatim else pc.utf8_lower(texts))
     padded = content.tobytes() + b" " * 8
-    kinds = _byte_kinds(padded, _MARK if verbatim else _GAP)
+    kinds, unspaced = _byte_kinds(padded, _MARK if verbatim else _GAP)
     is_edge = np.concatenate([[True], kinds[1:] != kinds[:-1]])
-    is_edge[offsets] = True
+    is_edge[offsets] = is_edge[unspaced] = is_edge[unspaced + 3] = True
     edges = np.flatnonzero(is_edge)
     words = np.flatnonzero(kinds[edges])
     starts = edges[words]
     return padded, starts, edges[words + 1] - starts, np.searchsorted(starts, offsets)
 
 
-def _byte_kinds(padded: bytes, punctuation: int) -> np.ndarray:
+def _byte_kinds(padded: bytes, punctuation: int) -> tuple[np.ndarray, np.ndarray]:
+    """The kind of every byte, and where the three-byte characters of unspaced scripts start."""
     ascii_kinds = bytes(_LETTER if chr(code).isalnum() else _GAP if code <= 32 else punctuation for code in range(128))
     kinds = np.frombuffer(bytearray(padded.translate(ascii_kinds + bytes([_LETTER]) * 128)), np.uint8)
-    # Typographic quotes, dashes and spaces, U+2000 to U+203F, are the three-byte sequences that start E2 80.
     content = np.frombuffer(padded, np.uint8)
-    leads = np.flatnonzero(content == 0xE2)
-    kinds[leads[content[leads + 1] == 0x80, None] + np.arange(3)] = punctuation
-    return kinds
+    leads = np.flatnonzero(content >> 4 == 0xE)
+    code_points = (content[leads[:, None] + np.arange(3)] & [0x0F, 0x3F, 0x3F]) @ [2**12, 2**6, 1]
+    marks, unspaced = (
+        leads[np.ravel(spans).searchsorted(code_points, "right") % 2 == 1]
+        for spans in (_WIDE_PUNCTUATION, _UNSPACED_SCRIPTS)
+    )
+    kinds[marks[:, None] + np.arange(3)] = punctuation
+    return kinds, unspaced
 
 
 def _hash_slices(padded: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
