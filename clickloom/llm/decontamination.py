@@ -2,7 +2,8 @@
 
 A seed is a run of ``min_match`` words, and every tile is made of seeds. So documents and items are joined on their
 seeds, and only pairs whose shared seeds could cover enough of the item are tiled. A benchmark of ordinary size is
-broadcast and the corpus is never shuffled. A larger one is joined by a shuffle, with the same result.
+broadcast and the corpus is never shuffled. A larger one is joined by a shuffle, with the same result: only the seeds
+that pass a bit table of bounded size enter it, and much-quoted seeds and items are salted.
 """
 
 from collections.abc import Iterator
@@ -10,16 +11,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.frames import attach, column, row_key, text_of, unused_name, with_fields
+from clickloom.llm.hot_keys import salted_join
 from clickloom.llm.tiling import greedy_tiles
 from clickloom.llm.words import RollingHash, Words, arrow_type, ranges, text_function
-from clickloom.runtime import materialize
+from clickloom.runtime import Store, materialize, scratch_tables
 
 MAX_BROADCAST_BYTES = 16 * 2**20
 FILTER_BITS = 22
+# The bit table of a benchmark that is too large to broadcast has up to this many 64-bit cells: 32 MB.
+MAX_SIEVE_CELLS = 2**22
 _TILING = "coverage: double, tiles: array<struct<item_start: bigint, text_start: bigint, length: bigint>>"
 
 
@@ -104,33 +108,53 @@ def find_contamination(
         return with_fields(docs, F.struct(F.sort_array(search(text_of(text_col))).alias("leaks")))
 
     key, found = row_key(id_col, text_col), unused_name(docs, "found")
-    leaks = _join_by_shuffle(docs.select(key.alias("key"), text_of(text_col).alias("text")), items, rule)
-    attached = attach(docs, key, leaks.toDF("key", found))
+    texts = docs.select(key.alias("key"), text_of(text_col).alias("text"))
+    with scratch_tables(docs.sparkSession, "decontamination") as store:
+        leaks = materialize(_join_by_shuffle(texts, items, rule, store).toDF("key", found), "leaks")
+    attached = attach(docs, key, leaks)
     return with_fields(attached, F.struct(F.coalesce(found, F.array()).alias("leaks"))).drop(found)
 
 
-def _join_by_shuffle(texts: DataFrame, items: DataFrame, rule: TilingRule) -> DataFrame:
+def _join_by_shuffle(texts: DataFrame, items: DataFrame, rule: TilingRule, store: Store) -> DataFrame:
     """Per ``key`` of a text with leaks, the list of them."""
     kind = arrow_type(f"struct<{_TILING}>")
 
-    def list_seeds(chunk: pa.Array) -> pa.Array:
-        hashes, owners = rule.seeds(Words.of(chunk))
-        return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(chunk) + 1)), hashes.view(np.int64))
-
     def tile_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = ((batch["item"][row : row + 1], batch["text"][row : row + 1]) for row in range(batch.num_rows))
             leaks = [rule.leak(Words.of(item).hashes, Words.of(text).hashes) for item, text in pairs]
             yield batch.select(["key", "item_key", "item_id"]).append_column("leak", pa.array(leaks, kind))
 
-    seeds_of = text_function(list_seeds, "array<bigint>")
-    keyed = items.withColumns({"item_key": row_key("item_id", "item"), "seeds": seeds_of("item")})
-    keyed = materialize(keyed, "benchmark-seeds")
+    keyed = store(items.withColumns({"item_key": row_key("item_id", "item"), "seeds": _seeds(F.col("item"), rule)}))
     item_seeds = keyed.selectExpr("item_key", f"size(seeds) + {rule.min_match - 1} AS words", "explode(seeds) AS seed")
-    text_seeds = texts.select("key", F.explode(F.array_distinct(seeds_of("text"))).alias("seed"))
-    shared = text_seeds.join(item_seeds, "seed").groupBy("key", "item_key", "words").count()
-    pairs = shared.where(F.col("count") * rule.min_match / F.col("words") >= rule.min_coverage)
-    tiled = pairs.join(keyed.drop("seeds"), "item_key").join(texts, "key")
+    likely = F.array_distinct(_seeds(F.col("text"), rule, _sieve(item_seeds)))
+    text_seeds = store(texts.select("key", F.explode(likely).alias("seed")))
+    shared = salted_join(text_seeds, item_seeds, "seed").groupBy("key", "item_key", "words").count()
+    pairs = store(shared.where(F.col("count") * rule.min_match / F.col("words") >= rule.min_coverage))
+    tiled = salted_join(pairs, keyed.drop("seeds"), "item_key").join(texts, "key")
     tiled = tiled.mapInArrow(tile_pairs, f"key binary, item_key binary, item_id bigint, leak struct<{_TILING}>")
     leaks = tiled.where("leak IS NOT NULL").distinct()
     return leaks.groupBy("key").agg(F.expr("sort_array(collect_list(struct(item_id, leak.coverage, leak.tiles)))"))
+
+
+def _sieve(item_seeds: DataFrame) -> np.ndarray:
+    """A table in which every seed has set one bit: its low six bits say which, and the others in which cell."""
+    sieve = np.zeros(min(item_seeds.count() + 1, MAX_SIEVE_CELLS), np.int64)
+    cells = item_seeds.groupBy(F.expr(f"pmod(shiftright(seed, 6), {len(sieve)}) AS cell"))
+    filled = cells.agg(F.expr("bit_or(shiftleft(1L, int(seed & 63))) AS bits")).toArrow()
+    sieve[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+    return sieve
+
+
+def _seeds(text: Column, rule: TilingRule, sieve: np.ndarray | None = None) -> Column:
+    """The hashed seeds of a text, or only those whose bit is set in a ``_sieve``."""
+
+    def list_seeds(chunk: pa.Array) -> pa.Array:
+        hashes, owners = rule.seeds(Words.of(chunk))
+        hashes = hashes.view(np.int64)
+        if sieve is not None:
+            passed = np.flatnonzero(sieve[(hashes >> 6) % len(sieve)] >> (hashes & 63) & 1)
+            hashes, owners = hashes[passed], owners[passed]
+        return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(chunk) + 1)), hashes)
+
+    return text_function(list_seeds, "array<bigint>")(text)

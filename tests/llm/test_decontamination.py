@@ -65,6 +65,23 @@ def test_copied_restyled_and_reordered_items_are_found_and_fragments_are_not(spa
     }
 
 
+def test_both_joins_agree_when_a_third_of_the_documents_quote_one_item(spark):
+    items = [(0, prose(0, 5)), *((number, prose(number, 20)) for number in range(1, 40))]
+    quotes = [items[0][1] if number % 3 == 0 else "" for number in range(900)] + [text for _, text in items]
+    docs = documents(spark, [(number, f"{prose(100 + number, 30)} {quote}") for number, quote in enumerate(quotes)])
+    broadcast, shuffled = (
+        sorted(find_contamination(docs, frame(spark, items, ITEMS), max_broadcast_bytes=limit).collect())
+        for limit in (2**20, -1)
+    )
+    assert broadcast == shuffled and [bool(row.leaks) for row in shuffled] == list(map(bool, quotes))
+
+
+def test_an_item_is_found_within_text_that_has_no_spaces(spark):
+    docs = documents(spark, [(1, "老师问小明有三个苹果 吃了一个还剩几个呢"), (2, "小明今天买了三个苹果和一个梨。")])
+    found = find_contamination(docs, frame(spark, [(7, "小明有三个苹果，吃了一个，还剩几个？")], ITEMS)).collect()
+    assert {row.doc_id: [leak.coverage for leak in row.leaks] for row in found} == {1: [1.0], 2: []}
+
+
 @BOTH_JOINS
 def test_odd_documents_and_items(spark, limit):
     items = [(1, prose(906, 20)), (1, prose(906, 20)), (None, prose(909, 20)), (2, None), (3, ""), (4, "Ünïcode😀")]
