@@ -18,6 +18,21 @@ LICENSE_NAMES = (
     LicenseTemplate("gpl", "General Public License"),
 )
 
+# Common SPDX identifiers, and the label that each earns.
+SPDX_LABELS = {
+    "MIT": "mit",
+    "Apache-2.0": "apache-2.0",
+    "GPL-2.0": "gpl-2.0",
+    "GPL-3.0": "gpl-3.0",
+    "LGPL": "lgpl",
+    "AGPL": "agpl",
+    "MPL": "mpl",
+    "EPL": "epl",
+    "BSD": "bsd",
+    "ISC": "isc",
+    "Unlicense": "unlicense",
+}
+
 # Sentences from the published licences and their standard notices.
 LICENSE_NOTICES = (
     LicenseTemplate(
@@ -27,8 +42,14 @@ LICENSE_NOTICES = (
         ("hereby granted", "free of charge"),
     ),
     LicenseTemplate("apache-2.0", "Licensed under the Apache License, Version 2.0", ("Apache License", "2.0")),
-    LicenseTemplate("gpl-2.0", "under the GNU General Public License, version 2", ("General Public License", "2")),
-    LicenseTemplate("gpl-3.0", "under the GNU General Public License, version 3", ("General Public License", "3")),
+    *(
+        LicenseTemplate(f"gpl-{number}.0", f"{wording} version {number}", ("GNU General Public", f"version {number}"))
+        for number in (2, 3)
+        for wording in (
+            "under the GNU General Public License,",
+            "the terms of the GNU General Public License as published by the Free Software Foundation, either",
+        )
+    ),
     LicenseTemplate("lgpl", "the GNU Lesser General Public License", ("Lesser General Public",)),
     LicenseTemplate("agpl", "the GNU Affero General Public License", ("Affero General Public",)),
     LicenseTemplate("mpl", "the Mozilla Public License", ("Mozilla Public",)),
@@ -57,4 +78,5 @@ LICENSE_NOTICES = (
     LicenseTemplate("cc-by-sa", "CC BY-SA"),
     LicenseTemplate("cc0", "CC0 1.0 Universal", ("CC0",)),
     LicenseTemplate("rights-reserved", "All rights reserved"),
+    *(LicenseTemplate(label, f"SPDX-License-Identifier: {tag}") for tag, label in SPDX_LABELS.items()),
 )

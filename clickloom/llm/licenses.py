@@ -8,7 +8,8 @@ itself needs no shuffle.
 import math
 import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,33 +19,37 @@ from clickloom.llm.license_templates import LICENSE_NAMES, LICENSE_NOTICES, Lice
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _POSTINGS = "map<string, array<struct<template: bigint, offset: bigint>>>"
-_TEMPLATES = "array<struct<label: string, terms: array<struct<word: string, weight: double, mandatory: boolean>>>>"
+_PHRASE = "struct<terms: array<struct<word: string, offset: int>>, weight: double, mandatory: boolean, play: int>"
+_TEMPLATES = f"array<struct<label: string, phrases: array<{_PHRASE}>>>"
 
 
 def scan_licenses(
     docs: DataFrame,
     templates: Sequence[LicenseTemplate] = LICENSE_NAMES + LICENSE_NOTICES,
     min_score: float = 0.6,
+    max_shift: int = 3,
     text_col: str = "text",
 ) -> DataFrame:
     """Add ``n_words`` and ``licenses``: a ``(start, template, label, score)`` per place where a template matches.
 
+    A template is pinned to the text by its earliest key phrase. Its other words may stand up to ``max_shift`` words
+    from their place, so a notice is still found after a few words were inserted or left out. ``score`` is the
+    IDF-weighted share of the words found. It must reach ``min_score``, and all key phrases must stand unbroken.
     ``start`` counts words from 0, and is negative if the text begins within the template. ``template`` is a position
-    in ``templates``. ``score`` is the IDF-weighted share of the template's words that stand at their place. It must
-    reach ``min_score``, and all key phrases must be in place. Case and punctuation are ignored.
+    in ``templates``. Case and punctuation are ignored.
 
     Null and empty texts have no words and no matches. Long texts are scanned whole, repeated rows each get their
     result, an empty table stays empty, and input columns with the added names are replaced.
     """
-    if not templates or not 0 < min_score <= 1:
-        raise ValueError("Give at least one template and a min_score above 0 and at most 1.")
+    if not templates or not 0 < min_score <= 1 or max_shift < 0:
+        raise ValueError("Give at least one template, a min_score above 0 and at most 1, and no negative max_shift.")
     vocabulary = sorted({word for template in templates for word in _split(template.text)})
     rarity = _inverse_document_frequencies(docs, text_col, vocabulary)
-    entries = [{"label": template.label, "terms": _terms(template, rarity)} for template in templates]
+    entries = [{"label": template.label, "phrases": _phrases(template, rarity, max_shift)} for template in templates]
     postings = defaultdict(list)
     for number, entry in enumerate(entries):
-        for offset in _rarest_offsets(entry["terms"], min_score):
-            postings[entry["terms"][offset]["word"]].append({"template": number, "offset": offset})
+        for word, offset in _rarest_words(entry["phrases"], rarity, min_score):
+            postings[word].append({"template": number, "offset": offset})
 
     words, rare = unused_name(docs, "words"), unused_name(docs, "rare_words")
     split = with_fields(docs, F.struct(_words(text_col).alias(words)))
@@ -72,27 +77,37 @@ def _inverse_document_frequencies(docs: DataFrame, text_col: str, vocabulary: li
     return {word: 1 + math.log((1 + counts.get("", 0)) / (1 + counts.get(word, 0))) for word in vocabulary}
 
 
-def _terms(template: LicenseTemplate, rarity: Mapping[str, float]) -> list[dict]:
-    """The template's words in order, with weights that sum to 1."""
+def _phrases(template: LicenseTemplate, rarity: Mapping[str, float], max_shift: int) -> list[dict]:
+    """The template's key phrases and single other words, with weights that sum to 1 and how far each may shift."""
     words, mandatory = _split(template.text), set()
     for phrase in map(_split, template.key_phrases or [template.text]):
         starts = [start for start in range(len(words)) if words[start : start + len(phrase)] == phrase]
-        if not starts:
+        if not phrase or not starts:
             raise ValueError(f"A template for {template.label!r} is empty or lacks one of its own key phrases.")
         mandatory.update(range(starts[0], starts[0] + len(phrase)))
     total = sum(rarity[word] for word in words)
-    return [{"word": word, "weight": rarity[word] / total, "mandatory": i in mandatory} for i, word in enumerate(words)]
-
-
-def _rarest_offsets(terms: Sequence[dict], min_score: float) -> list[int]:
-    """The rarest words of a template, as many as it takes for no match to be possible without one of them."""
-    offsets, remaining = [], 1.0
-    for offset in sorted(range(len(terms)), key=lambda offset: -terms[offset]["weight"]):
-        offsets.append(offset)
-        remaining -= terms[offset]["weight"]
-        if terms[offset]["mandatory"] or round(remaining, 6) < min_score:
-            break
-    return offsets
+    cuts = [offset for offset in range(len(words) + 1) if not {offset - 1, offset} <= mandatory]
+    return [
+        {
+            "terms": [{"word": words[offset], "offset": offset} for offset in range(first, end)],
+            "weight": sum(rarity[word] for word in words[first:end]) / total,
+            "mandatory": first in mandatory,
+            "play": 0 if first == min(mandatory) else max_shift,
+        }
+        for first, end in pairwise(cuts)
+    ]
+
+
+def _rarest_words(phrases: Sequence[dict], rarity: Mapping[str, float], min_score: float) -> Iterator[tuple[str, int]]:
+    """A template's rarest words at every offset they may have, until no match is possible without one of them."""
+    rarest = [(max(phrase["terms"], key=lambda term: rarity[term["word"]]), phrase) for phrase in phrases]
+    remaining = 1.0
+    for term, phrase in sorted(rarest, key=lambda pair: -rarity[pair[0]["word"]]):
+        for shift in range(-phrase["play"], phrase["play"] + 1):
+            yield term["word"], term["offset"] + shift
+        remaining -= phrase["weight"]
+        if phrase["mandatory"] or round(remaining, 6) < min_score:
+            return
 
 
 def _placements(words: Column, rare: Column, postings: Column, template_count: int) -> Column:
@@ -114,9 +129,18 @@ def _verified(words: Column, placements: Column, templates: Column, template_cou
         number = F.pmod(placement, F.lit(template_count)).cast("int")
         start = F.floor(placement / template_count)
         template = templates[number]
-        missed = F.filter(template.terms, lambda term, i: ~term.word.eqNullSafe(F.get(words, (start + i).cast("int"))))
-        score = F.aggregate(missed, F.lit(1.0), lambda left, term: F.when(~term.mandatory, left - term.weight))
+        missed = F.filter(template.phrases, lambda phrase: ~_stands_near(phrase, words, start.cast("int")))
+        score = F.aggregate(missed, F.lit(1.0), lambda left, phrase: F.when(~phrase.mandatory, left - phrase.weight))
         fields = {"start": start, "template": number, "label": template.label, "score": F.round(score, 6)}
         return F.struct(*[value.alias(name) for name, value in fields.items()])
 
     return F.filter(F.transform(F.sort_array(placements), compare), lambda match: match.score >= min_score)
+
+
+def _stands_near(phrase: Column, words: Column, start: Column) -> Column:
+    """Whether a phrase stands unbroken within its play of where a template that begins at ``start`` has it."""
+
+    def stands_from(origin: Column) -> Column:
+        return F.forall(phrase.terms, lambda term: term.word.eqNullSafe(F.get(words, origin + term.offset)))
+
+    return F.exists(F.sequence(start - phrase.play, start + phrase.play), stands_from)

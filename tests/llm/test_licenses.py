@@ -1,5 +1,7 @@
 """Licence scans on hand-written notices."""
 
+import random
+
 import duckdb
 import pytest
 
@@ -40,6 +42,45 @@ def test_a_notice_may_be_reworded_but_not_in_its_key_phrases(spark):
     assert matches(spark, cases) == list(cases.values())
 
 
+def test_a_notice_is_found_once_after_words_were_inserted_or_left_out(spark):
+    notice = f"{GRANT} documentation files"
+    cases = {
+        notice.replace("to any", "and for good, to any"): [(0, "mit", True)],
+        notice.replace("any person", "anyone"): [(0, "mit", False)],
+        notice.replace("free of", "free of any"): [],
+    }
+    assert matches(spark, cases) == list(cases.values())
+    assert matches(spark, cases, max_shift=0) == [[], [], []]
+
+
+def test_standard_headers_and_tags_name_the_version(spark):
+    published = "General Public License as published by the Free Software Foundation"
+    cases = {
+        f"under the terms of the GNU {published}; either version 2 of the License": {"gpl", "gpl-2.0"},
+        f"under the terms of the GNU {published}, version 3.": {"gpl", "gpl-3.0"},
+        f"under the terms of the GNU Lesser {published}; either version 2.1": {"gpl", "lgpl"},
+        "// SPDX-License-Identifier: GPL-3.0-or-later": {"gpl-3.0"},
+        "# SPDX-License-Identifier: BSD-3-Clause": {"bsd"},
+    }
+    assert [{label for _, label, _ in found} for found in matches(spark, cases)] == list(cases.values())
+
+
+def test_the_index_finds_what_trying_every_start_finds(spark):
+    generator, wording = random.Random(1), "a b c d e f".split()
+    # Every text holds every word, so all words weigh the same.
+    texts = [generator.choices(wording, k=120) + wording[::-1] for _ in range(40)]
+
+    def starts(words):
+        for start in range(-2, len(words)):
+            near = [wording[i] in words[max(start + i - 1, 0) : max(start + i + 2, 0)] for i in (0, 1, 4, 5)]
+            if words[start + 2 : start + 4] == ["c", "d"] and sum(near) >= 2:
+                yield start
+
+    template = LicenseTemplate("own", " ".join(wording), ("c d",))
+    found = matches(spark, map(" ".join, texts), templates=[template], max_shift=1)
+    assert any(found) and [[start for start, _, _ in each] for each in found] == [list(starts(text)) for text in texts]
+
+
 def test_words_that_are_rare_in_the_corpus_weigh_more(spark):
     template = LicenseTemplate("own", "kept common rare", ("kept",))
     texts = ["kept other rare", "kept common other", "\N{KELVIN SIGN}ept common rare", *["common"] * 60]
