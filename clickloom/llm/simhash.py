@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.components import connected_components
 from clickloom.llm.frames import column, constant, in_few_files, row_key, text_of
+from clickloom.llm.hot_keys import salted_join
 from clickloom.llm.words import text_function
 from clickloom.runtime import Store, materialize, scratch_tables
 
@@ -82,8 +83,9 @@ def near_duplicate_groups(
         joined = nodes.join(components.toDF("fingerprint", "component"), "fingerprint", "left")
         grouped = store(joined.withColumn("component", F.coalesce("component", "fingerprint")))
         firsts = store(grouped.groupBy("component").agg(F.min("first").alias("first")))
-        leaders = materialize(in_few_files(grouped.drop("first").join(firsts, "component"), count), "simhash-groups")
-    return members.join(leaders, "fingerprint").selectExpr(
+        leaders = salted_join(grouped.drop("first"), firsts, "component")
+        leaders = materialize(in_few_files(leaders, count), "simhash-groups")
+    return salted_join(members, leaders, "fingerprint").selectExpr(
         "doc_id", "fingerprint", "first.doc_id AS component_id", "key", "key = first.key AS is_first"
     )
 
