@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.anchors import cut_pieces
 from clickloom.llm.frames import attach, column, row_key, unused_name, with_fields
+from clickloom.llm.hot_keys import salted_join
 from clickloom.llm.induced_sort import MAX_COMMON, sort_suffixes, unpack
 from clickloom.llm.spilling import MemoryBudget, SpillingQueue
 from clickloom.llm.words import text_bytes
@@ -76,12 +77,13 @@ def _repeated_windows(texts: DataFrame, window: int, slack: int, settings: Shard
     anchors = pieces.groupBy("anchor").agg(
         F.sum("sightings").alias("sightings"), F.expr(f"min(xxhash64(key, start DIV {HOME_BYTES})) AS home")
     )
-    candidates = store(pieces.join(store(anchors.where("sightings > 1").drop("sightings")), "anchor"))
+    candidates = store(salted_join(pieces, store(anchors.where("sightings > 1").drop("sightings")), "anchor"))
     place = F.struct("key", "base", "start", "end")
     two_places = F.array_distinct(F.array(F.min(place), F.max(place))).alias("places")
     distinct = store(candidates.groupBy("digest", "anchor", "home").agg(F.count("*").alias("copies"), two_places))
-    repeated = candidates.join(distinct.where("copies > size(places)"), "digest", "left_semi")
-    repeated = repeated.select("key", "start", "end")
+    copied = distinct.where("copies > size(places)").select("digest")
+    repeated = salted_join(candidates.select("digest", "key", "start", "end"), copied, "digest", "left_semi")
+    repeated = repeated.drop("digest")
 
     chosen = distinct.selectExpr("anchor", "home", "inline(places)")
     loads = chosen.groupBy("anchor").agg(F.expr(f"sum(end - start + {window}) AS bytes"))
