@@ -41,20 +41,44 @@ def auc_to_date(scored: DataFrame) -> DataFrame:
     return summaries.groupBy("model_name").applyInArrow(_accumulate_days, schema)
 
 
+class _ScoreHistory:
+    """One label's summaries so far, in sorted runs of doubling length, so that a day searches only a few."""
+
+    def __init__(self) -> None:
+        self.row_count = 0
+        self._runs: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def add(self, points: np.ndarray, row_count: int) -> None:
+        """Take in ``row_count`` rows, for which ``points`` stand in equal parts."""
+        weights = np.full(len(points), row_count / len(points))
+        while self._runs and len(self._runs[-1][0]) <= len(points):
+            earlier, totals = self._runs.pop()
+            points, weights = np.append(earlier, points), np.append(np.diff(totals), weights)
+        order = np.argsort(points)
+        self._runs.append((points[order], np.append(0, weights[order].cumsum())))
+        self.row_count += row_count
+
+    def rows_below(self, points: np.ndarray) -> float:
+        """How many rows score lower than one of ``points`` on average, ties counting half."""
+        sides = ("left", "right")
+        return sum(totals[run.searchsorted(points, side)].mean() for run, totals in self._runs for side in sides) / 2
+
+
 def _accumulate_days(summaries: pa.Table) -> pa.Table:
     """Add one model's summaries in date order, counting each one's pairs with the other label's earlier ones."""
-    points, weights, counts = [np.empty(0)] * 2, [np.empty(0)] * 2, [0, 0]
+    unclicked, clicked = _ScoreHistory(), _ScoreHistory()
     wins, days = 0.0, {}
     for summary in summaries.sort_by("scored_date").to_pylist():
-        label, new = summary["label"], np.sort(summary["points"])
-        others = points[1 - label]
-        share_below = (np.searchsorted(new, others, "left") + np.searchsorted(new, others, "right")) / (2 * len(new))
-        wins += summary["row_count"] * weights[1 - label] @ (1 - share_below if label else share_below)
-        points[label] = np.append(points[label], new)
-        weights[label] = np.append(weights[label], np.full(len(new), summary["row_count"] / len(new)))
-        counts[label] += summary["row_count"]
-        pairs = counts[0] * counts[1]
-        days[summary["scored_date"]] = (counts[1], counts[0], min(wins / pairs, 1.0) if pairs else None)
+        points, row_count = np.array(summary["points"]), summary["row_count"]
+        if summary["label"]:
+            wins += row_count * unclicked.rows_below(points)
+            clicked.add(points, row_count)
+        else:
+            wins += row_count * (clicked.row_count - clicked.rows_below(points))
+            unclicked.add(points, row_count)
+        pairs = clicked.row_count * unclicked.row_count
+        auc = float(np.clip(wins / pairs, 0, 1)) if pairs else None
+        days[summary["scored_date"]] = (clicked.row_count, unclicked.row_count, auc)
     positives, negatives, aucs = zip(*days.values())
     return pa.table(
         {
