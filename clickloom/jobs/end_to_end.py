@@ -8,11 +8,11 @@ from pyspark.sql import SparkSession
 
 from clickloom.jobs.etl import run_etl
 from clickloom.jobs.segmentation import segment_users
-from clickloom.jobs.training import holdout_of, publish_best, publish_network
+from clickloom.jobs.training import Holdout, publish_best, publish_network
 from clickloom.models.network_training import NetworkSettings
 from clickloom.models.segments import SEGMENT_COUNT
 from clickloom.models.tree_training import DECISION_TREE, RANDOM_FOREST
-from clickloom.runtime import concurrently
+from clickloom.runtime import concurrently, scratch_tables
 from clickloom.sources import folders
 
 
@@ -46,8 +46,13 @@ def run_all(
     models share one holdout. The network is reported for comparison; only a tree model is chosen for serving.
     """
     etl = run_etl(spark, input_path, output_folder)
-    segmentation = segment_users(spark, etl.profile_path, output_folder, k)
-    with holdout_of(spark.read.parquet(etl.feature_path)) as holdout:
+    with scratch_tables(spark, "holdout") as store:
+        # The split publishes nothing, so it need not wait for the segmentation to succeed.
+        steps = [
+            partial(segment_users, spark, etl.profile_path, output_folder, k),
+            partial(Holdout.of, spark.read.parquet(etl.feature_path), store=store),
+        ]
+        segmentation, holdout = concurrently(spark, call, steps)
         fits = [
             partial(publish_best, holdout, f"{output_folder}/click_model"),
             partial(publish_network, holdout, f"{output_folder}/network_model", NetworkSettings(epochs)),

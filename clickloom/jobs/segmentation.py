@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,9 +49,12 @@ def segment_users(
     """
     profiles = finite_profiles(spark.read.parquet(profile_path))
     (model,) = fit_segments(profiles, [k], seed)
-    save_segment_model(spark, model, f"{output_folder}/{MODEL_FOLDER}")
-    publish_segments(profiles, load_segment_model(spark, f"{output_folder}/{MODEL_FOLDER}"), output_folder)
-    silhouette = overall_silhouette(profiles, model)
+
+    def publish() -> None:
+        save_segment_model(spark, model, f"{output_folder}/{MODEL_FOLDER}")
+        publish_segments(profiles, load_segment_model(spark, f"{output_folder}/{MODEL_FOLDER}"), output_folder)
+
+    _, silhouette = concurrently(spark, call, [publish, lambda: overall_silhouette(profiles, model)])
     logger.info("Fitted %d segments with silhouette %s", len(model.centers), silhouette)
     return Segmentation(model, silhouette)
 
