@@ -13,6 +13,7 @@ from clickloom.jobs import audiences, end_to_end, etl, promotion, scoring, segme
 from clickloom.models.network_training import NetworkSettings
 from clickloom.models.segments import SEGMENT_COUNT
 from clickloom.plans.catalog import all_queries
+from clickloom.runtime import APPLICATION_SETTINGS
 from clickloom.schemas import SEED, TABLE_SCHEMAS
 from clickloom.sources.csv_files import export_impression_csv
 from clickloom.sources.synthetic import generate_impressions
@@ -147,5 +148,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("clickloom").setLevel(logging.INFO)
     job, options = COMMANDS[arguments.command]
-    spark = SparkSession.builder.appName("clickloom").config("spark.ui.enabled", "false").getOrCreate()
+    settings = APPLICATION_SETTINGS | {"spark.ui.enabled": "false"}
+    spark = SparkSession.builder.appName("clickloom").config(map=settings).getOrCreate()
     print(json.dumps(job(spark, *(getattr(arguments, option) for option in options)), indent=2))

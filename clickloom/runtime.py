@@ -23,6 +23,12 @@ Store = Callable[[DataFrame], DataFrame]
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
+# For a session that runs only these jobs. Fits and streams repeat their plans, and with these settings the code
+# generated for a plan is compiled once rather than for every cached table and micro-batch.
+APPLICATION_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 _SETTINGS_LOCK = threading.RLock()
 
 
