@@ -10,6 +10,7 @@ from clickloom.llm.licenses import scan_licenses
 from clickloom.llm.mixing import plan_mix, schedule, word_count
 from clickloom.llm.repeats import remove_repeats
 from clickloom.llm.resampling import classify_quality
+from clickloom.llm.secret_candidates import RULES
 from clickloom.llm.secret_examples import starter_findings
 from clickloom.llm.secret_scan import SecretModel, scan_secrets
 from clickloom.llm.simhash import near_duplicate_groups
@@ -66,7 +67,10 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, counts and a digest of what the firm rules find (the base), and all spans, the network's too."""
+    """Per document, counts and a digest of what the firm rules find (the base), and all spans, the network's too.
+
+    A base span is the rule's whole match, so that of an assignment runs from its name to the end of its value.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
     scanned = scan_secrets(docs, SecretModel.fit(starter_findings(docs)))
     counts = [
@@ -150,5 +154,11 @@ def _label_list(labels: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
 
 
-def _span_list(spans: Column) -> Column:
+def _span_list(secrets: Column) -> Column:
+    def span_of(secret: Column) -> Column:
+        start = F.when(secret.is_firm, secret.match_start).otherwise(secret.start)
+        place = F.array_position(F.lit([rule.kind for rule in RULES]), secret.kind)
+        return F.struct(start.alias("start"), place.alias("rule"), secret.end.alias("end"), secret.kind.alias("kind"))
+
+    spans = F.sort_array(F.transform(secrets, span_of))
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")

@@ -19,11 +19,15 @@ class Rule(NamedTuple):
 
 
 class Candidate(NamedTuple):
-    """The code points from ``start`` up to ``end``, and the position in ``RULES`` of the rule that proposed them."""
+    """The code points from ``start`` up to ``end``, and the position in ``RULES`` of the rule that proposed them.
+
+    The rule's whole match begins at ``match_start``: for an assignment, at the name that the value is given to.
+    """
 
     start: int
     rule: int
     end: int
+    match_start: int
 
 
 # Each pattern is valid for both RE2, which picks out the texts with a match, and Python, which finds the places.
@@ -43,7 +47,7 @@ def find_candidates(texts: pa.Array) -> Iterator[tuple[int, str, list[Candidate]
     for number in np.flatnonzero(possible.any(axis=1)).tolist():
         text = texts[number].as_py()
         found = [
-            Candidate(match.start(1), rule, match.end(1))
+            Candidate(match.start(1), rule, match.end(1), match.start())
             for rule in np.flatnonzero(possible[number]).tolist()
             for match in re.finditer(RULES[rule].pattern, text, re.ASCII)
             if match.end(1) - match.start(1) >= RULES[rule].min_length

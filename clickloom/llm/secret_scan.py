@@ -16,7 +16,10 @@ from clickloom.llm.secret_candidates import RULES, Candidate, find_candidates
 from clickloom.llm.words import arrow_type, text_function
 
 CALIBRATION_EVERY = 4
-_SECRETS = "array<struct<kind: string, start: bigint, end: bigint, probability: double, is_firm: boolean>>"
+_SECRETS = (
+    "array<struct<kind: string, start: bigint, end: bigint, probability: double, is_firm: boolean, "
+    "match_start: bigint>>"
+)
 
 
 @dataclass(frozen=True)
@@ -60,18 +63,23 @@ class SecretModel:
 
     def judge(self, text: str, candidates: list[Candidate]) -> list[dict]:
         """The firm candidates, and the others that reach the threshold and add to what is already reported."""
-        shown = ((text[max(at - BEFORE, 0) : at], text[at:end], text[end : end + AFTER]) for at, _, end in candidates)
+        places = ((candidate.start, candidate.end) for candidate in candidates)
+        shown = ((text[max(at - BEFORE, 0) : at], text[at:end], text[end : end + AFTER]) for at, end in places)
         secrets, reported_to = [], 0
-        for (start, number, end), chance in zip(candidates, self.probabilities(shown).tolist()):
+        for (start, number, end, match_start), chance in zip(candidates, self.probabilities(shown).tolist()):
             kind, is_firm = RULES[number].kind, RULES[number].is_firm
             if is_firm or (chance >= self.threshold and end > reported_to):
-                secrets.append({"kind": kind, "start": start, "end": end, "probability": chance, "is_firm": is_firm})
+                span = {"start": start, "end": end, "match_start": match_start}
+                secrets.append({"kind": kind, "probability": chance, "is_firm": is_firm, **span})
                 reported_to = max(reported_to, end)
         return secrets
 
 
 def scan_secrets(docs: DataFrame, model: SecretModel, text_col: str = "text") -> DataFrame:
-    """Add ``secrets``: ``(kind, start, end, probability, is_firm)`` in code points, by start and then by rule.
+    """Add ``secrets``: ``(kind, start, end, probability, is_firm, match_start)``, by start and then by rule.
+
+    Places are in code points. The secret itself runs from ``start`` up to ``end``. The match that found it begins at
+    ``match_start``, which takes in the name of an assignment.
 
     Null and empty texts have none. Long texts and long candidates are read whole. Repeated rows each get their
     result, an empty table stays empty, and an input column ``secrets`` is replaced.

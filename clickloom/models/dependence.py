@@ -1,14 +1,23 @@
 """Partial dependence: how a model's mean score responds to one request field (Friedman, 2001)."""
 
+from collections.abc import Iterator, Sequence
+from functools import lru_cache, partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.sql import named
+from clickloom.models.encoding import regrouped
 from clickloom.models.inference import ClickModel, with_scores
-from clickloom.operators.features import add_row_features
+from clickloom.models.trees import LEAF, TreeModel
+from clickloom.operators.features import FEATURE_SOURCES, add_row_features
 from clickloom.operators.requests import REQUEST_FIELDS
 from clickloom.runtime import small_frame
-from clickloom.schemas import TEXT_INPUTS
+from clickloom.schemas import MODEL_INPUTS, TEXT_INPUTS
+
+Trial = tuple[str, str]
 
 NUMBER_TRIALS = {
     "hour_of_day": range(24),
@@ -16,6 +25,13 @@ NUMBER_TRIALS = {
     "historical_ctr": (0, 0.02, 0.05, 0.1, 0.2, 0.6),
     "session_length_sec": (1, 30, 100, 300, 1000, 5000),
 }
+REQUESTS_PER_WALK = 2**17
+_CACHED_SPLITS = 2**11
+_UNCHANGED = ("", "")
+_FIELDS = (_UNCHANGED[0], *REQUEST_FIELDS)
+# For each field and model input, whether the input changes with the field.
+_FOLLOWS = np.array([[FEATURE_SOURCES.get(name, name) == field for name in MODEL_INPUTS] for field in _FIELDS])
+_SUMS = "field_name string, field_value string, requests bigint, scored bigint, score double"
 _SCHEMA = (
     "field_name string, field_value string, request_count bigint, mean_probability double, base_probability double"
 )
@@ -25,17 +41,97 @@ def partial_dependence(requests: DataFrame, model: ClickModel) -> DataFrame:
     """Per field and trial value, the mean score of valid requests with that value set, beside their mean as they are.
 
     Text fields try the model's categories. Derived features follow the changed field. All trials share one pass, in
-    which only a sum per trial leaves each task.
+    which only a sum per trial leaves each task. Trees give all those sums in one walk; other models score a copy of
+    each request per trial.
     """
     trials = [slot[:2] for slot in model.encoding.slots if slot.input_name in TEXT_INPUTS and slot.category is not None]
     trials += [(name, str(value)) for name, values in NUMBER_TRIALS.items() for value in values]
-    names, values = (F.lit(list(column)) for column in zip(("", ""), *trials))
-    tried = requests.select(*REQUEST_FIELDS, F.inline(F.arrays_zip(names, values)).alias("field_name", "field_value"))
+    score_trials = _score_by_leaves if isinstance(model, TreeModel) else _score_copies
+    scored = score_trials(requests.select(*REQUEST_FIELDS), model, [_UNCHANGED, *trials])
+    totals = named(request_count="sum(requests)", mean_probability="try_divide(sum(score), sum(scored))")
+    means = sorted(scored.groupBy("field_name", "field_value").agg(*totals).collect())
+    records = (trial.asDict() | {"base_probability": means[0].mean_probability} for trial in means[1:])
+    return small_frame(requests.sparkSession, records, _SCHEMA)
+
+
+def _tried(requests: DataFrame, trials: Sequence[Trial]) -> DataFrame:
+    """A copy of each request per trial, with that field set and the features derived anew."""
+    names, values = (F.lit(list(column)) for column in zip(*trials))
+    copies = requests.select("*", F.inline(F.arrays_zip(names, values)).alias("field_name", "field_value"))
     changes = {
         name: F.expr(f"IF(field_name = '{name}', CAST(field_value AS {kind}), {name})")
-        for name, kind in tried.dtypes[: len(REQUEST_FIELDS)]
+        for name, kind in requests.dtypes
     }
-    scored = with_scores(add_row_features(tried.withColumns(changes)), model).groupBy("field_name", "field_value")
-    means = sorted(scored.agg(*named(request_count="count(*)", mean_probability="avg(score)")).collect())
-    records = (trial.asDict() | {"base_probability": means[0].mean_probability} for trial in means[1:])
-    return small_frame(requests.sparkSession, records, _SCHEMA)
+    return add_row_features(copies.withColumns(changes))
+
+
+def _score_copies(requests: DataFrame, model: ClickModel, trials: Sequence[Trial]) -> DataFrame:
+    scored = with_scores(_tried(requests, trials), model)
+    return scored.select("field_name", "field_value", *named(requests="1", scored="int(score IS NOT NULL)"), "score")
+
+
+def _score_by_leaves(requests: DataFrame, model: TreeModel, trials: Sequence[Trial]) -> DataFrame:
+    blank = requests.sparkSession.range(1, numPartitions=1).select(
+        *(F.lit(None).cast(kind).alias(name) for name, kind in requests.dtypes)
+    )
+    sum_scores = partial(_sum_leaf_rates, model, _tried(blank, trials).toArrow().combine_chunks().to_batches()[0])
+    return add_row_features(requests).select(*MODEL_INPUTS).mapInArrow(sum_scores, _SUMS)
+
+
+def _sum_leaf_rates(
+    model: TreeModel, trials: pa.RecordBatch, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Per block of requests and trial, the exact sum of the changed requests' scores.
+
+    A changed request ends in a leaf if the trial value passes the splits on its field along the way, and the request
+    passes all the others. So the requests are counted per leaf and field, however many values the field tries.
+    """
+    fields = np.array([_FIELDS.index(name) for name in trials["field_name"].to_pylist()])
+    trial_rows, is_own_field = model.encoding.encode(trials), fields == np.arange(len(_FIELDS))[:, None]
+    for rows in regrouped(map(model.encoding.encode, batches), REQUESTS_PER_WALK):
+        # A request that lacks a number has a score only in the trials that supply it.
+        has_score = ~(~_FOLLOWS[:, len(TEXT_INPUTS) :] @ np.isnan(rows["numbers"]).T)
+        walks = _leaf_bits(model, rows, has_score, _FOLLOWS), _leaf_bits(model, trial_rows, is_own_field, ~_FOLLOWS)
+        sums = np.zeros(len(fields))
+        for (rate, request_bits), (_, trial_bits) in zip(*walks):
+            passes = np.unpackbits(np.bitwise_or.reduce(trial_bits).view(np.uint8), count=len(fields))
+            sums += rate * np.bitwise_count(request_bits).sum(axis=1)[fields] * passes
+        counts = {"requests": np.full(len(fields), len(rows)), "scored": has_score.sum(axis=1)[fields]}
+        keys = {name: trials[name] for name in ("field_name", "field_value")}
+        yield pa.record_batch(keys | counts | {"score": sums / len(model.roots)})
+
+
+def _leaf_bits(
+    model: TreeModel, rows: np.ndarray, takes_part: np.ndarray, is_ignored: np.ndarray
+) -> Iterator[tuple[float, np.ndarray]]:
+    """Every leaf's click rate and, per field, a bit for each row that takes part and can reach the leaf.
+
+    At a split on an input that is ignored for the field, all rows go both ways.
+    """
+    nodes, inputs = model.nodes, model.encoding.input_of_slots()
+    numbers, slots = dict(zip(model.encoding.number_slots, rows["numbers"].T.copy())), rows["slots"].T.copy()
+    both_ways, all_rows = [np.flatnonzero(of_input) for of_input in is_ignored.T], _as_bits(takes_part)
+
+    @lru_cache(_CACHED_SPLITS)
+    def goes_high(slot: int, threshold: float) -> np.ndarray:
+        return _as_bits((numbers[slot] if slot in numbers else (slots == slot).any(axis=0)) > threshold)
+
+    for root in model.roots.tolist():
+        pending = [(0, all_rows)]
+        while pending:
+            node, reached = pending.pop()
+            slot, threshold, low_child, high_child, rate = nodes.item(root + node)
+            if slot == LEAF:
+                yield rate, reached
+                continue
+            high = reached & goes_high(slot, threshold)
+            low, fields = reached ^ high, both_ways[inputs[slot]]
+            low[fields] = high[fields] = reached[fields]
+            pending += (low_child, low), (high_child, high)
+
+
+def _as_bits(flags: np.ndarray) -> np.ndarray:
+    """The last axis packed into 64-bit words."""
+    packed = np.packbits(flags, axis=-1)
+    padding = np.zeros((*flags.shape[:-1], -packed.shape[-1] % 8), np.uint8)
+    return np.ascontiguousarray(np.concatenate([packed, padding], axis=-1)).view(np.uint64)

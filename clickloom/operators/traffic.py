@@ -1,8 +1,10 @@
 """Click rates and reach of clean impressions, by context and over time."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clickloom.functions.features import peak_hour_flag, weekend_flag
 from clickloom.functions.sql import array, named, with_expressions
@@ -10,6 +12,7 @@ from clickloom.functions.sql import array, named, with_expressions
 CONTEXT_COLUMNS = ("device_type", "region", "ad_category", "content_type")
 MAX_CONTEXT_COLUMNS = 6
 MAX_SORTED_CONTEXTS = 100_000
+SORTED_ROWS_PER_TASK = 2**18
 # Theta sketches of 2**13 hashes: exact for small audiences, about 1% standard error for large ones.
 REACH_SKETCH_BITS = 13
 
@@ -23,12 +26,16 @@ def ctr_by_context(
     shuffle a copy of the rows per subset. Here one row per user and cell is marked instead. Marks simply add up, so
     only the totals of the finest cells are copied. Marking sorts a user's contexts in one task, so the few ids with
     more than ``max_sorted_contexts`` are copied per subset after all.
+
+    A marking task holds its rows once per sort order, many times their size in the shuffle. So the rows are counted
+    first, and users are dealt over as many tasks as that number calls for.
     """
     visits = clean.groupBy("user_id", *columns).agg(*named(row_count="count(*)", click_count="sum(clicked)"))
     totals = named(row_count="sum(row_count)", click_count="sum(click_count)")
     marks = array(f"sum(getbit(marks, {subset}))" for subset in range(2 ** len(columns)))
-    crowded = visits.groupBy("user_id").count().where(f"count > {max_sorted_contexts}")
-    marked = _mark_first_visits(visits.join(crowded, "user_id", "left_anti"), columns)
+    crowded = F.broadcast(visits.groupBy("user_id").count().where(f"count > {max_sorted_contexts}"))
+    tasks = max(math.ceil(clean.count() / SORTED_ROWS_PER_TASK), clean.sparkSession.sparkContext.defaultParallelism)
+    marked = _mark_first_visits(visits.join(crowded, "user_id", "left_anti").repartition(tasks, "user_id"), columns)
     finest = marked.groupBy(*columns).agg(*totals, *named(marks=marks))
 
     is_kept = {column: f"getbit(subset, {bit}) = 1" for bit, column in enumerate(columns)}

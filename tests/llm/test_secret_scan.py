@@ -27,8 +27,9 @@ def model(corpus):
     return SecretModel.fit(starter_findings(corpus))
 
 
-def firm_spans(text):
-    found = [(m.start(2), 0, m.end(2), "assign") for m in re.finditer(ASSIGNMENT, text, re.I | re.A) if len(m[2]) >= 8]
+def firm_spans(text, assignment_group=2):
+    assignments = (m for m in re.finditer(ASSIGNMENT, text, re.I | re.A) if len(m[2]) >= 8)
+    found = [(m.start(assignment_group), 0, m.end(assignment_group), "assign") for m in assignments]
     found += [(m.start(), 1, m.end(), "access") for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
     found += [(m.start(), 2, m.end(), "hex") for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
     return [(kind, start, end) for start, _, end, kind in sorted(found)]
@@ -96,10 +97,19 @@ def test_odd_rows_and_empty_tables(spark, model):
 
 
 def test_the_query_digests_the_firm_spans(spark, medium_dir):
-    spans = {row["doc_id"]: firm_spans(row["text"]) for row in table_rows(medium_dir, "documents")}
+    spans = {row["doc_id"]: firm_spans(row["text"], assignment_group=0) for row in table_rows(medium_dir, "documents")}
     rows = secret_report(spark, medium_dir).collect()
     assert len(rows) == len(spans) and any(spans.values())
     for row in rows:
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans[row.doc_id])
         assert (row.n_assign, row.n_access, row.n_hex) == tuple(map(listed.count, ("assign", "access", "hex")))
         assert (row.base_sha256, row.spans) == (hashlib.sha256(listed.encode()).hexdigest(), listed)
+
+
+def test_the_query_reports_an_assignment_from_its_name_on_and_orders_spans_by_that(spark, tmp_path):
+    texts = [f'😀 Token = "{HEX}"', "AKIAMADEUP000TOKEN=abcdefgh", "passwd: short", None]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = secret_report(spark, str(tmp_path)).orderBy("doc_id").collect()
+    expected = ["assign:2:43,hex:11:43", "access:0:18,assign:13:27", "", ""]
+    assert [row.base_sha256 for row in rows] == [hashlib.sha256(listed.encode()).hexdigest() for listed in expected]
+    assert [",".join(re.findall(r"(?:assign|access|hex):\d+:\d+", row.spans)) for row in rows] == expected
