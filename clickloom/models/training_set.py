@@ -1,5 +1,6 @@
 """Model rows, encoded once and cached across the cluster for the many passes that training makes over them."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -19,6 +20,9 @@ from clickloom.runtime import cached, concurrently, spread
 from clickloom.schemas import MODEL_INPUTS, NUMBER_INPUTS
 
 BLOCK_ROWS = 32_768
+# Whole blocks make even shards only if each shard gets many of them.
+MIN_EVEN_SHARD_BLOCKS = 8
+MAX_EVEN_SHARD_BLOCKS = 64
 
 Blocks = Iterator[np.ndarray]
 Condense = Callable[[np.ndarray], np.ndarray]
@@ -100,12 +104,33 @@ def unshuffled_training_set(
         yield TrainingSet(encoding, blocks, blocks.rdd.getNumPartitions(), condense(np.empty(0, ENCODED_ROW)).dtype)
 
 
+@contextmanager
+def even_training_set(examples: Examples, condense: Condense = np.asarray) -> Iterator[TrainingSet]:
+    """An ``unshuffled_training_set`` whose blocks, if they are many, are dealt so that every core gets as much work.
+
+    Files seldom divide evenly among the cores, and every pass would wait for the few tasks that are left over.
+    """
+    cores = examples.rows.sparkSession.sparkContext.defaultParallelism
+    blocks_per_core = examples.row_count / BLOCK_ROWS / cores
+    if blocks_per_core < MIN_EVEN_SHARD_BLOCKS:
+        with unshuffled_training_set(examples.rows, examples.encoding, condense) as training:
+            yield training
+        return
+    shard_count = cores * math.ceil(blocks_per_core / MAX_EVEN_SHARD_BLOCKS)
+    # Blocks are cut straight from the stored rows, so a retried task deals the very same ones.
+    inputs = examples.rows.selectExpr(*MODEL_INPUTS, "clicked", "row_key")
+    with cached(_encoded_blocks(inputs, examples.encoding, condense).repartition(shard_count)) as blocks:
+        yield TrainingSet(examples.encoding, blocks, shard_count, condense(np.empty(0, ENCODED_ROW)).dtype)
+
+
 def _encoded_blocks(rows: DataFrame, encoding: Encoding, condense: Condense = np.asarray) -> DataFrame:
-    return rows.mapInArrow(partial(_pack_blocks, encoding, condense), "block binary")
+    return rows.mapInArrow(partial(_pack_blocks, encoding, condense, BLOCK_ROWS), "block binary")
 
 
-def _pack_blocks(encoding: Encoding, condense: Condense, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Encode a partition and cut it into blocks of ``BLOCK_ROWS``, whatever the size of its batches."""
+def _pack_blocks(
+    encoding: Encoding, condense: Condense, block_rows: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Encode a partition and cut it into blocks of ``block_rows``, whatever the size of its batches."""
 
     def encode(batch: pa.RecordBatch) -> np.ndarray:
         rows = encoding.encode(batch)
@@ -113,5 +138,5 @@ def _pack_blocks(encoding: Encoding, condense: Condense, batches: Iterator[pa.Re
         rows["key"] = batch["row_key"].to_numpy().view(np.uint64)
         return rows
 
-    for block in regrouped(map(encode, batches), BLOCK_ROWS):
+    for block in regrouped(map(encode, batches), block_rows):
         yield pa.record_batch({"block": [condense(block).tobytes()]})

@@ -17,7 +17,7 @@ import numpy as np
 
 from clickloom.models.binning import Bins, choose_thresholds, sample_numbers
 from clickloom.models.encoding import Encoding, regrouped
-from clickloom.models.training_set import Examples, TrainingSet, unshuffled_training_set
+from clickloom.models.training_set import Examples, TrainingSet, even_training_set
 from clickloom.models.tree_levels import Level, Splits
 from clickloom.models.tree_slabs import Slab, slab_rows
 from clickloom.models.trees import LEAF, NODE, TreeModel
@@ -201,7 +201,7 @@ def grow_trees(
 
     ensembles = [plant(shape) for shape in settings]
     trees, depth = [tree for ensemble in ensembles for tree in ensemble.trees], 0
-    with unshuffled_training_set(examples.rows, encoding, grid.binned) as training:
+    with even_training_set(examples, grid.binned) as training:
         while levels := {tree: level for tree in trees if (level := tree.open_level(depth))}:
             for (tree, level), best in zip(levels.items(), _find_splits(training, grid, list(levels.values()))):
                 tree.split_level(level, best._replace(bin=on_grid[level.bins][best.bin.astype(np.intp)]))
