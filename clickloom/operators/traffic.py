@@ -24,13 +24,14 @@ def ctr_by_context(
 
     ``grouped_by`` names the subset, which tells a logged null from a subtotal. ``cube`` with a distinct count would
     shuffle a copy of the rows per subset. Here one row per user and cell is marked instead. Marks simply add up, so
-    only the totals of the finest cells are copied. Marking sorts a user's contexts in one task, so the few ids with
-    more than ``max_sorted_contexts`` are copied per subset after all.
+    only the totals of the finest cells are copied. Marking sorts a user's rows in one task, so the few ids with more
+    than ``max_sorted_contexts`` rows are added up per context, and those sums are copied per subset after all.
 
     A marking task holds its rows once per sort order, many times their size in the shuffle. So the rows are counted
-    first, and users are dealt over as many tasks as that number calls for.
+    first, and users are dealt over as many tasks as that number calls for. The rows go there as they are: adding them
+    up per user and context first would fill a hash table nearly as large as the rows, in a fixed number of tasks.
     """
-    visits = clean.groupBy("user_id", *columns).agg(*named(row_count="count(*)", click_count="sum(clicked)"))
+    visits = clean.select("user_id", *columns, *named(row_count="1L", click_count="clicked"))
     totals = named(row_count="sum(row_count)", click_count="sum(click_count)")
     marks = array(f"sum(getbit(marks, {subset}))" for subset in range(2 ** len(columns)))
     crowded = F.broadcast(visits.groupBy("user_id").count().where(f"count > {max_sorted_contexts}"))
@@ -44,7 +45,8 @@ def ctr_by_context(
     cell = named(grouped_by=f"concat_ws(',', {names})", **values)
     copies = finest.selectExpr("*", "posexplode_outer(marks) AS (subset, user_count)")
     subsets = f"explode({array(range(2 ** len(columns)))}) AS subset"
-    crowded_copies = visits.join(crowded, "user_id", "left_semi").selectExpr("*", subsets)
+    crowded_visits = visits.join(crowded, "user_id", "left_semi").groupBy("user_id", *columns).agg(*totals)
+    crowded_copies = crowded_visits.selectExpr("*", subsets)
     crowded_cells = crowded_copies.groupBy(*cell, "user_id").agg(*totals, *named(user_count="1L")).drop("user_id")
     parts = copies.select(*cell, "row_count", "click_count", "user_count").union(crowded_cells)
     return parts.groupBy("grouped_by", *columns).agg(
@@ -56,7 +58,7 @@ def ctr_by_context(
 def _mark_first_visits(visits: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``marks``, with a bit per subset of ``columns`` that is set in one of a user's rows in each of its cells.
 
-    Once a user's distinct contexts are sorted, a cell of any prefix of the sort order starts where that prefix changes.
+    Once a user's contexts are sorted, a cell of any prefix of the sort order starts where that prefix changes.
     """
     if len(columns) > MAX_CONTEXT_COLUMNS:
         raise ValueError(f"Subtotals are limited to {MAX_CONTEXT_COLUMNS} columns.")

@@ -20,3 +20,21 @@ def test_sorting_tasks_follow_the_row_count_and_leave_the_subtotals_exact(spark,
         rows=rows,
     )
     assert_same_rows(found.toArrow(), expected.toArrow())
+
+
+def test_only_the_rows_of_crowded_users_are_added_up_per_user_and_context(spark, capsys):
+    rows = spark.range(600).selectExpr(
+        "IF(id % 4 = 0, 0, nullif(id % 97, 1)) AS user_id", "string(nullif(id % 3, 0)) AS region", "int(id % 2) clicked"
+    )
+    found = traffic.ctr_by_context(rows, ["region"], max_sorted_contexts=100).drop("ctr")
+    found.explain()
+    inputs_of_sums = re.split(r"HashAggregate\(keys=\[user_id#\w+, region#\w+\]", capsys.readouterr().out)[1:]
+    first_steps = {step[0] for plan in inputs_of_sums if (step := re.search("LeftSemi|LeftAnti|Range", plan))}
+    assert first_steps == {"LeftSemi"}
+    expected = spark.sql(
+        """SELECT IF(grouping(region) = 0, 'region', '') AS grouped_by, region, count(*) AS row_count,
+        count(DISTINCT struct(user_id)) AS user_count, sum(clicked) AS click_count
+        FROM {rows} GROUP BY CUBE (region)""",
+        rows=rows,
+    )
+    assert_same_rows(found.toArrow(), expected.toArrow())
