@@ -1,6 +1,7 @@
 """Secret scans. Every credential in this file is made up for the test and opens nothing."""
 
 import hashlib
+import random
 import re
 
 import numpy as np
@@ -113,3 +114,21 @@ def test_the_query_reports_an_assignment_from_its_name_on_and_orders_spans_by_th
     expected = ["assign:2:43,hex:11:43", "access:0:18,assign:13:27", "", ""]
     assert [row.base_sha256 for row in rows] == [hashlib.sha256(listed.encode()).hexdigest() for listed in expected]
     assert [",".join(re.findall(r"(?:assign|access|hex):\d+:\d+", row.spans)) for row in rows] == expected
+
+
+def test_the_query_equals_a_plain_scan_of_jumbled_credentials(spark, tmp_path):
+    # Made-up texts: pieces of credentials, mixed with characters that change their case or width in surprising ways.
+    names = ["password", "PassWD", "secret", "TOKEN", "api_key", "ApiKey", "to\u212aen", "\u017fecret", "ap\u0130key"]
+    signs = ["=", ":", ' = "', "':  '", "\t=", "=\n", "\u00a0=", "==", ""]
+    values = [HEX, HEX[:31], HEX.upper(), "AKIA" + "0" * 11, "AKIA" + "Z" * 12, "akia" + "0" * 12, "x" * 7, "+/_.=-a1"]
+    gaps = ["", "", " ", "\0", "\r\n", "😀", "ß", "e\u0301", "\ufeff", "\uffff", "\U0010ffff"]
+    generator = random.Random(0)
+    texts = [None, *("".join(map(generator.choice, [gaps, names, signs, values] * (n % 9))) for n in range(3000))]
+    texts.append("".join(texts[1:]))
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    for text, row in zip(texts, secret_report(spark, str(tmp_path)).orderBy("doc_id").collect(), strict=True):
+        spans = [f"{kind}:{start}:{end}" for kind, start, end in firm_spans(text or "", assignment_group=0)]
+        listed = ",".join(spans)
+        assert (row.n_assign, row.n_access, row.n_hex) == tuple(map(listed.count, ("assign", "access", "hex")))
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert set(spans) <= set(row.spans.split(","))
