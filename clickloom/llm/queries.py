@@ -132,6 +132,11 @@ def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeat_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``repeat_report`` with ``has_duplicates``: whether any passage of the document was removed as a repeat."""
+    return repeat_report(spark, data_dir).selectExpr("*", "n_removed > 0 AS has_duplicates")
+
+
 def rotating_schedules(docs: DataFrame) -> DataFrame:
     """Give the sources, by code point with null last, the schedules of ``CURRICULUM`` in turn."""
     sources = with_row_numbers(docs.select("source").distinct(), [F.asc_nulls_last("source")], "place")

@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from clickloom.llm.induced_sort import sort_suffixes, unpack
-from clickloom.llm.queries import repeat_report
+from clickloom.llm.queries import repeat_report, repeat_verdicts
 from clickloom.llm.repeats import ShardSettings, remove_repeats
 from clickloom.llm.spilling import MemoryBudget, SpillingQueue
 from tests.llm.corpora import documents, keeps_own_columns, odd_rows, prose, table_rows, with_clashing_columns
@@ -110,3 +110,12 @@ def test_the_query_matches_counting_every_window(spark, small_dir):
         for doc, (spans, kept) in zip(docs, by_brute_force([doc["text"] for doc in docs], 400))
     ]
     assert sorted(map(tuple, repeat_report(spark, small_dir).collect())) == sorted(expected)
+
+
+def test_the_verdict_follows_what_is_removed_and_not_the_length(spark, tmp_path):
+    long, short = (prose(seed, 200).encode("ascii", "ignore").decode()[:size] for seed, size in ((1, 400), (2, 399)))
+    texts = [f"<{long}>", f"[{long}]", f"<{short}>", f"[{short}]", prose(3, 2000), "", None]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    verdicts = repeat_verdicts(spark, str(tmp_path)).orderBy("doc_id")
+    assert verdicts.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "has_duplicates"]
+    assert verdicts.select("n_removed", "has_duplicates").collect() == [(400, True)] * 2 + [(0, False)] * 5
