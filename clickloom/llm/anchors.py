@@ -1,62 +1,86 @@
-"""Cutting texts into pieces by content, so that equal windows of bytes always lie in pieces with equal anchors.
+"""Cutting texts into pieces by content, so that equal windows of symbols always lie in pieces with equal anchors.
 
 A window's anchor is the least-hashed of its substrings of one length (winnowing; Schleimer, Wilkerson and Aiken,
 2003). Neighbouring windows mostly have the same anchor, and a run of them is a piece.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from clickloom.llm.words import RollingHash, text_bytes
+from clickloom.llm.words import RollingHash, text_bytes, text_chunks
 
 WINDOWS_AT_ONCE = 2**16
-_PIECES = "key binary, base bigint, start bigint, end bigint, anchor bigint, sightings bigint, digest binary"
+_PIECES = "key binary, unit int, base bigint, start bigint, end bigint, anchor bigint, sightings bigint, digest binary"
 
 
-def cut_pieces(texts: DataFrame, window: int, slack: int) -> DataFrame:
-    """The pieces of ``(key, base, content)`` texts, for anchors that are ``slack`` bytes shorter than a window.
+@dataclass(frozen=True)
+class Search:
+    """Windows of ``window`` symbols of ``unit`` bytes each, whose anchors are ``slack`` symbols shorter.
 
-    A piece has the windows that begin from ``start`` up to ``end``, counted on from ``base``. ``sightings`` is at how
-    many places it holds its ``anchor``, and ``digest`` is a 128-bit hash of its bytes.
+    ``encode`` writes a chunk of texts in such symbols, unless they already are. Searches are told apart by their unit.
+    """
+
+    window: int
+    slack: int
+    unit: int = 1
+    encode: Callable[[pa.Array], pa.Array] | None = None
+
+
+def text_symbols(texts: pa.Array, unit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``text_bytes``, for texts that are written in symbols of ``unit`` bytes each."""
+    content, offsets = text_bytes(texts)
+    return content.view(f"<u{unit}"), offsets // unit
+
+
+def cut_pieces(texts: DataFrame, searches: Sequence[Search]) -> DataFrame:
+    """The pieces of ``(key, base, content)`` texts for every search, from one reading.
+
+    A piece has the windows that begin from ``start`` up to ``end``, counted in symbols on from ``base``. ``sightings``
+    is at how many places it holds its ``anchor``, and ``digest`` is a 128-bit hash of its bytes.
     """
 
     def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rolling = RollingHash(WINDOWS_AT_ONCE + window)
+        rolling = RollingHash(WINDOWS_AT_ONCE + max(search.window for search in searches))
         for batch in batches:
-            if pieces := list(_cut_batch(batch, window, slack, rolling)):
+            if pieces := [piece for search in searches for piece in _cut_batch(batch, search, rolling)]:
                 yield pa.concat_batches(pieces)
 
     return texts.mapInArrow(cut_batches, _PIECES)
 
 
-def _cut_batch(batch: pa.RecordBatch, window: int, slack: int, rolling: RollingHash) -> Iterator[pa.RecordBatch]:
-    content, offsets = text_bytes(batch["content"])
+def _cut_batch(batch: pa.RecordBatch, search: Search, rolling: RollingHash) -> Iterator[pa.RecordBatch]:
+    window, slack, unit, texts = search.window, search.slack, search.unit, batch["content"]
+    if search.encode:
+        texts = pa.concat_arrays([search.encode(chunk) for chunk in text_chunks(texts)])
+    content, offsets = text_symbols(texts, unit)
     bases = batch["base"].to_numpy()
     for done, end in _parts(offsets, window):
         part = content[done:end]
         firsts, counts, anchors, sightings = _anchor_runs(part, offsets - done, window, slack, rolling)
         owners = np.searchsorted(offsets, done + firsts, "right") - 1
         starts, raw = bases[owners] + done + firsts - offsets[owners], part.tobytes()
-        extents = map(slice, firsts.tolist(), (firsts + counts + window - 1).tolist())
+        extents = map(slice, (firsts * unit).tolist(), ((firsts + counts + window - 1) * unit).tolist())
         yield pa.record_batch(
             {
                 "key": batch["key"].take(owners),
+                "unit": np.full(len(owners), unit, np.int32),
                 "base": bases[owners],
                 "start": starts,
                 "end": starts + counts,
                 "anchor": anchors.view(np.int64),
                 "sightings": sightings,
-                "digest": pa.array([xxhash.xxh3_128_digest(raw[extent]) for extent in extents], pa.binary()),
+                "digest": pa.array([xxhash.xxh3_128_digest(raw[extent], unit) for extent in extents], pa.binary()),
             }
         )
 
 
 def _parts(offsets: np.ndarray, window: int) -> Iterator[tuple[int, int]]:
-    """Ranges of bytes that between them hold every window once. Equal texts are cut alike, wherever they lie."""
+    """Ranges of symbols that between them hold every window once. Equal texts are cut alike, wherever they lie."""
     start = 0
     while start < offsets[-1]:
         border = int(offsets[np.searchsorted(offsets, start + WINDOWS_AT_ONCE, "right") - 1])

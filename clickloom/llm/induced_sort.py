@@ -26,11 +26,12 @@ MIN_BAND_SUFFIXES = 8192
 def sort_suffixes(text: np.ndarray, max_common: int, budget: MemoryBudget) -> np.ndarray:
     """The suffix tuples of ``text`` in order, each with the prefix it shares with the one before, up to ``max_common``.
 
-    Symbols are 1 to 256, except for a 0 that ends the text.
+    Symbols are numbered from 1, except for a 0 that ends the text. A count is kept per number, up to the largest.
     """
-    counts = sum(np.bincount(text[part], minlength=257) for part in budget.slices(len(text)))
+    symbols = int(text.max()) + 1
+    counts = sum(np.bincount(text[part], minlength=symbols) for part in budget.slices(len(text)))
     ranks = np.arange(0, len(text), _band_size(len(text), budget))
-    return _Level.of(text, 257, np.searchsorted(np.cumsum(counts), ranks, "right"), budget).sort(max_common)
+    return _Level.of(text, symbols, np.searchsorted(np.cumsum(counts), ranks, "right"), budget).sort(max_common)
 
 
 def unpack(tuples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -123,20 +123,35 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many of its bytes lie in 400-byte strings that occur twice, and a digest of the others."""
-    return remove_repeats(read_corpus_table(spark, data_dir, "documents"), min_bytes=400).selectExpr(
+    return _removal_digest(remove_repeats(read_corpus_table(spark, data_dir, "documents"), min_bytes=400))
+
+
+def repeat_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``repeat_report`` with ``has_duplicates``: whether any passage of the document was removed as a repeat."""
+    return repeat_report(spark, data_dir).selectExpr("*", "n_removed > 0 AS has_duplicates")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``repeat_verdicts``, and how many words lie in 50-word passages that occur twice, however few their bytes."""
+    return _removal_digest(
+        remove_repeats(read_corpus_table(spark, data_dir, "documents"), min_bytes=400, min_words=50),
+        "size(spans) > 0 AS has_duplicates",
+        "aggregate(word_spans, 0L, (total, span) -> total + span.end - span.start) AS n_repeated_words",
+        "size(word_spans) > 0 AS has_repeated_passage",
+    )
+
+
+def _removal_digest(cleaned: DataFrame, *further_columns: str) -> DataFrame:
+    return cleaned.selectExpr(
         "doc_id",
         "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
         "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        *further_columns,
     )
 
 
-def repeat_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``repeat_report`` with ``has_duplicates``: whether any passage of the document was removed as a repeat."""
-    return repeat_report(spark, data_dir).selectExpr("*", "n_removed > 0 AS has_duplicates")
-
-
 def rotating_schedules(docs: DataFrame) -> DataFrame:
     """Give the sources, by code point with null last, the schedules of ``CURRICULUM`` in turn."""
     sources = with_row_numbers(docs.select("source").distinct(), [F.asc_nulls_last("source")], "place")

@@ -4,29 +4,35 @@ A suffix array finds repeats only within its shard, so shards are made of pieces
 one anchor go to one shard. A piece whose anchor occurs nowhere else cannot repeat and is never sorted. Of equal
 pieces, two are sorted and any further copies share their fate. Where too many different pieces have one anchor, they
 are treated as a corpus of their own and cut again at longer anchors.
+
+Repeated passages of words are found by the same stages, with one symbol for each word instead of each byte.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.llm.anchors import cut_pieces
+from clickloom.llm.anchors import Search, cut_pieces, text_symbols
 from clickloom.llm.frames import attach, column, row_key, unused_name, with_fields
 from clickloom.llm.hot_keys import salted_join
 from clickloom.llm.induced_sort import MAX_COMMON, sort_suffixes, unpack
 from clickloom.llm.spilling import MemoryBudget, SpillingQueue
-from clickloom.llm.words import text_bytes
+from clickloom.llm.words import RollingHash, Words, ranges, text_bytes, text_function
 from clickloom.runtime import Store, materialize, scratch_tables, task_count
 
 MAX_SLACK = 255
 SLACK_DIVISOR = 16
 HOME_BYTES = 2**13
-# Bytes become the symbols 1 to 256. The last of them is 0xFF, which UTF-8 never uses.
+WORD_UNIT = 8
+_RANGES = "key binary, start bigint, end bigint"
+# Bytes become the symbols 1 to 256. The last of them is 0xFF, which UTF-8 never uses. Words become larger symbols.
 _SEPARATOR = 256
 
 
@@ -45,6 +51,7 @@ def remove_repeats(
     id_col: str = "doc_id",
     text_col: str = "text",
     settings: ShardSettings = ShardSettings(),
+    min_words: int | None = None,
 ) -> DataFrame:
     """Add ``spans``, the maximal ``(start, end)`` byte ranges that repeated strings cover, and ``kept``, the rest.
 
@@ -52,68 +59,114 @@ def remove_repeats(
     All its occurrences go, the first too, and no match crosses documents. ``kept`` is binary, since a span may end
     within a character.
 
+    A passage of many short words may stay under ``min_bytes``. Give ``min_words`` to also get ``word_spans``: the
+    maximal ranges of words, counted from 0, that repeated passages of that many words cover. They are reported and do
+    not change ``kept``. Words are those of ``Words.of``, without case or punctuation, and are compared by 63-bit hash.
+
     Null, empty and short texts have no spans. Long texts are searched whole. Repeated rows repeat each other, ids may
     be null or shared, an empty table stays empty, and input columns with the added names are replaced.
     """
     if not 0 < min_bytes <= MAX_COMMON:
         raise ValueError(f"min_bytes must be 1 to {MAX_COMMON}.")
+    if min_words is not None and not 0 < min_words <= MAX_COMMON:
+        raise ValueError(f"min_words must be 1 to {MAX_COMMON}.")
     key, content = row_key(id_col, text_col), F.coalesce(column(text_col).cast("binary"), F.lit(b""))
+    searches = [Search(min_bytes, _slack(min_bytes))]
+    if min_words:
+        searches.append(Search(min_words, _slack(min_words), WORD_UNIT, _word_codes))
     found = unused_name(docs, "found")
     with scratch_tables(docs.sparkSession, "repeats") as store:
         texts = docs.select(key.alias("key"), F.lit(0).cast("long").alias("base"), content.alias("content"))
-        windows = _repeated_windows(texts, min_bytes, min(2 * min_bytes // 3, MAX_SLACK), settings, store)
-        covered = windows.withColumn("end", F.col("end") + min_bytes - 1)
-        spans = materialize(_merge_ranges(covered, ["key"]).toDF("key", found), "repeated-spans")
-    spans_or_none = F.coalesce(found, F.array())
-    result = F.struct(spans_or_none.alias("spans"), _outside(content, spans_or_none).alias("kept"))
-    return with_fields(attach(docs, key, spans), result).drop(found)
+        windows = _repeated_windows(texts, searches, settings, store)
+        covered = _merge_ranges(windows.withColumn("end", F.col("end") + _window(searches) - 1), ["key", "unit"])
+        by_unit = F.expr("map_from_entries(collect_list(struct(unit, spans)))").alias(found)
+        spans = materialize(covered.groupBy("key").agg(by_unit), "repeated-spans")
+    in_bytes, in_words = (F.coalesce(F.try_element_at(found, F.lit(unit)), F.array()) for unit in (1, WORD_UNIT))
+    fields = [in_bytes.alias("spans"), _outside(content, in_bytes).alias("kept")]
+    if min_words:
+        fields.append(in_words.alias("word_spans"))
+    return with_fields(attach(docs, key, spans), F.struct(*fields)).drop(found)
+
+
+def _slack(window: int) -> int:
+    return min(2 * window // 3, MAX_SLACK)
+
 
+def _window(searches: Sequence[Search]) -> Column:
+    """The window length of the search that a row's ``unit`` stands for."""
+    return F.coalesce(*[F.when(F.col("unit") == search.unit, search.window) for search in searches])
 
-def _repeated_windows(texts: DataFrame, window: int, slack: int, settings: ShardSettings, store: Store) -> DataFrame:
-    """``(key, start, end)`` ranges, possibly overlapping, of the places where a repeated window begins."""
-    pieces = store(cut_pieces(texts, window, slack))
+
+def _word_codes(contents: pa.Array) -> pa.Array:
+    """UTF-8 texts, repaired where broken, with one symbol of ``WORD_UNIT`` bytes for every word."""
+    try:
+        texts = contents.cast(pa.string())
+    except pa.ArrowInvalid:
+        texts = pa.array([content.decode(errors="replace") for content in contents.to_pylist()])
+    words = Words.of(texts)
+    codes = ((words.hashes >> np.uint64(1)) + np.uint64(_SEPARATOR)).astype(f"<u{WORD_UNIT}")
+    offsets = pa.array(words.bounds * WORD_UNIT, pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(texts), [None, offsets.buffers()[1], pa.py_buffer(codes)])
+
+
+def _repeated_windows(texts: DataFrame, searches: Sequence[Search], settings: ShardSettings, store: Store) -> DataFrame:
+    """``(key, unit, start, end)`` ranges, possibly overlapping, of the places where a repeated window begins."""
+    pieces = store(cut_pieces(texts, searches))
     # An anchor's home is one of the passages that hold it. Pieces that follow each other mostly have the same home,
     # so they reach a shard as one stretch of text and their overlaps are sorted once.
     anchors = pieces.groupBy("anchor").agg(
-        F.sum("sightings").alias("sightings"), F.expr(f"min(xxhash64(key, start DIV {HOME_BYTES})) AS home")
+        F.sum("sightings").alias("sightings"), F.expr(f"min(xxhash64(key, start * unit DIV {HOME_BYTES})) AS home")
     )
     candidates = store(salted_join(pieces, store(anchors.where("sightings > 1").drop("sightings")), "anchor"))
     place = F.struct("key", "base", "start", "end")
     two_places = F.array_distinct(F.array(F.min(place), F.max(place))).alias("places")
-    distinct = store(candidates.groupBy("digest", "anchor", "home").agg(F.count("*").alias("copies"), two_places))
+    equal_pieces = candidates.groupBy("digest", "anchor", "home", "unit")
+    distinct = store(equal_pieces.agg(F.count("*").alias("copies"), two_places))
     copied = distinct.where("copies > size(places)").select("digest")
-    repeated = salted_join(candidates.select("digest", "key", "start", "end"), copied, "digest", "left_semi")
+    repeated = salted_join(candidates.select("digest", "key", "unit", "start", "end"), copied, "digest", "left_semi")
     repeated = repeated.drop("digest")
 
-    chosen = distinct.selectExpr("anchor", "home", "inline(places)")
-    loads = chosen.groupBy("anchor").agg(F.expr(f"sum(end - start + {window}) AS bytes"))
+    chosen = distinct.selectExpr("anchor", "home", "unit", "inline(places)")
+    size = (F.col("end") - F.col("start") + _window(searches)) * F.col("unit")
+    loads = chosen.groupBy("anchor").agg(F.sum(size).alias("bytes"))
     # An anchor with many pieces leaves its home. With too many it gets no shard, unless it is the whole window.
     busy = store(loads.where(F.col("bytes") > min(HOME_BYTES, settings.max_anchor_bytes)))
-    fits = (F.col("bytes") <= settings.max_anchor_bytes) | F.lit(slack == 0)
+    is_whole = F.col("unit").isin([search.unit for search in searches if search.slack == 0])
+    fits = (F.col("bytes") <= settings.max_anchor_bytes) | is_whole
     shard = F.when(F.isnull("bytes"), F.col("home")).when(fits, F.col("anchor"))
-    stretches = store(_cut_stretches(chosen.join(busy, "anchor", "left").withColumn("shard", shard), texts, window))
-
-    sizes = dict(stretches.groupBy(F.isnotnull("shard")).sum("bytes").collect())
-    if True in sizes:
-        count = max(math.ceil(sizes[True] / settings.shard_bytes), task_count(texts.sparkSession))
-        shards = stretches.where("shard IS NOT NULL").repartition(count, "shard")
-        found = shards.mapInArrow(lambda batches: _search_shard(batches, window, settings.memory), repeated.schema)
-        repeated = repeated.union(store(found))
-    if False in sizes:
-        crowd = stretches.where("shard IS NULL").select("key", "base", "content")
-        repeated = repeated.union(_repeated_windows(crowd, window, slack // SLACK_DIVISOR, settings, store))
+    stretches = store(_cut_stretches(chosen.join(busy, "anchor", "left").withColumn("shard", shard), texts, searches))
+
+    sizes = dict(stretches.groupBy(F.struct("unit", F.isnotnull("shard"))).sum("bytes").collect())
+    for search in searches:
+        own = stretches.where(F.col("unit") == search.unit)
+        if (search.unit, True) in sizes:
+            count = max(math.ceil(sizes[search.unit, True] / settings.shard_bytes), task_count(texts.sparkSession))
+            shards = own.where("shard IS NOT NULL").repartition(count, "shard")
+            found = shards.mapInArrow(partial(_search_shard, search=search, memory=settings.memory), _RANGES)
+            repeated = repeated.unionByName(store(found).withColumn("unit", F.lit(search.unit)))
+        if (search.unit, False) in sizes:
+            crowd = own.where("shard IS NULL").select("key", "base", "content")
+            finer = Search(search.window, search.slack // SLACK_DIVISOR, search.unit)
+            repeated = repeated.union(_repeated_windows(crowd, [finer], settings, store))
     return repeated
 
 
-def _cut_stretches(pieces: DataFrame, texts: DataFrame, window: int) -> DataFrame:
-    """Every run of pieces that is bound for one shard, as a text of its own."""
-    runs = _merge_ranges(pieces, ["key", "base", "shard"]).selectExpr("key", "base", "shard", "inline(spans)")
-    wanted = F.expr(f"collect_list(struct(shard, start, int(end - start) + {window - 1} AS bytes)) AS wanted")
+def _cut_stretches(pieces: DataFrame, texts: DataFrame, searches: Sequence[Search]) -> DataFrame:
+    """Every run of pieces that is bound for one shard, as a text of its own in the symbols of its search."""
+    by = ["key", "base", "unit", "shard"]
+    runs = _merge_ranges(pieces, by).select(*by, F.inline("spans"), _window(searches).alias("window"))
+    wanted = F.expr("collect_list(struct(unit, shard, start, int(end - start + window - 1) * unit AS bytes)) AS wanted")
     holders = texts.join(runs.groupBy("key", "base").agg(wanted), ["key", "base"])
     numbered = holders.selectExpr("*", "row_number() OVER (PARTITION BY key, base ORDER BY key) AS copy")
-    content = "substr(content, int(it.start - base) + 1, it.bytes)"
-    stretch = f"key, it.start AS base, {content} AS content, it.shard, it.bytes"
-    return numbered.where("copy = 1").selectExpr(f"inline(transform(wanted, it -> struct({stretch})))")
+    symbols = F.map_from_arrays(F.lit([search.unit for search in searches]), F.array(*map(_symbols, searches)))
+    encoded = numbered.where("copy = 1").withColumn("symbols", symbols)
+    content = "substr(symbols[it.unit], int(it.start - base) * it.unit + 1, it.bytes)"
+    stretch = f"key, it.unit, it.start AS base, {content} AS content, it.shard, it.bytes"
+    return encoded.selectExpr(f"inline(transform(wanted, it -> struct({stretch})))")
+
+
+def _symbols(search: Search) -> Column:
+    return text_function(search.encode, "binary")(F.col("content")) if search.encode else F.col("content")
 
 
 def _merge_ranges(ranges: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -139,10 +192,13 @@ def _outside(content: Column, spans: Column) -> Column:
     return F.transform(F.array(content), cut)[0]
 
 
-def _search_shard(batches: Iterator[pa.RecordBatch], window: int, memory: MemoryBudget) -> Iterator[pa.RecordBatch]:
-    """Sort the suffixes of a shard; neighbours with a common prefix of ``window`` begin repeats."""
-    text, keys, bases, borders = _lay_out(batches, memory)
-    suffixes = sort_suffixes(text, window, memory)
+def _search_shard(batches: Iterator[pa.RecordBatch], search: Search, memory: MemoryBudget) -> Iterator[pa.RecordBatch]:
+    """Sort the suffixes of a shard; neighbours with a common prefix of a whole window begin repeats."""
+    window = search.window
+    text, keys, bases, borders = _lay_out(batches, search.unit, memory)
+    if len(keys) and len(text) * np.dtype(np.int64).itemsize <= memory.resident_bytes:
+        text, keys, bases, borders = _trim(text, keys, bases, borders, window, memory)
+    suffixes = sort_suffixes(text if search.unit == 1 else _ranks(text, memory), window, memory)
     is_repeat = memory.array(len(text), bool)
     for part in memory.slices(len(text), start=1):
         positions, common = unpack(suffixes[part.start - 1 : part.stop])
@@ -160,13 +216,48 @@ def _search_shard(batches: Iterator[pa.RecordBatch], window: int, memory: Memory
         yield pa.record_batch({"key": pa.array(keys[owners].tolist(), pa.binary()), "start": starts, "end": ends})
 
 
-def _lay_out(batches: Iterator[pa.RecordBatch], memory: MemoryBudget) -> list[np.ndarray]:
+def _trim(
+    text: np.ndarray, keys: np.ndarray, bases: np.ndarray, borders: np.ndarray, window: int, memory: MemoryBudget
+) -> list[np.ndarray]:
+    """A laid-out shard with less to sort: no repeat holds a substring that occurs once, so stretches are cut at those.
+
+    The substrings that are counted are picked by their hash, and thus at all of their places or at none.
+    """
+    length, threshold = window // 8 + 1, (2**64 - 1) // (window // 24 + 1)
+    rolling, places, probes = RollingHash(memory.chunk + length), [], []
+    for part in memory.slices(len(text) - 1):
+        hashes = rolling.windows(text[part.start : part.stop + length - 1], length)
+        picked = np.flatnonzero(hashes <= threshold)
+        places.append(picked + part.start)
+        probes.append(hashes[picked])
+    _, firsts, counts = np.unique(np.concatenate(probes), return_index=True, return_counts=True)
+    cuts = np.sort(np.concatenate([np.concatenate(places)[firsts[counts == 1]], borders - 1]))
+    starts, owners = cuts[:-1] + 1, np.searchsorted(borders, cuts[1:], "right") - 1
+    sizes = np.minimum(cuts[1:] + length, borders[owners + 1]) - 1 - starts
+    starts, owners, sizes = (values[sizes >= window] for values in (starts, owners, sizes))
+    ends = np.cumsum(sizes + 1)
+    trimmed = np.append(text[ranges(starts, sizes + 1)], text[-1])
+    trimmed[ends - 1] = _SEPARATOR
+    return [trimmed, keys[owners], bases[owners] + starts - borders[owners], np.append(0, ends)]
+
+
+def _ranks(text: np.ndarray, memory: MemoryBudget) -> np.ndarray:
+    """``text`` with every symbol replaced by its place in the shard's own alphabet."""
+    alphabet, ranks = pc.unique(text).sort(), memory.array(len(text), np.uint32)
+    step = max(memory.chunk, len(alphabet))
+    for start in range(0, len(text), step):
+        ranks[start : start + step] = pc.index_in(text[start : start + step], alphabet)
+    return ranks
+
+
+def _lay_out(batches: Iterator[pa.RecordBatch], unit: int, memory: MemoryBudget) -> list[np.ndarray]:
     """A shard's text, with a separator after every stretch; the stretches' keys and bases; and their borders."""
-    text, keys, bases, borders = (SpillingQueue(memory, kind) for kind in (np.uint16, "V16", np.int64, np.int64))
+    symbol = np.uint16 if unit == 1 else np.uint64
+    text, keys, bases, borders = (SpillingQueue(memory, kind) for kind in (symbol, "V16", np.int64, np.int64))
     filled = 0
     for batch in batches:
-        content, offsets = text_bytes(batch["content"])
-        text.append(np.insert(content.astype(np.uint16) + 1, offsets[1:], _SEPARATOR))
+        content, offsets = text_symbols(batch["content"], unit)
+        text.append(np.insert(content.astype(symbol) + 1, offsets[1:], _SEPARATOR))
         keys.append(text_bytes(batch["key"])[0].view("V16"))
         bases.append(batch["base"].to_numpy())
         borders.append(filled + offsets[:-1] + np.arange(batch.num_rows))

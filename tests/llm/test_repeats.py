@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from clickloom.llm.induced_sort import sort_suffixes, unpack
-from clickloom.llm.queries import repeat_report, repeat_verdicts
+from clickloom.llm.queries import repeat_report, repeat_verdicts, repeated_passages
 from clickloom.llm.repeats import ShardSettings, remove_repeats
 from clickloom.llm.spilling import MemoryBudget, SpillingQueue
 from tests.llm.corpora import documents, keeps_own_columns, odd_rows, prose, table_rows, with_clashing_columns
@@ -40,6 +40,24 @@ def by_brute_force(texts, width):
     return results
 
 
+def word_spans_by_brute_force(texts, width):
+    """Per text without punctuation, the runs of words that repeated passages cover."""
+    passages = [list(zip(*((text or "").lower().split()[at:] for at in range(width)))) for text in texts]
+    seen = Counter(passage for own in passages for passage in own)
+    results = []
+    for own in passages:
+        marks = bytearray(len(own) + width)
+        for at, passage in enumerate(own):
+            if seen[passage] > 1:
+                marks[at : at + width] = b"x" * width
+        results.append([match.span() for match in re.finditer(b"x+", marks)])
+    return results
+
+
+def word_spans_of(rows):
+    return [list(map(tuple, row.word_spans)) for row in rows]
+
+
 def results_of(rows):
     return [(list(map(tuple, row.spans)), bytes(row.kept)) for row in rows]
 
@@ -119,3 +137,49 @@ def test_the_verdict_follows_what_is_removed_and_not_the_length(spark, tmp_path)
     verdicts = repeat_verdicts(spark, str(tmp_path)).orderBy("doc_id")
     assert verdicts.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "has_duplicates"]
     assert verdicts.select("n_removed", "has_duplicates").collect() == [(400, True)] * 2 + [(0, False)] * 5
+
+
+def test_passages_of_many_short_words_are_reported_though_too_short_to_remove(spark, tmp_path):
+    long, short = (" ".join(f"{letter}{at}" for at in range(count)) for letter, count in (("a", 51), ("b", 49)))
+    texts = [f"One {long} two", f"three ({long.upper()}).", f"four {short}", f"{short} five", "z" * 401, "", None]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(repeated_passages(spark, str(tmp_path)).collect())
+    assert [(row.n_repeated_words, row.has_repeated_passage) for row in rows] == [(51, True)] * 2 + [(0, False)] * 5
+    assert [row.n_removed for row in rows] == [0, 0, 0, 0, 401, 0, 0]
+    assert [row[:6] for row in rows] == sorted(repeat_verdicts(spark, str(tmp_path)).collect())
+
+
+@pytest.mark.parametrize(
+    "width, sharding",
+    [(1, ShardSettings()), (25, ShardSettings(2000, 600, MemoryBudget(512, 256)))],
+    ids=["single words", "crowded anchors on disk"],
+)
+def test_word_spans_match_counting_every_passage(spark, width, sharding):
+    generator, passages = random.Random(width), [prose(seed, 45) for seed in range(4)] + ["é " * 40, "a b " * 30]
+    texts = [
+        f"{prose(seed, generator.randint(0, 9))} {generator.choice(passages)[generator.randint(0, 90) :]} {seed}"
+        for seed in range(100, 170)
+    ]
+    whole = prose(7, 30).split()
+    texts += [" ".join(whole[:15]), " ".join(whole[15:]), " ".join(whole), "x " * 25, "y " * 26] + [prose(8, 30)] * 5
+    found = remove_repeats(documents(spark, enumerate(texts)), settings=sharding, min_words=width)
+    assert word_spans_of(found.orderBy("doc_id").collect()) == word_spans_by_brute_force(texts, width)
+
+
+def test_word_spans_of_odd_rows_and_empty_tables(spark):
+    words = odd_rows()[4][1].split()
+    docs = documents(spark, odd_rows() + [(None, "\n".join(words[65_500:65_600] + words[-50:]))])
+    rows = remove_repeats(with_clashing_columns(docs, "WORD_SPANS", "found_words"), min_words=50).collect()
+    assert word_spans_of(rows) == word_spans_by_brute_force([row.text for row in rows], 50)
+    assert results_of(rows) == by_brute_force([row.text for row in rows], 400)
+    assert len(rows) == len(odd_rows()) + 1 and keeps_own_columns(rows) and rows[0].found_words == "mine"
+    assert remove_repeats(documents(spark, []), min_words=50).count() == 0
+    with pytest.raises(ValueError, match="min_words"):
+        remove_repeats(docs, min_words=0)
+
+
+def test_word_spans_survive_broken_utf8(spark):
+    # The stray byte in front of each text is made up for the test.
+    docs = documents(spark, [(1, " one two three a"), (2, "x one two three b")])
+    broken = docs.selectExpr("doc_id", "concat(string(X'FF'), text) AS text")
+    assert remove_repeats(broken, min_words=3).select("word_spans").collect() == [([(1, 4)],)] * 2
